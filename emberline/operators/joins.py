@@ -1,0 +1,35 @@
+"""Broadcasting behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Price and discount lists follow the product catalogue, not the usage, and stay far below this.
+CATALOGUE_BYTES = 32 * 1024**2
+
+
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that ``frame`` reads, from statistics: no job runs.
+
+    A source of unknown size counts as huge.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def broadcast_if_small(frame: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Ask for a broadcast of ``frame`` if its sources are within the limit.
+
+    The limit defaults to ``spark.sql.autoBroadcastJoinThreshold``. Beyond it the join shuffles,
+    and adaptive execution splits skewed partitions. Spark's own check is not enough for a frame
+    made by a join, whose size it takes to be the product of both sides. Use this only on frames
+    that are about as large as their sources, or smaller.
+    """
+    if limit_bytes is None:
+        settings = frame.sparkSession._jsparkSession.sessionState().conf()
+        limit_bytes = settings.autoBroadcastJoinThreshold()
+    return F.broadcast(frame) if source_bytes(frame) <= limit_bytes else frame
+
+
+def broadcast_list(frame: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a price or discount list."""
+    return broadcast_if_small(frame, CATALOGUE_BYTES)
