@@ -1,19 +1,23 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+DAYS_PER_WEEK = 7
 
 
-def utc_day(instant: Column | str) -> Column:
-    """The UTC day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def time_slot(instant: Column | str, seconds: int) -> Column:
+    """The number of the slot that holds the instant, if time is cut every ``seconds``."""
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a UTC day begins."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+def utc_day(instant: Column | str) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
 def month_of(day: Column | str = "usage_date") -> Column:
@@ -27,14 +31,13 @@ def days_through(first: Column | str, last: Column | str) -> Column:
 
 
 def counting(first: Column, last: Column) -> Column:
-    """The whole numbers from ``first`` through ``last``; null, not a countdown, if there are none."""
+    """The numbers or days from ``first`` through ``last``; null, not a countdown, if none."""
     return F.when(first <= last, F.sequence(first, last))
 
 
-def each_day(first: Column | str, last: Column | str) -> Column:
-    """One row for every day from ``first`` through ``last``; no rows if ``last`` is earlier."""
-    span = F.datediff(last, first)
-    return F.explode(F.transform(counting(F.lit(0), span), lambda n: F.date_add(first, n)))
+def each(first: Column, last: Column) -> Column:
+    """One row for every number or day from ``first`` through ``last``; none if that is lower."""
+    return F.explode(counting(first, last))
 
 
 def each_month(first: Column | str, last: Column | str) -> Column:
@@ -42,3 +45,9 @@ def each_month(first: Column | str, last: Column | str) -> Column:
     span = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
     opening = F.trunc(first, "month")
     return F.explode(F.transform(counting(F.lit(0), span), lambda n: F.add_months(opening, n)))
+
+
+def months_touched(first: date, last: date) -> list[date]:
+    """Like ``each_month``, for dates that are known before a job runs."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]

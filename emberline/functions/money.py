@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Quantity (2 places) x price (4) x discount (2) has 8 places.
-MONEY = DecimalType(26, 8)
+# Quantity (2 places) x price (4) has 6 places, and 8 after a discount (2).
+QUANTITY = "decimal(18,2)"
+LIST_MONEY = "decimal(24,6)"
+MONEY = "decimal(26,8)"
 SMALLEST_MONEY = Decimal("0.00000001")
-QUANTITY = DecimalType(18, 2)
 
 
 def money(amount: Column | str) -> Column:
@@ -27,7 +28,7 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def at_least_zero(value: Column) -> Column:
+def at_least_zero(value: Column | str) -> Column:
     return F.greatest(value, F.lit(0))
 
 
@@ -40,11 +41,23 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(total(amount))
 
 
+def total_where(condition: Column, amount: str) -> Column:
+    """``total_or_zero`` over the rows that meet the condition."""
+    return total_or_zero(F.when(condition, F.col(amount)))
+
+
 def quantity_total(quantity: Column | str) -> Column:
-    """The exact sum of quantities, added up as whole hundredths, which is faster than decimals."""
-    quantity = F.col(quantity) if isinstance(quantity, str) else quantity
-    hundredths = F.sum((quantity.cast(QUANTITY) * 100).cast("long"))
-    return (hundredths * F.lit(Decimal("0.01"))).cast(QUANTITY)
+    """The exact sum of the quantities that are not null; null if there are none."""
+    return F.sum(quantity).cast(QUANTITY)
+
+
+def metered_total(quantity: str) -> Column:
+    """``quantity_total`` for raw usage, added up as whole hundredths rather than as decimals.
+
+    A raw quantity has ten digits, so the way through a double loses nothing.
+    """
+    hundredths = F.rint(F.col(quantity).cast("double") * 100).cast("long")
+    return (F.sum(hundredths) * F.lit(Decimal("0.01"))).cast(QUANTITY)
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
@@ -56,11 +69,10 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     """The ratio to ``places`` places, halves away from zero; null if the denominator is 0.
 
     Decimal division rounds on its own, and rounding that result again can move the last digit.
+    Cutting the exact quotient off one place further cannot.
     """
-    divisor = F.nullif(F.abs(denominator), F.lit(0))
-    steps = whole_quotient(F.abs(numerator) * (2 * 10**places) + divisor, divisor * 2)
-    signed = F.when((numerator < 0) != (denominator < 0), -steps).otherwise(steps)
-    return signed * F.lit(Decimal(1).scaleb(-places))
+    cut = whole_quotient(numerator * 10 ** (places + 1), F.when(denominator != 0, denominator))
+    return (cut * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(19,{places})")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -70,10 +82,5 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def as_doubles(frame: DataFrame) -> DataFrame:
     """The last step of a report: turn every exact decimal column into the nearest double."""
-    return frame.withColumns(
-        {
-            field.name: F.col(field.name).cast("double")
-            for field in frame.schema
-            if isinstance(field.dataType, DecimalType)
-        }
-    )
+    exact = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
+    return frame.withColumns({name: F.col(name).cast("double") for name in exact})

@@ -11,7 +11,8 @@ def spelling_key(text: Column | str) -> Column:
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
-def tag_value(tags: Column | str, key: str) -> Column:
+def tag_value(tags: str, key: str) -> Column:
     """The first tag with exactly this key, trimmed and in lower case; null if missing or empty."""
-    first = F.get(F.filter(tags, lambda tag: tag["key"] == key), 0)["value"]
-    return F.nullif(F.lower(F.trim(first)), F.lit(""))
+    position = F.array_position(f"{tags}.key", key).cast("int")
+    value = F.trim(F.get(f"{tags}.value", position - 1))
+    return F.lower(F.nullif(value, F.lit("")))

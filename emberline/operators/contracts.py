@@ -1,8 +1,8 @@
 """Contracts as rows: checking their terms, and matching them with the usage they cover.
 
-A *contracts* frame has one row per valid contract, with the columns in ``CONTRACT_COLUMNS``.
-A single contract given by parameters is such a frame with one row, so the same operators serve
-one customer and the whole portfolio.
+A *contracts* frame has one row per valid contract, with ``contract_id`` and the columns in
+``CONTRACT_DETAILS``. A single contract given by parameters is such a frame with one row, so the
+same operators serve one customer and the whole portfolio.
 """
 
 from datetime import date
@@ -10,17 +10,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import money, or_zero
-from emberline.operators.joins import broadcast_if_small
+from emberline.functions.dates import each_month, month_of
+from emberline.functions.money import money, or_zero, total_or_zero
+from emberline.operators.joins import fits_broadcast
 from emberline.operators.pricing import with_contract_cost
 from emberline.sources.schemas import FRACTION
 from emberline.terms import DAYS_PER_YEAR, LARGEST_AMOUNT_USD, SMALLEST_AMOUNT_USD, Contract
 
 TERMS = ("contract_start", "contract_years", "contract_amount_usd", "expected_annual_dbu_usd")
-CONTRACT_COLUMNS = ("contract_id", "account_id", *TERMS, "contract_end")
-
-# Usage reaches its contracts partitioned by account, so grouping by these needs no new shuffle.
-CONTRACT_KEY = ("account_id", "contract_id")
+CONTRACT_DETAILS = ("account_id", *TERMS, "contract_end")
 
 
 def pool() -> Column:
@@ -32,42 +30,55 @@ def term_days() -> Column:
     return F.col("contract_years") * DAYS_PER_YEAR
 
 
+def age(day: Column | str) -> Column:
+    """Days since the contract's start, which is day 0."""
+    return F.datediff(day, "contract_start")
+
+
 def covers(day: Column | date) -> Column:
     """Whether the contract's window, which includes both its ends, holds the day."""
     return (F.col("contract_start") <= day) & (F.col("contract_end") >= day)
 
 
 def check_terms(terms: DataFrame) -> DataFrame:
-    """Add ``valid``, ``problems`` (the bad columns) and, for valid contracts, ``contract_end``.
+    """Add ``valid``, ``problems`` (the bad columns) and, for valid contracts, ``contract_end``."""
+    bad = [F.when(usable, F.lit(None)).otherwise(name) for name, usable in _term_checks().items()]
+    checked = terms.withColumn("problems", F.concat_ws(",", *bad))
+    valid = F.col("problems") == ""
+    return checked.withColumns({"valid": valid, "contract_end": F.when(valid, _contract_end())})
+
+
+def valid_contracts(terms: DataFrame) -> DataFrame:
+    """The contracts that ``check_terms`` finds valid, with their ``contract_end``."""
+    start, years, amount, expected = _term_checks().values()
+    # The guard keeps a later filter on the end from being evaluated on an absurd term first.
+    end = F.when(years, _contract_end())
+    return terms.where(start & years & amount & expected).withColumn("contract_end", end)
+
+
+def _term_checks() -> dict[str, Column]:
+    """Per term, whether it is usable.
 
     Numbers must be positive, which NaN and infinity are not. A term that would end after the
     year 9999 is bad too, rather than an overflow that stops every other contract.
     """
-    days_left = F.datediff(F.lit(date.max), F.coalesce("contract_start", F.lit(date.min)))
-    usable = {
-        "contract_start": F.col("contract_start").isNotNull(),
-        "contract_years": F.col("contract_years").between(1, days_left / DAYS_PER_YEAR),
-        "contract_amount_usd": _is_amount("contract_amount_usd"),
-        "expected_annual_dbu_usd": _is_amount("expected_annual_dbu_usd"),
+    years = F.col("contract_years")
+    years_left = F.datediff(F.lit(date.max), "contract_start") / DAYS_PER_YEAR
+    amounts = (SMALLEST_AMOUNT_USD, LARGEST_AMOUNT_USD)
+    return {
+        "contract_start": F.isnotnull("contract_start"),
+        "contract_years": years.between(1, F.coalesce(years_left, years)),
+        "contract_amount_usd": F.col("contract_amount_usd").between(*amounts),
+        "expected_annual_dbu_usd": F.col("expected_annual_dbu_usd").between(*amounts),
     }
-    bad = [F.when(check, F.lit(None)).otherwise(name) for name, check in usable.items()]
-    return (
-        terms.withColumn("problems", F.concat_ws(",", *bad))
-        .withColumn("valid", F.col("problems") == "")
-        .withColumn("contract_end", F.when(F.col("valid"), F.date_add("contract_start", term_days())))
-    )
 
 
-def _is_amount(name: str) -> Column:
-    return F.col(name).between(SMALLEST_AMOUNT_USD, LARGEST_AMOUNT_USD)
-
-
-def valid_contracts(terms: DataFrame) -> DataFrame:
-    return check_terms(terms).where("valid").drop("valid", "problems")
+def _contract_end() -> Column:
+    return F.date_add("contract_start", term_days())
 
 
 def term_literals(contract: Contract) -> dict[str, Column]:
-    """The ``CONTRACT_COLUMNS`` of a single contract. It covers the usage of all accounts."""
+    """The columns of a single contract. It covers the usage of all accounts."""
     return {
         "contract_id": F.lit(0).cast("long"),
         "account_id": F.lit(None).cast("long"),
@@ -96,32 +107,55 @@ def with_discount_lists(contracts: DataFrame, contract_discounts: DataFrame) ->
     return contracts.join(lists, "contract_id", "left")
 
 
+def join_covering(usage: DataFrame, contracts: DataFrame, *also_on: str) -> DataFrame:
+    """Pair usage with every contract of its account that covers its day.
+
+    Contracts grow with the customers, so they are broadcast only while they are small. Beyond
+    that the two sides meet by account and month: a large account spreads over many tasks, and
+    its usage is compared only with the contracts that run at the time.
+    """
+    keys = ["account_id", *also_on]
+    if fits_broadcast(contracts):
+        pairs = usage.join(F.broadcast(contracts), keys)
+    else:
+        running = contracts.withColumn("running_in", each_month("contract_start", "contract_end"))
+        pairs = usage.withColumn("running_in", month_of()).join(running, [*keys, "running_in"])
+    return pairs.where(covers(F.col("usage_date"))).drop("running_in")
+
+
 def under_contracts(priced: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Pair usage at list price with every contract of its account that covers its day.
+    """Charge usage at list price to every contract that covers it.
 
     ``contracts`` carry their ``discounts``. The result has their other columns, ``discount_pct``
     and ``contract_cost_usd``.
     """
-    fraction = or_zero(F.try_element_at("discounts", F.col("product_group"))).cast(FRACTION)
-    covered = priced.join(broadcast_if_small(contracts), "account_id").where(
-        covers(F.col("usage_date"))
-    )
-    return with_contract_cost(covered.withColumn("discount_pct", fraction).drop("discounts"))
-
+    fraction = or_zero(F.try_element_at("discounts", "product_group")).cast(FRACTION)
+    covered = join_covering(priced, contracts).withColumn("discount_pct", fraction)
+    return with_contract_cost(covered.drop("discounts"))
 
-def carried_terms() -> list[Column]:
-    """Aggregates that carry a contract's columns through a grouping by ``contract_id``.
 
-    Unlike grouping keys, those that a query does not use are pruned from the shuffle.
-    """
-    return [F.max(name).alias(name) for name in CONTRACT_COLUMNS if name != "contract_id"]
+def top_ups_within(top_ups: DataFrame, contracts: DataFrame) -> DataFrame:
+    """``top_up_usd`` per contract and day of its window. One booked twice counts once."""
+    daily = (
+        top_ups.distinct()
+        .groupBy("contract_id", F.col("purchased_on").alias("usage_date"))
+        .agg(total_or_zero(money("amount_usd")).alias("top_up_usd"))
+    )
+    counted = daily.join(contracts, "contract_id").where(covers(F.col("usage_date")))
+    return counted.select(*daily.columns)
 
 
-def per_contract(contracts: DataFrame, rows: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate ``rows`` to one row for every contract, also for those that have no rows.
+def per_contract(
+    contracts: DataFrame, rows: DataFrame, *measures: Column, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Aggregate ``rows`` onto every row of ``contracts``, also onto those that match none.
 
-    Each contract takes part as one more row that is null outside the contract's own columns,
-    so the measures must skip nulls.
+    The two match in ``contract_id`` and the columns ``by``. This is an outer join and an
+    aggregation in one shuffle: each contract takes part as one more row that is null outside
+    its own columns, so the measures must skip nulls.
     """
-    everything = rows.unionByName(contracts.select(*CONTRACT_COLUMNS), allowMissingColumns=True)
-    return everything.groupBy("contract_id").agg(*carried_terms(), *measures)
+    keys = ["contract_id", *by]
+    details = [name for name in contracts.columns if name not in keys]
+    everything = rows.drop(*details).unionByName(contracts, allowMissingColumns=True)
+    carried = [F.max(name).alias(name) for name in details]
+    return everything.groupBy(*keys).agg(*carried, *measures)

@@ -7,93 +7,86 @@ A contract has at most one step per calendar day, which bounds every window here
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import days_through, each_day
+from emberline.functions.dates import days_through, each
 from emberline.functions.money import (
     SMALLEST_MONEY,
     at_least_zero,
     money,
-    or_zero,
-    total,
     total_or_zero,
     whole_quotient,
 )
-from emberline.operators.contracts import (
-    CONTRACT_COLUMNS,
-    CONTRACT_KEY,
-    carried_terms,
-    per_contract,
-    pool,
-    term_days,
-)
+from emberline.operators.contracts import CONTRACT_DETAILS, age, pool, term_days
 
 # The lines of the burn-down chart, and the curve column behind each.
+ACTUAL_SERIES = "Actual contract spend"
 SERIES = {
-    "Actual contract spend": "cumulative_spend",
+    ACTUAL_SERIES: "cumulative_spend",
     "Expected linear burn": "expected_spend",
     "Contract budget": "contract_amount",
 }
 
 
-def daily_totals(priced: DataFrame) -> DataFrame:
-    """``daily_spend`` per contract and day with usage."""
-    return priced.groupBy(*CONTRACT_KEY, "usage_date").agg(
-        total("contract_cost_usd").alias("daily_spend")
-    )
+def so_far(order: str = "usage_date") -> WindowSpec:
+    """A contract's rows up to and including the current one."""
+    in_order = Window.partitionBy("contract_id").orderBy(order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def spend_steps(
-    contracts: DataFrame, daily: DataFrame, today: date | None = None, also: tuple[str, ...] = ()
+    contracts: DataFrame, priced: DataFrame, today: date | None = None, also: tuple[str, ...] = ()
 ) -> DataFrame:
     """The steps of each contract's curve, from its start through its end or ``today``.
 
-    ``cumulative_spend`` holds from ``usage_date`` through ``step_end``. ``also`` names further
-    amounts of ``daily`` to total per day.
+    ``priced`` is a roll-up. ``cumulative_spend`` holds from ``usage_date`` through ``step_end``.
+    Every contract has a step at its start; if that is after ``today``, the step has no days.
+    ``also`` names further amounts of ``priced`` to total per day.
     """
-    openings = contracts.select(*CONTRACT_COLUMNS, F.col("contract_start").alias("usage_date"))
-    days = daily.unionByName(openings, allowMissingColumns=True)
     last_day = F.col("contract_end")
     if today is not None:
-        days = days.where(F.col("usage_date") <= today)
+        priced = priced.where(F.col("usage_date") <= today)
         last_day = F.least(last_day, F.lit(today))
-
-    so_far = (
-        Window.partitionBy("contract_id")
-        .orderBy("usage_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spend = priced.select(
+        "contract_id", "usage_date", F.col("contract_cost_usd").alias("daily_spend"), *also
     )
-    next_step = F.lead("usage_date").over(Window.partitionBy("contract_id").orderBy("usage_date"))
-    amounts = [total_or_zero(name).alias(name) for name in ("daily_spend", *also)]
-    return (
-        days.repartition("contract_id")
+    openings = contracts.select(
+        "contract_id", *CONTRACT_DETAILS, F.col("contract_start").alias("usage_date")
+    )
+    days = (
+        spend.unionByName(openings, allowMissingColumns=True)
+        .repartition("contract_id")
         .groupBy("contract_id", "usage_date")
-        .agg(*carried_terms(), *amounts)
-        .withColumns(
-            {
-                # Only the opening row brings the terms, so they are handed down from it.
-                **{name: F.max(name).over(so_far) for name in CONTRACT_COLUMNS[1:]},
-                "cumulative_spend": money(F.sum("daily_spend").over(so_far)),
-                "step_end": F.date_sub(next_step, 1),
-            }
+        .agg(
+            *[F.max(name).alias(name) for name in CONTRACT_DETAILS],
+            *[total_or_zero(name).alias(name) for name in ("daily_spend", *also)],
         )
-        .withColumn("step_end", F.coalesce("step_end", last_day))
     )
+    earlier = so_far()
+    next_step = F.lead("usage_date").over(Window.partitionBy("contract_id").orderBy("usage_date"))
+    # Only the opening row brings the terms, so they are handed down from it.
+    steps = days.withColumns(
+        {
+            **{name: F.first(name).over(earlier) for name in CONTRACT_DETAILS},
+            "cumulative_spend": money(F.sum("daily_spend").over(earlier)),
+            "step_end": F.date_sub(next_step, 1),
+        }
+    )
+    return steps.withColumn("step_end", F.coalesce("step_end", last_day))
 
 
-def age(day: Column | str) -> Column:
-    """Days since the contract's start, which is day 0."""
-    return F.datediff(day, "contract_start")
+def step_days() -> Column:
+    return at_least_zero(days_through("usage_date", "step_end"))
 
 
 def daily_curve(steps: DataFrame) -> DataFrame:
     """One row per contract and calendar day, beside the straight-line plan and the budget."""
-    day, amount = F.col("day"), F.col("contract_amount_usd")
-    return steps.withColumn("day", each_day("usage_date", "step_end")).select(
+    day, step_start, amount = F.col("day"), F.col("usage_date"), F.col("contract_amount_usd")
+    return steps.withColumn("day", each(step_start, F.col("step_end"))).select(
         "contract_id",
         day.alias("usage_date"),
-        F.when(day == F.col("usage_date"), F.col("daily_spend")).otherwise(0).alias("daily_spend"),
+        F.when(day == step_start, F.col("daily_spend")).otherwise(0).alias("daily_spend"),
         "cumulative_spend",
         (amount * age(day) / term_days()).alias("expected_spend"),
         amount.alias("contract_amount"),
@@ -111,9 +104,14 @@ def is_over_pace(day: Column) -> Column:
     return F.col("cumulative_spend") * term_days() > pool() * age(day)
 
 
-def pace_status(contracts: DataFrame, steps: DataFrame, today: date) -> DataFrame:
+def first_over_budget() -> Column:
+    """Aggregates steps to the first day on which spend is strictly above the prepaid amount."""
+    return F.min(F.when(F.col("cumulative_spend") > pool(), F.col("usage_date")))
+
+
+def pace_status(steps: DataFrame, today: date) -> DataFrame:
     """Per contract: days ahead of plan, the first day over budget, and the need for a top-up."""
-    spent, length = F.col("cumulative_spend"), days_through("usage_date", "step_end")
+    spent, length = F.col("cumulative_spend"), step_days()
     # Spend is flat within a step while the plan rises, so it is ahead up to some last age.
     last_age_ahead = whole_quotient(spent * term_days() - F.lit(SMALLEST_MONEY), pool())
     days_ahead = (
@@ -121,18 +119,11 @@ def pace_status(contracts: DataFrame, steps: DataFrame, today: date) -> DataFram
         .when(spent > 0, F.least(length, at_least_zero(last_age_ahead - age("usage_date") + 1)))
         .otherwise(0)
     )
-    judged = steps.select(
-        "contract_id",
-        days_ahead.alias("days_ahead"),
-        ((F.col("step_end") == today) & is_over_pace(F.lit(today))).alias("ahead_today"),
-        F.when(spent > pool(), F.col("usage_date")).alias("over_budget_on"),
-    )
-    status = per_contract(
-        contracts,
-        judged,
-        or_zero(F.sum("days_ahead")).alias("days_over_pace"),
-        F.coalesce(F.bool_or("ahead_today"), F.lit(False)).alias("over_pace_now"),
-        F.min("over_budget_on").alias("first_over_budget"),
+    ahead_today = (length > 0) & (F.col("step_end") == today) & is_over_pace(F.lit(today))
+    over_budget = first_over_budget()
+    return steps.groupBy("contract_id").agg(
+        F.sum(days_ahead).alias("days_over_pace"),
+        F.bool_or(ahead_today).alias("over_pace_now"),
+        over_budget.alias("first_over_budget"),
+        F.coalesce(over_budget < F.max("contract_end"), F.lit(False)).alias("top_up_needed"),
     )
-    runs_out_early = F.col("first_over_budget") < F.col("contract_end")
-    return status.withColumn("top_up_needed", F.coalesce(runs_out_early, F.lit(False)))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import days_through, month_of
-from emberline.functions.money import quantity_total, rounded_ratio, total
-from emberline.operators.contracts import CONTRACT_KEY, per_contract, pool
+from emberline.functions.money import money, quantity_total, rounded_ratio, total
+from emberline.operators.contracts import per_contract, pool
+from emberline.terms import DAYS_PER_BURN_MONTH
 
-DAYS_PER_BURN_MONTH = 30
 DETAIL_ROWS = 100
 
 
@@ -33,37 +33,35 @@ def headline_figures(contracts: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def monthly_spend(priced: DataFrame) -> DataFrame:
-    return (
-        priced.groupBy(*CONTRACT_KEY, month_of(), "product_group")
-        .agg(_cents("contract_cost_usd"), _units())
-        .drop("account_id")
+    """Spend and units per calendar month and product group."""
+    return priced.groupBy("contract_id", month_of(), "product_group").agg(
+        _cents("contract_cost_usd"), _units()
     )
 
 
 def group_spend(priced: DataFrame) -> DataFrame:
     """Spend per product group, with its share of the contract's unrounded total."""
-    groups = priced.groupBy(*CONTRACT_KEY, "product_group").agg(
+    groups = priced.groupBy("contract_id", "product_group").agg(
         _units(),
         _cents("list_cost_usd"),
         _cents("contract_cost_usd"),
-        _mean_discount().alias("avg_discount_pct"),
-        total("contract_cost_usd").alias("_cost"),
+        _discount_percent().alias("avg_discount_pct"),
+        total("contract_cost_usd").alias("part"),
     )
-    whole = F.sum("_cost").over(Window.partitionBy(*CONTRACT_KEY))
     return (
-        groups.withColumn("_whole", whole.cast(groups.schema["_cost"].dataType))
-        .withColumn("pct_of_total", rounded_ratio(F.col("_cost") * 100, F.col("_whole"), 2))
-        .drop("account_id", "_cost", "_whole")
+        groups.withColumn("whole", money(F.sum("part").over(Window.partitionBy("contract_id"))))
+        .withColumn("pct_of_total", rounded_ratio(F.col("part") * 100, F.col("whole"), 2))
+        .drop("part", "whole")
     )
 
 
 def sku_spend(priced: DataFrame) -> DataFrame:
     """Spend per product group and SKU. Means weigh every priced row alike, whatever its cost."""
     mean_price = rounded_ratio(total("price_sum"), F.sum("rows_with_price"), 4)
-    return priced.groupBy(*CONTRACT_KEY, "product_group", "sku_name").agg(
+    return priced.groupBy("contract_id", "product_group", "sku_name").agg(
         _units(),
         mean_price.alias("avg_list_price"),
-        _mean_discount().alias("discount_pct"),
+        _discount_percent().alias("discount_pct"),
         _cents("list_cost_usd"),
         _cents("contract_cost_usd"),
     )
@@ -82,6 +80,7 @@ def _units() -> Column:
     return F.round(quantity_total("dbus"), 1).alias("dbus")
 
 
-def _mean_discount() -> Column:
+def _discount_percent() -> Column:
+    """The mean over priced rows, which differ within a group if discounts are agreed per SKU."""
     percent_points = (F.col("discount_pct") * 100).cast("long")
     return rounded_ratio(F.sum(percent_points * F.col("priced_rows")), F.sum("priced_rows"), 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Price and discount lists follow the product catalogue, not the usage, and stay far below this.
-CATALOGUE_BYTES = 32 * 1024**2
+CATALOGUE_BYTES = 16 * 1024**2
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -13,23 +13,23 @@ def source_bytes(frame: DataFrame) -> int:
     A source of unknown size counts as huge.
     """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    sizes = (leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes)
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int | None = None) -> DataFrame:
-    """Ask for a broadcast of ``frame`` if its sources are within the limit.
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the sources of ``frame`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The limit defaults to ``spark.sql.autoBroadcastJoinThreshold``. Beyond it the join shuffles,
-    and adaptive execution splits skewed partitions. Spark's own check is not enough for a frame
-    made by a join, whose size it takes to be the product of both sides. Use this only on frames
-    that are about as large as their sources, or smaller.
+    Spark's own check is not enough for a frame made by a join, whose size it takes to be the
+    product of both sides. Ask this only of frames that are no larger than their sources.
     """
-    if limit_bytes is None:
-        settings = frame.sparkSession._jsparkSession.sessionState().conf()
-        limit_bytes = settings.autoBroadcastJoinThreshold()
-    return F.broadcast(frame) if source_bytes(frame) <= limit_bytes else frame
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_list(frame: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for a price or discount list."""
-    return broadcast_if_small(frame, CATALOGUE_BYTES)
+    """Ask for a broadcast of a price or discount list, if it is as small as such lists are.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(frame) if source_bytes(frame) <= CATALOGUE_BYTES else frame

@@ -7,17 +7,24 @@ is bounded by the calendar times the product catalogue. All pricing steps work a
 and on rolled-up ones.
 """
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import utc_day
-from emberline.functions.money import money, or_zero, quantity_total, total
+from emberline.functions.money import (
+    LIST_MONEY,
+    metered_total,
+    money,
+    or_zero,
+    quantity_total,
+    total,
+    total_or_zero,
+)
 from emberline.operators.joins import broadcast_list
-from emberline.operators.ranking import latest_per_key
+from emberline.operators.price_list import join_in_force
 from emberline.sources.schemas import FRACTION
-from emberline.terms import CONTRACT_UNIT, PRICE_FIELDS, Contract
+from emberline.terms import CONTRACT_UNIT, Contract
 
 PRICED_COLUMNS = (
     "usage_date",
@@ -29,8 +36,20 @@ PRICED_COLUMNS = (
     "list_cost_usd",
     "contract_cost_usd",
 )
-PRICE_KEY = ("sku_name", "price_start_time")
-UPDATE_ORDER = ("published_at", "update_id")
+
+# What the dashboard datasets need of a priced roll-up.
+ROLLUP_COLUMNS = (
+    "usage_date",
+    "product_group",
+    "sku_name",
+    "priced_rows",
+    "rows_with_price",
+    "price_sum",
+    "discount_pct",
+    "dbus",
+    "list_cost_usd",
+    "contract_cost_usd",
+)
 
 
 def with_billing_names(usage: DataFrame) -> DataFrame:
@@ -51,46 +70,16 @@ def within_contract(usage: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def roll_up(usage: DataFrame, *keys: Column | str, also: tuple[Column, ...] = ()) -> DataFrame:
-    """Sum ``dbus`` and count ``usage_rows`` per day, SKU and ``keys``; ``also`` adds aggregates."""
+def roll_up(usage: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """Sum raw ``dbus`` and count ``usage_rows`` per day, SKU and ``keys``; ``also`` adds more."""
     return usage.groupBy("usage_date", "sku_name", *keys).agg(
-        quantity_total("dbus").alias("dbus"), F.count("*").alias("usage_rows"), *also
-    )
-
-
-def price_versions(list_prices: DataFrame, price: str = "published") -> DataFrame:
-    """The price list by whole UTC days: in force from ``valid_from`` until before ``valid_to``.
-
-    A change at noon holds for that whole day, so a version that ends on its first day never
-    applies and is left out. ``valid_to`` is null while a version is open.
-    """
-    versions = list_prices.withColumns(
-        {
-            "valid_from": utc_day("price_start_time"),
-            "valid_to": utc_day("price_end_time"),
-            "list_price_usd": F.col(PRICE_FIELDS[price]),
-        }
-    )
-    return versions.where(in_force_on(F.col("valid_from"))).drop(
-        "price_start_time", "price_end_time", "pricing"
+        metered_total("dbus").alias("dbus"), F.count("*").alias("usage_rows"), *also
     )
 
 
-def in_force_on(day: Column | date) -> Column:
-    return in_force_between(day, day)
-
-
-def in_force_between(first: Column | date, last: Column | date) -> Column:
-    """Whether a version is in force on any day from ``first`` through ``last``."""
-    valid_to = F.col("valid_to")
-    return (F.col("valid_from") <= last) & (valid_to.isNull() | (valid_to > first))
-
-
-def join_in_force(usage: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair usage with every version of its SKU that is in force on its day."""
-    listed = broadcast_list(versions.withColumnRenamed("sku_name", "_listed_sku"))
-    matches = (F.col("sku_name") == F.col("_listed_sku")) & in_force_on(F.col("usage_date"))
-    return usage.join(listed, matches, how).drop("_listed_sku", "valid_from", "valid_to")
+def cost_at(price: Column | str) -> Column:
+    """What ``dbus`` cost at this price, before any discount."""
+    return (F.col("dbus") * (F.col(price) if isinstance(price, str) else price)).cast(LIST_MONEY)
 
 
 def at_list_price(usage: DataFrame, versions: DataFrame) -> DataFrame:
@@ -99,18 +88,17 @@ def at_list_price(usage: DataFrame, versions: DataFrame) -> DataFrame:
     Usage without a version in force drops out, and overlapping versions each charge it. The
     audits put figures on both.
     """
-    cost = money(F.col("dbus") * F.col("list_price_usd"))
-    return join_in_force(usage, versions).withColumn("list_cost_usd", cost)
+    return join_in_force(usage, versions).withColumn("list_cost_usd", cost_at("list_price_usd"))
 
 
-def with_discount_pct(usage: DataFrame, discounts: DataFrame, name: str = "discount_pct") -> DataFrame:
+def with_discount(usage: DataFrame, discounts: DataFrame, name: str = "discount_pct") -> DataFrame:
     """Add the fraction from a list of (key, discount_pct); unlisted or null is 0.
 
     The list's key column, ``product_group`` or ``sku_name``, decides what is matched. A key that
     is listed twice would charge its usage twice, so it stops the job.
     """
     (key,) = set(discounts.columns) - {"discount_pct"}
-    complaint = F.concat(F.lit("The discount list has more than one entry for "), F.col(key))
+    complaint = F.concat(F.lit("The discount list has more than one entry for "), key)
     fraction = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(F.max("discount_pct"))
     listed = broadcast_list(discounts.groupBy(key).agg(fraction.alias(name)))
     return usage.join(listed, key, "left").withColumn(name, or_zero(name).cast(FRACTION))
@@ -131,50 +119,11 @@ def with_row_weights(priced: DataFrame) -> DataFrame:
         {
             "priced_rows": rows,
             "rows_with_price": F.when(price.isNotNull(), rows).otherwise(0),
-            "price_sum": money(price * rows),
+            "price_sum": price * rows,
         }
     )
 
 
-def price_coverage(versions: DataFrame) -> DataFrame:
-    """Flatten versions into disjoint periods, which cover each SKU from its first start on.
-
-    ``versions`` counts those in force in a period: 0 is a gap and more than 1 an overlap. As a
-    day falls in one period at most, joining usage to these never multiplies it.
-    """
-    cuts = (
-        versions.select("sku_name", F.explode(F.array("valid_from", "valid_to")).alias("from_day"))
-        .where(F.col("from_day").isNotNull())
-        .distinct()
-    )
-    next_cut = F.lead("from_day").over(Window.partitionBy("sku_name").orderBy("from_day"))
-    periods = cuts.withColumns({"to_day": next_cut, "usage_date": F.col("from_day")})
-    return (
-        join_in_force(periods, versions.withColumn("_version", F.lit(1)), "left")
-        .groupBy("sku_name", F.col("from_day").alias("valid_from"), F.col("to_day").alias("valid_to"))
-        .agg(
-            F.count("_version").alias("versions"),
-            F.count("list_price_usd").alias("priced_versions"),
-            F.min("list_price_usd").alias("min_price"),
-            F.max("list_price_usd").alias("max_price"),
-            F.sum("list_price_usd").cast("decimal(16,4)").alias("summed_price"),
-        )
-    )
-
-
-def revise_prices(list_prices: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates: per SKU and start, the latest one replaces the listed rows or is added.
-
-    The result names the update behind each row (null for untouched rows). It can be revised
-    again, and an update older than the one that a row already has then changes nothing.
-    """
-    rows = list_prices.unionByName(updates, allowMissingColumns=True)
-    from_update = F.col("update_id").isNotNull()
-    winners = latest_per_key(rows.where(from_update), PRICE_KEY, UPDATE_ORDER)
-    replaced = broadcast_list(winners.select(*PRICE_KEY))
-    return rows.where(~from_update).join(replaced, list(PRICE_KEY), "left_anti").unionByName(winners)
-
-
 def daily_rollup(priced: DataFrame) -> DataFrame:
     """One row per day, product group and SKU of a single contract's priced roll-up."""
     return priced.groupBy("usage_date", "product_group", "sku_name").agg(
@@ -186,3 +135,11 @@ def daily_rollup(priced: DataFrame) -> DataFrame:
         total("list_cost_usd").alias("list_cost_usd"),
         total("contract_cost_usd").alias("contract_cost_usd"),
     )
+
+
+def rows_and_cost(priced: DataFrame, *keys: Column | str) -> DataFrame:
+    """``priced_rows`` and ``contract_cost_usd`` of a priced roll-up, with null costs as 0."""
+    return priced.groupBy(*keys).agg(
+        F.sum("priced_rows").alias("priced_rows"),
+        total_or_zero("contract_cost_usd").alias("contract_cost_usd"),
+    )

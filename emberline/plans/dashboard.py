@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import as_doubles
+from emberline.functions.money import as_doubles, total
 from emberline.operators import curves, datasets, pricing
 from emberline.operators.contracts import single_contract, term_literals
-from emberline.plans.spend import contract_spend, price_for_contract
+from emberline.plans.spend import contract_rows, contract_spend
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
@@ -35,7 +35,7 @@ class Dashboard:
     def __init__(self, rollup: DataFrame, contract: Contract, today: date = EXAMPLE_TODAY):
         self.today = today
         self.contracts = single_contract(rollup.sparkSession, contract)
-        self.priced = rollup.withColumns(term_literals(contract))
+        self.priced = rollup.withColumn("contract_id", term_literals(contract)["contract_id"])
 
     @classmethod
     def read(
@@ -60,10 +60,13 @@ class Dashboard:
         return as_doubles(figures)
 
     def steps(self) -> DataFrame:
-        return curves.spend_steps(self.contracts, curves.daily_totals(self.priced), self.today)
+        daily = self.priced.groupBy("contract_id", "usage_date").agg(
+            total("contract_cost_usd").alias("contract_cost_usd")
+        )
+        return curves.spend_steps(self.contracts, daily, self.today)
 
     def curve(self) -> DataFrame:
-        return as_doubles(curves.daily_curve(self.steps()).drop("contract_id"))
+        return curves.daily_curve(as_doubles(self.steps())).drop("contract_id")
 
     def curve_lines(self) -> DataFrame:
         return curves.long_form(self.curve())
@@ -77,32 +80,40 @@ class Dashboard:
         return as_doubles(groups.orderBy(*datasets.costliest_first("product_group")))
 
     def detail(self) -> DataFrame:
-        pairs = datasets.sku_spend(self.priced).drop("account_id", "contract_id")
+        pairs = datasets.sku_spend(self.priced).drop("contract_id")
         ranked = pairs.orderBy(*datasets.costliest_first("product_group", "sku_name"))
         return as_doubles(ranked.limit(datasets.DETAIL_ROWS))
 
+    def datasets(self) -> dict[str, DataFrame]:
+        """The five datasets, under the names by which a dashboard reads them."""
+        return {
+            "kpis": self.kpis(),
+            "cum": self.curve_lines(),
+            "monthly": self.monthly(),
+            "by_sku": self.by_product_group(),
+            "detail": self.detail(),
+        }
+
     def charts(self) -> DataFrame:
         """The points of the three charts. Bars show the datasets' rounded sums."""
-        bar = [F.col("product_group").alias("series"), F.col("contract_cost_usd").alias("value_usd")]
-        line = self.curve_lines().select(
-            F.lit("line").alias("chart"), F.col("usage_date").alias("day"), "series", "value_usd"
+        bar = ("product_group AS series", "double(contract_cost_usd) AS value_usd")
+        line = self.curve_lines().selectExpr(
+            "'line' AS chart", "usage_date AS day", "series", "value_usd"
         )
-        months = self.monthly().select(
-            F.lit("monthly_bar").alias("chart"), F.col("month").alias("day"), *bar
+        months = datasets.monthly_spend(self.priced).selectExpr(
+            "'monthly_bar' AS chart", "month AS day", *bar
         )
-        groups = self.by_product_group().select(F.lit("group_bar").alias("chart"), *bar)
+        groups = datasets.group_spend(self.priced).selectExpr("'group_bar' AS chart", *bar)
         return line.unionByName(months).unionByName(groups, allowMissingColumns=True)
 
 
-def priced_rows(tables: BillingTables, contract: Contract) -> DataFrame:
-    """One row per usage row within the contract and price version in force, in exact decimals."""
-    usage = pricing.within_contract(tables.usage(), contract)
-    return price_for_contract(usage, tables, contract).select(*pricing.PRICED_COLUMNS)
-
-
-def priced_usage(spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT) -> DataFrame:
+def priced_usage(
+    spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT
+) -> DataFrame:
     """Every usage row within the contract, with its list price, discount and costs."""
-    return as_doubles(priced_rows(BillingTables(spark, data), contract))
+    tables = BillingTables(spark, data)
+    priced = contract_rows(tables.usage(), tables, contract)
+    return as_doubles(priced.select(*pricing.PRICED_COLUMNS))
 
 
 def priced_usage_sku_discount(
@@ -119,7 +130,9 @@ def priced_usage_effective_list(
     return priced_usage(spark, data, replace(contract, price="promotional"))
 
 
-def base_burndown(spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT) -> DataFrame:
+def base_burndown(
+    spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT
+) -> DataFrame:
     """Priced usage with the contract's terms on every row, as a base for ad-hoc analysis."""
     terms = term_literals(contract)
     shown = (
@@ -169,7 +182,9 @@ def by_product_group(
     return Dashboard.read(spark, data, contract).by_product_group()
 
 
-def detail_top100(spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT) -> DataFrame:
+def detail_top100(
+    spark: SparkSession, data: str, contract: Contract = EXAMPLE_CONTRACT
+) -> DataFrame:
     """The 100 costliest pairs of product group and SKU."""
     return Dashboard.read(spark, data, contract).detail()
 
@@ -188,7 +203,7 @@ def feed_charts(
     today: date = EXAMPLE_TODAY,
 ) -> DataFrame:
     """The points of the burn-down lines, the monthly stacked bars and the product group bars."""
-    rollup = pricing.daily_rollup(contract_spend(BillingTables(spark, data), contract))
+    rollup = contract_spend(BillingTables(spark, data), contract).select(*pricing.ROLLUP_COLUMNS)
     return Dashboard(materialize(rollup, "chart-rollup"), contract, today).charts()
 
 
@@ -199,7 +214,5 @@ def burn_status(
     today: date = EXAMPLE_TODAY,
 ) -> DataFrame:
     """Whether spend is ahead of plan, when it passed the budget, and if a top-up is needed."""
-    dashboard = Dashboard.read(spark, data, contract, today)
-    return curves.pace_status(dashboard.contracts, dashboard.steps(), today).select(
-        "days_over_pace", "over_pace_now", "first_over_budget", "top_up_needed"
-    )
+    steps = Dashboard.read(spark, data, contract, today).steps()
+    return curves.pace_status(steps, today).drop("contract_id")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.money import as_doubles
 from emberline.operators import curves, datasets
-from emberline.operators.contracts import CONTRACT_KEY
 from emberline.operators.ranking import top_per_group
 from emberline.plans.spend import portfolio_contracts, portfolio_spend
 from emberline.sources.tables import BillingTables
@@ -45,10 +44,10 @@ class Portfolio:
         return as_doubles(figures)
 
     def steps(self) -> DataFrame:
-        return curves.spend_steps(self.contracts, curves.daily_totals(self.priced), self.today)
+        return curves.spend_steps(self.contracts, self.priced, self.today)
 
     def curve(self) -> DataFrame:
-        return as_doubles(curves.daily_curve(self.steps()))
+        return curves.daily_curve(as_doubles(self.steps()))
 
     def monthly(self) -> DataFrame:
         return as_doubles(datasets.monthly_spend(self.priced))
@@ -59,9 +58,18 @@ class Portfolio:
     def detail(self) -> DataFrame:
         pairs = datasets.sku_spend(self.priced)
         order = datasets.costliest_first("product_group", "sku_name")
-        ranked = top_per_group(pairs, CONTRACT_KEY, order, datasets.DETAIL_ROWS)
-        details = [name for name in pairs.columns if name not in CONTRACT_KEY]
-        return as_doubles(ranked.select("contract_id", "position", *details))
+        ranked = top_per_group(pairs, ["contract_id"], order, datasets.DETAIL_ROWS)
+        return as_doubles(ranked.select("contract_id", "position", *pairs.columns[1:]))
+
+    def datasets(self) -> dict[str, DataFrame]:
+        """The five datasets, under the names by which a dashboard reads them."""
+        return {
+            "kpis": self.kpis(),
+            "cum": self.curve(),
+            "monthly": self.monthly(),
+            "by_sku": self.by_product_group(),
+            "detail": self.detail(),
+        }
 
 
 def portfolio_kpis(spark: SparkSession, data: str) -> DataFrame:
@@ -90,8 +98,6 @@ def portfolio_detail_top100(spark: SparkSession, data: str) -> DataFrame:
 
 
 def portfolio_burn_status(spark: SparkSession, data: str, today: date = EXAMPLE_TODAY) -> DataFrame:
-    """Which contracts burn faster than planned, when they passed their budget, who needs a top-up."""
-    portfolio = Portfolio.read(spark, data, today)
-    return curves.pace_status(portfolio.contracts, portfolio.steps(), today).select(
-        "contract_id", "days_over_pace", "first_over_budget", "top_up_needed"
-    )
+    """Which contracts burn faster than planned, passed their budget, or need a top-up."""
+    steps = Portfolio.read(spark, data, today).steps()
+    return curves.pace_status(steps, today).drop("over_pace_now")

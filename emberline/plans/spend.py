@@ -1,6 +1,12 @@
-"""Where reports start: the billing tables, priced for one contract or for all of them."""
+"""Where reports start: the billing tables, priced for one contract or for all of them.
 
-from collections.abc import Mapping
+The ``*_rollup`` functions sum usage before they price it, and suit reports by day, product group
+or SKU. The ``*_rows`` functions price row by row without a shuffle of their own, and suit reports
+on single records or on keys as fine as resources.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +18,31 @@ from emberline.operators.contracts import (
     valid_contracts,
     with_discount_lists,
 )
+from emberline.operators.price_list import in_force_between, price_versions
 from emberline.sources.schemas import FRACTION
 from emberline.sources.tables import BillingTables
 from emberline.terms import DISCOUNT_TABLES, Contract
 
 
+def usage_through(tables: BillingTables, today: date, *extra: str) -> DataFrame:
+    """The stored usage up to and including ``today``; later days are not even read."""
+    return tables.usage(*extra).where(F.col("usage_date") <= today)
+
+
 def list_versions(tables: BillingTables) -> DataFrame:
     """All versions of the published prices."""
-    return pricing.price_versions(tables.read("list_prices"))
+    return price_versions(tables.read("list_prices"))
+
+
+def list_rows(usage: DataFrame, tables: BillingTables) -> DataFrame:
+    """Billable usage of any date, at the published price."""
+    return pricing.at_list_price(pricing.billable(usage), list_versions(tables))
 
 
 def contract_versions(list_prices: DataFrame, contract: Contract) -> DataFrame:
     """The versions that can apply within the contract, at the kind of price it is agreed on."""
-    versions = pricing.price_versions(list_prices, contract.price)
-    return versions.where(pricing.in_force_between(contract.start, contract.end))
+    versions = price_versions(list_prices, contract.price)
+    return versions.where(in_force_between(contract.start, contract.end))
 
 
 def discount_list(tables: BillingTables, contract: Contract) -> DataFrame:
@@ -45,34 +62,33 @@ def price_for_contract(
     usage: DataFrame,
     tables: BillingTables,
     contract: Contract,
-    versions: DataFrame | None = None,
+    list_prices: DataFrame | None = None,
 ) -> DataFrame:
-    """Price billable usage, raw or rolled up, by ``versions`` or else the stored price list."""
-    if versions is None:
-        versions = contract_versions(tables.read("list_prices"), contract)
-    priced = pricing.at_list_price(usage, versions)
+    """Price billable usage, raw or rolled up, by ``list_prices`` or else the stored list."""
+    if list_prices is None:
+        list_prices = tables.read("list_prices")
+    priced = pricing.at_list_price(usage, contract_versions(list_prices, contract))
     return pricing.with_contract_cost(
-        pricing.with_discount_pct(priced, discount_list(tables, contract))
+        pricing.with_discount(priced, discount_list(tables, contract))
     )
 
 
+def contract_rows(usage: DataFrame, tables: BillingTables, contract: Contract) -> DataFrame:
+    """Usage under a single contract, once per price version in force."""
+    return price_for_contract(pricing.within_contract(usage, contract), tables, contract)
+
+
 def contract_rollup(
     usage: DataFrame, tables: BillingTables, contract: Contract, *keys: Column | str
 ) -> DataFrame:
-    """Usage under a single contract, rolled up per day, product group, SKU and ``keys``, priced."""
+    """Usage under a single contract, rolled up per day, product group, SKU and ``keys``."""
     rolled = pricing.roll_up(pricing.within_contract(usage, contract), "product_group", *keys)
     return pricing.with_row_weights(price_for_contract(rolled, tables, contract))
 
 
-def contract_spend(tables: BillingTables, contract: Contract, *keys: str) -> DataFrame:
-    """``contract_rollup`` of the stored usage, where ``keys`` are further usage columns."""
-    return contract_rollup(tables.usage(*keys), tables, contract, *keys)
-
-
-def list_rollup(usage: DataFrame, tables: BillingTables, *keys: Column | str) -> DataFrame:
-    """Billable usage of any date, rolled up per day, SKU and ``keys``, at list price."""
-    rolled = pricing.roll_up(pricing.billable(usage), *keys)
-    return pricing.with_row_weights(pricing.at_list_price(rolled, list_versions(tables)))
+def contract_spend(tables: BillingTables, contract: Contract) -> DataFrame:
+    """``contract_rollup`` of all stored usage."""
+    return contract_rollup(tables.usage(), tables, contract)
 
 
 def read_terms(tables: BillingTables, *extra: str) -> DataFrame:
@@ -84,13 +100,25 @@ def portfolio_contracts(tables: BillingTables, *extra: str) -> DataFrame:
     return valid_contracts(read_terms(tables, *extra))
 
 
-def price_for_portfolio(priced: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
-    """Charge usage at list price to each of ``contracts`` that covers it, at its own discounts."""
-    return under_contracts(priced, with_discount_lists(contracts, tables.read("contract_discounts")))
+def portfolio_rows(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
+    """Usage once per price version in force and covering contract, at that one's discounts."""
+    return _charge(list_rows(usage, tables), tables, contracts)
+
+
+def portfolio_rollup(
+    usage: DataFrame, tables: BillingTables, contracts: DataFrame, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Like ``portfolio_rows``, but rolled up per day, product group and SKU."""
+    rolled = pricing.roll_up(pricing.billable(usage), "account_id", "product_group", also=also)
+    priced = pricing.with_row_weights(pricing.at_list_price(rolled, list_versions(tables)))
+    return _charge(priced, tables, contracts)
+
+
+def portfolio_spend(tables: BillingTables, contracts: DataFrame) -> DataFrame:
+    """``portfolio_rollup`` of all stored usage."""
+    return portfolio_rollup(tables.usage("account_id"), tables, contracts)
 
 
-def portfolio_spend(tables: BillingTables, contracts: DataFrame, *keys: str) -> DataFrame:
-    """The stored usage per contract, day, product group, SKU and ``keys``, priced."""
-    usage = tables.usage("account_id", *keys)
-    priced = list_rollup(usage, tables, "account_id", "product_group", *keys)
-    return price_for_portfolio(priced, tables, contracts)
+def _charge(priced: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
+    discounts = tables.read("contract_discounts")
+    return under_contracts(priced, with_discount_lists(contracts, discounts))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
+from emberline.operators.ranking import latest_per_key
 from emberline.sources.schemas import SCHEMAS
 
 # The members of a line, which mean the same as in usage_records. Others are ignored.
@@ -60,6 +61,21 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select(*RECORD_COLUMNS, *LINE_ORDER)
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """Of several accepted lines for one record, only the one that counts."""
+    return latest_per_key(records, ["record_id"], LINE_ORDER)
+
+
+def newer_than(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records for which ``stored`` holds neither the same line nor a later one."""
+    order = F.struct(*LINE_ORDER)
+    known = stored.where("line_id IS NOT NULL").select(
+        F.col("record_id").alias("known_id"), order.alias("known_order")
+    )
+    outdated = F.expr("record_id = known_id") & (order <= F.col("known_order"))
+    return records.join(known, outdated, "left_anti")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """What a quarantine keeps of the rejected lines."""
     return parsed.where(~F.col("accepted")).select(

@@ -2,12 +2,13 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -15,6 +16,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     system, location = _resolve(spark, folder)

@@ -11,133 +11,162 @@ Whatever an unfinished run wrote is never listed, so a rerun starts from the las
 is ever deleted; ``superseded`` names what may go. A store has one writer at a time.
 """
 
-import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.session import scratch_folder
+from emberline.session import scratch_folder, side_by_side
 from emberline.sources import files
 
 
+@dataclass(frozen=True)
+class Write:
+    """A planned change to a table. ``run`` writes the files and returns the live folders."""
+
+    table: str
+    schema: StructType
+    run: Callable[[], list[str]]
+
+
 class Store:
-    """The Parquet tables of one job. Partition columns hold dates or whole numbers, never null."""
+    """The Parquet tables of one job."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._log = f"{self.path}/_commits"
-        self._committing = False
-        self._state = {"number": 0, "progress": {}, "tables": {}}
         commits = files.list_names(spark, self._log)
-        if commits:
-            self._state = json.loads(files.read_text(spark, f"{self._log}/{commits[-1]}"))
+        last = json.loads(files.read_text(spark, f"{self._log}/{commits[-1]}")) if commits else {}
+        self.version: int = last.get("version", 0)
+        self.progress: dict[str, Any] = last.get("progress", {})
+        self.contents: dict[str, dict[str, Any]] = last.get("contents", {})
 
     @classmethod
     def at(cls, spark: SparkSession, output: str | None, job: str) -> "Store":
         """The store in ``output``, or without one a new store in the shared scratch folder."""
         return cls(spark, output or scratch_folder(spark, job))
 
-    @property
-    def progress(self) -> dict[str, Any]:
-        """What the job noted with its earlier commits."""
-        return self._state["progress"]
+    def table(self, name: str, partition_by: str | None = None) -> "StoredTable":
+        return StoredTable(self, name, partition_by)
+
+    def commit(self, *writes: Write, **progress: Any) -> None:
+        """Carry out the writes, then publish them and note ``progress``, all in one step."""
+        written = side_by_side(self.spark, [write.run for write in writes])
+        contents = self.contents | {
+            write.table: {"schema": write.schema.jsonValue(), "folders": folders}
+            for write, folders in zip(writes, written, strict=True)
+        }
+        version, progress = self.version + 1, self.progress | progress
+        record = json.dumps({"version": version, "progress": progress, "contents": contents})
+        files.publish_text(self.spark, self._log, f"{version:012d}.json", record)
+        self.version, self.progress, self.contents = version, progress, contents
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace whole, unpartitioned tables in one commit."""
+        self.commit(*[self.table(name).replace(rows) for name, rows in tables.items()])
+
+    def superseded(self) -> list[str]:
+        """Folders that the last commit does not use, for removal while no job is running."""
+        return [folder for name in self.contents for folder in self.table(name).superseded()]
 
-    def has(self, table: str) -> bool:
-        return table in self._state["tables"]
 
-    def partitions(self, table: str) -> list[str]:
-        """The values of the partition column that the table holds, as text."""
-        return sorted({_partition_of(folder) for folder in self._folders(table)})
+class StoredTable:
+    """One table of a store. A partition column holds dates, never null."""
 
-    def read(self, table: str, partitions: Collection[Any] | None = None) -> DataFrame:
+    def __init__(self, store: Store, name: str, partition_by: str | None):
+        self.name = name
+        self.partition_by = partition_by
+        self._store = store
+        self._spark = store.spark
+        self._path = f"{store.path}/{name}"
+
+    @property
+    def exists(self) -> bool:
+        return self.name in self._store.contents
+
+    def partitions_from(self, first: date | None) -> list[str]:
+        """The stored partitions from the date ``first`` on, as text; none without a date."""
+        stored = {_partition_of(folder) for folder in self._folders()}
+        return sorted(day for day in stored if first is not None and day >= str(first))
+
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, as text."""
+        return [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The plain Parquet folders that make up the table, or the given partitions of it."""
+        return [
+            f"{self._path}/{folder}"
+            for folder in self._folders()
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later commits do not change it."""
-        if not self.has(table):
-            raise LookupError(f"No table {table} has been committed in {self.path}")
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        folders = self._folders(table)
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*blanks).limit(0)
-        base = f"{self.path}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
-
-    @contextmanager
-    def commit(self, **progress: Any) -> Iterator[None]:
-        """Publish the block's writes and ``progress`` together. Reads in the block see the writes."""
-        before = copy.deepcopy(self._state)
-        self._committing = True
-        try:
-            yield
-            self._state["number"] += 1
-            self._state["progress"].update(progress)
-            name = f"{self._state['number']:012d}.json"
-            files.publish_text(self.spark, self._log, name, json.dumps(self._state))
-        except BaseException:
-            self._state = before
-            raise
-        finally:
-            self._committing = False
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._list(table, rows, self._write(table, rows, partition_by))
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._list(table, rows, self._folders(table) + self._write(table, rows, partition_by))
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, cleared: Collection[Any] = ()
-    ) -> None:
+        if not self.exists:
+            raise LookupError(f"No table {self.name} has been committed in {self._store.path}")
+        schema = StructType.fromJson(self._store.contents[self.name]["schema"])
+        paths = self.paths(partitions)
+        if not paths:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def replace(self, rows: DataFrame) -> Write:
+        return Write(self.name, rows.schema, lambda: self._write(rows))
+
+    def append(self, rows: DataFrame) -> Write:
+        return Write(self.name, rows.schema, lambda: self._folders() + self._write(rows))
+
+    def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> Write:
         """Replace the partitions that ``rows`` fall in, and empty any others in ``cleared``."""
-        written = self._write(table, rows, partition_by)
-        replaced = {_partition_of(folder) for folder in written} | {str(v) for v in cleared}
-        kept = [folder for folder in self._folders(table) if _partition_of(folder) not in replaced]
-        self._list(table, rows, kept + written)
+
+        def run() -> list[str]:
+            written = self._write(rows)
+            replaced = {*map(_partition_of, written), *cleared}
+            return [old for old in self._folders() if _partition_of(old) not in replaced] + written
+
+        return Write(self.name, rows.schema, run)
 
     def superseded(self) -> list[str]:
-        """Folders that the last commit does not use, for removal while no job is running."""
-        unused = []
-        for table in self._state["tables"]:
-            live = set(self._folders(table))
-            live_writes = {folder.partition("/")[0] for folder in live}
-            for write in files.list_names(self.spark, f"{self.path}/{table}"):
-                folders = [write]
-                if write in live_writes and write not in live:
-                    folders = self._partition_folders(table, write)
-                unused += [f"{self.path}/{table}/{name}" for name in folders if name not in live]
-        return unused
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        if not self._committing:
-            raise RuntimeError("Write to a store inside `with store.commit():`")
+        live = set(self._folders())
+        partly_live = {folder.partition("/")[0] for folder in live} - live
+        return [
+            f"{self._path}/{folder}"
+            for write in files.list_names(self._spark, self._path)
+            for folder in (self._partition_folders(write) if write in partly_live else [write])
+            if folder not in live
+        ]
+
+    def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
-        if partition_by is None:
-            rows.write.parquet(f"{self.path}/{table}/{write}")
+        if self.partition_by is None:
+            rows.write.parquet(f"{self._path}/{write}")
             return [write]
         # Rebalancing gathers each partition into few files, yet splits an oversized one.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.parquet(f"{self.path}/{table}/{write}")
-        return self._partition_folders(table, write)
+        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.parquet(f"{self._path}/{write}")
+        return self._partition_folders(write)
 
-    def _partition_folders(self, table: str, write: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/{table}/{write}")
+    def _partition_folders(self, write: str) -> list[str]:
+        names = files.list_names(self._spark, f"{self._path}/{write}")
         return [f"{write}/{name}" for name in names]
 
-    def _list(self, table: str, rows: DataFrame, folders: list[str]) -> None:
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+    def _folders(self) -> list[str]:
+        return self._store.contents[self.name]["folders"] if self.exists else []
+
 
-    def _folders(self, table: str) -> list[str]:
-        return self._state["tables"][table]["folders"] if self.has(table) else []
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*blanks).limit(0)
 
 
 def _partition_of(folder: str) -> str:

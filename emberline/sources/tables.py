@@ -1,5 +1,7 @@
 """Reading the billing tables, in batch or as streams, against their declared schemas."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,29 +29,24 @@ class BillingTables:
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all that are declared."""
         declared = _declared(table, columns)
+        self._check(table, declared)
         if self._in_catalog:
-            frame = self.spark.table(self._address(table))
-            check_schema(table, frame.schema, declared)
-        else:
-            # Parquet would quietly fill a missing column with nulls, so look at the files first.
-            check_schema(table, self.spark.read.parquet(self._address(table)).schema, declared)
-            frame = self.spark.read.schema(declared).parquet(self._address(table))
-        return frame.select(*declared.names)
+            return self.spark.table(self._address(table)).select(*declared.names)
+        return self.spark.read.schema(declared).parquet(self._address(table))
 
     def stream(self, table: str, *columns: str) -> DataFrame:
         """Like ``read``, but as a stream of the files that land in the table."""
         declared = _declared(table, columns)
         address = self._address(table)
+        if self._in_catalog or files.list_names(self.spark, address):
+            self._check(table, declared)
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if self._in_catalog:
-            self.read(table, *columns)
             return reader.table(address).select(*declared.names)
-        if files.list_names(self.spark, address):
-            self.read(table, *columns)
         if files.is_file(self.spark, address):
             # A file stream takes a folder or a pattern, but not the plain path of one file.
             address = f"{self.location}/{{{table}.parquet}}"
-        return reader.schema(declared).parquet(address).select(*declared.names)
+        return reader.schema(declared).parquet(address)
 
     def usage(self, *extra: str) -> DataFrame:
         """The usage columns that pricing needs, and ``extra`` ones."""
@@ -67,6 +64,21 @@ class BillingTables:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
         return f"{self.location}/{table}.parquet"
 
+    def _check(self, table: str, declared: StructType) -> None:
+        """Parquet would quietly fill a missing column with nulls, so look at the table first."""
+        address = self._address(table)
+        if self._in_catalog:
+            found = self.spark.table(address).schema
+        else:
+            found = _stored_schema(self.spark, address, files.modified_at(self.spark, address))
+        check_schema(table, found, declared)
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Reading a footer takes a Spark job, so the answer is kept until ``modified_at`` changes."""
+    return spark.read.parquet(path).schema
+
 
 def _declared(table: str, columns: tuple[str, ...]) -> StructType:
     schema = SCHEMAS[table]

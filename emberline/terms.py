@@ -6,7 +6,9 @@ from datetime import date, timedelta
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
+# A contract year and a month of burn have fixed lengths, and one unit draws on the pool.
 DAYS_PER_YEAR = 365
+DAYS_PER_BURN_MONTH = 30
 CONTRACT_UNIT = "DBU"
 
 # Amounts outside this range cannot be held as exact money (see functions.money).
