@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import month_of, months_touched
 from emberline.functions.money import as_doubles, total_or_zero
 from emberline.operators import pricing
-from emberline.operators.joins import source_bytes
+from emberline.operators.sizes import source_bytes
 from emberline.plans.spend import contract_rollup, contract_rows
 from emberline.session import cached, scratch_folder
 from emberline.sources.store import Store

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import DAYS_PER_WEEK, each
-from emberline.functions.money import ratio, total, total_or_zero, total_where
+from emberline.functions.money import ratio, total, total_where
 from emberline.operators.contracts import age, per_contract, term_days
 from emberline.operators.ranking import top_per_group
 from emberline.plans.spend import (
@@ -82,16 +82,12 @@ def _contract_weeks(tables: BillingTables, today: date) -> DataFrame:
     """``spend`` in every complete ``week`` of each contract so far, with or without usage."""
     contracts = portfolio_contracts(tables)
     last_week = F.floor((age(F.least("contract_end", F.lit(today))) + 1) / DAYS_PER_WEEK) - 1
-    spend = (
-        portfolio_rollup(usage_through(tables, today, "account_id"), tables, contracts)
-        .withColumn("week", F.floor(age("usage_date") / DAYS_PER_WEEK))
-        .where(F.col("week") <= last_week)
-    )
+    spend = portfolio_rollup(usage_through(tables, today, "account_id"), tables, contracts)
     return per_contract(
         contracts.withColumn("week", each(F.lit(0), last_week)),
-        spend,
-        total_or_zero("contract_cost_usd").alias("spend"),
-        by=("week",),
+        spend.withColumn("week", F.floor(age("usage_date") / DAYS_PER_WEEK)),
+        "week",
+        spend=total("contract_cost_usd"),
     )
 
 

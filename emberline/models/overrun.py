@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import each
-from emberline.functions.money import total_or_zero
 from emberline.operators.contracts import age, per_contract, pool, term_days
+from emberline.operators.pricing import total_cost
 from emberline.plans.spend import portfolio_contracts, portfolio_rollup, usage_through
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
@@ -67,8 +67,8 @@ def _snapshots(tables: BillingTables, today: date) -> DataFrame:
     months = per_contract(
         contracts.withColumn("back", each(F.lit(0), months_back("contract_start"))),
         spend.withColumn("back", months_back("usage_date")),
-        total_or_zero("contract_cost_usd").alias("cost"),
-        by=("back",),
+        "back",
+        cost=total_cost(),
     )
 
     in_order = Window.partitionBy("contract_id").orderBy(F.desc("back"))

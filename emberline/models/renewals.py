@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import at_least_zero, or_zero, total, total_or_zero, total_where
+from emberline.functions.money import at_least_zero, or_zero, total, total_where
 from emberline.operators.contracts import (
     covers,
     per_contract,
@@ -97,12 +97,14 @@ def _commitments(tables: BillingTables, discounts: DataFrame, today: date) -> Da
     """Valid contracts with all the money ``committed`` so far, and their ``mean_discount``."""
     contracts = portfolio_contracts(tables)
     top_ups = top_ups_within(tables.read("top_ups"), contracts).where(F.col("usage_date") <= today)
-    return per_contract(
-        contracts,
-        top_ups.unionByName(discounts, allowMissingColumns=True),
-        (F.max("contract_amount_usd") + total_or_zero("top_up_usd")).alias("committed"),
-        F.avg("discount_pct").cast("double").alias("mean_discount"),
-    ).where("account_id IS NOT NULL")
+    mean_discounts = discounts.groupBy("contract_id").agg(
+        F.avg("discount_pct").cast("double").alias("mean_discount")
+    )
+    return (
+        per_contract(contracts, top_ups, topped_up=total("top_up_usd"))
+        .withColumn("committed", F.expr("contract_amount_usd + topped_up"))
+        .join(mean_discounts, "contract_id", "left")
+    )
 
 
 def _yearly_commitment() -> Column:
@@ -151,19 +153,19 @@ def _with_demand(
     )
 
     def history_sum(value: Column) -> Column:
-        return or_zero(F.sum(F.when(F.col("back") < HISTORY_MONTHS, value))).cast("double")
+        return F.sum(F.when(F.col("back") < HISTORY_MONTHS, value)).cast("double")
 
     list_cost = F.col("list_cost")
     sums = per_contract(
         contracts,
         months,
-        F.least(F.max("back") + 1, F.lit(HISTORY_MONTHS)).alias("months"),
-        history_sum(list_cost).alias("list_cost"),
-        history_sum(list_cost * F.col("back").cast("int")).alias("weighted"),
-        history_sum(F.pow(list_cost, 2)).alias("squares"),
-        history_sum(F.col("cost")).alias("cost"),
-        total_or_zero("drawn").alias("drawn"),
-    )
+        months=F.max("back") + 1,
+        list_cost=history_sum(list_cost),
+        weighted=history_sum(list_cost * F.col("back").cast("int")),
+        squares=history_sum(F.pow(list_cost, 2)),
+        cost=history_sum(F.col("cost")),
+        drawn=total("drawn"),
+    ).withColumn("months", F.least(F.greatest("months", F.lit(1)), F.lit(HISTORY_MONTHS)))
 
     months, level = F.col("months"), at_least_zero(list_cost / F.col("months"))
     spread = months * (months * months - 1) / 12

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import each_month, month_of
 from emberline.functions.money import money, or_zero, total_or_zero
-from emberline.operators.joins import fits_broadcast
+from emberline.operators.sizes import fits_broadcast
 from emberline.operators.pricing import with_contract_cost
 from emberline.sources.schemas import FRACTION
 from emberline.terms import DAYS_PER_YEAR, LARGEST_AMOUNT_USD, SMALLEST_AMOUNT_USD, Contract
@@ -145,17 +145,11 @@ def top_ups_within(top_ups: DataFrame, contracts: DataFrame) -> DataFrame:
     return counted.select(*daily.columns)
 
 
-def per_contract(
-    contracts: DataFrame, rows: DataFrame, *measures: Column, by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Aggregate ``rows`` onto every row of ``contracts``, also onto those that match none.
+def per_contract(contracts: DataFrame, rows: DataFrame, *by: str, **totals: Column) -> DataFrame:
+    """Add ``totals`` over ``rows`` to every row of ``contracts``; 0 where there is nothing to add.
 
-    The two match in ``contract_id`` and the columns ``by``. This is an outer join and an
-    aggregation in one shuffle: each contract takes part as one more row that is null outside
-    its own columns, so the measures must skip nulls.
+    The two match in ``contract_id`` and the columns ``by``.
     """
     keys = ["contract_id", *by]
-    details = [name for name in contracts.columns if name not in keys]
-    everything = rows.drop(*details).unionByName(contracts, allowMissingColumns=True)
-    carried = [F.max(name).alias(name) for name in details]
-    return everything.groupBy(*keys).agg(*carried, *measures)
+    summed = rows.groupBy(*keys).agg(*[column.alias(name) for name, column in totals.items()])
+    return contracts.join(summed, keys, "left").fillna(0, list(totals))

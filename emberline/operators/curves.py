@@ -5,6 +5,7 @@ shuffled and summed as steps, and filled out to one row per day only at the very
 A contract has at most one step per calendar day, which bounds every window here.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +16,8 @@ from emberline.functions.money import (
     SMALLEST_MONEY,
     at_least_zero,
     money,
-    total_or_zero,
+    or_zero,
+    total,
     whole_quotient,
 )
 from emberline.operators.contracts import CONTRACT_DETAILS, age, pool, term_days
@@ -29,49 +31,44 @@ SERIES = {
 }
 
 
-def so_far(order: str = "usage_date") -> WindowSpec:
+def so_far(*order: Column | str) -> WindowSpec:
     """A contract's rows up to and including the current one."""
-    in_order = Window.partitionBy("contract_id").orderBy(order)
+    in_order = Window.partitionBy("contract_id").orderBy(*order)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def spend_steps(
-    contracts: DataFrame, priced: DataFrame, today: date | None = None, also: tuple[str, ...] = ()
+    contracts: DataFrame, priced: DataFrame, today: date | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
     """The steps of each contract's curve, from its start through its end or ``today``.
 
-    ``priced`` is a roll-up. ``cumulative_spend`` holds from ``usage_date`` through ``step_end``.
-    Every contract has a step at its start; if that is after ``today``, the step has no days.
-    ``also`` names further amounts of ``priced`` to total per day.
+    ``cumulative_spend`` holds from ``usage_date`` through ``step_end``. Every contract opens with
+    a step of 0, which has no days if there is usage at once or the start is after ``today``.
+    ``also`` names further amounts of ``priced``, which get a ``cumulative_<name>`` too.
     """
     last_day = F.col("contract_end")
     if today is not None:
         priced = priced.where(F.col("usage_date") <= today)
         last_day = F.least(last_day, F.lit(today))
-    spend = priced.select(
-        "contract_id", "usage_date", F.col("contract_cost_usd").alias("daily_spend"), *also
+    days = priced.groupBy("contract_id", "usage_date").agg(
+        total("contract_cost_usd").alias("spend"), *[total(name).alias(name) for name in also]
     )
-    openings = contracts.select(
-        "contract_id", *CONTRACT_DETAILS, F.col("contract_start").alias("usage_date")
-    )
-    days = (
-        spend.unionByName(openings, allowMissingColumns=True)
-        .repartition("contract_id")
-        .groupBy("contract_id", "usage_date")
-        .agg(
-            *[F.max(name).alias(name) for name in CONTRACT_DETAILS],
-            *[total_or_zero(name).alias(name) for name in ("daily_spend", *also)],
-        )
-    )
-    earlier = so_far()
-    next_step = F.lead("usage_date").over(Window.partitionBy("contract_id").orderBy("usage_date"))
-    # Only the opening row brings the terms, so they are handed down from it.
-    steps = days.withColumns(
-        {
-            **{name: F.first(name).over(earlier) for name in CONTRACT_DETAILS},
-            "cumulative_spend": money(F.sum("daily_spend").over(earlier)),
-            "step_end": F.date_sub(next_step, 1),
-        }
+    openings = contracts.withColumn("usage_date", F.col("contract_start"))
+
+    # Only the opening row has the terms, so it goes first and hands them down.
+    order = ("usage_date", F.asc_nulls_last("contract_start"))
+    earlier = so_far(*order)
+    next_step = F.lead("usage_date").over(Window.partitionBy("contract_id").orderBy(*order))
+    steps = days.unionByName(openings, allowMissingColumns=True).select(
+        "contract_id",
+        "usage_date",
+        or_zero("spend").alias("daily_spend"),
+        F.date_sub(next_step, 1).alias("step_end"),
+        *[F.first(name).over(earlier).alias(name) for name in CONTRACT_DETAILS],
+        *[
+            money(or_zero(F.sum(name).over(earlier))).alias(f"cumulative_{name}")
+            for name in ("spend", *also)
+        ],
     )
     return steps.withColumn("step_end", F.coalesce("step_end", last_day))
 

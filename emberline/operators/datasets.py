@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import days_through, month_of
 from emberline.functions.money import money, quantity_total, rounded_ratio, total
-from emberline.operators.contracts import per_contract, pool
+from emberline.operators.contracts import pool
+from emberline.operators.ranking import largest_first
 from emberline.terms import DAYS_PER_BURN_MONTH
 
 DETAIL_ROWS = 100
 
 
-def headline_figures(contracts: DataFrame, priced: DataFrame) -> DataFrame:
-    """The KPIs of every contract. Without any cost they are null, not zero or the full amount."""
-    totals = per_contract(
-        contracts,
-        priced,
+def headline_totals() -> list[Column]:
+    """The aggregates behind ``headline_figures``."""
+    return [
         total("contract_cost_usd").alias("spent_to_date_usd"),
         total("list_cost_usd").alias("list_cost_to_date_usd"),
         F.min("usage_date").alias("earliest_usage_date"),
         F.max("usage_date").alias("latest_usage_date"),
-    )
+    ]
+
+
+def headline_figures(totals: DataFrame) -> DataFrame:
+    """The KPIs of contracts with their totals. Without any cost they are null, not zero."""
     spent = F.col("spent_to_date_usd")
     active_days = days_through("earliest_usage_date", "latest_usage_date")
     return totals.withColumns(
@@ -69,7 +72,7 @@ def sku_spend(priced: DataFrame) -> DataFrame:
 
 def costliest_first(*tie_breakers: str) -> list[Column]:
     """Sort by the rounded cost, as the reader sees it, and settle ties by name."""
-    return [F.col("contract_cost_usd").desc_nulls_last(), *map(F.asc_nulls_first, tie_breakers)]
+    return [*largest_first(F.col("contract_cost_usd")), *map(F.asc_nulls_first, tie_breakers)]
 
 
 def _cents(name: str) -> Column:

@@ -10,7 +10,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from decimal import Decimal
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -41,20 +41,22 @@ def draw_down(daily_spend: DataFrame, contracts: DataFrame) -> DataFrame:
     The result has one row per contract, and one with a null contract for every account with
     spend that no pool could take.
     """
-    demands = daily_spend.where("spend_usd > 0").select(
-        "account_id", F.unix_date("usage_date").alias("day"), F.col("spend_usd").alias("amount")
+    demands = daily_spend.where("spend_usd > 0").selectExpr(
+        "account_id", "unix_date(usage_date) AS day", "false AS opens", "spend_usd AS amount"
     )
     openings = contracts.select(
         "account_id",
         F.unix_date("contract_start").alias("day"),
+        F.lit(True).alias("opens"),
         pool().alias("amount"),
         "contract_id",
         F.unix_date("contract_end").alias("last_day"),
     )
     return (
         openings.unionByName(demands, allowMissingColumns=True)
+        .fillna(0, ["contract_id", "last_day"])
         .repartition("account_id")
-        .sortWithinPartitions("account_id", "day", F.asc_nulls_last("contract_id"))
+        .sortWithinPartitions("account_id", "day", F.desc("opens"))
         .mapInArrow(_draw_partition, from_arrow_schema(DRAWS))
     )
 
@@ -71,8 +73,8 @@ def _draw_account(events: Iterable[tuple]) -> Iterator[tuple[int | None, Decimal
     """Yield (contract, amount drawn, day it emptied) from one account's events in date order."""
     pools: list[_Pool] = []
     uncovered = Decimal(0)
-    for _, day, amount, contract_id, last_day in events:
-        if contract_id is not None:
+    for _, day, opens, amount, contract_id, last_day in events:
+        if opens:
             heapq.heappush(pools, _Pool(last_day, contract_id, amount))
             continue
         while pools and amount:
@@ -92,8 +94,13 @@ def _draw_account(events: Iterable[tuple]) -> Iterator[tuple[int | None, Decimal
         yield None, uncovered, None
 
 
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch without nulls. By way of numpy, they convert many times faster."""
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
 def _draw_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = (event for batch in batches for event in zip(*batch.to_pydict().values()))
+    events = chain.from_iterable(map(_tuples, batches))
     draws = (
         (account_id, *draw)
         for account_id, account_events in groupby(events, itemgetter(0))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import utc_day
-from emberline.operators.joins import broadcast_list
+from emberline.operators.sizes import broadcast_list
 from emberline.terms import PRICE_FIELDS
 
 PRICE_KEY = ("sku_name", "price_start_time")

@@ -21,7 +21,7 @@ from emberline.functions.money import (
     total,
     total_or_zero,
 )
-from emberline.operators.joins import broadcast_list
+from emberline.operators.sizes import broadcast_list
 from emberline.operators.price_list import join_in_force
 from emberline.sources.schemas import FRACTION
 from emberline.terms import CONTRACT_UNIT, Contract
@@ -137,9 +137,13 @@ def daily_rollup(priced: DataFrame) -> DataFrame:
     )
 
 
+def total_cost() -> Column:
+    """Aggregates ``contract_cost_usd``, with null costs as 0."""
+    return total_or_zero("contract_cost_usd")
+
+
 def rows_and_cost(priced: DataFrame, *keys: Column | str) -> DataFrame:
     """``priced_rows`` and ``contract_cost_usd`` of a priced roll-up, with null costs as 0."""
     return priced.groupBy(*keys).agg(
-        F.sum("priced_rows").alias("priced_rows"),
-        total_or_zero("contract_cost_usd").alias("contract_cost_usd"),
+        F.sum("priced_rows").alias("priced_rows"), total_cost().alias("contract_cost_usd")
     )

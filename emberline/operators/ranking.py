@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def largest_first(amount: Column) -> list[Column]:
+    """Sort by an exact amount, nulls last. Its double goes first, as that compares much faster."""
+    return [amount.cast("double").desc(), amount.desc()]
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

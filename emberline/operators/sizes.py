@@ -1,4 +1,4 @@
-"""Broadcasting behind a size check."""
+"""Choices that depend on how large a frame is: broadcasting it, or spreading it out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Price and discount lists follow the product catalogue, not the usage, and stay far below this.
 CATALOGUE_BYTES = 16 * 1024**2
 
+# Input of this size is worth spreading: more than one task's work, yet too few files to share out.
+SPREAD_BYTES = range(256 * 1024, 1024**3)
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads, from statistics: no job runs.
@@ -33,3 +36,13 @@ def broadcast_list(frame: DataFrame) -> DataFrame:
     A larger one is joined by a shuffle, in which adaptive execution splits skewed partitions.
     """
     return F.broadcast(frame) if source_bytes(frame) <= CATALOGUE_BYTES else frame
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Share a modest input among all cores, ahead of work that costs much per row.
+
+    A large input has enough splits of its own, and is not shuffled.
+    """
+    if source_bytes(frame) not in SPREAD_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import days_through, each_month, month_of
-from emberline.functions.money import as_doubles, money, or_zero, total, total_or_zero
+from emberline.functions.money import as_doubles, money, or_zero, total
 from emberline.operators import pricing
 from emberline.operators.drawdown import draw_down
 from emberline.operators.hierarchy import family_totals
@@ -116,21 +116,19 @@ def _account_days(tables: BillingTables, contracts: DataFrame) -> DataFrame:
 
     The calendar bounds an account's rows, so windows over them are safe.
     """
-    usage = list_rows(tables.usage("account_id"), tables)
+    used = (
+        list_rows(tables.usage("account_id"), tables)
+        .groupBy("account_id", "usage_date")
+        .agg(F.count("*").alias("priced_rows"), total("list_cost_usd").alias("list_cost_usd"))
+    )
     bounds = contracts.unpivot(
         "account_id", ["contract_start", "contract_end"], "bound", "usage_date"
     )
-    bound = F.col("bound")
-    return (
-        usage.unionByName(bounds, allowMissingColumns=True)
-        .groupBy("account_id", "usage_date")
-        .agg(
-            F.count_if(bound.isNull()).alias("priced_rows"),
-            total_or_zero("list_cost_usd").alias("list_cost_usd"),
-            F.count_if(bound == "contract_start").alias("starting"),
-            F.count_if(bound == "contract_end").alias("ending"),
-        )
+    changes = bounds.groupBy("account_id", "usage_date").agg(
+        F.expr("count_if(bound = 'contract_start') AS starting"),
+        F.expr("count_if(bound = 'contract_end') AS ending"),
     )
+    return used.join(changes, ["account_id", "usage_date"], "full").fillna(0)
 
 
 def _overlapping_pairs(contracts: DataFrame) -> DataFrame:

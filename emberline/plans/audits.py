@@ -10,7 +10,7 @@ from emberline.functions.money import as_doubles, or_zero, quantity_total, total
 from emberline.functions.text import spelling_key
 from emberline.operators import pricing
 from emberline.operators.contracts import check_terms, join_covering, per_contract
-from emberline.operators.joins import broadcast_list
+from emberline.operators.sizes import broadcast_list
 from emberline.operators.price_list import join_in_force, price_coverage
 from emberline.plans.spend import contract_versions, discount_list, list_versions, read_terms
 from emberline.sources.tables import BillingTables
@@ -205,8 +205,8 @@ def audit_contract_discounts(spark: SparkSession, data: str) -> DataFrame:
     findings = per_contract(
         faulty.select("contract_id", "product_group", "problem", "discount_pct"),
         pricing.at_list_price(touched, list_versions(tables)),
-        total_or_zero("list_cost_usd").alias("affected_list_usd"),
-        by=("product_group",),
+        "product_group",
+        affected_list_usd=total_or_zero("list_cost_usd"),
     )
     return as_doubles(findings)
 

@@ -18,7 +18,7 @@ from emberline.functions.money import (
 )
 from emberline.functions.text import tag_value
 from emberline.operators.periods import beside_previous_month
-from emberline.operators.ranking import top_per_group
+from emberline.operators.ranking import largest_first, top_per_group
 from emberline.plans.spend import (
     contract_rows,
     contract_spend,
@@ -91,7 +91,7 @@ def top_monthly_movers(
         .withColumn("change_usd", F.expr("cost_usd - previous_usd"))
         .where("change_usd != 0")
     )
-    ranked = top_per_group(moves, ["month"], [F.abs("change_usd").desc(), *pair], top)
+    ranked = top_per_group(moves, ["month"], [*largest_first(F.abs("change_usd")), *pair], top)
     return as_doubles(ranked.select("month", "position", *moves.columns[1:]))
 
 
@@ -142,7 +142,7 @@ def top_resources_per_contract(spark: SparkSession, data: str, top: int = 10) ->
         .where("is_whole OR resource_id IS NOT NULL")
     )
     # The contract's whole cost is ranked ahead of its resources, and so travels with the best.
-    order = [F.desc("is_whole"), F.desc("cost_usd"), "resource_id"]
+    order = [F.desc("is_whole"), *largest_first(F.col("cost_usd")), "resource_id"]
     whole = F.first("cost_usd").over(Window.partitionBy("contract_id").orderBy("position"))
     ranked = (
         top_per_group(costs, ["contract_id"], order, top + 1)

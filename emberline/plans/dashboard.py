@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import as_doubles, total
+from emberline.functions.money import as_doubles
 from emberline.operators import curves, datasets, pricing
 from emberline.operators.contracts import single_contract, term_literals
 from emberline.plans.spend import contract_rows, contract_spend
@@ -34,8 +34,9 @@ class Dashboard:
 
     def __init__(self, rollup: DataFrame, contract: Contract, today: date = EXAMPLE_TODAY):
         self.today = today
-        self.contracts = single_contract(rollup.sparkSession, contract)
-        self.priced = rollup.withColumn("contract_id", term_literals(contract)["contract_id"])
+        self.contract = contract
+        self.terms = term_literals(contract)
+        self.priced = rollup.withColumn("contract_id", self.terms["contract_id"])
 
     @classmethod
     def read(
@@ -44,7 +45,8 @@ class Dashboard:
         return cls(contract_spend(BillingTables(spark, data), contract), contract, today)
 
     def kpis(self) -> DataFrame:
-        figures = datasets.headline_figures(self.contracts, self.priced).select(
+        totals = self.priced.agg(*datasets.headline_totals()).withColumns(self.terms)
+        figures = datasets.headline_figures(totals).select(
             "contract_amount_usd",
             "contract_end",
             "contract_start",
@@ -60,10 +62,8 @@ class Dashboard:
         return as_doubles(figures)
 
     def steps(self) -> DataFrame:
-        daily = self.priced.groupBy("contract_id", "usage_date").agg(
-            total("contract_cost_usd").alias("contract_cost_usd")
-        )
-        return curves.spend_steps(self.contracts, daily, self.today)
+        contracts = single_contract(self.priced.sparkSession, self.contract)
+        return curves.spend_steps(contracts, self.priced, self.today)
 
     def curve(self) -> DataFrame:
         return curves.daily_curve(as_doubles(self.steps())).drop("contract_id")

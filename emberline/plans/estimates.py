@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import month_of
 from emberline.functions.money import as_doubles, at_least_zero, or_zero, total, total_or_zero
 from emberline.operators import pricing
-from emberline.operators.joins import broadcast_list
+from emberline.operators.sizes import broadcast_list
 from emberline.operators.price_list import join_in_force, price_coverage
 from emberline.plans.spend import contract_rows, contract_versions, discount_list
 from emberline.session import materialize

@@ -30,7 +30,9 @@ class Portfolio:
         return cls(contracts, portfolio_spend(tables, contracts), today)
 
     def kpis(self) -> DataFrame:
-        figures = datasets.headline_figures(self.contracts, self.priced).select(
+        totals = self.priced.groupBy("contract_id").agg(*datasets.headline_totals())
+        all_contracts = self.contracts.join(totals, "contract_id", "left")
+        figures = datasets.headline_figures(all_contracts).select(
             "contract_id",
             "contract_end",
             "spent_to_date_usd",

@@ -14,7 +14,7 @@ from emberline.functions.money import (
     total_where,
 )
 from emberline.operators import pricing
-from emberline.operators.joins import broadcast_list
+from emberline.operators.sizes import broadcast_list
 from emberline.operators.periods import beside_previous_month
 from emberline.operators.price_list import (
     in_force_on,

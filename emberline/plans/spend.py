@@ -18,6 +18,7 @@ from emberline.operators.contracts import (
     valid_contracts,
     with_discount_lists,
 )
+from emberline.operators.sizes import fits_broadcast
 from emberline.operators.price_list import in_force_between, price_versions
 from emberline.sources.schemas import FRACTION
 from emberline.sources.tables import BillingTables
@@ -102,16 +103,25 @@ def portfolio_contracts(tables: BillingTables, *extra: str) -> DataFrame:
 
 def portfolio_rows(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
     """Usage once per price version in force and covering contract, at that one's discounts."""
-    return _charge(list_rows(usage, tables), tables, contracts)
+    return under_contracts(list_rows(usage, tables), _with_discounts(contracts, tables))
 
 
 def portfolio_rollup(
-    usage: DataFrame, tables: BillingTables, contracts: DataFrame, also: Sequence[Column] = ()
+    usage: DataFrame, tables: BillingTables, contracts: DataFrame, latest: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``portfolio_rows``, but rolled up per day, product group and SKU."""
-    rolled = pricing.roll_up(pricing.billable(usage), "account_id", "product_group", also=also)
+    """Like ``portfolio_rows``, for reports that go no finer than day, product group and SKU.
+
+    If usage has to be shuffled to meet its contracts, it is rolled up first, keeping the highest
+    value of the columns in ``latest``. If they can be broadcast, that would only add a shuffle.
+    """
+    contracts, billable = _with_discounts(contracts, tables), pricing.billable(usage)
+    if fits_broadcast(contracts):
+        rolled = billable.withColumn("usage_rows", F.lit(1))
+    else:
+        highest = [F.max(name).alias(name) for name in latest]
+        rolled = pricing.roll_up(billable, "account_id", "product_group", also=highest)
     priced = pricing.with_row_weights(pricing.at_list_price(rolled, list_versions(tables)))
-    return _charge(priced, tables, contracts)
+    return under_contracts(priced, contracts)
 
 
 def portfolio_spend(tables: BillingTables, contracts: DataFrame) -> DataFrame:
@@ -119,6 +129,5 @@ def portfolio_spend(tables: BillingTables, contracts: DataFrame) -> DataFrame:
     return portfolio_rollup(tables.usage("account_id"), tables, contracts)
 
 
-def _charge(priced: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
-    discounts = tables.read("contract_discounts")
-    return under_contracts(priced, with_discount_lists(contracts, discounts))
+def _with_discounts(contracts: DataFrame, tables: BillingTables) -> DataFrame:
+    return with_discount_lists(contracts, tables.read("contract_discounts"))

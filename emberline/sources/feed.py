@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
 from emberline.operators.ranking import latest_per_key
+from emberline.operators.sizes import spread_if_small
 from emberline.sources.schemas import SCHEMAS
 
 # The members of a line, which mean the same as in usage_records. Others are ignored.
@@ -26,33 +27,31 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
-    """Add ``accepted``, ``reason`` and the record's columns to every line.
+    """Turn every line into a record, or else say why it is not ``accepted``.
 
     A line is accepted if its body is exactly one JSON object whose members have the declared
-    types. Nothing is coerced: the text "12" is not a number. A rejected line has only nulls for
-    the record, and a ``reason`` that names every faulty member. No line makes the job fail.
+    types. Nothing is coerced: the text "12" is not a number. A rejected line keeps its file name
+    and body, and has a ``reason`` that names every faulty member. No line makes the job fail.
     """
-    schema = SCHEMAS["usage_records"]
-    # Generating the parsed body keeps filters on the outcome from each parsing it again.
-    parsed = lines.withColumn("_parsed", F.explode(F.array(_parsed_with_seal("body"))))
-    members = {
-        name: F.try_variant_get("_parsed", f"$[0].{name}", "variant") for name in RECORD_COLUMNS
-    }
-    typed = parsed.withColumns(
-        {name: _typed(member, schema[name].dataType) for name, member in members.items()}
+    kinds = {name: SCHEMAS["usage_records"][name].dataType for name in RECORD_COLUMNS}
+    as_members = "struct<" + ", ".join(f"{name}: variant" for name in kinds) + ">"
+    is_sealed = F.try_variant_get("parsed", "$[1]", "bigint") == F.xxhash64("body")
+    members = F.when(is_sealed, F.try_variant_get("parsed", "$[0]", as_members))
+    typed = (
+        spread_if_small(lines)
+        .withColumn("parsed", _parsed_with_seal("body"))
+        .withColumn("members", members)
+        .withColumns({name: _typed(f"members.{name}", kind) for name, kind in kinds.items()})
     )
 
-    is_sealed = F.try_variant_get("_parsed", "$[1]", "bigint") == F.xxhash64("body")
-    is_object = F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
-    faults = [_fault(name, member, schema[name].dataType) for name, member in members.items()]
-    reason = F.when(is_sealed & is_object, F.concat_ws("; ", *faults)).otherwise(
-        "the body is not one JSON object"
-    )
+    faults = F.concat_ws("; ", *[_fault(name, kind) for name, kind in kinds.items()])
+    reason = F.when(F.isnull("members"), "the body is not one JSON object").otherwise(faults)
     accepted = F.col("reason") == ""
     return typed.withColumn("reason", reason).select(
-        *lines.columns,
+        "line_id",
+        "received_at",
         accepted.alias("accepted"),
-        F.when(~accepted, F.col("reason")).alias("reason"),
+        *[F.when(~accepted, F.col(name)).alias(name) for name in ("file_name", "body", "reason")],
         *[F.when(accepted, F.col(name)).alias(name) for name in RECORD_COLUMNS],
     )
 
@@ -93,24 +92,24 @@ def _parsed_with_seal(body: str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), seal, F.lit("]")))
 
 
-def _typed(member: Column, kind: DataType) -> Column:
+def _typed(member: str, kind: DataType) -> Column:
     """The member's value if JSON holds it with the right type, and otherwise null."""
-    json_type = F.schema_of_variant(member)
+    json_type = F.substring_index(F.schema_of_variant(member), "(", 1)
     if isinstance(kind, LongType):
         fits = json_type == "BIGINT"
     elif isinstance(kind, DecimalType):
-        fits = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
+        fits = json_type.isin("BIGINT", "DECIMAL", "DOUBLE")
     elif isinstance(kind, DateType):
-        fits = (json_type == "STRING") & member.try_cast("string").rlike(ISO_DATE)
+        fits = F.col(member).try_cast("string").rlike(ISO_DATE)
     else:
         fits = json_type == "STRING"
-    return F.when(fits, F.try_variant_get(member, "$", kind.simpleString()))
+    return F.when(fits, F.col(member).try_cast(kind))
 
 
-def _fault(name: str, member: Column, kind: DataType) -> Column:
-    absent = member.isNull() | F.is_variant_null(member)
+def _fault(name: str, kind: DataType) -> Column:
+    absent = F.isnull(f"members.{name}") | F.is_variant_null(f"members.{name}")
     return (
-        F.when(F.col(name).isNotNull(), F.lit(None))
+        F.when(F.isnotnull(name), F.lit(None))
         .when(absent, F.lit(None if name in OPTIONAL_COLUMNS else f"{name} is missing"))
         .otherwise(f"{name} is not a valid {kind.simpleString()}")
     )

@@ -1,6 +1,7 @@
 """Alerts as contracts use up set shares of their prepaid amounts."""
 
 from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -57,27 +58,33 @@ class _BudgetWatch:
         arrivals = batch.keep(costs.withColumn("month", month_of(utc_day("ingested_at"))))
         yield self.ledger.append(arrivals)
         yield add_to_totals(self.known_spend, _cost_per(arrivals), ["contract_id"])
+
+        micros = F.unix_micros("ingested_at")
+        first, last, month = arrivals.agg(F.min(micros), F.max(micros), F.min("month")).first()
+        span = timedelta(microseconds=0 if first is None else last - first)
         if not self.alerts.exists:
-            yield self.alerts.replace(self._first_reached(arrivals, contracts))
-            return
-
-        micros, month = arrivals.agg(F.unix_micros(F.min("ingested_at")), F.min("month")).first()
-        if micros is None:
-            return
-        since = F.timestamp_micros(F.lit(micros))
-        recent = self.ledger.read(self.ledger.partitions_from(month))
-        replayed = recent.where(F.col("ingested_at") >= since)
+            yield self.alerts.replace(self._first_reached(arrivals, contracts, span))
+        elif first is not None:
+            entries = batch.keep(self._replay(arrivals, first, month))
+            settled = self.alerts.read().where(F.unix_micros("alerted_at") < first)
+            raised = self._first_reached(entries, contracts, span).join(
+                settled, ["contract_id", "threshold_pct"], "left_anti"
+            )
+            yield self.alerts.replace(settled.unionByName(raised))
+
+    def _replay(self, arrivals: DataFrame, first_micros: int, first_month: date) -> DataFrame:
+        """The ledger from the first arrival on, with the arrivals in their places."""
+        recent = self.ledger.read(self.ledger.partitions_from(first_month))
+        replayed = recent.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(first_micros)))
         # All spend that was known before enters as one entry, just ahead of the others.
         earlier = self.known_spend.read().union(replayed.select("contract_id", -F.col("cost_usd")))
-        opening = earlier.withColumn("ingested_at", F.timestamp_micros(F.lit(micros - 1)))
+        opening = earlier.withColumn("ingested_at", F.timestamp_micros(F.lit(first_micros - 1)))
         entries = opening.unionByName(replayed.unionByName(arrivals).drop("month"))
-        reached = self._first_reached(batch.keep(_cost_per(entries, "ingested_at")), contracts)
-
-        settled = self.alerts.read().where(F.col("alerted_at") < since)
-        raised = reached.join(settled, ["contract_id", "threshold_pct"], "left_anti")
-        yield self.alerts.replace(settled.unionByName(raised))
+        return _cost_per(entries, "ingested_at")
 
-    def _first_reached(self, entries: DataFrame, contracts: DataFrame) -> DataFrame:
+    def _first_reached(
+        self, entries: DataFrame, contracts: DataFrame, span: timedelta
+    ) -> DataFrame:
         def reaches(spend: Column, threshold_pct: Column | int) -> Column:
             return spend * 100 >= F.col("pool") * threshold_pct
 
@@ -89,7 +96,7 @@ class _BudgetWatch:
             return reduce(or_, crossings)
 
         return (
-            running_cost(entries, contracts, ["ingested_at"], may_cross)
+            running_cost(entries, contracts, ["ingested_at"], span, may_cross)
             .withColumn("threshold_pct", F.explode(F.lit(self.thresholds_pct)))
             .where(reaches(F.col("cumulative_usd"), F.col("threshold_pct")))
             .groupBy("contract_id", "threshold_pct")

@@ -59,8 +59,7 @@ def stream_contract_balance(
     latest = ["contract_amount_usd", "latest_usage_date", "last_ingested_at"]
 
     def changes(batch: Batch) -> Iterator[Write]:
-        arrived = F.max("ingested_at").alias("ingested_at")
-        spend = portfolio_rollup(batch.rows, tables, portfolio_contracts(tables), also=[arrived])
+        spend = portfolio_rollup(batch.rows, tables, portfolio_contracts(tables), ["ingested_at"])
         totals = spend.groupBy("contract_id").agg(
             F.sum("priced_rows").alias("priced_rows"),
             total_or_zero("contract_cost_usd").alias("spent_usd"),
@@ -104,7 +103,7 @@ def _curve_so_far(daily: DataFrame, contract: Contract) -> DataFrame:
     terms = term_literals(contract)
     used = daily.withColumns({"contract_id": terms["contract_id"], "used": F.lit(1)})
     steps = curves.spend_steps(single_contract(daily.sparkSession, contract), used, also=("used",))
-    used_on = F.when(F.col("used") > 0, F.col("usage_date"))
+    used_on = F.when(F.col("cumulative_used") > 0, F.col("usage_date"))
     steps = (
         steps.withColumn("last_used", F.max(used_on).over(Window.partitionBy("contract_id")))
         .where("last_used IS NOT NULL")

@@ -74,16 +74,17 @@ def stream_late_price_repricing(
     tables, store = BillingTables(spark, data), Store.at(spark, output, "repricing")
     usage_totals = store.table("usage_totals", partition_by="month")
     prices, spend = store.table("list_prices"), store.table("spend")
-    usage, updates = tables.usage_stream(), tables.stream("price_updates")
+    usage = pricing.within_contract(tables.usage_stream(), contract)
+    updates = tables.stream("price_updates").select(F.struct("*").alias("update"))
 
     def changes(batch: Batch) -> Iterator[Write]:
+        # Updates pass through the roll-up as keys, so that the batch is read only once.
+        rolled = batch.keep(pricing.roll_up(batch.rows, "product_group", "update"))
         listed = prices.read() if prices.exists else tables.read("list_prices")
-        arrived = batch.rows.where("update_id IS NOT NULL").select(*updates.columns)
-        revised = batch.keep(revise_prices(listed, arrived))
+        revised = revise_prices(listed, rolled.where("update IS NOT NULL").select("update.*"))
         yield prices.replace(revised)
 
-        rolled = pricing.roll_up(pricing.within_contract(batch.rows, contract), "product_group")
-        totals = batch.keep(rolled.withColumn("month", month_of()))
+        totals = rolled.where("update IS NULL").drop("update").withColumn("month", month_of())
         keys = ["month", "usage_date", "product_group", "sku_name"]
         yield add_to_totals(usage_totals, totals, keys)
 
