@@ -46,11 +46,11 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Everything that is wrong with the options is reported before Spark starts."""
+    """Run one command. All that is wrong with its options is reported before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "tables":
-        _list_tables(options)
+    if options.command not in COMMANDS:
+        _maintain(options)
         return
 
     command = COMMANDS[options.command]
@@ -86,10 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         text = inspect.getdoc(command)
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), command)
+        own_parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_options(own_parser, command)
     tables = commands.add_parser("tables", help="List the Parquet folders of a job's output.")
     tables.add_argument("output")
     tables.add_argument("--superseded", action="store_true", help="list the unused ones instead")
+    compact = commands.add_parser("compact", help="Merge the small files of a stopped stream.")
+    compact.add_argument("output")
     return parser
 
 
@@ -148,8 +151,11 @@ def _contract(options: argparse.Namespace) -> Contract:
     )
 
 
-def _list_tables(options: argparse.Namespace) -> None:
-    store = Store(session_builder("emberline tables").getOrCreate(), options.output)
+def _maintain(options: argparse.Namespace) -> None:
+    store = Store(session_builder(f"emberline {options.command}").getOrCreate(), options.output)
+    if options.command == "compact":
+        store.compact()
+        return
     for name in store.contents:
         table = store.table(name)
         for path in table.superseded() if options.superseded else table.paths():

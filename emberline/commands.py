@@ -15,6 +15,7 @@ from emberline.plans import (
     corrections,
     dashboard,
     estimates,
+    finance,
     portfolio,
     prices,
 )
@@ -23,7 +24,8 @@ from emberline.streaming import alerts, burn, records, revisions
 Command = Callable[..., DataFrame | None]
 
 _MODULES = (
-    *(dashboard, portfolio, balances, accounts, prices, audits, corrections, breakdowns, estimates),
+    *(dashboard, portfolio, balances, accounts, finance),
+    *(prices, audits, corrections, breakdowns, estimates),
     *(refresh, loads, incremental),
     *(burn, records, alerts, revisions),
     *(forecasts, overrun, segments, imputation, anomalies, renewals),

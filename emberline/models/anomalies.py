@@ -6,11 +6,11 @@ and by its square root, which keeps one wild week from deciding what is normal.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import DAYS_PER_WEEK, each
-from emberline.functions.money import ratio, total, total_where
+from emberline.functions.money import total, total_where
 from emberline.operators.contracts import age, per_contract, term_days
 from emberline.operators.ranking import top_per_group
 from emberline.plans.spend import (
@@ -44,23 +44,20 @@ def spend_anomaly_explanations(
     lasting_weeks: int = 3,
     top: int = 3,
 ) -> DataFrame:
-    """Find spend that stayed above or below normal for ``lasting_weeks``, and name its causes.
+    """Find spend that stayed above or below normal for weeks on end, and name its causes.
 
     Each departure has up to ``top`` rows per dimension: the SKUs, workspaces and resources whose
     weekly spend moved most in its direction. A null ``cause`` is usage that was not attributed.
     """
     tables = BillingTables(spark, data)
-    weeks = _contract_weeks(tables, today)
-    departures = materialize(_departures(weeks, lasting_weeks), "spend-departures")
+    weeks = _judged(_contract_weeks(tables, today), lasting_weeks)
+    departures = materialize(_departures(weeks), "spend-departures")
 
     change, whole_change = F.col("change_weekly_usd"), F.expr("weekly_usd - normal_weekly_usd")
     causes = (
         _spend_by_cause(tables, departures, today)
         .join(departures, DEPARTURE_KEY)
-        .withColumn(
-            "change_weekly_usd",
-            ratio(F.col("during"), F.col("weeks")) - ratio(F.col("before"), F.col("normal_weeks")),
-        )
+        .withColumn("change_weekly_usd", F.expr("double(during / weeks - before / normal_weeks)"))
         .where(change * whole_change > 0)
     )
     largest_first = [F.abs(change).desc(), "cause"]
@@ -78,83 +75,86 @@ def spend_anomaly_explanations(
     )
 
 
+def _week_of(day: Column | str) -> Column:
+    return F.floor(age(day) / DAYS_PER_WEEK).cast("int")
+
+
 def _contract_weeks(tables: BillingTables, today: date) -> DataFrame:
     """``spend`` in every complete ``week`` of each contract so far, with or without usage."""
     contracts = portfolio_contracts(tables)
-    last_week = F.floor((age(F.least("contract_end", F.lit(today))) + 1) / DAYS_PER_WEEK) - 1
+    last_week = _week_of(F.date_add(F.least("contract_end", F.lit(today)), 1)) - 1
     spend = portfolio_rollup(usage_through(tables, today, "account_id"), tables, contracts)
     return per_contract(
         contracts.withColumn("week", each(F.lit(0), last_week)),
-        spend.withColumn("week", F.floor(age("usage_date") / DAYS_PER_WEEK)),
+        spend.withColumn("week", _week_of("usage_date")),
         "week",
-        spend=total("contract_cost_usd"),
+        spend=total("contract_cost_usd").cast("double"),
     )
 
 
-def _departures(weeks: DataFrame, lasting_weeks: int) -> DataFrame:
-    """One row per departure. It lasts until spend is back in the band that it left."""
+def _judged(weeks: DataFrame, lasting_weeks: int) -> DataFrame:
+    """Add each week's normal band, and the ``side`` on which spend then stays: 1, -1 or 0."""
     in_order = Window.partitionBy("contract_id").orderBy("week")
     before = in_order.rowsBetween(-BASELINE_WEEKS, -1)
     ahead = in_order.rowsBetween(0, lasting_weeks - 1)
-    level, side = F.col("level"), F.col("side")
-
-    centre = F.avg(level).over(before)
-    deviation = F.greatest(F.stddev(level).over(before), F.abs(centre) * SMALLEST_DEVIATION_SHARE)
-    measured = weeks.withColumn("level", F.signum("spend") * F.sqrt(F.abs("spend"))).withColumns(
+    measured = weeks.withColumn("level", F.expr("signum(spend) * sqrt(abs(spend))")).withColumns(
         {
-            "centre": centre,
-            "reach": deviation * BAND_DEVIATIONS,
-            "normal_weeks": F.count("*").over(before),
-            "normal_weekly_usd": F.avg(F.col("spend").cast("double")).over(before),
+            "centre": F.avg("level").over(before),
+            "deviation": F.stddev("level").over(before),
+            "normal_weeks": F.count("*").over(before).cast("int"),
+            "normal_weekly_usd": F.avg("spend").over(before),
             "weeks_ahead": F.count("*").over(ahead),
-            "lowest_ahead": F.min(level).over(ahead),
-            "highest_ahead": F.max(level).over(ahead),
+            "lowest_ahead": F.min("level").over(ahead),
+            "highest_ahead": F.max("level").over(ahead),
         }
     )
-    can_judge = (F.col("normal_weeks") >= FEWEST_BASELINE_WEEKS) & (
-        F.col("weeks_ahead") == lasting_weeks
+    reach = F.greatest("deviation", F.abs("centre") * SMALLEST_DEVIATION_SHARE) * BAND_DEVIATIONS
+    side = (
+        F.when(F.col("normal_weeks") < FEWEST_BASELINE_WEEKS, 0)
+        .when(F.col("weeks_ahead") < lasting_weeks, 0)
+        .when(F.expr("lowest_ahead > centre + reach"), 1)
+        .when(F.expr("highest_ahead < centre - reach"), -1)
+        .otherwise(0)
     )
-    stays_outside = F.expr("int(lowest_ahead > centre + reach) - int(highest_ahead < centre - reach)")
-    begins = (side != 0) & ~side.eqNullSafe(F.lag(side).over(in_order))
+    return measured.withColumn("reach", reach).withColumn("side", side)
+
+
+def _departures(weeks: DataFrame) -> DataFrame:
+    """One row per departure. It lasts until spend is back in the band that it left."""
+    in_order = Window.partitionBy("contract_id").orderBy("week")
+    since_onset = Window.partitionBy("contract_id", "onset.week").orderBy("week")
+    begins = (F.col("side") != 0) & (F.col("side") != F.lag("side").over(in_order))
     onset = F.struct("week", "side", "centre", "reach", "normal_weeks", "normal_weekly_usd")
     is_outside = F.expr("(level - onset.centre) * onset.side > onset.reach")
-    planned = F.max(F.col("contract_amount_usd") * DAYS_PER_WEEK / term_days())
+    week_start = F.date_add("contract_start", F.col("week") * DAYS_PER_WEEK)
+    planned = F.col("contract_amount_usd") * DAYS_PER_WEEK / term_days()
     return (
-        measured.withColumn("side", F.when(can_judge, stays_outside))
-        .withColumn("onset", F.when(begins, onset))
+        weeks.withColumn("onset", F.when(begins, onset))
         .withColumn("onset", F.last("onset", ignorenulls=True).over(in_order))
-        .withColumn("lasts", F.bool_and(is_outside).over(_since_onset()))
+        .where("onset IS NOT NULL")
+        .withColumn("lasts", F.bool_and(is_outside).over(since_onset))
         .where("lasts")
-        .groupBy("contract_id", "account_id", "onset.week", "onset.normal_weeks")
+        .groupBy("contract_id", "account_id", "onset")
         .agg(
-            F.min(_first_day_of_week()).alias("first_day"),
-            F.date_add(F.max(_first_day_of_week()), DAYS_PER_WEEK - 1).alias("last_day"),
-            F.count("*").alias("weeks"),
-            F.max("onset.normal_weekly_usd").alias("normal_weekly_usd"),
-            ratio(total("spend"), F.count("*")).alias("weekly_usd"),
-            (planned * SMALLEST_SHARE_OF_PLAN).alias("smallest_change"),
+            F.min(week_start).alias("first_day"),
+            F.date_add(F.max(week_start), DAYS_PER_WEEK - 1).alias("last_day"),
+            F.count("*").cast("int").alias("weeks"),
+            F.avg("spend").alias("weekly_usd"),
+            F.max(planned * SMALLEST_SHARE_OF_PLAN).alias("smallest_change"),
         )
+        .select("*", "onset.normal_weeks", "onset.normal_weekly_usd")
         .where("abs(weekly_usd - normal_weekly_usd) >= smallest_change")
-        .drop("week", "smallest_change")
+        .drop("onset", "smallest_change")
     )
 
 
-def _since_onset() -> WindowSpec:
-    return Window.partitionBy("contract_id", "onset.week").orderBy("week")
-
-
-def _first_day_of_week() -> Column:
-    return F.date_add("contract_start", (F.col("week") * DAYS_PER_WEEK).cast("int"))
-
-
 def _spend_by_cause(tables: BillingTables, departures: DataFrame, today: date) -> DataFrame:
     """Spend ``before`` and ``during`` each departure, per ``dimension`` and ``cause``."""
     # Each departure is charged like a contract that runs from its baseline through its last day.
-    baseline_days = (F.col("normal_weeks") * DAYS_PER_WEEK).cast("int")
     stretches = departures.select(
         *DEPARTURE_KEY,
         "account_id",
-        F.date_sub("first_day", baseline_days).alias("contract_start"),
+        F.date_sub("first_day", F.col("normal_weeks") * DAYS_PER_WEEK).alias("contract_start"),
         F.col("last_day").alias("contract_end"),
     )
     usage = usage_through(tables, today, "account_id", *DIMENSIONS.values())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import each
+from emberline.functions.statistics import clamp
 from emberline.operators.contracts import age, per_contract, pool, term_days
 from emberline.operators.pricing import total_cost
 from emberline.plans.spend import portfolio_contracts, portfolio_rollup, usage_through
@@ -98,7 +99,8 @@ def _snapshots(tables: BillingTables, today: date) -> DataFrame:
 
 def _overshoot(daily_rate: Column) -> Column:
     """How far above its pool a contract ends at this rate, counting more the less time is left."""
-    projected = (F.col("spent_usd") + daily_rate * F.col("days_left")) / F.col("contract_amount_usd")
-    scaled = F.log(projected) / F.sqrt(F.col("days_left") / term_days())
+    days_left = F.col("days_left")
+    projected = (F.col("spent_usd") + daily_rate * days_left) / F.col("contract_amount_usd")
+    scaled = F.log(projected) / F.sqrt(days_left / term_days())
     # A projection of nothing has no logarithm, and gets the lower limit.
-    return F.least(F.greatest(scaled, F.lit(-FEATURE_LIMIT)), F.lit(FEATURE_LIMIT))
+    return clamp(scaled, -FEATURE_LIMIT, FEATURE_LIMIT)

@@ -1,21 +1,28 @@
 """Sizing each account's next contract.
 
-A larger or longer commitment earns a deeper discount, but what is not used is lost, while demand
-beyond the pool is paid at list price. Demand is forecast as a set of equally likely outcomes, and
-the term and amount with the highest expected saving per year are recommended.
+A larger or longer commitment earns a deeper discount. But it ties money up, and what is not used
+is lost, while demand beyond the pool is paid at list price. Of a range of terms and sizes, the
+one with the highest expected saving per year is recommended.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import at_least_zero, or_zero, total, total_where
+from emberline.functions.money import at_least_zero, or_zero, ratio, total, total_where
+from emberline.functions.statistics import clamp, normal_cdf
+from emberline.models.demand import (
+    HISTORY_MONTHS,
+    fit_demand,
+    history_start,
+    months_back,
+    term_demand,
+)
 from emberline.operators.contracts import (
-    covers,
     per_contract,
     top_ups_within,
     under_contracts,
@@ -29,18 +36,9 @@ from emberline.terms import DAYS_PER_BURN_MONTH, DAYS_PER_YEAR, EXAMPLE_TODAY
 
 TERMS_OFFERED = [1, 2, 3]
 DEEPEST_DISCOUNT = 0.9
-MONTHS_PER_YEAR = DAYS_PER_YEAR / DAYS_PER_BURN_MONTH
-
-# Demand is learned from the last year. Its trend fades with distance, never takes demand below
-# a share of its mean, and the level itself may drift by some percent a year.
-HISTORY_MONTHS = 12
-TREND_REACH_MONTHS = 12
-LOWEST_DEMAND_SHARE = 0.25
-YEARLY_DRIFT = 0.15
 
-# Standard normal values that stand for equally likely outcomes.
-OUTCOMES = 20
-OUTCOME_SCORES = [NormalDist().inv_cdf((n + 0.5) / OUTCOMES) for n in range(OUTCOMES)]
+# The sizes on offer: pools that will be enough with a chance of 5%, 10% and so on.
+SIZE_SCORES = [NormalDist().inv_cdf(percent / 100) for percent in range(5, 100, 5)]
 
 
 @dataclass(frozen=True)
@@ -56,8 +54,9 @@ def renewal_sizing(
     data: str,
     today: date = EXAMPLE_TODAY,
     ladder: DiscountLadder | None = None,
+    interest_rate: float = 0.04,
 ) -> DataFrame:
-    """Recommend a contract to follow each account's last one.
+    """Recommend the term and amount of a contract to follow each account's last one.
 
     ``pool_usd`` is what the new contract should hold, and ``prepay_usd`` what that takes beyond
     the balance expected to carry over. The term is null where no commitment would pay off.
@@ -68,22 +67,21 @@ def renewal_sizing(
     discounts = tables.read("contract_discounts").where("discount_pct BETWEEN 0 AND 1")
     signed = materialize(_commitments(tables, discounts, today), "commitments")
     last = latest_per_key(signed, ["account_id"], ["contract_end", "contract_id"])
-    offers = _offers(_with_demand(last, tables, discounts, today), ladder or _learn_ladder(signed))
+    monthly = materialize(_monthly_costs(last, tables, discounts, today), "renewal-history")
+    offers = _offers(_outlook(last, monthly, today), ladder or _learn_ladder(signed), interest_rate)
 
     best_first = [F.expr("saving / term_years").desc(), "term_years", "pool"]
-    best = top_per_group(offers, ["contract_id"], best_first, 1)
-    pays_off = F.col("saving") > 0
+    pays_off, pool, carried = F.col("saving") > 0, F.col("pool"), F.col("carried")
 
     def dollars(amount: Column) -> Column:
         return F.round(F.when(pays_off, amount).otherwise(0.0), 2)
 
-    pool, carried = F.col("pool"), F.col("carried")
-    return best.select(
+    return top_per_group(offers, ["contract_id"], best_first, 1).select(
         "account_id",
         F.col("contract_id").alias("renews_contract_id"),
         "next_start",
         F.when(pays_off, F.col("term_years")).alias("term_years"),
-        F.round(F.expr("demand / term_years"), 2).alias("annual_list_demand_usd"),
+        F.round(or_zero(F.expr("demand / term_years")), 2).alias("annual_list_demand_usd"),
         F.when(pays_off, F.round("discount", 4)).alias("discount_pct"),
         dollars(pool).alias("pool_usd"),
         F.round(carried, 2).alias("carried_in_usd"),
@@ -94,27 +92,25 @@ def renewal_sizing(
 
 
 def _commitments(tables: BillingTables, discounts: DataFrame, today: date) -> DataFrame:
-    """Valid contracts with all the money ``committed`` so far, and their ``mean_discount``."""
+    """Valid contracts with the money ``committed`` so far, and their ``mean_discount``."""
     contracts = portfolio_contracts(tables)
     top_ups = top_ups_within(tables.read("top_ups"), contracts).where(F.col("usage_date") <= today)
     mean_discounts = discounts.groupBy("contract_id").agg(
         F.avg("discount_pct").cast("double").alias("mean_discount")
     )
+    # A refund does not take back the discount that a contract was signed at.
+    yearly = F.expr("greatest(committed, contract_amount_usd) / contract_years")
     return (
         per_contract(contracts, top_ups, topped_up=total("top_up_usd"))
         .withColumn("committed", F.expr("contract_amount_usd + topped_up"))
+        .withColumn("committed_yearly", yearly)
         .join(mean_discounts, "contract_id", "left")
     )
 
 
-def _yearly_commitment() -> Column:
-    """Refunds do not take back the discount that a contract was signed at."""
-    return F.greatest("committed", "contract_amount_usd") / F.col("contract_years")
-
-
 def _learn_ladder(signed: DataFrame) -> DiscountLadder:
     """Least squares of discount on size and term. Committing more never makes a discount worse."""
-    causes = [F.log2(_yearly_commitment()), F.col("contract_years")]
+    causes = [F.log2("committed_yearly"), F.col("contract_years")]
     moments = signed.where("mean_discount IS NOT NULL").agg(
         *[or_zero(F.covar_pop(a, b)) for a in causes for b in (*causes, "mean_discount")]
     )
@@ -123,110 +119,84 @@ def _learn_ladder(signed: DataFrame) -> DiscountLadder:
     return DiscountLadder(*(round(max(0.0, float(slope)), 6) for slope in slopes))
 
 
-def _with_demand(
+def _monthly_costs(
     contracts: DataFrame, tables: BillingTables, discounts: DataFrame, today: date
 ) -> DataFrame:
-    """Add the account's monthly list demand as ``level``, ``trend`` and ``scatter``.
+    """Per contract and month, the account's ``list_cost``, its ``cost`` and what was ``drawn``.
 
-    Also adds the discount that the contract gives on that mix, and the balance it will leave.
+    The contract's discounts are applied to all of the last year, whether it ran then or not.
     """
-    now = F.lit(today)
-    history_start = F.lit(today - timedelta(days=HISTORY_MONTHS * DAYS_PER_BURN_MONTH - 1))
-    # The contract's discounts are applied to the whole last year, whether it ran then or not.
     widened = with_discount_lists(contracts, discounts).withColumns(
         {
-            "signed_window": F.struct("contract_start", "contract_end"),
-            "contract_start": F.least("contract_start", history_start),
-            "contract_end": now,
+            "signed_start": F.col("contract_start"),
+            "signed_end": F.col("contract_end"),
+            "contract_start": F.least("contract_start", F.lit(history_start(today))),
+            "contract_end": F.lit(today),
         }
     )
-    back = F.floor(F.datediff(now, "usage_date") / DAYS_PER_BURN_MONTH).alias("back")
-    months = (
+    draws = F.expr("usage_date BETWEEN signed_start AND signed_end")
+    return (
         under_contracts(list_rows(usage_through(tables, today, "account_id"), tables), widened)
-        .select("contract_id", "signed_window.*", "usage_date", "list_cost_usd", "contract_cost_usd")
-        .groupBy("contract_id", back)
+        .groupBy("contract_id", months_back(today).alias("back"))
         .agg(
             total("list_cost_usd").alias("list_cost"),
             total("contract_cost_usd").alias("cost"),
-            total_where(covers(F.col("usage_date")), "contract_cost_usd").alias("drawn"),
+            total_where(draws, "contract_cost_usd").alias("drawn"),
         )
     )
 
-    def history_sum(value: Column) -> Column:
-        return F.sum(F.when(F.col("back") < HISTORY_MONTHS, value)).cast("double")
 
-    list_cost = F.col("list_cost")
-    sums = per_contract(
+def _outlook(contracts: DataFrame, monthly: DataFrame, today: date) -> DataFrame:
+    """Add the fitted demand, the discount on that mix, and the balance that will be left."""
+    is_recent = F.col("back") < HISTORY_MONTHS
+    recent_cost = total_where(is_recent, "cost")
+    accounts = per_contract(
         contracts,
-        months,
-        months=F.max("back") + 1,
-        list_cost=history_sum(list_cost),
-        weighted=history_sum(list_cost * F.col("back").cast("int")),
-        squares=history_sum(F.pow(list_cost, 2)),
-        cost=history_sum(F.col("cost")),
+        monthly,
         drawn=total("drawn"),
-    ).withColumn("months", F.least(F.greatest("months", F.lit(1)), F.lit(HISTORY_MONTHS)))
-
-    months, level = F.col("months"), at_least_zero(list_cost / F.col("months"))
-    spread = months * (months * months - 1) / 12
-    trend = or_zero(F.try_divide(list_cost * (months - 1) / 2 - F.col("weighted"), spread))
-    unexplained = F.col("squares") - months * level**2 - spread * trend**2
-    # With too few months to measure scatter, a month is taken to vary by its own size.
-    scatter = F.when(months > 2, F.try_divide(at_least_zero(unexplained), (months - 2) * level**2))
-    days_to_go = at_least_zero(
-        F.datediff("contract_end", F.greatest(now, F.date_sub("contract_start", 1)))
-    )
-    still_to_draw = at_least_zero("cost") / months * days_to_go / DAYS_PER_BURN_MONTH
+        recent_cost=recent_cost,
+        present_discount=1 - ratio(recent_cost, total_where(is_recent, "list_cost")),
+    ).join(fit_demand(monthly.where(is_recent), "contract_id"), "contract_id", "left")
+
+    now = F.lit(today)
+    days_to_go = F.datediff("contract_end", F.greatest(now, F.date_sub("contract_start", 1)))
+    daily_cost = at_least_zero(F.expr("recent_cost / months") / DAYS_PER_BURN_MONTH)
+    left = F.expr("committed - drawn") - daily_cost * at_least_zero(days_to_go)
     next_start = F.date_add(F.greatest("contract_end", now), 1)
-    return sums.withColumns(
+    return accounts.withColumns(
         {
-            "level": level,
-            "trend": F.when(level > 0, trend).otherwise(0.0),
-            "scatter": F.coalesce(scatter, F.lit(1.0)),
-            "present_discount": or_zero(1 - F.try_divide("cost", list_cost)),
-            "carried": at_least_zero(F.col("committed") - F.col("drawn") - still_to_draw),
+            "carried": at_least_zero(left),
             "next_start": next_start,
             "years_to_start": F.datediff(next_start, now) / DAYS_PER_YEAR,
         }
     )
 
 
-def _offers(accounts: DataFrame, ladder: DiscountLadder) -> DataFrame:
-    """One row per term and outcome of demand, for a pool that covers exactly that outcome."""
-    years, level, months = F.col("term_years"), F.col("level"), F.col("months")
-    years_to_middle = F.col("years_to_start") + years / 2
-    distance = months / 2 + years_to_middle * MONTHS_PER_YEAR
-    faded = TREND_REACH_MONTHS * (1 - F.exp(-distance / TREND_REACH_MONTHS))
-    # A trend counts for less the fewer months it was seen in.
-    monthly = level + F.col("trend") * faded * (months / HISTORY_MONTHS) ** 2
-    chance = F.col("scatter") * (1 / months + 1 / (years * MONTHS_PER_YEAR))
-    terms = accounts.withColumn("term_years", F.explode(F.lit(TERMS_OFFERED))).withColumns(
-        {
-            "demand": F.greatest(monthly, level * LOWEST_DEMAND_SHARE) * years * MONTHS_PER_YEAR,
-            "sigma": F.sqrt(F.log1p(chance) + years_to_middle * YEARLY_DRIFT**2),
-        }
-    )
-
-    sigma, covered = F.col("sigma"), F.col("covered")
-    outcomes = F.transform(
-        F.lit(OUTCOME_SCORES), lambda z: F.col("demand") * F.exp(sigma * z - sigma * sigma / 2)
-    )
-    used = F.aggregate("outcomes", F.lit(0.0), lambda so_far, x: so_far + F.least(x, covered))
-    growth = covered * (1 - F.col("present_discount")) / years / _yearly_commitment()
+def _offers(accounts: DataFrame, ladder: DiscountLadder, interest_rate: float) -> DataFrame:
+    """One row per term and size, with the ``pool``, its ``unused`` part and the ``saving``."""
+    years, score, demand, sigma = map(F.col, ("term_years", "score", "demand", "sigma"))
+    covered, used, net = F.col("covered"), F.col("used"), 1 - F.col("discount")
+    growth = covered * F.expr("(1 - present_discount) / committed_yearly") / years
     offered = (
         F.col("present_discount")
         + or_zero(F.log2(growth)) * ladder.per_doubling
         + (years - F.col("contract_years")) * ladder.per_year
     )
+    # The mean of a log-normal demand that is cut off at what the pool covers.
+    expected_use = demand * normal_cdf(score - sigma) + covered * normal_cdf(-score)
+    # On average, the money lies prepaid for half the term.
+    with_interest = 1 + years * interest_rate / 2
     return (
-        terms.withColumn("outcomes", outcomes)
-        .withColumn("covered", F.explode("outcomes"))
-        .withColumn("used", used / OUTCOMES)
-        .withColumn("discount", F.least(at_least_zero(offered), F.lit(DEEPEST_DISCOUNT)))
-        .selectExpr(
-            "*",
-            "covered * (1 - discount) AS pool",
-            "(covered - used) * (1 - discount) AS unused",
-            "used - covered * (1 - discount) AS saving",
+        accounts.withColumn("term_years", F.explode(F.lit(TERMS_OFFERED)))
+        .withColumns(term_demand(F.col("years_to_start"), years))
+        .withColumn("score", F.explode(F.lit(SIZE_SCORES)))
+        .withColumn("covered", demand * F.exp(sigma * score - sigma**2 / 2))
+        .withColumns({"used": expected_use, "discount": clamp(offered, 0.0, DEEPEST_DISCOUNT)})
+        .withColumns(
+            {
+                "pool": covered * net,
+                "unused": (covered - used) * net,
+                "saving": used - covered * net * with_interest,
+            }
         )
     )

@@ -50,9 +50,7 @@ def workload_mix_segments(
     centres = means = [[0.0]]
     if accounts:
         with cached(mixes.sortWithinPartitions("account_id").select("mix")) as points:
-            model = KMeans(featuresCol="mix", k=segments, seed=seed, maxIter=MAX_ITERATIONS)
-            fitted = [centre.tolist() for centre in model.fit(points).clusterCenters()]
-            centres, means = _without_empty_segments(points, fitted, segments)
+            centres, means = _without_empty_segments(points, _fit(points, segments, seed), segments)
     return mixes.withColumn("segment", _nearest(centres)).select(
         "account_id",
         "top_group",
@@ -80,6 +78,12 @@ def _mixes(costs: DataFrame, groups: Sequence[str]) -> DataFrame:
     return accounts.withColumn("mix", F.transform(F.lit(groups).cast("array<string>"), share))
 
 
+def _fit(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    # The block solver fails if there are fewer different points than segments.
+    k_means = KMeans(featuresCol="mix", k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+    return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
+
+
 def _without_empty_segments(
     points: DataFrame, centres: list[list[float]], wanted: int
 ) -> tuple[list[list[float]], list[list[float]]]:

@@ -9,6 +9,9 @@ CATALOGUE_BYTES = 16 * 1024**2
 # Input of this size is worth spreading: more than one task's work, yet too few files to share out.
 SPREAD_BYTES = range(256 * 1024, 1024**3)
 
+# Up to this size, creating the files of a partitioned table takes longer than filling them.
+SMALL_WRITE_BYTES = 32 * 1024**2
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads, from statistics: no job runs.
@@ -46,3 +49,14 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     if source_bytes(frame) not in SPREAD_BYTES:
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def gathered_by(frame: DataFrame, column: str) -> DataFrame:
+    """Bring equal values of a column together, for a write that is partitioned by it.
+
+    Rebalancing puts each partition into few files, yet splits an oversized one. It would leave a
+    small frame to a single task, so that is shared among all cores instead.
+    """
+    if source_bytes(frame) > SMALL_WRITE_BYTES:
+        return frame.hint("rebalance", column)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)

@@ -30,11 +30,12 @@ def net_corrected_usage(spark: SparkSession, data: str) -> DataFrame:
     is_correction = F.col("record_type").isin(*CORRECTION_TYPES)
     # Few slices are corrected. A hash of the key picks their records out cheaply, nulls and
     # all; a slice that gets in by a collision drops out again for lack of corrections.
-    hashed = usage.withColumn("slice_hash", F.xxhash64(*SLICE_KEY))
-    corrected = hashed.where(is_correction).select("slice_hash")
+    slice_hash = F.xxhash64(*SLICE_KEY)
+    corrected = usage.where(is_correction).select(*SLICE_KEY).distinct()
+    wanted = corrected.select(slice_hash.alias("wanted_hash"))
     quantity = F.col("usage_quantity")
     slices = (
-        hashed.join(corrected, "slice_hash", "left_semi")
+        usage.join(wanted, slice_hash == F.col("wanted_hash"), "left_semi")
         .distinct()
         .groupBy(*SLICE_KEY)
         .agg(

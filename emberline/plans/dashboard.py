@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.functions.money import as_doubles
 from emberline.operators import curves, datasets, pricing

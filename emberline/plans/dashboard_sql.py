@@ -24,7 +24,8 @@ LIST_COST = "round(sum(list_cost), 2)::DOUBLE AS list_cost_usd"
 CONTRACT_COST = "round(sum(cost), 2)::DOUBLE AS contract_cost_usd"
 MEAN_DISCOUNT = f"{rounded_ratio('100 * sum(fraction)', 'count(*)', 1)}::DOUBLE"
 MEAN_PRICE = f"{rounded_ratio('sum(price)', 'count(price)', 4)}::DOUBLE"
-MONTHLY_BURN = f"{rounded_ratio('30 * sum(cost)', 'max(usage_date) - min(usage_date) + 1', 2)}::DOUBLE"
+_ACTIVE_DAYS = "max(usage_date) - min(usage_date) + 1"
+MONTHLY_BURN = f"{rounded_ratio('30 * sum(cost)', _ACTIVE_DAYS, 2)}::DOUBLE"
 
 PRICED_USAGE = f"WITH {PRICED} SELECT {PRICED_COLUMNS} FROM priced"
 

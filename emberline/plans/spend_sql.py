@@ -21,7 +21,8 @@ def utc_day(instant: str) -> str:
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """A ratio of decimals, rounded in whole numbers because DuckDB divides them as doubles."""
-    top, bottom = (f"(({part})::DECIMAL(28,8) * 100000000)::HUGEINT" for part in (numerator, denominator))
+    whole = "(({})::DECIMAL(28,8) * 100000000)::HUGEINT"
+    top, bottom = whole.format(numerator), whole.format(denominator)
     steps = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"((sign({top}) * sign({bottom}) * ({steps}))::DECIMAL(24,0) * {10**-places:.{places}f})"
 
@@ -43,7 +44,7 @@ def priced(
     price: str = "published",
     discounts: str = "group_discounts",
 ) -> str:
-    """``listed`` is billable usage of any date at list price; ``priced`` is that of the contract."""
+    """``listed`` is billable usage of any date at list price; ``priced`` is the contract's."""
     key = "sku_name" if discounts == "sku_discounts" else "product_group"
     return f"""{versions(prices)},
 listed AS (

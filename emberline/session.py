@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs put intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_setting = threading.RLock()
+
 
 def session_builder(app_name: str = "emberline") -> SparkSession.Builder:
     """A session builder with the library's settings. Sizing is left to the cluster."""
@@ -66,6 +69,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a tuning setting that Spark takes from the session only, for the length of a call."""
+    with _changing_setting:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle."""
     with ThreadPoolExecutor() as threads:

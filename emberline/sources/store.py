@@ -13,6 +13,7 @@ is ever deleted; ``superseded`` names what may go. A store has one writer at a t
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -22,15 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.session import scratch_folder, side_by_side
+from emberline.operators.sizes import gathered_by
+from emberline.session import scratch_folder, setting, side_by_side
 from emberline.sources import files
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Write:
     """A planned change to a table. ``run`` writes the files and returns the live folders."""
 
-    table: str
+    table: "StoredTable"
     schema: StructType
     run: Callable[[], list[str]]
 
@@ -54,13 +58,19 @@ class Store:
         return cls(spark, output or scratch_folder(spark, job))
 
     def table(self, name: str, partition_by: str | None = None) -> "StoredTable":
-        return StoredTable(self, name, partition_by)
+        """A table by name. ``partition_by`` matters only until the table has been written."""
+        stored = self.contents.get(name, {})
+        return StoredTable(self, name, stored.get("partition_by", partition_by))
 
     def commit(self, *writes: Write, **progress: Any) -> None:
         """Carry out the writes, then publish them and note ``progress``, all in one step."""
         written = side_by_side(self.spark, [write.run for write in writes])
         contents = self.contents | {
-            write.table: {"schema": write.schema.jsonValue(), "folders": folders}
+            write.table.name: {
+                "schema": write.schema.jsonValue(),
+                "partition_by": write.table.partition_by,
+                "folders": folders,
+            }
             for write, folders in zip(writes, written, strict=True)
         }
         version, progress = self.version + 1, self.progress | progress
@@ -72,9 +82,10 @@ class Store:
         """Replace whole, unpartitioned tables in one commit."""
         self.commit(*[self.table(name).replace(rows) for name, rows in tables.items()])
 
-    def superseded(self) -> list[str]:
-        """Folders that the last commit does not use, for removal while no job is running."""
-        return [folder for name in self.contents for folder in self.table(name).superseded()]
+    def compact(self) -> None:
+        """Merge what appends have left in many small folders. No row changes."""
+        merges = [self.table(name).compact() for name in self.contents]
+        self.commit(*filter(None, merges))
 
 
 class StoredTable:
@@ -117,13 +128,15 @@ class StoredTable:
         if not paths:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*paths).select(*schema.names)
+        # Left alone, Spark starts one task per folder just to list its files.
+        with setting(self._spark, LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
+            return reader.parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> Write:
-        return Write(self.name, rows.schema, lambda: self._write(rows))
+        return Write(self, rows.schema, lambda: self._write(rows))
 
     def append(self, rows: DataFrame) -> Write:
-        return Write(self.name, rows.schema, lambda: self._folders() + self._write(rows))
+        return Write(self, rows.schema, lambda: self._folders() + self._write(rows))
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> Write:
         """Replace the partitions that ``rows`` fall in, and empty any others in ``cleared``."""
@@ -133,9 +146,19 @@ class StoredTable:
             replaced = {*map(_partition_of, written), *cleared}
             return [old for old in self._folders() if _partition_of(old) not in replaced] + written
 
-        return Write(self.name, rows.schema, run)
+        return Write(self, rows.schema, run)
+
+    def compact(self) -> Write | None:
+        """Rewrite the partitions, or the unpartitioned table, that lie in more than one folder."""
+        if self.partition_by is None:
+            scattered = len(self._folders()) > 1
+            return self.replace(self.read().hint("rebalance")) if scattered else None
+        folders = Counter(map(_partition_of, self._folders()))
+        partitions = [partition for partition, count in folders.items() if count > 1]
+        return self.replace_partitions(self.read(partitions)) if partitions else None
 
     def superseded(self) -> list[str]:
+        """Folders that the last commit does not use, for removal while no job is running."""
         live = set(self._folders())
         partly_live = {folder.partition("/")[0] for folder in live} - live
         return [
@@ -150,8 +173,7 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(f"{self._path}/{write}")
             return [write]
-        # Rebalancing gathers each partition into few files, yet splits an oversized one.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer = gathered_by(rows, self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(f"{self._path}/{write}")
         return self._partition_folders(write)
 

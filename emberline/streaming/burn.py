@@ -19,6 +19,8 @@ from emberline.sources.totals import add_to_totals, combined
 from emberline.streaming.runner import Batch, run_stream
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
+CURVE_STATE_PARTITIONS = 4
+
 BURN_PERIOD = "24 hours"
 BURN_STEP = "6 hours"
 
@@ -46,7 +48,7 @@ def stream_daily_burn(
     def changes(batch: Batch) -> Iterator[Write]:
         yield curve.replace(_curve_so_far(batch.rows, contract))
 
-    run_stream(daily, store, changes, poll_seconds, output_mode="complete")
+    run_stream(daily, store, changes, poll_seconds, CURVE_STATE_PARTITIONS)
     return as_doubles(curve.read())
 
 

@@ -10,7 +10,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from emberline.session import cached
+from emberline.session import cached, setting
 from emberline.sources import files
 from emberline.sources.store import Store, Write, no_rows
 
@@ -32,13 +32,16 @@ def run_stream(
     store: Store,
     changes: Callable[[Batch], Iterable[Write]],
     poll_seconds: int | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Commit the ``changes`` of every micro-batch to the store.
 
     Returns once the input that is there has been worked off. With ``poll_seconds`` it instead
     keeps looking for more until the query is stopped.
 
+    A stream that aggregates gives its ``state_partitions``, and every batch then holds all its
+    groups. The session's shuffle partitions would be far too many for a small state.
+
     The batch number is part of each commit. After a stop Spark may deliver the last batch again,
     and it is then skipped.
     """
@@ -57,12 +60,17 @@ def run_stream(
             # Spark saves the state of a batch only if all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    writer.foreachBatch(apply_once).start().awaitTermination()
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        with setting(store.spark, "spark.sql.shuffle.partitions", state_partitions):
+            query = writer.outputMode("complete").start()
+    query.awaitTermination()
 
     if not store.contents:
         commit(no_rows(store.spark, stream.schema))

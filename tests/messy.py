@@ -3,7 +3,7 @@
 Values are drawn from very few choices, so ties, zero totals and rows right on a bound are common.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 from tests.billing import Record, body, contract, day, exact, instant, line, price, usage
@@ -62,7 +62,7 @@ def messy_rows(seed: int = 0) -> dict[str, list[Record]]:
     }
 
 
-def _some_day(random: Random):
+def _some_day(random: Random) -> date:
     if random.random() < 0.25:
         return day(random.choice(BOUNDARY_DAYS))
     return day(random.choice(("2025-02-10", "2027-05-20"))) + timedelta(days=random.randrange(50))
@@ -173,14 +173,14 @@ def _contracts(random: Random) -> list[Record]:
     starts = (*BOUNDARY_DAYS, "2024-03-05", "2025-03-05", "2026-06-10", "2026-06-30")
     drawn = [
         contract(
-            number,
+            n,
             random.choice(starts),
             random.choice((0.1, 10, 50, 365, 1000.5)),
             account_id=random.choice((1, 1, 2, 3, 4, 7)),
             contract_years=random.choice((1, 1, 1, 2, 3)),
-            renews_contract_id=random.choice((None, number, number - 1, number - 1, number - 2, 77)),
+            renews_contract_id=random.choice((None, n, n - 1, n - 1, n - 2, 77)),
         )
-        for number in range(1, 25)
+        for n in range(1, 25)
     ]
     return [
         *drawn,

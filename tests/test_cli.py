@@ -62,7 +62,8 @@ def test_portfolio_refresh_takes_today_and_sets_bad_contracts_aside(spark, data,
     main(["portfolio_refresh", "--data", data, "--output", output, "--today", "2025-01-10"])
     store = Store(spark, output)
     assert store.table("cum").read().count() == 10
-    assert values(store.table("rejects").read(), "contract_id", "problems") == [(2, "contract_start")]
+    rejects = store.table("rejects").read()
+    assert values(rejects, "contract_id", "problems") == [(2, "contract_start")]
 
 
 def test_a_report_can_be_stored_and_found_again(spark, data, output, capsys):

@@ -20,7 +20,8 @@ LEAP_YEAR = Contract(date(2024, 1, 1), 1, 365.0, 365.0)
 def test_window_has_365_days_a_year_and_includes_both_ends(spark, tmp_path):
     days = ["2023-12-31", "2024-01-01", "2024-12-31", "2025-01-01"]
     data = write_tables(tmp_path, usage_records=[usage(text) for text in days])
-    assert values(dashboard.base_burndown(spark, data, LEAP_YEAR), "usage_date", "contract_end") == [
+    rows = dashboard.base_burndown(spark, data, LEAP_YEAR)
+    assert values(rows, "usage_date", "contract_end") == [
         (day("2024-01-01"), day("2024-12-31")),
         (day("2024-12-31"), day("2024-12-31")),
     ]

@@ -11,7 +11,8 @@ from tests.stops import stopped
 
 
 def test_refresh_replaces_all_datasets_or_none(spark, tmp_path, messy, output):
-    refresh.dashboard_refresh(spark, write_tables(tmp_path, usage_records=[usage("2025-01-01")]), output)
+    earlier = write_tables(tmp_path, usage_records=[usage("2025-01-01")])
+    refresh.dashboard_refresh(spark, earlier, output)
     with stopped():
         refresh.dashboard_refresh(spark, messy, output)
     assert Store(spark, output).table("kpis").read().first().spent_to_date_usd == 1
@@ -38,8 +39,9 @@ def test_usage_is_stored_unchanged(spark, messy, output):
 def test_a_usage_load_replaces_only_its_own_days(spark, tmp_path, output):
     first = [usage("2025-01-01", 1), usage("2025-01-02", 2)]
     second = [usage("2025-01-02", 20), usage("2025-01-03", 30)]
-    loads.usage_table_load(spark, write_tables(tmp_path / "a", usage_records=first), output)
-    totals = loads.usage_table_load(spark, write_tables(tmp_path / "b", usage_records=second), output)
+    for name, rows in (("first", first), ("second", second)):
+        data = write_tables(tmp_path / name, usage_records=rows)
+        totals = loads.usage_table_load(spark, data, output)
     assert values(totals, "dbus") == [(1,), (20,), (30,)]
 
 
@@ -47,7 +49,8 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path, output):
     # The second line is cut off on purpose.
     data = write_tables(tmp_path, usage_feed=[line(body(1)), line('{"record_id": 2, "acc')])
     loads.usage_feed_ingest(spark, data, output)
-    assert values(Store(spark, output).table("quarantine").read(), "file_name", "body", "reason") == [
+    quarantine = Store(spark, output).table("quarantine").read()
+    assert values(quarantine, "file_name", "body", "reason") == [
         ("export.jsonl", '{"record_id": 2, "acc', "the body is not one JSON object")
     ]
 
@@ -76,7 +79,8 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
 def test_price_updates_can_be_applied_again(spark, messy, output):
     with stopped(after_commit=True):
         loads.price_list_merge(spark, messy, output)
-    assert_matches_sql(loads.price_list_merge(spark, messy, output), jobs_sql.PRICE_LIST_MERGE, messy)
+    merged = loads.price_list_merge(spark, messy, output)
+    assert_matches_sql(merged, jobs_sql.PRICE_LIST_MERGE, messy)
     assert "pricing" in Store(spark, output).table("list_prices").read().columns
 
 

@@ -43,7 +43,8 @@ def test_group_forecast_beats_the_recent_mean_and_its_interval_holds(spark, samp
         .fillna({"spend": 0, "naive": 0})
     )
     assert set(rows.groupby("product_group", dropna=False).size()) == {92}
-    assert (rows.lower_usd >= 0).all() and rows.forecast_usd.between(rows.lower_usd, rows.upper_usd).all()
+    assert (rows.lower_usd >= 0).all()
+    assert rows.forecast_usd.between(rows.lower_usd, rows.upper_usd).all()
     assert ((rows.spend - rows.forecast_usd) ** 2).sum() < ((rows.spend - rows.naive) ** 2).sum()
     assert 0.7 <= rows.spend.between(rows.lower_usd, rows.upper_usd).mean() <= 0.92
 
@@ -74,7 +75,8 @@ def test_overrunners_get_higher_risk(spark, samples):
     data = str(samples / "sf0.1")
     outcomes = run_sql(
         f"""WITH {CHARGED}
-        SELECT contract_id, contract_end <= DATE '2028-01-31' AS known, sum(spend) > pool AS overran,
+        SELECT contract_id, contract_end <= DATE '2028-01-31' AS known,
+               sum(spend) > pool AS overran,
                (sum(spend) FILTER (usage_date <= {TODAY}))::DOUBLE AS spent
         FROM curves WHERE contract_start <= {TODAY} - 90 AND contract_end > {TODAY}
         GROUP BY contract_id, contract_end, pool""",
@@ -224,6 +226,7 @@ def renewing(tmp_path_factory):
         5: [100] * 360,
         6: [100] * 360,
     }
+    top_up = {"top_up_id": 1, "contract_id": 5, "purchased_on": days[9], "amount_usd": 5000}
     return write_tables(
         tmp_path_factory.mktemp("renewing"),
         usage_records=[
@@ -233,17 +236,18 @@ def renewing(tmp_path_factory):
         ],
         contract_terms=[contract(n, "2026-06-30", 28_800, account_id=n) for n in range(1, 7)],
         contract_discounts=[
-            {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(0.2 if n < 6 else 20)}
-            for n in range(1, 7)
+            {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(fraction)}
+            for n, fraction in enumerate([0.2] * 5 + [20], 1)
         ],
-        top_ups=[{"top_up_id": 1, "contract_id": 5, "purchased_on": days[9], "amount_usd": 5e3}] * 2,
+        top_ups=[top_up, top_up],
     )
 
 
 def test_renewals_follow_demand_its_uncertainty_and_the_balance_left(spark, renewing):
     offers = renewal_sizing(spark, renewing, ladder=DiscountLadder(0, 0)).orderBy("account_id")
     steady, erratic, growing, idle, topped_up, undiscounted = offers.collect()
-    assert (steady.next_start, steady.term_years, steady.discount_pct) == (day("2027-07-01"), 1, 0.2)
+    assert steady.next_start == day("2027-07-01")
+    assert (steady.term_years, steady.discount_pct) == (1, 0.2)
     assert steady.annual_list_demand_usd == erratic.annual_list_demand_usd == 36_500
     yearly = [offer.pool_usd / offer.term_years for offer in (erratic, steady, growing)]
     assert yearly[0] < yearly[1] < 0.8 * 36_500 < yearly[2]
@@ -259,7 +263,7 @@ def test_the_recommended_pool_is_the_best_in_a_simulation(spark, renewing):
     demand = 36_500 * np.random.default_rng(0).lognormal(-(sigma**2) / 2, sigma, 50_000)
 
     def saving(pool):
-        return np.minimum(demand, pool / 0.8).mean() - pool
+        return np.minimum(demand, pool / 0.8).mean() - pool * (1 + 0.04 / 2)
 
     assert steady.expected_saving_usd == pytest.approx(saving(steady.pool_usd), rel=0.01)
     assert saving(steady.pool_usd) > 0.995 * max(map(saving, range(20_000, 32_000, 100)))
@@ -276,8 +280,8 @@ def test_the_ladder_is_learned_from_signed_contracts(spark, tmp_path):
         tmp_path,
         usage_records=[usage(on, 100, account_id=0) for on in days_until_today(360)],
         contract_terms=[
-            contract(n, "2026-06-30", 1e4 * years * 2**doublings, account_id=n, contract_years=years)
-            for n, (years, doublings) in enumerate(signed)
+            contract(n, "2026-06-30", 10_000 * y * 2**d, account_id=n, contract_years=y)
+            for n, (y, d) in enumerate(signed)
         ],
         contract_discounts=[
             {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(4 * y + 2 * d) / 100}

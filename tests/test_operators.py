@@ -96,7 +96,8 @@ def test_families_match_walking_every_path(spark, parents):
         for ancestor in path:
             members[ancestor].append(node)
     assert values(family_totals(nodes.withColumn("own", money(F.col("node"))))) == [
-        (node, roots[node], len(members[node]), node, sum(members[node])) for node in sorted(parents)
+        (node, roots[node], len(members[node]), node, sum(members[node]))
+        for node in sorted(parents)
     ]
 
 
@@ -133,7 +134,7 @@ def test_drawdown_matches_serving_one_contract_after_another(spark, request, tab
         GROUP BY ALL HAVING open > 0 ORDER BY usage_date""",
         data,
     ).to_pylist()
-    expected, left_over = {}, defaultdict(Decimal)
+    expected, unpaid = {}, defaultdict(Decimal)
     by_priority = f"WITH {CONTRACTS} FROM contracts ORDER BY contract_end, contract_id"
     for terms in run_sql(by_priority, data).to_pylist():
         left, emptied = terms["pool"], None
@@ -145,8 +146,8 @@ def test_drawdown_matches_serving_one_contract_after_another(spark, request, tab
                 emptied = None if left else spend["usage_date"]
         expected[terms["account_id"], terms["contract_id"]] = (float(terms["pool"] - left), emptied)
     for spend in days:
-        left_over[spend["account_id"]] += spend["open"]
-    expected |= {(account, None): (float(rest), None) for account, rest in left_over.items() if rest}
+        unpaid[spend["account_id"]] += spend["open"]
+    expected |= {(account, None): (float(rest), None) for account, rest in unpaid.items() if rest}
 
     draws = values(pooled_drawdown(spark, data))
     assert len(draws) == len(expected)

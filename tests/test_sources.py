@@ -97,7 +97,8 @@ def test_every_missing_or_mistyped_column_is_named(spark, sample, tmp_path):
 def test_tables_can_come_from_the_catalog(spark, messy):
     for table in ("usage_records", "list_prices", "group_discounts"):
         BillingTables(spark, messy).read(table).createOrReplaceGlobalTempView(table)
-    assert_matches_sql(dashboard.monthly(spark, "catalog:global_temp"), dashboard_sql.MONTHLY, messy)
+    monthly = dashboard.monthly(spark, "catalog:global_temp")
+    assert_matches_sql(monthly, dashboard_sql.MONTHLY, messy)
 
 
 def months(spark, **amounts):
@@ -124,6 +125,22 @@ def test_partitions_are_replaced_appended_and_cleared(spark, output):
     ]
 
 
+def test_compaction_merges_only_what_is_scattered(spark, output):
+    store = Store(spark, output)
+    monthly, plain = store.table("monthly", partition_by="month"), store.table("plain")
+    for rows in (months(spark, m01=1, m02=2), months(spark, m02=3)):
+        store.commit(monthly.append(rows), plain.append(rows), batch=7)
+    january = monthly.paths(["2025-01-01"])
+
+    Store(spark, output).compact()
+    store = Store(spark, output)
+    assert store.progress == {"batch": 7}
+    assert store.table("monthly").paths(["2025-01-01"]) == january
+    for name, folders in (("monthly", 2), ("plain", 1)):
+        assert len(store.table(name).paths()) == folders
+        assert values(store.table(name).read(), "amount") == [(1,), (2,), (3,)]
+
+
 def test_a_commit_with_one_failing_write_changes_nothing(spark, output):
     store = Store(spark, output)
     store.replace(good=months(spark, m01=1))

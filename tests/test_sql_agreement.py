@@ -1,5 +1,7 @@
 """Every report and job that has plain SQL returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from emberline.commands import COMMANDS
@@ -13,12 +15,13 @@ from emberline.plans import (
     corrections_sql,
     dashboard_sql,
     estimates_sql,
+    finance_sql,
     portfolio_sql,
     prices_sql,
 )
 from emberline.sources.feed_sql import PARSED_LINES
 from emberline.streaming import streams_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 STATEMENTS = {
     name.lower(): statement
@@ -27,6 +30,7 @@ STATEMENTS = {
         portfolio_sql,
         balances_sql,
         accounts_sql,
+        finance_sql,
         prices_sql,
         audits_sql,
         corrections_sql,
@@ -40,24 +44,47 @@ STATEMENTS = {
 } | {"approx_top_resources": estimates_sql.HEAVY_RESOURCES}
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The rows of every command under test. Small jobs mostly wait, so several run at once."""
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == "test_agrees_with_sql"
+    }
+
+    def run(name):
+        return COMMANDS[name](spark, data).toArrow()
+
+    with ThreadPoolExecutor(5) as threads:
+        return {name: threads.submit(run, name) for name in sorted(names, reverse=True)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_with_sql(spark, request, name, tables):
-    data = request.getfixturevalue(tables)
-    assert_matches_sql(COMMANDS[name](spark, data), STATEMENTS[name], data)
+def test_agrees_with_sql(results, data, name):
+    assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], data))
 
 
 @pytest.mark.parametrize(
     "name",
-    ["portfolio_priced_usage", "portfolio_kpis", "overage_records", "audit_contract_discounts"],
+    [
+        "portfolio_priced_usage",
+        "portfolio_detail_top100",
+        "overage_records",
+        "audit_contract_discounts",
+        "stream_contract_balance",
+    ],
 )
 def test_agrees_when_contracts_are_too_many_to_broadcast(spark, messy, without_broadcast, name):
     assert_matches_sql(COMMANDS[name](spark, messy), STATEMENTS[name], messy)
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-def test_ingested_lines_agree_with_sql(spark, request, tables):
-    data = request.getfixturevalue(tables)
+def test_ingested_lines_agree_with_sql(spark, data):
     lines = COMMANDS["usage_feed_ingest"](spark, data)
     assert_matches_sql(lines.drop("reason"), PARSED_LINES, data)
 

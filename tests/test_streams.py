@@ -31,7 +31,8 @@ def test_batches_in_any_order_and_stops_do_not_change_the_result(spark, tmp_path
     with stopped():
         COMMANDS[name](spark, data, output)
     deliver(2)
-    assert_matches_sql(COMMANDS[name](spark, data, output), getattr(streams_sql, name.upper()), data)
+    table = COMMANDS[name](spark, data, output)
+    assert_matches_sql(table, getattr(streams_sql, name.upper()), data)
 
 
 def test_a_late_record_joins_two_runs_across_a_month_end(spark, tmp_path, output):
