@@ -15,7 +15,7 @@ from typing import Any
 from emberline.commands import COMMANDS, Command
 from emberline.session import session_builder
 from emberline.sources.schemas import SchemaMismatch
-from emberline.sources.store import Store
+from emberline.sources.store import OutputInUse, Store
 from emberline.terms import CONTRACT_UNIT, DISCOUNT_TABLES, PRICE_FIELDS, Contract, InvalidTerms
 
 ENVIRONMENT_PREFIX = "EMBERLINE_"
@@ -69,15 +69,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(f"emberline {options.command}").getOrCreate()
     try:
         result = command(spark, **settings)
-    except (SchemaMismatch, FileNotFoundError) as error:
+        if options.output and "output" not in parameters:
+            store = Store.at(spark, options.output, "reports")
+            store.replace(**{options.command: result})
+            result = store.table(options.command).read()
+    except (FileNotFoundError, OutputInUse, SchemaMismatch) as error:
         parser.exit(1, f"{error}\n")
-    if result is None:
-        return
-    if options.output and "output" not in parameters:
-        store = Store(spark, options.output)
-        store.replace(**{options.command: result})
-        result = store.table(options.command).read()
-    if options.show:
+    if result is not None and options.show:
         result.show(options.show, truncate=False)
 
 

@@ -42,9 +42,11 @@ def load_daily_spend(
     """Add the usage that has arrived since the last load to the stored daily spend.
 
     The load takes rows with ``ingested_at`` before ``until``, or else all that are there. Late
-    rows add to their own day, and only the months that a load touches are rewritten.
+    rows add to their own day, and only the months that a load touches are rewritten. If rows can
+    become visible some time after their ``ingested_at``, keep ``until`` that far in the past.
     """
-    tables, store = BillingTables(spark, data), Store(spark, output)
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "daily-spend", contract.pricing_basis)
     usage, arrival = tables.usage("ingested_at"), F.col("ingested_at")
     since = store.progress.get("loaded_until_micros")
     if since is not None:
@@ -91,7 +93,8 @@ def backfill_priced_months(
 
     A month that a stopped run left half-written was never committed, and is written anew.
     """
-    tables, store = BillingTables(spark, data), Store(spark, output)
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "backfill", contract.pricing_basis)
     table = store.table("priced_usage", partition_by="month")
     completed = store.progress.get("run_by_month", {})
     run = max(completed.values(), default=0) + 1

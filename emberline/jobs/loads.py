@@ -81,10 +81,12 @@ def usage_feed_merge(spark: SparkSession, data: str, output: str | None = None)
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "feed-merge")
-    table = store.table("usage", partition_by="month")
+    table, quarantine = store.table("usage", partition_by="month"), store.table("quarantine")
     with cached(feed.parse_feed(tables.read("usage_feed"))) as lines:
         latest = feed.latest_records(feed.accepted_records(lines))
+        rejected = feed.rejected_lines(lines)
         if table.exists:
+            rejected = rejected.join(quarantine.read(), "line_id", "left_anti")
             latest = materialize(feed.newer_than(latest, table.read()), "newer-lines")
             months = _months_touched(table, latest)
             stored = table.read(months)
@@ -93,10 +95,7 @@ def usage_feed_merge(spark: SparkSession, data: str, output: str | None = None)
             raw = tables.read("usage_records", *feed.RECORD_COLUMNS)
             stored = raw.dropDuplicates(["record_id"]).to(latest.schema)
         merged = _upserted(stored, latest).withColumn("merged_in", F.lit(store.version + 1))
-        store.commit(
-            table.replace_partitions(merged, cleared=months),
-            store.table("quarantine").replace(feed.rejected_lines(lines)),
-        )
+        store.commit(table.replace_partitions(merged, cleared=months), quarantine.append(rejected))
     outcome = F.when(F.col("merged_in") == store.version, F.col("outcome")).otherwise("kept")
     return table.read().select(*feed.RECORD_COLUMNS, outcome.alias("outcome"))
 

@@ -6,8 +6,8 @@ contract ended. A running contract is one such snapshot, taken today.
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +41,7 @@ def overrun_risk(spark: SparkSession, data: str, today: date = EXAMPLE_TODAY) ->
 
 
 def _fit(finished: DataFrame) -> tuple[float, ...]:
+    """The intercept and weights of a logistic regression."""
     (went_both_ways,) = finished.agg(F.min("overran") < F.max("overran")).first()
     if not went_both_ways:
         return STARTING_MODEL
@@ -48,7 +49,7 @@ def _fit(finished: DataFrame) -> tuple[float, ...]:
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("overran").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION).fit(examples)
     # The last digits depend on the order in which tasks finish.
     return tuple(round(float(weight), 4) for weight in (model.intercept, *model.coefficients))
 

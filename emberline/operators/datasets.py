@@ -38,7 +38,7 @@ def headline_figures(totals: DataFrame) -> DataFrame:
 def monthly_spend(priced: DataFrame) -> DataFrame:
     """Spend and units per calendar month and product group."""
     return priced.groupBy("contract_id", month_of(), "product_group").agg(
-        _cents("contract_cost_usd"), _units()
+        cents("contract_cost_usd"), _units()
     )
 
 
@@ -46,8 +46,8 @@ def group_spend(priced: DataFrame) -> DataFrame:
     """Spend per product group, with its share of the contract's unrounded total."""
     groups = priced.groupBy("contract_id", "product_group").agg(
         _units(),
-        _cents("list_cost_usd"),
-        _cents("contract_cost_usd"),
+        cents("list_cost_usd"),
+        cents("contract_cost_usd"),
         _discount_percent().alias("avg_discount_pct"),
         total("contract_cost_usd").alias("part"),
     )
@@ -65,8 +65,8 @@ def sku_spend(priced: DataFrame) -> DataFrame:
         _units(),
         mean_price.alias("avg_list_price"),
         _discount_percent().alias("discount_pct"),
-        _cents("list_cost_usd"),
-        _cents("contract_cost_usd"),
+        cents("list_cost_usd"),
+        cents("contract_cost_usd"),
     )
 
 
@@ -75,7 +75,8 @@ def costliest_first(*tie_breakers: str) -> list[Column]:
     return [*largest_first(F.col("contract_cost_usd")), *map(F.asc_nulls_first, tie_breakers)]
 
 
-def _cents(name: str) -> Column:
+def cents(name: str) -> Column:
+    """Aggregates a cost to its sum, rounded to cents, under the same name."""
     return F.round(total(name), 2).alias(name)
 
 

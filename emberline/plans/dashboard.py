@@ -3,13 +3,14 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.functions.money import as_doubles
+from emberline.functions.dates import month_of
+from emberline.functions.money import as_doubles, total
 from emberline.operators import curves, datasets, pricing
 from emberline.operators.contracts import single_contract, term_literals
 from emberline.plans.spend import contract_rows, contract_spend
-from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 
@@ -61,8 +62,7 @@ class Dashboard:
         return as_doubles(figures)
 
     def steps(self) -> DataFrame:
-        contracts = single_contract(self.priced.sparkSession, self.contract)
-        return curves.spend_steps(contracts, self.priced, self.today)
+        return curves.spend_steps(self._contracts(), self.priced, self.today)
 
     def curve(self) -> DataFrame:
         return curves.daily_curve(as_doubles(self.steps())).drop("contract_id")
@@ -94,16 +94,26 @@ class Dashboard:
         }
 
     def charts(self) -> DataFrame:
-        """The points of the three charts. Bars show the datasets' rounded sums."""
-        bar = ("product_group AS series", "double(contract_cost_usd) AS value_usd")
-        line = self.curve_lines().selectExpr(
-            "'line' AS chart", "usage_date AS day", "series", "value_usd"
+        """The points of the three charts. Bars show sums in cents, as the datasets do."""
+        daily = self.priced.groupBy("contract_id", "usage_date", "product_group").agg(
+            total("contract_cost_usd").alias("contract_cost_usd")
         )
-        months = datasets.monthly_spend(self.priced).selectExpr(
-            "'monthly_bar' AS chart", "month AS day", *bar
+
+        def bars(chart: str, day: Column) -> DataFrame:
+            sums = daily.groupBy(F.lit(chart), day, "product_group")
+            return as_doubles(sums.agg(datasets.cents("contract_cost_usd")))
+
+        # Cutting the curve at today only at the end lets all charts share one pass over the usage.
+        curve = curves.daily_curve(curves.spend_steps(self._contracts(), daily))
+        lines = curves.long_form(curve.where(F.col("usage_date") <= self.today))
+        return (
+            lines.selectExpr("'line' AS chart", "usage_date AS day", "series", "value_usd")
+            .union(bars("monthly_bar", month_of()))
+            .union(bars("group_bar", F.lit(None).cast("date")))
         )
-        groups = datasets.group_spend(self.priced).selectExpr("'group_bar' AS chart", *bar)
-        return line.unionByName(months).unionByName(groups, allowMissingColumns=True)
+
+    def _contracts(self) -> DataFrame:
+        return single_contract(self.priced.sparkSession, self.contract)
 
 
 def priced_usage(
@@ -202,8 +212,7 @@ def feed_charts(
     today: date = EXAMPLE_TODAY,
 ) -> DataFrame:
     """The points of the burn-down lines, the monthly stacked bars and the product group bars."""
-    rollup = contract_spend(BillingTables(spark, data), contract).select(*pricing.ROLLUP_COLUMNS)
-    return Dashboard(materialize(rollup, "chart-rollup"), contract, today).charts()
+    return Dashboard.read(spark, data, contract, today).charts()
 
 
 def burn_status(

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 _changing_setting = threading.RLock()
 
 
@@ -62,7 +64,9 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached while several actions in the block read it."""
-    frame.persist()
+    # Otherwise even a tiny frame would be cached in all of the session's shuffle partitions.
+    with setting(frame.sparkSession, COALESCE_CACHED_PLANS, True):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -70,7 +74,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     """Change a tuning setting that Spark takes from the session only, for the length of a call."""
     with _changing_setting:
         before = spark.conf.get(name)

@@ -30,6 +30,10 @@ from emberline.sources import files
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class OutputInUse(ValueError):
+    """The output folder holds the tables of another job, or rows priced in another way."""
+
+
 @dataclass(frozen=True)
 class Write:
     """A planned change to a table. ``run`` writes the files and returns the live folders."""
@@ -53,9 +57,16 @@ class Store:
         self.contents: dict[str, dict[str, Any]] = last.get("contents", {})
 
     @classmethod
-    def at(cls, spark: SparkSession, output: str | None, job: str) -> "Store":
-        """The store in ``output``, or without one a new store in the shared scratch folder."""
-        return cls(spark, output or scratch_folder(spark, job))
+    def at(cls, spark: SparkSession, output: str | None, job: str, basis: str = "") -> "Store":
+        """A job's store in ``output``, or without one a new store in the shared scratch folder.
+
+        A job that adds to its earlier rows names the ``basis`` on which it computes them. Another
+        job, or the same on another basis, is refused.
+        """
+        store, owner = cls(spark, output or scratch_folder(spark, job)), f"{job} {basis}".strip()
+        if store.progress.setdefault("owner", owner) != owner:
+            raise OutputInUse(f"{output} holds {store.progress['owner']}, not {owner}")
+        return store
 
     def table(self, name: str, partition_by: str | None = None) -> "StoredTable":
         """A table by name. ``partition_by`` matters only until the table has been written."""

@@ -37,7 +37,8 @@ def stream_daily_burn(
     The stream's state is one sum per day of the contract. A late row lifts every later day, so
     the curve is drawn anew from those sums after every batch.
     """
-    tables, store = BillingTables(spark, data), Store.at(spark, output, "daily-burn")
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "daily-burn", contract.pricing_basis)
     curve = store.table("curve")
     daily = (
         contract_rows(tables.usage_stream(), tables, contract)

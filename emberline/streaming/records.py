@@ -24,7 +24,8 @@ def stream_priced_usage(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Price usage as it arrives, and append each record to the priced table exactly once."""
-    tables, store = BillingTables(spark, data), Store.at(spark, output, "priced-stream")
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "priced-stream", contract.pricing_basis)
     table = store.table("priced_usage", partition_by="month")
 
     def changes(batch: Batch) -> Iterator[Write]:

@@ -30,7 +30,8 @@ def stream_feed_to_spend(
     A line that is newer than its record's last one is logged. It adds its cost to its day and
     takes that of the line it replaces off, so earlier lines are never priced again as a whole.
     """
-    tables, store = BillingTables(spark, data), Store.at(spark, output, "feed-spend")
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "feed-spend", contract.pricing_basis)
     log, daily = store.table("applied_lines"), store.table("daily_spend")
 
     def changes(batch: Batch) -> Iterator[Write]:
@@ -71,7 +72,8 @@ def stream_late_price_repricing(
     Usage is kept unpriced, as sums per day, product group and SKU. That table is bounded by the
     calendar times the catalogue, so every batch can price all of it by the list as it then is.
     """
-    tables, store = BillingTables(spark, data), Store.at(spark, output, "repricing")
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "repricing", contract.pricing_basis)
     usage_totals = store.table("usage_totals", partition_by="month")
     prices, spend = store.table("list_prices"), store.table("spend")
     usage = pricing.within_contract(tables.usage_stream(), contract)

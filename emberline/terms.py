@@ -71,6 +71,15 @@ class Contract:
         """The last day that draws on the pool. A contract year has 365 days, leap year or not."""
         return self.start + timedelta(days=DAYS_PER_YEAR * self.years)
 
+    @property
+    def pricing_basis(self) -> str:
+        """The terms that decide what usage costs. Rows priced on different ones do not mix."""
+        own = sorted((key, float(value)) for key, value in (self.discounts or {}).items())
+        return (
+            f"for {self.unit} from {self.start} through {self.end} at {self.price} prices less "
+            f"{'stored discounts' if self.discounts is None else own} by {self.discount_by}"
+        )
+
     def _problems(self) -> list[str]:
         has_start = type(self.start) is date
         most_years = (date.max - (self.start if has_start else date.min)).days // DAYS_PER_YEAR

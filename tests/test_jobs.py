@@ -1,10 +1,15 @@
 """Batch jobs across several runs: reruns, stops and later input."""
 
+from dataclasses import replace
+
+import pytest
+
 from emberline.functions.money import as_doubles
 from emberline.jobs import incremental, jobs_sql, loads, refresh
 from emberline.plans import dashboard_sql
-from emberline.sources.store import Store
+from emberline.sources.store import OutputInUse, Store
 from emberline.sources.tables import BillingTables
+from emberline.terms import EXAMPLE_CONTRACT
 from tests.billing import add_file, body, day, instant, line, price, usage, values, write_tables
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped
@@ -59,7 +64,7 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
     data = write_tables(
         tmp_path,
         usage_records=[usage(f"2025-0{n}-01", n, record_id=n) for n in (1, 2, 3)],
-        usage_feed=[line(body(3, usage_quantity=30), "2028-02-05")],
+        usage_feed=[line(body(3, usage_quantity=30), "2028-02-05"), line(None)],
     )
 
     def merged():
@@ -74,6 +79,7 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
     assert merged() == [(None, "inserted"), (1, "kept"), (20, "updated"), (30, "kept")]
     assert merged() == [(None, "kept"), (1, "kept"), (20, "kept"), (30, "kept")]
     assert Store(spark, output).table("usage").paths(["2025-01-01", "2025-02-01"]) == january
+    assert Store(spark, output).table("quarantine").read().count() == 1
 
 
 def test_price_updates_can_be_applied_again(spark, messy, output):
@@ -117,6 +123,16 @@ def test_a_late_row_rewrites_only_its_own_month(spark, tmp_path, output):
     assert table.paths(["2025-02-01"]) == february
 
 
+def test_an_output_is_not_shared_between_jobs_or_ways_of_pricing(spark, empty, output):
+    until = instant("2026-01-01")
+    incremental.load_daily_spend(spark, empty, output, until=until)
+    incremental.load_daily_spend(spark, empty, output, replace(EXAMPLE_CONTRACT, amount_usd=5))
+    with pytest.raises(OutputInUse, match="through 2026-01-01"):
+        incremental.load_daily_spend(spark, empty, output, replace(EXAMPLE_CONTRACT, years=1))
+    with pytest.raises(OutputInUse, match="holds daily-spend"):
+        loads.price_list_merge(spark, empty, output)
+
+
 def test_backfill_goes_on_after_the_last_completed_month(spark, messy, output, monkeypatch):
     with monkeypatch.context() as patch, stopped(commits_before=2):
         patch.setattr(incremental, "BYTES_PER_COMMIT", 1)

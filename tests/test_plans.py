@@ -73,6 +73,7 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample, name):
     "name",
     [
         "cum_long",
+        "feed_charts",
         "spend_as_known",
         "spend_subtotals",
         "price_revision_impact",
