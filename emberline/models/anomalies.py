@@ -13,12 +13,7 @@ from emberline.functions.dates import DAYS_PER_WEEK, each
 from emberline.functions.money import total, total_where
 from emberline.operators.contracts import age, per_contract, term_days
 from emberline.operators.ranking import top_per_group
-from emberline.plans.spend import (
-    portfolio_contracts,
-    portfolio_rollup,
-    portfolio_rows,
-    usage_through,
-)
+from emberline.plans.spend import portfolio_contracts, portfolio_rollup, usage_through
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_TODAY
@@ -161,7 +156,7 @@ def _spend_by_cause(tables: BillingTables, departures: DataFrame, today: date) -
     has_begun = F.expr("usage_date >= first_day")
     causes = [F.col(column).cast("string").alias(name) for name, column in DIMENSIONS.items()]
     return (
-        portfolio_rows(usage, tables, stretches)
+        portfolio_rollup(usage, tables, stretches, "workspace_id", "resource_id")
         .groupBy(*DEPARTURE_KEY, *DIMENSIONS.values())
         .agg(
             total_where(~has_begun, "contract_cost_usd").alias("before"),

@@ -22,14 +22,9 @@ from emberline.models.demand import (
     months_back,
     term_demand,
 )
-from emberline.operators.contracts import (
-    per_contract,
-    top_ups_within,
-    under_contracts,
-    with_discount_lists,
-)
+from emberline.operators.contracts import per_contract, top_ups_within
 from emberline.operators.ranking import latest_per_key, top_per_group
-from emberline.plans.spend import list_rows, portfolio_contracts, usage_through
+from emberline.plans.spend import portfolio_contracts, portfolio_rollup, usage_through
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import DAYS_PER_BURN_MONTH, DAYS_PER_YEAR, EXAMPLE_TODAY
@@ -126,7 +121,7 @@ def _monthly_costs(
 
     The contract's discounts are applied to all of the last year, whether it ran then or not.
     """
-    widened = with_discount_lists(contracts, discounts).withColumns(
+    widened = contracts.withColumns(
         {
             "signed_start": F.col("contract_start"),
             "signed_end": F.col("contract_end"),
@@ -135,8 +130,9 @@ def _monthly_costs(
         }
     )
     draws = F.expr("usage_date BETWEEN signed_start AND signed_end")
+    usage = usage_through(tables, today, "account_id")
     return (
-        under_contracts(list_rows(usage_through(tables, today, "account_id"), tables), widened)
+        portfolio_rollup(usage, tables, widened, discounts=discounts)
         .groupBy("contract_id", months_back(today).alias("back"))
         .agg(
             total("list_cost_usd").alias("list_cost"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import each_month, month_of
 from emberline.functions.money import money, or_zero, total_or_zero
 from emberline.operators.pricing import with_contract_cost
-from emberline.operators.sizes import fits_broadcast
 from emberline.sources.schemas import FRACTION
 from emberline.terms import DAYS_PER_YEAR, LARGEST_AMOUNT_USD, SMALLEST_AMOUNT_USD, Contract
 
@@ -107,30 +106,24 @@ def with_discount_lists(contracts: DataFrame, contract_discounts: DataFrame) ->
     return contracts.join(lists, "contract_id", "left")
 
 
-def join_covering(usage: DataFrame, contracts: DataFrame, *also_on: str) -> DataFrame:
-    """Pair usage with every contract of its account that covers its day.
+def join_by_month(rollup: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Pair rolled-up usage with the contracts of its account that run in its month.
 
-    Contracts grow with the customers, so they are broadcast only while they are small. Beyond
-    that the two sides meet by account and month: a large account spreads over many tasks, and
-    its usage is compared only with the contracts that run at the time.
+    This is for contracts that are too many to broadcast. The month spreads a large account over
+    many tasks.
     """
-    keys = ["account_id", *also_on]
-    if fits_broadcast(contracts):
-        pairs = usage.join(F.broadcast(contracts), keys)
-    else:
-        running = contracts.withColumn("running_in", each_month("contract_start", "contract_end"))
-        pairs = usage.withColumn("running_in", month_of()).join(running, [*keys, "running_in"])
-    return pairs.where(covers(F.col("usage_date"))).drop("running_in")
+    running = contracts.withColumn("running_in", each_month("contract_start", "contract_end"))
+    monthly = rollup.withColumn("running_in", month_of())
+    return monthly.join(running, ["account_id", "running_in"]).drop("running_in")
 
 
-def under_contracts(priced: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Charge usage at list price to every contract that covers it.
+def charged(pairs: DataFrame) -> DataFrame:
+    """Of pairs of usage at list price and a contract, charge those that the contract covers.
 
-    ``contracts`` carry their ``discounts``. The result has their other columns, ``discount_pct``
-    and ``contract_cost_usd``.
+    The contract brings its ``discounts``, which become ``discount_pct`` and ``contract_cost_usd``.
     """
     fraction = or_zero(F.try_element_at("discounts", "product_group")).cast(FRACTION)
-    covered = join_covering(priced, contracts).withColumn("discount_pct", fraction)
+    covered = pairs.where(covers(F.col("usage_date"))).withColumn("discount_pct", fraction)
     return with_contract_cost(covered.drop("discounts"))
 
 

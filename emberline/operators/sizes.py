@@ -1,6 +1,6 @@
 """Choices that depend on how large a frame is: broadcasting it, or spreading it out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Price and discount lists follow the product catalogue, not the usage, and stay far below this.
@@ -13,6 +13,10 @@ SPREAD_BYTES = range(256 * 1024, 1024**3)
 SMALL_WRITE_BYTES = 32 * 1024**2
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads, from statistics: no job runs.
 

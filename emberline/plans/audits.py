@@ -9,10 +9,15 @@ from emberline.functions.dates import month_of
 from emberline.functions.money import as_doubles, or_zero, quantity_total, total_or_zero
 from emberline.functions.text import spelling_key
 from emberline.operators import pricing
-from emberline.operators.contracts import check_terms, join_covering, per_contract
+from emberline.operators.contracts import per_contract
 from emberline.operators.price_list import join_in_force, price_coverage
 from emberline.operators.sizes import broadcast_list
-from emberline.plans.spend import contract_versions, discount_list, list_versions, read_terms
+from emberline.plans.spend import (
+    contract_versions,
+    discount_list,
+    portfolio_contracts,
+    portfolio_spend,
+)
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
@@ -196,15 +201,14 @@ def audit_contract_discounts(spark: SparkSession, data: str) -> DataFrame:
     )
     faulty = (
         tables.read("contract_discounts")
-        .join(check_terms(read_terms(tables)), "contract_id", "left")
+        .join(tables.read("contract_terms", "contract_id", "account_id"), "contract_id", "left")
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
     )
-    usage = pricing.billable(tables.usage("account_id"))
-    touched = join_covering(usage, faulty.where("valid"), "product_group")
+    affected = portfolio_contracts(tables).join(faulty, "contract_id", "left_semi")
     findings = per_contract(
         faulty.select("contract_id", "product_group", "problem", "discount_pct"),
-        pricing.at_list_price(touched, list_versions(tables)),
+        portfolio_spend(tables, affected),
         "product_group",
         affected_list_usd=total_or_zero("list_cost_usd"),
     )

@@ -23,7 +23,7 @@ from emberline.plans.spend import (
     contract_rows,
     contract_spend,
     portfolio_contracts,
-    portfolio_rows,
+    portfolio_rollup,
 )
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, Contract
@@ -130,7 +130,7 @@ def top_resources_per_contract(spark: SparkSession, data: str, top: int = 10) ->
     usage = tables.usage("account_id", "resource_id")
     resource = ["contract_id", "resource_id"]
     costs = (
-        portfolio_rows(usage, tables, portfolio_contracts(tables))
+        portfolio_rollup(usage, tables, portfolio_contracts(tables), "resource_id")
         .groupBy(*resource, "usage_date")
         .agg(total("contract_cost_usd").alias("cost_usd"))
         .groupingSets([resource, ["contract_id"]], *resource)

@@ -13,7 +13,9 @@ from emberline.functions.money import (
     total_where,
 )
 from emberline.operators.contracts import single_contract
+from emberline.operators.skew import skew_safe_join
 from emberline.plans.spend import contract_rollup
+from emberline.session import materialize
 from emberline.sources.schemas import CORRECTION_TYPES
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, Contract
@@ -30,12 +32,11 @@ def net_corrected_usage(spark: SparkSession, data: str) -> DataFrame:
     is_correction = F.col("record_type").isin(*CORRECTION_TYPES)
     # Few slices are corrected. A hash of the key picks their records out cheaply, nulls and
     # all; a slice that gets in by a collision drops out again for lack of corrections.
-    slice_hash = F.xxhash64(*SLICE_KEY)
-    corrected = usage.where(is_correction).select(*SLICE_KEY).distinct()
-    wanted = corrected.select(slice_hash.alias("wanted_hash"))
+    hashed = usage.withColumn("slice_hash", F.xxhash64(*SLICE_KEY))
+    corrected = materialize(hashed.where(is_correction).select("slice_hash").distinct(), "slices")
     quantity = F.col("usage_quantity")
     slices = (
-        usage.join(wanted, slice_hash == F.col("wanted_hash"), "left_semi")
+        skew_safe_join(hashed, corrected, ["slice_hash"], "left_semi")
         .distinct()
         .groupBy(*SLICE_KEY)
         .agg(

@@ -1,8 +1,8 @@
 """Where reports start: the billing tables, priced for one contract or for all of them.
 
 The ``*_rollup`` functions sum usage before they price it, and suit reports by day, product group
-or SKU. The ``*_rows`` functions price row by row without a shuffle of their own, and suit reports
-on single records or on keys as fine as resources.
+or SKU. The ``*_rows`` functions price row by row, and suit reports on single records or on keys so
+fine that summing first would save nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from emberline.operators import pricing
 from emberline.operators.contracts import (
     TERMS,
-    under_contracts,
+    charged,
+    join_by_month,
     valid_contracts,
     with_discount_lists,
 )
 from emberline.operators.price_list import in_force_between, price_versions
 from emberline.operators.sizes import fits_broadcast
+from emberline.operators.skew import skew_safe_join
 from emberline.sources.schemas import FRACTION
 from emberline.sources.tables import BillingTables
 from emberline.terms import DISCOUNT_TABLES, Contract
@@ -103,31 +105,38 @@ def portfolio_contracts(tables: BillingTables, *extra: str) -> DataFrame:
 
 def portfolio_rows(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
     """Usage once per price version in force and covering contract, at that one's discounts."""
-    return under_contracts(list_rows(usage, tables), _with_discounts(contracts, tables))
+    contracts = with_discount_lists(contracts, tables.read("contract_discounts"))
+    pairs = skew_safe_join(pricing.billable(usage), contracts, ["account_id"])
+    return charged(pricing.at_list_price(pairs, list_versions(tables)))
 
 
 def portfolio_rollup(
-    usage: DataFrame, tables: BillingTables, contracts: DataFrame, latest: Sequence[str] = ()
+    usage: DataFrame,
+    tables: BillingTables,
+    contracts: DataFrame,
+    *keys: str,
+    latest: Sequence[str] = (),
+    discounts: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``portfolio_rows``, for reports that go no finer than day, product group and SKU.
+    """Like ``portfolio_rows``, for sums no finer than by day, product group, SKU and ``keys``.
 
     If usage has to be shuffled to meet its contracts, it is rolled up first, keeping the highest
     value of the columns in ``latest``. If they can be broadcast, that would only add a shuffle.
+    ``discounts`` take the place of the stored lists.
     """
-    contracts, billable = _with_discounts(contracts, tables), pricing.billable(usage)
+    if discounts is None:
+        discounts = tables.read("contract_discounts")
+    contracts, billable = with_discount_lists(contracts, discounts), pricing.billable(usage)
     if fits_broadcast(contracts):
-        rolled = billable.withColumn("usage_rows", F.lit(1))
+        rows = billable.withColumn("usage_rows", F.lit(1))
+        pairs = rows.join(F.broadcast(contracts), "account_id")
     else:
         highest = [F.max(name).alias(name) for name in latest]
-        rolled = pricing.roll_up(billable, "account_id", "product_group", also=highest)
-    priced = pricing.with_row_weights(pricing.at_list_price(rolled, list_versions(tables)))
-    return under_contracts(priced, contracts)
+        rollup = pricing.roll_up(billable, "account_id", "product_group", *keys, also=highest)
+        pairs = join_by_month(rollup, contracts)
+    return pricing.with_row_weights(charged(pricing.at_list_price(pairs, list_versions(tables))))
 
 
 def portfolio_spend(tables: BillingTables, contracts: DataFrame) -> DataFrame:
     """``portfolio_rollup`` of all stored usage."""
     return portfolio_rollup(tables.usage("account_id"), tables, contracts)
-
-
-def _with_discounts(contracts: DataFrame, tables: BillingTables) -> DataFrame:
-    return with_discount_lists(contracts, tables.read("contract_discounts"))

@@ -62,7 +62,8 @@ def stream_contract_balance(
     latest = ["contract_amount_usd", "latest_usage_date", "last_ingested_at"]
 
     def changes(batch: Batch) -> Iterator[Write]:
-        spend = portfolio_rollup(batch.rows, tables, portfolio_contracts(tables), ["ingested_at"])
+        contracts = portfolio_contracts(tables)
+        spend = portfolio_rollup(batch.rows, tables, contracts, latest=["ingested_at"])
         totals = spend.groupBy("contract_id").agg(
             F.sum("priced_rows").alias("priced_rows"),
             total_or_zero("contract_cost_usd").alias("spent_usd"),

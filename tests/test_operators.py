@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from emberline.functions.money import money, rounded_ratio
 from emberline.operators.hierarchy import chain_heads, family_totals
 from emberline.operators.quantiles import exact_quantiles
+from emberline.operators.skew import skew_safe_join
 from emberline.plans.accounts import pooled_drawdown
 from emberline.plans.spend_sql import CONTRACTS, PRICED
+from emberline.session import setting
 from tests.billing import contract, day, usage, values, write_tables
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 def frame(spark, **columns):
@@ -58,6 +60,19 @@ def test_quantiles_are_exact(spark):
         assert quantiles == pytest.approx(np.quantile(groups[name], [*fractions.values()]), 1e-12)
 
 
+def test_copies_of_one_row_are_joined_in_many_tasks(spark, without_broadcast):
+    large = spark.range(90_000, numPartitions=48).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    small = spark.range(60_000).selectExpr("id AS key", "-id AS value")
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 64),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        joined = skew_safe_join(large, small, ["key"], "left")
+        rows = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(rows.drop_columns("task"), large.join(small, "key", "left").toArrow())
+    assert np.bincount(rows["task"]).max() < rows.num_rows / 10
+
+
 def path_from(node, parents):
     path = {}
     while node is not None and node not in path:

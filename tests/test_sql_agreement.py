@@ -76,11 +76,14 @@ def test_agrees_with_sql(results, data, name):
         "portfolio_priced_usage",
         "portfolio_detail_top100",
         "overage_records",
-        "audit_contract_discounts",
+        "top_resources_per_contract",
+        "net_corrected_usage",
         "stream_contract_balance",
     ],
 )
-def test_agrees_when_contracts_are_too_many_to_broadcast(spark, messy, without_broadcast, name):
+def test_agrees_when_only_price_and_discount_lists_can_be_broadcast(
+    spark, messy, without_broadcast, name
+):
     assert_matches_sql(COMMANDS[name](spark, messy), STATEMENTS[name], messy)
 
 
