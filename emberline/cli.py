@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from emberline.commands import COMMANDS, Command
+from emberline.models.renewals import DiscountLadder
 from emberline.session import session_builder
 from emberline.sources.schemas import SchemaMismatch
 from emberline.sources.store import OutputInUse, Store
@@ -40,6 +41,7 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
     int | None: {"type": int},
     date | None: {"type": date.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
+    DiscountLadder | None: {"type": DiscountLadder.parse, "metavar": "PER_DOUBLING,PER_YEAR"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*"},
 }
@@ -105,7 +107,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             now = str(datetime.now(UTC).date())
             _add_setting(parser, name, "the day to report as of", now, type=date.fromisoformat)
         elif name not in LOCATIONS and parameter.annotation in OPTION_TYPES:
-            reading = OPTION_TYPES[parameter.annotation]
+            reading = OPTION_TYPES[parameter.annotation] | {"help": "default: %(default)s"}
             parser.add_argument(_flag(name), default=parameter.default, **reading)
 
 

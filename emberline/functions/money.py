@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 # Quantity (2 places) x price (4) has 6 places, and 8 after a discount (2).
 QUANTITY = "decimal(18,2)"
+FRACTION = "decimal(4,2)"
 LIST_MONEY = "decimal(24,6)"
 MONEY = "decimal(26,8)"
 SMALLEST_MONEY = Decimal("0.00000001")

@@ -16,7 +16,7 @@ from emberline.functions.money import as_doubles, total_or_zero
 from emberline.operators import pricing
 from emberline.operators.sizes import source_bytes
 from emberline.plans.spend import contract_rollup, contract_rows
-from emberline.session import cached, scratch_folder
+from emberline.session import scratch_folder
 from emberline.sources.store import Store
 from emberline.sources.tables import BillingTables
 from emberline.sources.totals import add_to_totals
@@ -61,11 +61,13 @@ def load_daily_spend(
     load = store.progress.get("loads", 0) + 1
     spend = contract_rollup(usage.where(arrival < F.timestamp_micros(F.lit(end))), tables, contract)
     days = pricing.rows_and_cost(spend, month_of(), "usage_date", "product_group")
-    table = store.table("daily_spend", partition_by="month")
-    with cached(days.withColumn("last_load", F.lit(load))) as increments:
-        keys = ["month", "usage_date", "product_group"]
-        upsert = add_to_totals(table, increments, keys, greatest=["last_load"])
-        store.commit(upsert, loaded_until_micros=end, loads=load)
+    upsert = add_to_totals(
+        store.table("daily_spend", partition_by="month"),
+        days.withColumn("last_load", F.lit(load)),
+        keys=["month", "usage_date", "product_group"],
+        greatest=["last_load"],
+    )
+    store.commit(upsert, loaded_until_micros=end, loads=load)
 
 
 def incremental_daily_refresh(

@@ -1,7 +1,8 @@
 """Jobs that bring usage, prices and contract terms into stored tables.
 
 Each writes to the store in ``output`` in one commit: a stop leaves the old tables or the new
-ones, and running a job again on the same input changes no value.
+ones, and running a job again on the same input changes no value. With ``<folder>/<table>`` as the
+output, reports on ``<folder>`` read the loaded usage, prices or terms.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,10 @@ def contract_terms_validation(
     window_days = days_through("contract_start", "contract_end")
     store = Store.at(spark, output, "contract-terms")
     store.replace(
-        contracts=checked.where("valid").withColumn("window_days", window_days),
+        contract_terms=checked.where("valid").withColumn("window_days", window_days),
         quarantine=checked.where("NOT valid").drop("contract_end"),
     )
-    return _with_quarantine(store, "contracts").select(
+    return _with_quarantine(store, "contract_terms").select(
         "contract_id", "valid", "problems", "contract_end", "window_days"
     )
 
@@ -41,7 +42,7 @@ def usage_table_load(spark: SparkSession, data: str, output: str | None = None)
     The days in the input replace those in the table; other days stay as they are.
     """
     store = Store.at(spark, output, "usage-table")
-    table = store.table("usage", partition_by="usage_date")
+    table = store.table("usage_records", partition_by="usage_date")
     store.commit(table.replace_partitions(BillingTables(spark, data).read("usage_records")))
 
     billable = F.when(F.col("usage_unit") == CONTRACT_UNIT, F.col("usage_quantity")).alias("dbus")
@@ -81,7 +82,8 @@ def usage_feed_merge(spark: SparkSession, data: str, output: str | None = None)
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "feed-merge")
-    table, quarantine = store.table("usage", partition_by="month"), store.table("quarantine")
+    table = store.table("usage_records", partition_by="month")
+    quarantine = store.table("quarantine")
     with cached(feed.parse_feed(tables.read("usage_feed"))) as lines:
         latest = feed.latest_records(feed.accepted_records(lines))
         rejected = feed.rejected_lines(lines)

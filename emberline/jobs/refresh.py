@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import as_doubles, or_zero
+from emberline.functions.money import as_doubles, or_zero, quantity_total
 from emberline.operators import pricing
 from emberline.operators.contracts import check_terms
 from emberline.operators.curves import ACTUAL_SERIES
@@ -48,9 +48,8 @@ def dashboard_refresh(
 
     Usage is read and priced once for all of them.
     """
-    spend = contract_spend(BillingTables(spark, data), contract)
-    rollup = materialize(spend.select(*pricing.ROLLUP_COLUMNS), "dashboard-rollup")
     store = Store.at(spark, output, "dashboard")
+    rollup = _priced_once(contract_spend(BillingTables(spark, data), contract))
     store.replace(**Dashboard(rollup, contract, today).datasets())
 
     actual_on = F.when(F.col("series") == ACTUAL_SERIES, F.col("usage_date"))
@@ -76,13 +75,11 @@ def portfolio_refresh(
 
     Contracts with unusable terms go to ``rejects``, and do not hold up the others.
     """
-    tables = BillingTables(spark, data)
+    tables, store = BillingTables(spark, data), Store.at(spark, output, "portfolio")
     contracts = portfolio_contracts(tables)
-    spend = portfolio_spend(tables, contracts).select("contract_id", *pricing.ROLLUP_COLUMNS)
-    portfolio = Portfolio(contracts, materialize(spend, "portfolio-rollup"), today)
+    rollup = _priced_once(portfolio_spend(tables, contracts), "contract_id")
     rejects = check_terms(read_terms(tables)).where("NOT valid").drop("valid", "contract_end")
-    store = Store.at(spark, output, "portfolio")
-    store.replace(**portfolio.datasets(), rejects=rejects)
+    store.replace(**Portfolio(contracts, rollup, today).datasets(), rejects=rejects)
 
     written = [store.table("kpis").read().select("contract_id", "spent_to_date_usd")] + [
         store.table(name).read().select("contract_id", F.lit(True).alias(count))
@@ -119,3 +116,17 @@ def portfolio_priced_usage(spark: SparkSession, data: str, output: str | None =
     store = Store.at(spark, output, "portfolio-usage")
     store.replace(priced_usage=priced.select("contract_id", "record_id", *pricing.PRICED_COLUMNS))
     return as_doubles(store.table("priced_usage").read())
+
+
+def _priced_once(spend: DataFrame, *keys: str) -> DataFrame:
+    """Sum priced usage and write it out, for all datasets to share.
+
+    Only the factors of the costs are written, which are far narrower than their products.
+    """
+    factors = spend.groupBy(
+        *keys, "usage_date", "product_group", "sku_name", "list_price_usd", "discount_pct"
+    ).agg(quantity_total("dbus").alias("dbus"), F.sum("usage_rows").alias("usage_rows"))
+    listed = materialize(factors, "priced-rollup").withColumn(
+        "list_cost_usd", pricing.cost_at("list_price_usd")
+    )
+    return pricing.with_row_weights(pricing.with_contract_cost(listed))

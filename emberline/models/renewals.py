@@ -43,6 +43,11 @@ class DiscountLadder:
     per_doubling: float
     per_year: float
 
+    @classmethod
+    def parse(cls, text: str) -> "DiscountLadder":
+        """Read both fractions from text such as ``0.02,0.04``."""
+        return cls(*map(float, text.split(",")))
+
 
 def renewal_sizing(
     spark: SparkSession,

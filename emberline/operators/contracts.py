@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import each_month, month_of
-from emberline.functions.money import money, or_zero, total_or_zero
+from emberline.functions.money import FRACTION, money, or_zero, total_or_zero
 from emberline.operators.pricing import with_contract_cost
-from emberline.sources.schemas import FRACTION
 from emberline.terms import DAYS_PER_YEAR, LARGEST_AMOUNT_USD, SMALLEST_AMOUNT_USD, Contract
 
 TERMS = ("contract_start", "contract_years", "contract_amount_usd", "expected_annual_dbu_usd")

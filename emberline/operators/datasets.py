@@ -43,7 +43,10 @@ def monthly_spend(priced: DataFrame) -> DataFrame:
 
 
 def group_spend(priced: DataFrame) -> DataFrame:
-    """Spend per product group, with its share of the contract's unrounded total."""
+    """Spend per product group, with its share of the contract's unrounded total.
+
+    For a single contract Spark warns of a window without partitions. It holds one row per group.
+    """
     groups = priced.groupBy("contract_id", "product_group").agg(
         _units(),
         cents("list_cost_usd"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.money import (
+    FRACTION,
     LIST_MONEY,
     metered_total,
     money,
@@ -22,8 +23,7 @@ from emberline.functions.money import (
     total_or_zero,
 )
 from emberline.operators.price_list import join_in_force
-from emberline.operators.sizes import broadcast_list
-from emberline.sources.schemas import FRACTION
+from emberline.operators.sizes import broadcast_list, source_bytes
 from emberline.terms import CONTRACT_UNIT, Contract
 
 PRICED_COLUMNS = (
@@ -37,19 +37,8 @@ PRICED_COLUMNS = (
     "contract_cost_usd",
 )
 
-# What the dashboard datasets need of a priced roll-up.
-ROLLUP_COLUMNS = (
-    "usage_date",
-    "product_group",
-    "sku_name",
-    "priced_rows",
-    "rows_with_price",
-    "price_sum",
-    "discount_pct",
-    "dbus",
-    "list_cost_usd",
-    "contract_cost_usd",
-)
+# Usage of this stored size has about ten rows for every day, product group and SKU.
+ROLLUP_PAYS_BYTES = 512 * 1024**2
 
 
 def with_billing_names(usage: DataFrame) -> DataFrame:
@@ -77,6 +66,13 @@ def roll_up(usage: DataFrame, *keys: Column | str, also: Sequence[Column] = ())
     )
 
 
+def condensed(usage: DataFrame, *keys: Column | str) -> DataFrame:
+    """``roll_up`` if the usage is large enough to repay the shuffle; else every row on its own."""
+    if source_bytes(usage) >= ROLLUP_PAYS_BYTES:
+        return roll_up(usage, *keys)
+    return usage.select("usage_date", "sku_name", *keys, "dbus", F.lit(1).alias("usage_rows"))
+
+
 def cost_at(price: Column | str) -> Column:
     """What ``dbus`` cost at this price, before any discount."""
     return (F.col("dbus") * (F.col(price) if isinstance(price, str) else price)).cast(LIST_MONEY)

@@ -27,7 +27,7 @@ def audit_usage_funnel(
 ) -> DataFrame:
     """Account for every raw usage row, per month: counted against the contract, or why not."""
     tables = BillingTables(spark, data)
-    usage = pricing.roll_up(
+    usage = pricing.condensed(
         pricing.with_billing_names(tables.usage()),
         F.col("usage_unit").eqNullSafe(contract.unit).alias("billable"),
         F.isnotnull("dbus").alias("measured"),
@@ -156,7 +156,7 @@ def audit_discount_coverage(
     """The product group discounts against real usage: unlisted, unused and misspelled groups."""
     tables = BillingTables(spark, data)
     discounts = discount_list(tables, replace(contract, discount_by="product_group"))
-    usage = pricing.roll_up(pricing.within_contract(tables.usage(), contract), "product_group")
+    usage = pricing.condensed(pricing.within_contract(tables.usage(), contract), "product_group")
     entries = discounts.select("product_group", F.lit(True).alias("listed"))
     groups = (
         pricing.at_list_price(usage, _versions(tables, contract))

@@ -159,16 +159,27 @@ def daily_spend_spikes(
 ) -> DataFrame:
     """Days on which an account spent over three standard deviations more than in the 28 before.
 
-    Days without usage count as 0 in the baseline, which needs seven days with spend. They enter
-    by arithmetic rather than as rows: against such a baseline, a day of 0 is never a spike.
+    The baseline needs seven days with spend. Against such a baseline a day of 0 is never a spike,
+    so days without usage need no rows.
     """
     tables = BillingTables(spark, data)
     days = (
         contract_rows(tables.usage("account_id"), tables, contract)
         .groupBy("account_id", "usage_date")
         .agg(total_or_zero("contract_cost_usd").alias("spend_usd"))
-        .selectExpr("*", "unix_date(usage_date) AS day", "double(spend_usd) AS amount")
     )
+    # Subtracting exact totals keeps a perfectly flat account from looking like a spike.
+    excess = F.col("spend_usd") * BASELINE_DAYS - F.col("baseline_total")
+    spikes = _with_baseline(days).where(
+        (F.col("usage_date") >= contract.start + timedelta(days=BASELINE_DAYS))
+        & (F.col("days_active") >= FEWEST_ACTIVE_DAYS)
+        & (excess > F.col("stddev_usd") * SPIKE_DEVIATIONS * BASELINE_DAYS)
+    )
+    return as_doubles(spikes.select(*days.columns, "baseline_usd", "stddev_usd"))
+
+
+def _with_baseline(days: DataFrame) -> DataFrame:
+    """Add the mean and standard deviation of the days before, where one without a row is 0."""
     account = Window.partitionBy("account_id").orderBy("day")
     baseline = account.rangeBetween(-BASELINE_DAYS, -1)
 
@@ -176,7 +187,8 @@ def daily_spend_spikes(
         until = account.rangeBetween(Window.unboundedPreceding, -days_back)
         return or_zero(F.sum("spend_usd").over(until))
 
-    measured = days.withColumns(
+    numbered = days.selectExpr("*", "unix_date(usage_date) AS day", "double(spend_usd) AS amount")
+    measured = numbered.withColumns(
         {
             "baseline_total": money(spent_until(1) - spent_until(BASELINE_DAYS + 1)),
             "days_used": F.count("*").over(baseline),
@@ -184,22 +196,13 @@ def daily_spend_spikes(
             "variance_used": F.var_pop("amount").over(baseline),
         }
     )
-
     baseline_total, used = F.col("baseline_total"), F.col("days_used")
     # The squared deviations among the days with usage, plus those between them and the others.
     unused_share = 1 - used / BASELINE_DAYS
     squares = used * (F.col("variance_used") + unused_share * ratio(baseline_total, used) ** 2)
-    stddev = F.sqrt(squares / (BASELINE_DAYS - 1))
-    excess = ratio(F.col("spend_usd") * BASELINE_DAYS - baseline_total, F.lit(BASELINE_DAYS))
-    spikes = measured.where(
-        (F.col("usage_date") >= contract.start + timedelta(days=BASELINE_DAYS))
-        & (F.col("days_active") >= FEWEST_ACTIVE_DAYS)
-        & (excess > stddev * SPIKE_DEVIATIONS)
-    ).select(
-        "account_id",
-        "usage_date",
-        "spend_usd",
-        ratio(baseline_total, F.lit(BASELINE_DAYS)).alias("baseline_usd"),
-        stddev.alias("stddev_usd"),
+    return measured.withColumns(
+        {
+            "baseline_usd": ratio(baseline_total, F.lit(BASELINE_DAYS)),
+            "stddev_usd": F.sqrt(squares / (BASELINE_DAYS - 1)),
+        }
     )
-    return as_doubles(spikes)

@@ -97,6 +97,7 @@ def sampled_spend_estimate(
     """Spend per product group from a random sample of each group's rows, with a standard error.
 
     Only sampled rows are priced. A group with at most ``rows_per_group`` rows is taken whole.
+    The usage must be a table of files rather than a view.
     """
     tables = BillingTables(spark, data)
     usage = pricing.within_contract(

@@ -16,6 +16,7 @@ from emberline.functions.money import (
     total_or_zero,
     total_where,
 )
+from emberline.functions.statistics import clamp
 from emberline.operators.contracts import per_contract, pool, top_ups_within
 from emberline.operators.curves import so_far
 from emberline.operators.pricing import total_cost
@@ -37,20 +38,6 @@ def prepaid_liability(spark: SparkSession, data: str, today: date = EXAMPLE_TODA
     Opening + signed + topped up - consumed - expired = closing. Spend beyond a pool is overage
     and consumes nothing; a later top-up that covers it turns it back.
     """
-    tables = BillingTables(spark, data)
-    contracts = portfolio_contracts(tables).where(F.col("contract_start") <= today)
-    movements = portfolio_spend(tables, contracts).unionByName(
-        top_ups_within(tables.read("top_ups"), contracts), allowMissingColumns=True
-    )
-    last_day = F.least("contract_end", F.lit(today))
-    months = per_contract(
-        contracts.withColumn("month", each_month("contract_start", last_day)),
-        movements.where(F.col("usage_date") <= today).withColumn("month", month_of()),
-        "month",
-        topped_up=total("top_up_usd"),
-        spent=total_cost(),
-    )
-
     month, after = F.col("month"), F.col("balance")
     is_first = month == month_of("contract_start")
     has_ended = (month == month_of("contract_end")) & (F.col("contract_end") <= today)
@@ -65,12 +52,9 @@ def prepaid_liability(spark: SparkSession, data: str, today: date = EXAMPLE_TODA
         "closing_usd": F.when(~has_ended, at_least_zero(after)),
         "overage_usd": overage,
     }
-    balance = pool() + F.sum(F.expr("topped_up - spent")).over(so_far("month"))
-    return as_doubles(
-        months.withColumn("balance", money(balance))
-        .groupBy("month")
-        .agg(*[total_or_zero(amount).alias(name) for name, amount in amounts.items()])
-    )
+    months = _contract_months(BillingTables(spark, data), today).groupBy("month")
+    totals = [total_or_zero(amount).alias(name) for name, amount in amounts.items()]
+    return as_doubles(months.agg(*totals))
 
 
 def monthly_invoice_lines(spark: SparkSession, data: str) -> DataFrame:
@@ -112,34 +96,15 @@ def late_usage_accrual(
     days. The open days, weighed by those shares, give the spend of a typical day; a day accrues
     the part of that which is not due yet. Rows that were ingested after today are not used.
     """
-    tables = BillingTables(spark, data)
-    now, arrived_on = F.lit(today), utc_day("ingested_at")
-    usage = usage_through(tables, today, "ingested_at").where(arrived_on <= now)
-    delay = at_least_zero(F.datediff(arrived_on, "usage_date")).alias("delay")
-    days_old = F.datediff(now, "usage_date")
-    is_open = days_old < open_days
-    # An open day is filed under its age, and a complete day's rows under how long they took.
-    spend = contract_rollup(usage, tables, contract, delay).withColumn(
-        "days", F.when(is_open, days_old).otherwise(F.least("delay", F.lit(open_days)))
-    )
-    ages = spark.range(open_days, numPartitions=1).selectExpr("int(id) AS days")
-    usage_date = F.date_sub(now, "days")
-    shown = (F.col("days") < open_days) & usage_date.between(contract.start, contract.end)
-
     # One row per day of delay is all that reaches these windows.
     up_to = Window.orderBy("days")
     overall = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.col("expected_share")
+    usage_date, share = F.date_sub(F.lit(today), "days"), F.col("expected_share")
     typical_day = ratio(F.sum("known_usd").over(overall), F.sum(share).over(overall))
     accruals = (
-        spend.unionByName(ages, allowMissingColumns=True)
-        .groupBy("days")
-        .agg(
-            total_where(is_open, "contract_cost_usd").alias("known_usd"),
-            total_where(~is_open, "contract_cost_usd").alias("past"),
-        )
+        _spend_by_days(BillingTables(spark, data), contract, today, open_days)
         .withColumn("expected_share", ratio(F.sum("past").over(up_to), F.sum("past").over(overall)))
-        .where(shown)
+        .where((F.col("days") < open_days) & usage_date.between(contract.start, contract.end))
         .select(
             usage_date.alias("usage_date"),
             "known_usd",
@@ -148,3 +113,47 @@ def late_usage_accrual(
         )
     )
     return as_doubles(accruals)
+
+
+def _contract_months(tables: BillingTables, today: date) -> DataFrame:
+    """Each contract's months so far: ``topped_up``, ``spent`` and the closing ``balance``."""
+    contracts = portfolio_contracts(tables).where(F.col("contract_start") <= today)
+    movements = portfolio_spend(tables, contracts).unionByName(
+        top_ups_within(tables.read("top_ups"), contracts), allowMissingColumns=True
+    )
+    last_day = F.least("contract_end", F.lit(today))
+    months = per_contract(
+        contracts.withColumn("month", each_month("contract_start", last_day)),
+        movements.where(F.col("usage_date") <= today).withColumn("month", month_of()),
+        "month",
+        topped_up=total("top_up_usd"),
+        spent=total_cost(),
+    )
+    balance = pool() + F.sum(F.expr("topped_up - spent")).over(so_far("month"))
+    return months.withColumn("balance", money(balance))
+
+
+def _spend_by_days(
+    tables: BillingTables, contract: Contract, today: date, open_days: int
+) -> DataFrame:
+    """Two sums for every number of ``days`` up to ``open_days``.
+
+    ``known_usd`` is the spend of the open day of that age. ``past`` is the spend of complete days
+    that took so long to arrive, with all longer delays in the last row.
+    """
+    now, arrived_on = F.lit(today), utc_day("ingested_at")
+    usage = usage_through(tables, today, "ingested_at").where(arrived_on <= now)
+    delay = clamp(F.datediff(arrived_on, "usage_date"), 0, open_days).alias("delay")
+    days_old = F.datediff(now, "usage_date")
+    is_open = days_old < open_days
+    every_age = tables.spark.range(open_days, numPartitions=1).selectExpr("int(id) AS days")
+    return (
+        contract_rollup(usage, tables, contract, delay)
+        .withColumn("days", F.when(is_open, days_old).otherwise(F.col("delay")))
+        .unionByName(every_age, allowMissingColumns=True)
+        .groupBy("days")
+        .agg(
+            total_where(is_open, "contract_cost_usd").alias("known_usd"),
+            total_where(~is_open, "contract_cost_usd").alias("past"),
+        )
+    )

@@ -152,7 +152,7 @@ def price_revision_impact(
 
 
 def _usage_rollup(tables: BillingTables, contract: Contract) -> DataFrame:
-    return pricing.roll_up(pricing.within_contract(tables.usage(), contract), "product_group")
+    return pricing.condensed(pricing.within_contract(tables.usage(), contract), "product_group")
 
 
 def _costed_spend(tables: BillingTables, contract: Contract) -> DataFrame:

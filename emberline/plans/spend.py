@@ -1,8 +1,8 @@
 """Where reports start: the billing tables, priced for one contract or for all of them.
 
-The ``*_rollup`` functions sum usage before they price it, and suit reports by day, product group
-or SKU. The ``*_rows`` functions price row by row, and suit reports on single records or on keys so
-fine that summing first would save nothing.
+The ``*_rollup`` functions sum usage before they price it wherever that saves work, so a row of
+theirs stands for ``priced_rows`` rows. The ``*_rows`` functions always price row by row, and suit
+reports on single records or on keys so fine that summing first would save nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.money import FRACTION
 from emberline.operators import pricing
 from emberline.operators.contracts import (
     TERMS,
@@ -22,7 +23,6 @@ from emberline.operators.contracts import (
 from emberline.operators.price_list import in_force_between, price_versions
 from emberline.operators.sizes import fits_broadcast
 from emberline.operators.skew import skew_safe_join
-from emberline.sources.schemas import FRACTION
 from emberline.sources.tables import BillingTables
 from emberline.terms import DISCOUNT_TABLES, Contract
 
@@ -57,7 +57,7 @@ def discount_list(tables: BillingTables, contract: Contract) -> DataFrame:
 
 def _inline_list(spark: SparkSession, key: str, fractions: Mapping) -> DataFrame:
     entries = F.create_map(*[F.lit(str(part)) for entry in fractions.items() for part in entry])
-    typed = entries.cast(f"map<string,{FRACTION.simpleString()}>")
+    typed = entries.cast(f"map<string,{FRACTION}>")
     return spark.range(1, numPartitions=1).select(F.explode(typed).alias(key, "discount_pct"))
 
 
@@ -84,8 +84,8 @@ def contract_rows(usage: DataFrame, tables: BillingTables, contract: Contract) -
 def contract_rollup(
     usage: DataFrame, tables: BillingTables, contract: Contract, *keys: Column | str
 ) -> DataFrame:
-    """Usage under a single contract, rolled up per day, product group, SKU and ``keys``."""
-    rolled = pricing.roll_up(pricing.within_contract(usage, contract), "product_group", *keys)
+    """Like ``contract_rows``, for sums no finer than by day, product group, SKU and ``keys``."""
+    rolled = pricing.condensed(pricing.within_contract(usage, contract), "product_group", *keys)
     return pricing.with_row_weights(price_for_contract(rolled, tables, contract))
 
 

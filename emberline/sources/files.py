@@ -16,12 +16,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds."""
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; None if it does not exist."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"{path} does not exist")
-    return system.getFileStatus(location).getModificationTime()
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

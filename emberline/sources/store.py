@@ -100,7 +100,7 @@ class Store:
 
 
 class StoredTable:
-    """One table of a store. A partition column holds dates, never null."""
+    """One table of a store. A partition column holds dates or whole numbers, never null."""
 
     def __init__(self, store: Store, name: str, partition_by: str | None):
         self.name = name

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from emberline.sources import files
 from emberline.sources.schemas import PRICING_COLUMNS, SCHEMAS, check_schema
+from emberline.sources.store import Store
 
 CATALOG_PREFIX = "catalog:"
 
@@ -15,11 +16,11 @@ MAX_BATCH_BYTES = 512 * 1024**3
 
 
 class BillingTables:
-    """The tables at one location.
+    """The tables at one location. Only the columns that a job asks for have to exist.
 
-    The location is a folder that holds ``<table>.parquet`` (a file, or a folder of files) for
-    each table, or ``catalog:<database>`` for tables and views in Spark's catalog. Only the
-    columns that a job asks for have to exist.
+    The location is ``catalog:<database>`` for tables and views in Spark's catalog, or else a
+    folder. That holds each table as ``<table>.parquet`` (a file, or a folder of files), or as
+    ``<table>``, the output of the job that loads it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -28,18 +29,23 @@ class BillingTables:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns of a table, or all that are declared."""
-        declared = _declared(table, columns)
-        self._check(table, declared)
+        declared, address = _declared(table, columns), self._address(table)
         if self._in_catalog:
-            return self.spark.table(self._address(table)).select(*declared.names)
-        return self.spark.read.schema(declared).parquet(self._address(table))
+            frame = self.spark.table(address)
+        elif (modified_at := files.modified_at(self.spark, address)) is not None:
+            # Parquet would quietly fill a missing column with nulls, so look at the files first.
+            check_schema(table, _stored_schema(self.spark, address, modified_at), declared)
+            return self.spark.read.schema(declared).parquet(address)
+        else:
+            frame = self._loaded(table)
+        check_schema(table, frame.schema, declared)
+        return frame.select(*declared.names)
 
     def stream(self, table: str, *columns: str) -> DataFrame:
         """Like ``read``, but as a stream of the files that land in the table."""
-        declared = _declared(table, columns)
-        address = self._address(table)
+        declared, address = _declared(table, columns), self._address(table)
         if self._in_catalog or files.list_names(self.spark, address):
-            self._check(table, declared)
+            self.read(table, *columns)  # Checks the schema, which an empty folder does not have.
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if self._in_catalog:
             return reader.table(address).select(*declared.names)
@@ -64,14 +70,11 @@ class BillingTables:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
         return f"{self.location}/{table}.parquet"
 
-    def _check(self, table: str, declared: StructType) -> None:
-        """Parquet would quietly fill a missing column with nulls, so look at the table first."""
-        address = self._address(table)
-        if self._in_catalog:
-            found = self.spark.table(address).schema
-        else:
-            found = _stored_schema(self.spark, address, files.modified_at(self.spark, address))
-        check_schema(table, found, declared)
+    def _loaded(self, table: str) -> DataFrame:
+        stored = Store(self.spark, f"{self.location}/{table}").table(table)
+        if not stored.exists:
+            raise FileNotFoundError(f"{self._address(table)} does not exist")
+        return stored.read()
 
 
 @lru_cache(maxsize=64)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.session import cached
 from emberline.sources.store import StoredTable, Write
 
 
@@ -27,12 +28,16 @@ def add_to_totals(
 ) -> Write:
     """Upsert ``increments``, which have one row per key, rewriting only partitions they fall in.
 
-    The partition column must be among the keys. Cache ``increments`` for a partitioned table,
-    as they are read twice.
+    The partition column must be among the keys.
     """
     if not table.exists:
         return table.replace(increments)
     if table.partition_by is None:
         return table.replace(combined(table.read(), increments, keys, greatest))
-    stored = table.read(table.partitions_in(increments))
-    return table.replace_partitions(combined(stored, increments, keys, greatest))
+
+    def run() -> list[str]:
+        with cached(increments):
+            stored = table.read(table.partitions_in(increments))
+            return table.replace_partitions(combined(stored, increments, keys, greatest)).run()
+
+    return Write(table, increments.schema, run)

@@ -1,7 +1,7 @@
 """Alerts as contracts use up set shares of their prepaid amounts."""
 
 from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import month_of, utc_day
-from emberline.functions.money import as_doubles, total_or_zero
-from emberline.operators.running import running_cost
+from emberline.functions.money import as_doubles
+from emberline.operators.pricing import total_cost
+from emberline.operators.running import block_bounds, running_cost, time_block
 from emberline.plans.spend import portfolio_contracts, portfolio_rows
+from emberline.session import materialize
 from emberline.sources.store import Store, Write
 from emberline.sources.tables import BillingTables
 from emberline.sources.totals import add_to_totals
 from emberline.streaming.runner import Batch, run_stream
 
 THRESHOLDS_PCT = (50, 80, 100)
+ALERT_KEY = ["contract_id", "threshold_pct"]
 
 
 def stream_budget_alerts(
@@ -31,10 +34,12 @@ def stream_budget_alerts(
 
     Spend is known from its ``ingested_at`` on, and a later retraction withdraws no alert.
     """
-    tables, store = BillingTables(spark, data), Store.at(spark, output, "budget-alerts")
-    watch = _BudgetWatch(tables, store, thresholds_pct)
+    thresholds = sorted(set(thresholds_pct))
+    tables = BillingTables(spark, data)
+    store = Store.at(spark, output, "budget-alerts", f"at {thresholds} percent")
+    watch = _BudgetWatch(tables, store, thresholds)
     run_stream(tables.usage_stream("account_id", "ingested_at"), store, watch.changes, poll_seconds)
-    return as_doubles(watch.alerts.read())
+    return as_doubles(watch.alerts.read().drop("month"))
 
 
 class _BudgetWatch:
@@ -44,68 +49,67 @@ class _BudgetWatch:
     instant on. Batches that come in order replay nothing.
     """
 
-    def __init__(self, tables: BillingTables, store: Store, thresholds_pct: Sequence[int]):
+    def __init__(self, tables: BillingTables, store: Store, thresholds: list[int]):
         self.tables = tables
-        self.thresholds_pct = list(thresholds_pct)
+        self.thresholds = thresholds
         self.ledger = store.table("ledger", partition_by="month")
         self.known_spend = store.table("known_spend")
-        self.alerts = store.table("alerts")
+        self.alerts = store.table("alerts", partition_by="month")
 
     def changes(self, batch: Batch) -> Iterator[Write]:
         contracts = portfolio_contracts(self.tables)
         priced = portfolio_rows(batch.rows, self.tables, contracts)
-        costs = _cost_per(priced.withColumnRenamed("contract_cost_usd", "cost_usd"), "ingested_at")
-        arrivals = batch.keep(costs.withColumn("month", month_of(utc_day("ingested_at"))))
-        yield self.ledger.append(arrivals)
+        arrivals = batch.keep(_cost_per(priced, "ingested_at"))
+        micros, month = F.unix_micros("ingested_at"), month_of(utc_day("ingested_at"))
+        yield self.ledger.append(arrivals.withColumn("month", month))
         yield add_to_totals(self.known_spend, _cost_per(arrivals), ["contract_id"])
 
-        micros = F.unix_micros("ingested_at")
-        first, last, month = arrivals.agg(F.min(micros), F.max(micros), F.min("month")).first()
+        first, last, first_month = arrivals.agg(F.min(micros), F.max(micros), F.min(month)).first()
         span = timedelta(microseconds=0 if first is None else last - first)
         if not self.alerts.exists:
             yield self.alerts.replace(self._first_reached(arrivals, contracts, span))
         elif first is not None:
-            entries = batch.keep(self._replay(arrivals, first, month))
+            recent = self.ledger.read(self.ledger.partitions_from(first_month)).drop("month")
+            entries = batch.keep(self._replay(recent, arrivals, first))
+            months = self.alerts.partitions_from(first_month)
             settled = self.alerts.read().where(F.unix_micros("alerted_at") < first)
-            raised = self._first_reached(entries, contracts, span).join(
-                settled, ["contract_id", "threshold_pct"], "left_anti"
-            )
-            yield self.alerts.replace(settled.unionByName(raised))
+            raised = self._first_reached(entries, contracts, span).join(settled, ALERT_KEY, "anti")
+            rewritten = settled.where(F.col("month") >= first_month).unionByName(raised)
+            yield self.alerts.replace_partitions(rewritten, cleared=months)
 
-    def _replay(self, arrivals: DataFrame, first_micros: int, first_month: date) -> DataFrame:
+    def _replay(self, ledger: DataFrame, arrivals: DataFrame, first_micros: int) -> DataFrame:
         """The ledger from the first arrival on, with the arrivals in their places."""
-        recent = self.ledger.read(self.ledger.partitions_from(first_month))
-        replayed = recent.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(first_micros)))
+        replayed = ledger.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(first_micros)))
         # All spend that was known before enters as one entry, just ahead of the others.
-        earlier = self.known_spend.read().union(replayed.select("contract_id", -F.col("cost_usd")))
-        opening = earlier.withColumn("ingested_at", F.timestamp_micros(F.lit(first_micros - 1)))
-        entries = opening.unionByName(replayed.unionByName(arrivals).drop("month"))
-        return _cost_per(entries, "ingested_at")
+        opening = (
+            self.known_spend.read()
+            .union(replayed.select("contract_id", -F.col("contract_cost_usd")))
+            .withColumn("ingested_at", F.timestamp_micros(F.lit(first_micros - 1)))
+        )
+        return _cost_per(opening.unionByName(replayed).unionByName(arrivals), "ingested_at")
 
     def _first_reached(
         self, entries: DataFrame, contracts: DataFrame, span: timedelta
     ) -> DataFrame:
-        def reaches(spend: Column, threshold_pct: Column | int) -> Column:
-            return spend * 100 >= F.col("pool") * threshold_pct
-
-        def may_cross(opening: Column, ceiling: Column) -> Column:
-            crossings = (
-                reaches(ceiling, threshold) & ~reaches(opening, threshold)
-                for threshold in self.thresholds_pct
-            )
-            return reduce(or_, crossings)
-
+        entries = entries.withColumn("block", time_block(self.tables.spark, "ingested_at", span))
+        may_cross = [_reaches("ceiling", at) & ~_reaches("opening", at) for at in self.thresholds]
+        blocks = block_bounds(entries, contracts).where(reduce(or_, may_cross))
         return (
-            running_cost(entries, contracts, ["ingested_at"], span, may_cross)
-            .withColumn("threshold_pct", F.explode(F.lit(self.thresholds_pct)))
-            .where(reaches(F.col("cumulative_usd"), F.col("threshold_pct")))
-            .groupBy("contract_id", "threshold_pct")
+            running_cost(entries, materialize(blocks, "alert-blocks"), ["ingested_at"])
+            .withColumn("threshold_pct", F.explode(F.lit(self.thresholds)))
+            .where(_reaches("cumulative_usd", F.col("threshold_pct")))
+            .groupBy(ALERT_KEY)
             .agg(
                 F.min("ingested_at").alias("alerted_at"),
                 F.min_by("cumulative_usd", "ingested_at").alias("spent_usd"),
             )
+            .withColumn("month", month_of(utc_day("alerted_at")))
         )
 
 
+def _reaches(spend: str, threshold_pct: Column | int) -> Column:
+    return F.col(spend) * 100 >= F.col("pool") * threshold_pct
+
+
 def _cost_per(costs: DataFrame, *keys: str) -> DataFrame:
-    return costs.groupBy("contract_id", *keys).agg(total_or_zero("cost_usd").alias("cost_usd"))
+    return costs.groupBy("contract_id", *keys).agg(total_cost().alias("contract_cost_usd"))

@@ -12,6 +12,7 @@ from emberline.functions.dates import month_of, utc_day
 from emberline.functions.money import as_doubles, total, total_or_zero
 from emberline.operators import curves
 from emberline.operators.contracts import pool, single_contract, term_literals
+from emberline.operators.pricing import total_cost
 from emberline.plans.spend import contract_rows, list_rows, portfolio_contracts, portfolio_rollup
 from emberline.sources.store import Store, Write
 from emberline.sources.tables import BillingTables
@@ -19,7 +20,9 @@ from emberline.sources.totals import add_to_totals, combined
 from emberline.streaming.runner import Batch, run_stream
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
+# Both numbers are built into stored output, and cannot be changed for a stream that has run.
 CURVE_STATE_PARTITIONS = 4
+BALANCE_BUCKETS = 16
 
 BURN_PERIOD = "24 hours"
 BURN_STEP = "6 hours"
@@ -35,7 +38,8 @@ def stream_daily_burn(
     """Keep a contract's burn-down curve current, through its latest day with usage.
 
     The stream's state is one sum per day of the contract. A late row lifts every later day, so
-    the curve is drawn anew from those sums after every batch.
+    the curve is drawn anew from those sums after every batch. Usage is priced by the lists as
+    they are when the stream is started.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "daily-burn", contract.pricing_basis)
@@ -56,34 +60,28 @@ def stream_daily_burn(
 def stream_contract_balance(
     spark: SparkSession, data: str, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep the spent and remaining balance of every contract with usage current."""
+    """Keep the spent and remaining balance of every contract with usage current.
+
+    The table is kept in buckets of contracts, and a batch rewrites only those that it changes.
+    """
     tables, store = BillingTables(spark, data), Store.at(spark, output, "contract-balances")
-    table = store.table("balances")
-    latest = ["contract_amount_usd", "latest_usage_date", "last_ingested_at"]
+    table = store.table("balances", partition_by="bucket")
+    latest = ["latest_usage_date", "last_ingested_at"]
 
     def changes(batch: Batch) -> Iterator[Write]:
         contracts = portfolio_contracts(tables)
-        spend = portfolio_rollup(batch.rows, tables, contracts, latest=["ingested_at"])
-        totals = spend.groupBy("contract_id").agg(
-            F.sum("priced_rows").alias("priced_rows"),
-            total_or_zero("contract_cost_usd").alias("spent_usd"),
-            F.max("contract_amount_usd").alias("contract_amount_usd"),
-            F.max("usage_date").alias("latest_usage_date"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
+        totals = _contract_totals(batch.rows, tables, contracts)
         if table.exists:
-            totals = combined(table.read().drop("remaining_usd"), totals, ["contract_id"], latest)
-        yield table.replace(totals.withColumn("remaining_usd", pool() - F.col("spent_usd")))
+            stored = table.read(table.partitions_in(batch.keep(totals))).drop("remaining_usd")
+            totals = combined(stored, totals, ["contract_id", "bucket"], greatest=latest)
+        remaining = (pool() - F.col("spent_usd")).alias("remaining_usd")
+        balances = totals.join(contracts, "contract_id", "left").select(
+            "contract_id", "priced_rows", "spent_usd", remaining, *latest, "bucket"
+        )
+        yield table.replace_partitions(balances)
 
     run_stream(tables.usage_stream("account_id", "ingested_at"), store, changes, poll_seconds)
-    return as_doubles(table.read()).select(
-        "contract_id",
-        "priced_rows",
-        "spent_usd",
-        "remaining_usd",
-        "latest_usage_date",
-        "last_ingested_at",
-    )
+    return as_doubles(table.read().drop("bucket"))
 
 
 def stream_sliding_burn(
@@ -95,8 +93,6 @@ def stream_sliding_burn(
 
     def changes(batch: Batch) -> Iterator[Write]:
         periods = _burn_periods(list_rows(batch.rows, tables))
-        if table.exists:
-            periods = batch.keep(periods)
         yield add_to_totals(table, periods, ["account_id", "period_start", "month"])
 
     run_stream(tables.usage_stream("account_id", "usage_start_time"), store, changes, poll_seconds)
@@ -104,6 +100,7 @@ def stream_sliding_burn(
 
 
 def _curve_so_far(daily: DataFrame, contract: Contract) -> DataFrame:
+    """Every day from the contract's start through the last one in ``daily``."""
     terms = term_literals(contract)
     used = daily.withColumns({"contract_id": terms["contract_id"], "used": F.lit(1)})
     steps = curves.spend_steps(single_contract(daily.sparkSession, contract), used, also=("used",))
@@ -123,6 +120,18 @@ def _curve_so_far(daily: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def _contract_totals(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("contract_id"), F.lit(BALANCE_BUCKETS)).alias("bucket")
+    spend = portfolio_rollup(usage, tables, contracts, latest=["ingested_at"])
+    return spend.groupBy("contract_id").agg(
+        bucket,
+        F.sum("priced_rows").alias("priced_rows"),
+        total_cost().alias("spent_usd"),
+        F.max("usage_date").alias("latest_usage_date"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
 def _burn_periods(priced: DataFrame) -> DataFrame:
     """Sums per step come first, so that only they are copied into four periods, not every row."""
     step_start = F.window("usage_start_time", BURN_STEP)["start"]

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from emberline.session import session_builder
 from tests.billing import write_tables
 from tests.messy import messy_rows
+from tests.scale import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +56,6 @@ def output(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def without_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Makes contracts, and everything else that grows, count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
+        yield

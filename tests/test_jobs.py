@@ -6,7 +6,7 @@ import pytest
 
 from emberline.functions.money import as_doubles
 from emberline.jobs import incremental, jobs_sql, loads, refresh
-from emberline.plans import dashboard_sql
+from emberline.plans import dashboard, dashboard_sql
 from emberline.sources.store import OutputInUse, Store
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT
@@ -37,7 +37,7 @@ def test_refresh_replaces_all_datasets_or_none(spark, tmp_path, messy, output):
 def test_usage_is_stored_unchanged(spark, messy, output):
     loads.usage_table_load(spark, messy, output)
     raw = BillingTables(spark, messy).read("usage_records")
-    stored = Store(spark, output).table("usage").read()
+    stored = Store(spark, output).table("usage_records").read()
     assert stored.exceptAll(raw).isEmpty() and raw.exceptAll(stored).isEmpty()
 
 
@@ -50,8 +50,21 @@ def test_a_usage_load_replaces_only_its_own_days(spark, tmp_path, output):
     assert values(totals, "dbus") == [(1,), (20,), (30,)]
 
 
+def test_reports_can_run_on_loaded_tables(spark, tmp_path):
+    raw = write_tables(
+        tmp_path / "raw",
+        usage_records=[usage("2024-12-31"), usage("2025-01-01", 10)],
+        price_updates=[price(3, update_id=1, published_at=instant("2025-02-01"))],
+    )
+    loaded = tmp_path / "loaded"
+    loads.usage_table_load(spark, raw, f"{loaded}/usage_records")
+    loads.price_list_merge(spark, raw, f"{loaded}/list_prices")
+    priced = dashboard.priced_usage(spark, str(loaded), replace(EXAMPLE_CONTRACT, discounts={}))
+    assert values(priced, "usage_date", "contract_cost_usd") == [(day("2025-01-01"), 30)]
+
+
 def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path, output):
-    # The second line is cut off on purpose.
+    # The second line is made up for the test, and cut off on purpose.
     data = write_tables(tmp_path, usage_feed=[line(body(1)), line('{"record_id": 2, "acc')])
     loads.usage_feed_ingest(spark, data, output)
     quarantine = Store(spark, output).table("quarantine").read()
@@ -71,15 +84,16 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
         return values(loads.usage_feed_merge(spark, data, output), "usage_quantity", "outcome")
 
     assert merged() == [(1, "kept"), (2, "kept"), (30, "updated")]
-    january = Store(spark, output).table("usage").paths(["2025-01-01"])
+    january = Store(spark, output).table("usage_records").paths(["2025-01-01"])
     moved, stale = body(2, usage_date="2025-05-01", usage_quantity=20), body(3, usage_quantity=99)
     add_file(data, "usage_feed", [line(moved), line(stale), line(body(4, usage_quantity=None))])
     with stopped():
         merged()
     assert merged() == [(None, "inserted"), (1, "kept"), (20, "updated"), (30, "kept")]
     assert merged() == [(None, "kept"), (1, "kept"), (20, "kept"), (30, "kept")]
-    assert Store(spark, output).table("usage").paths(["2025-01-01", "2025-02-01"]) == january
-    assert Store(spark, output).table("quarantine").read().count() == 1
+    store = Store(spark, output)
+    assert store.table("usage_records").paths(["2025-01-01", "2025-02-01"]) == january
+    assert store.table("quarantine").read().count() == 1
 
 
 def test_price_updates_can_be_applied_again(spark, messy, output):

@@ -60,7 +60,7 @@ def test_quantiles_are_exact(spark):
         assert quantiles == pytest.approx(np.quantile(groups[name], [*fractions.values()]), 1e-12)
 
 
-def test_copies_of_one_row_are_joined_in_many_tasks(spark, without_broadcast):
+def test_copies_of_one_row_are_joined_in_many_tasks(spark, at_scale):
     large = spark.range(90_000, numPartitions=48).selectExpr("if(id % 3 = 0, 0, id) AS key")
     small = spark.range(60_000).selectExpr("id AS key", "-id AS value")
     with (

@@ -43,18 +43,22 @@ def test_days_after_today_are_not_read(spark, sample, name):
     assert "LessThanOrEqual(usage_date,2027-06-30)" in usage
 
 
-def test_row_level_pricing_never_shuffles_usage(spark, sample, without_broadcast):
+def test_row_level_pricing_never_shuffles_usage(spark, sample, at_scale):
     assert shuffle_keys(plan_of(COMMANDS["base_burndown"](spark, sample))) == [["product_group"]]
 
 
-def test_a_list_beyond_its_size_limit_is_not_broadcast(
-    spark, sample, without_broadcast, monkeypatch
-):
+def test_large_usage_is_summed_before_it_is_priced(spark, sample, at_scale):
+    plan = plan_of(COMMANDS["detail_top100"](spark, sample))
+    assert shuffle_keys(plan)[0] == ["usage_date", "sku_name", "product_group"]
+    assert "EqualTo(usage_unit,DBU)" in scan_of(plan, "usage_records")
+
+
+def test_a_list_beyond_its_size_limit_is_not_broadcast(spark, sample, at_scale, monkeypatch):
     monkeypatch.setattr(sizes, "CATALOGUE_BYTES", 100)
     assert "Broadcast" not in plan_of(COMMANDS["kpis"](spark, sample))
 
 
-def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample, without_broadcast):
+def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample, at_scale):
     keys = shuffle_keys(plan_of(COMMANDS["portfolio_kpis"](spark, sample)))
     assert ["usage_date", "sku_name", "account_id", "product_group"] in keys
     assert ["account_id", "running_in"] in keys

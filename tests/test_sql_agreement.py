@@ -1,6 +1,7 @@
 """Every report and job that has plain SQL returns the same rows as that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -22,6 +23,7 @@ from emberline.plans import (
 from emberline.sources.feed_sql import PARSED_LINES
 from emberline.streaming import streams_sql
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.scale import as_if_large
 
 STATEMENTS = {
     name.lower(): statement
@@ -44,9 +46,11 @@ STATEMENTS = {
 } | {"approx_top_resources": estimates_sql.HEAVY_RESOURCES}
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def data(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["sample", "messy", "messy as if large", "empty"])
+def data(request, spark):
+    tables, _, size = request.param.partition(" as if ")
+    with as_if_large(spark) if size else nullcontext():
+        yield request.getfixturevalue(tables)
 
 
 @pytest.fixture(scope="module")
@@ -70,21 +74,10 @@ def test_agrees_with_sql(results, data, name):
     assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], data))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "portfolio_priced_usage",
-        "portfolio_detail_top100",
-        "overage_records",
-        "top_resources_per_contract",
-        "net_corrected_usage",
-        "stream_contract_balance",
-    ],
-)
-def test_agrees_when_only_price_and_discount_lists_can_be_broadcast(
-    spark, messy, without_broadcast, name
-):
-    assert_matches_sql(COMMANDS[name](spark, messy), STATEMENTS[name], messy)
+def test_commands_leave_the_session_as_they_found_it(spark, results):
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert not spark.streams.active
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_ingested_lines_agree_with_sql(spark, data):
