@@ -7,6 +7,7 @@ locations, the contract's terms and today's date can also come from the environm
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -51,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. All that is wrong with its options is reported before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("emberline").setLevel(logging.INFO)
     if options.command not in COMMANDS:
         _maintain(options)
         return

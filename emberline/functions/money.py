@@ -62,7 +62,7 @@ def metered_total(quantity: str) -> Column:
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
-    """The exact quotient, cut off towards zero."""
+    """The exact quotient, cut off towards zero. It must fit a long."""
     return F.call_function("div", numerator, denominator)
 
 
@@ -72,8 +72,10 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     Decimal division rounds on its own, and rounding that result again can move the last digit.
     Cutting the exact quotient off one place further cannot.
     """
-    cut = whole_quotient(numerator * 10 ** (places + 1), F.when(denominator != 0, denominator))
-    return (cut * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(19,{places})")
+    shift = Decimal(10 ** (places + 1))
+    shifted = numerator * F.lit(shift)
+    cut = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator)
+    return F.round(cut.cast("decimal(30,0)") * F.lit(1 / shift), places)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -4,6 +4,7 @@ How far a job has come is committed together with the rows of each part, so a pa
 once, however often the job is stopped and started.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -22,6 +23,8 @@ from emberline.sources.tables import BillingTables
 from emberline.sources.totals import add_to_totals
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
+logger = logging.getLogger(__name__)
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # A backfill commits as many whole months at a time as this much raw usage holds, one at least.
@@ -56,6 +59,7 @@ def load_daily_spend(
     else:
         end = _micros(until)
     if end is None or (since is not None and end <= since):
+        logger.info("There is no new usage to load into %s", output)
         return
 
     load = store.progress.get("loads", 0) + 1
@@ -102,6 +106,7 @@ def backfill_priced_months(
     run = max(completed.values(), default=0) + 1
     months = months_touched(contract.start, contract.end)
     missing = [m for m in months if str(m) not in completed and m <= (last_month or contract.end)]
+    logger.info("%d of %d months are to be written to %s", len(missing), len(months), output)
 
     usage = tables.usage()
     at_a_time = math.ceil(len(months) * BYTES_PER_COMMIT / max(source_bytes(usage), 1))

@@ -59,6 +59,7 @@ def _count_votes(training: DataFrame) -> DataFrame:
 
 
 def _predict(targets: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Look every record's contexts up. Repeats are gone, so adaptive execution can split skew."""
     guesses = []
     for depth in range(len(CONTEXT) + 1):
         level, name = contexts.where(F.col("depth") == depth), f"guess_{depth}"

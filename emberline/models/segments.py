@@ -111,10 +111,12 @@ def _without_empty_segments(
 
 
 def _points(points: list[list[float]]) -> Column:
+    """The points as one constant; ``lit`` would build an expression per number."""
     return F.from_json(F.lit(json.dumps(points)), "array<array<double>>")
 
 
 def _distance(point: Column) -> Column:
+    """The Euclidean distance from ``mix``."""
     squares = F.zip_with("mix", point, lambda own, other: (own - other) * (own - other))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
 

@@ -113,7 +113,7 @@ def price_volume_variance(
         monthly, ["product_group", "sku_name"], ["units", "cost"], contract
     )
     cost, previous_cost, at_old_rate = map(F.col, ("cost", "previous_cost", "at_old_rate"))
-    old_rate = rounded_ratio(previous_cost, F.col("previous_units"), 6)
+    old_rate = rounded_ratio(previous_cost, F.col("previous_units"), 6).cast("decimal(19,6)")
     comparable = F.expr("units > 0 AND previous_units > 0")
     variance = (
         skus.withColumn("at_old_rate", F.when(comparable, money(F.col("units") * old_rate)))

@@ -12,6 +12,7 @@ is ever deleted; ``superseded`` names what may go. A store has one writer at a t
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
@@ -27,6 +28,8 @@ from emberline.operators.sizes import gathered_by
 from emberline.session import scratch_folder, setting, side_by_side
 from emberline.sources import files
 
+logger = logging.getLogger(__name__)
+
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -88,6 +91,8 @@ class Store:
         record = json.dumps({"version": version, "progress": progress, "contents": contents})
         files.publish_text(self.spark, self._log, f"{version:012d}.json", record)
         self.version, self.progress, self.contents = version, progress, contents
+        names = ", ".join(write.table.name for write in writes)
+        logger.info("Committed version %d of %s: %s", version, self.path, names)
 
     def replace(self, **tables: DataFrame) -> None:
         """Replace whole, unpartitioned tables in one commit."""

@@ -14,6 +14,9 @@ CATALOG_PREFIX = "catalog:"
 # Caps a micro-batch, so that a stream which has fallen far behind catches up in durable steps.
 MAX_BATCH_BYTES = 512 * 1024**3
 
+# Spark would skip a file that is moved in with a modification time more than a week back.
+MAX_FILE_AGE = "36500d"
+
 
 class BillingTables:
     """The tables at one location. Only the columns that a job asks for have to exist.
@@ -46,7 +49,9 @@ class BillingTables:
         declared, address = _declared(table, columns), self._address(table)
         if self._in_catalog or files.list_names(self.spark, address):
             self.read(table, *columns)  # Checks the schema, which an empty folder does not have.
-        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE
+        )
         if self._in_catalog:
             return reader.table(address).select(*declared.names)
         if files.is_file(self.spark, address):

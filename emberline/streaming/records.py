@@ -97,8 +97,7 @@ def _first_deliveries(usage: DataFrame, seen: StoredTable) -> DataFrame:
     """The records that ``seen`` lacks, each once, with their ``month`` and ``ingested_on``.
 
     A repeat equals its original in every column, the time of ingestion included. So only rows
-    that were ingested on the same days need to be looked at, and file statistics skip all others:
-    the cost follows the batch, not the history.
+    that were ingested on the same days need to be looked at, and file statistics skip the others.
     """
     records = usage.withColumns({"month": month_of(), "ingested_on": utc_day("ingested_at")})
     unique = records.drop("ingested_at").distinct()

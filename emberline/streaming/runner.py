@@ -5,6 +5,7 @@ without end is kept in the store's tables, of which a batch rewrites only the pa
 Spark's state store is used where the calendar bounds the state.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 
@@ -14,6 +15,8 @@ from emberline.session import cached, setting
 from emberline.sources import files
 from emberline.sources.store import Store, Write, no_rows
 
+logger = logging.getLogger(__name__)
+
 
 class Batch:
     """The rows of one micro-batch."""
@@ -57,6 +60,7 @@ def run_stream(
         if number > store.progress.get("batch", -1):
             commit(rows, batch=number)
         else:
+            logger.info("Batch %d is already in %s", number, store.path)
             # Spark saves the state of a batch only if all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
 

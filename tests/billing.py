@@ -111,11 +111,12 @@ def write_tables(folder: Path, **rows: list[Record]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, table: str, rows: list[Record]) -> None:
+def add_file(folder: Path | str, table: str, rows: list[Record]) -> Path:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    file = target / f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), file)
+    return file
 
 
 def values(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -27,7 +27,7 @@ def frame(spark, **columns):
 def test_ratios_are_rounded_once(spark):
     random = Random(0)
     pairs = [("1.005", "1"), ("-1.005", "1"), ("1", "-8"), ("1", "0"), ("0", "3")]
-    pairs.append(("4999999999.99999999", "1000000000000"))
+    pairs += [("4999999999.99999999", "1000000000000"), ("10000000000000000", "0.00000003")]
     pairs += [(str(random.randint(-999, 999)), str(random.randint(1, 400))) for _ in range(300)]
     tops, bottoms = zip(*pairs, strict=True)
     ratios = frame(spark, top=tops, bottom=bottoms).withColumn(

@@ -8,6 +8,7 @@ import pytest
 
 from emberline.commands import COMMANDS
 from emberline.operators import sizes
+from tests.billing import add_file, price, usage, write_tables
 
 
 def plan_of(frame, mode="formatted"):
@@ -29,18 +30,34 @@ def shuffle_keys(plan):
 
 def test_filters_and_columns_reach_the_scan(spark, sample):
     plan = plan_of(COMMANDS["kpis"](spark, sample))
-    usage = scan_of(plan, "usage_records")
-    assert "Output [5]" in usage
-    assert "EqualTo(usage_unit,DBU)" in usage
-    assert "GreaterThanOrEqual(usage_date,2025-01-01)" in usage
-    assert "LessThanOrEqual(usage_date,2028-01-01)" in usage
+    scan = scan_of(plan, "usage_records")
+    assert "Output [5]" in scan
+    assert "EqualTo(usage_unit,DBU)" in scan
+    assert "GreaterThanOrEqual(usage_date,2025-01-01)" in scan
+    assert "LessThanOrEqual(usage_date,2028-01-01)" in scan
     assert "effective_list" not in scan_of(plan, "list_prices")
 
 
 @pytest.mark.parametrize("name", ["cum_long", "portfolio_cumulative", "prepaid_liability"])
 def test_days_after_today_are_not_read(spark, sample, name):
-    usage = scan_of(plan_of(COMMANDS[name](spark, sample)), "usage_records")
-    assert "LessThanOrEqual(usage_date,2027-06-30)" in usage
+    scan = scan_of(plan_of(COMMANDS[name](spark, sample)), "usage_records")
+    assert "LessThanOrEqual(usage_date,2027-06-30)" in scan
+
+
+def test_usage_that_is_partitioned_by_day_is_pruned(spark, tmp_path):
+    days = [usage(on, 5) for on in ("2024-12-31", "2025-01-01", "2025-01-02")]
+    flat = write_tables(tmp_path / "flat", usage_records=days)
+    rows = spark.read.parquet(f"{flat}/usage_records.parquet")
+    rows.write.partitionBy("usage_date").parquet(f"{tmp_path}/usage_records.parquet")
+    add_file(tmp_path, "list_prices", [price()])
+    add_file(tmp_path, "group_discounts", [])
+
+    figures = COMMANDS["kpis"](spark, str(tmp_path))
+    scan = plan_of(figures).partition("PartitionFilters: ")[2].splitlines()[0]
+    assert ">= 2025-01-01" in scan and "<= 2028-01-01" in scan
+    assert figures.first().spent_to_date_usd == 10
+    assert COMMANDS["sampled_spend_estimate"](spark, str(tmp_path)).first().estimated_usd == 10
+    assert COMMANDS["stream_priced_usage"](spark, str(tmp_path)).count() == 2
 
 
 def test_row_level_pricing_never_shuffles_usage(spark, sample, at_scale):

@@ -1,5 +1,6 @@
 """Streams across batches and restarts."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -74,6 +75,13 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
     assert records.stream_priced_usage(spark, str(tmp_path), output).collect() == []
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path, output):
+    data = write_tables(tmp_path, usage_records=[usage("2025-01-01", 1)])
+    records.stream_priced_usage(spark, data, output)
+    os.utime(add_file(data, "usage_records", [usage("2025-01-01", 2)]), (1e9, 1e9))
+    assert values(records.stream_priced_usage(spark, data, output), "dbus") == [(1,), (2,)]
+
+
 def test_a_polling_stream_picks_up_new_files(spark, tmp_path, output):
     data = write_tables(tmp_path, contract_terms=[contract(1, "2025-01-01")])
 
