@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import month_of, months_touched
@@ -21,7 +21,7 @@ from emberline.session import scratch_folder
 from emberline.sources.store import Store
 from emberline.sources.tables import BillingTables
 from emberline.sources.totals import add_to_totals
-from emberline.terms import EXAMPLE_CONTRACT, Contract
+from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ BYTES_PER_COMMIT = 256 * 1024**3
 
 # Where the runs below pause unless told otherwise, to go with the example contract.
 EXAMPLE_LOAD_ENDS = (datetime(2027, 7, 1, tzinfo=UTC), datetime(2027, 10, 1, tzinfo=UTC))
-EXAMPLE_BACKFILL_PAUSE = date(2025, 12, 1)
+EXAMPLE_BACKFILL_PAUSE = date(2026, 1, 1)
 
 
 def load_daily_spend(
@@ -41,37 +41,38 @@ def load_daily_spend(
     output: str,
     contract: Contract = EXAMPLE_CONTRACT,
     until: datetime | None = None,
+    number: int | None = None,
 ) -> None:
     """Add the usage that has arrived since the last load to the stored daily spend.
 
     The load takes rows with ``ingested_at`` before ``until``, or else all that are there. Late
     rows add to their own day, and only the months that a load touches are rewritten. If rows can
     become visible some time after their ``ingested_at``, keep ``until`` that far in the past.
+    Loads are numbered in turn, unless given a ``number``.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "daily-spend", contract.pricing_basis)
+    table = store.table("daily_spend", partition_by="month")
     usage, arrival = tables.usage("ingested_at"), F.col("ingested_at")
-    since = store.progress.get("loaded_until_micros")
-    if since is not None:
-        usage = usage.where(arrival >= F.timestamp_micros(F.lit(since)))
-    if until is None:
-        (end,) = usage.agg(F.unix_micros(F.max(arrival)) + 1).first()
-    else:
-        end = _micros(until)
-    if end is None or (since is not None and end <= since):
+    if (loaded_through := store.progress.get("loaded_through_micros")) is not None:
+        usage = usage.where(arrival > _instant(loaded_through))
+    if until is not None:
+        usage = usage.where(arrival < _instant(_micros(until)))
+    (newest,) = usage.agg(F.unix_micros(F.max(arrival))).first()
+    if newest is None and table.exists:
         logger.info("There is no new usage to load into %s", output)
         return
 
-    load = store.progress.get("loads", 0) + 1
-    spend = contract_rollup(usage.where(arrival < F.timestamp_micros(F.lit(end))), tables, contract)
+    load = number or store.progress.get("last_load", 0) + 1
+    spend = contract_rollup(usage.where(arrival <= _instant(newest)), tables, contract)
     days = pricing.rows_and_cost(spend, month_of(), "usage_date", "product_group")
     upsert = add_to_totals(
-        store.table("daily_spend", partition_by="month"),
+        table,
         days.withColumn("last_load", F.lit(load)),
         keys=["month", "usage_date", "product_group"],
         greatest=["last_load"],
     )
-    store.commit(upsert, loaded_until_micros=end, loads=load)
+    store.commit(upsert, loaded_through_micros=newest, last_load=load)
 
 
 def incremental_daily_refresh(
@@ -83,8 +84,8 @@ def incremental_daily_refresh(
 ) -> DataFrame:
     """Catch the daily spend table up in one load per given end and one for the rest."""
     output = output or scratch_folder(spark, "daily-spend")
-    for until in (*load_ends, None):
-        load_daily_spend(spark, data, output, contract, until)
+    for number, until in enumerate([*load_ends, None], start=1):
+        load_daily_spend(spark, data, output, contract, until, number)
     return as_doubles(Store(spark, output).table("daily_spend").read().drop("month"))
 
 
@@ -93,9 +94,9 @@ def backfill_priced_months(
     data: str,
     output: str,
     contract: Contract = EXAMPLE_CONTRACT,
-    last_month: date | None = None,
+    today: date = EXAMPLE_TODAY,
 ) -> None:
-    """Write the priced rows of the contract's months, through ``last_month``, that are missing.
+    """Write the priced rows of the contract's months that are over by today and still missing.
 
     A month that a stopped run left half-written was never committed, and is written anew.
     """
@@ -105,7 +106,8 @@ def backfill_priced_months(
     completed = store.progress.get("run_by_month", {})
     run = max(completed.values(), default=0) + 1
     months = months_touched(contract.start, contract.end)
-    missing = [m for m in months if str(m) not in completed and m <= (last_month or contract.end)]
+    over = [month for month in months if month < today.replace(day=1)]
+    missing = [month for month in over if str(month) not in completed]
     logger.info("%d of %d months are to be written to %s", len(missing), len(months), output)
 
     usage = tables.usage()
@@ -126,12 +128,12 @@ def priced_usage_backfill(
     data: str,
     output: str | None = None,
     contract: Contract = EXAMPLE_CONTRACT,
-    pause_after: date = EXAMPLE_BACKFILL_PAUSE,
+    pause_at: date = EXAMPLE_BACKFILL_PAUSE,
 ) -> DataFrame:
-    """Backfill priced usage in two runs, and report each month's rows, cost and run."""
+    """Backfill a finished contract in two runs, and report each month's rows, cost and run."""
     output = output or scratch_folder(spark, "backfill")
-    backfill_priced_months(spark, data, output, contract, last_month=pause_after)
-    backfill_priced_months(spark, data, output, contract)
+    backfill_priced_months(spark, data, output, contract, today=pause_at)
+    backfill_priced_months(spark, data, output, contract, today=date.max)
 
     store = Store(spark, output)
     runs = store.progress["run_by_month"]
@@ -144,6 +146,10 @@ def priced_usage_backfill(
     return as_doubles(report.withColumn("written_by_run", run_of[F.col("month").cast("string")]))
 
 
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
 def _micros(instant: datetime) -> int:
     """Microseconds since 1970. A time without a zone is taken as UTC."""
     return (instant.replace(tzinfo=instant.tzinfo or UTC) - EPOCH) // timedelta(microseconds=1)

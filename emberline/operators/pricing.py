@@ -37,8 +37,8 @@ PRICED_COLUMNS = (
     "contract_cost_usd",
 )
 
-# Usage of this stored size has about ten rows for every day, product group and SKU.
-ROLLUP_PAYS_BYTES = 512 * 1024**2
+# Usage of this stored size has several rows for every day, product group and SKU.
+ROLLUP_PAYS_BYTES = 256 * 1024**2
 
 
 def with_billing_names(usage: DataFrame) -> DataFrame:

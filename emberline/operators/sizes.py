@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 # Price and discount lists follow the product catalogue, not the usage, and stay far below this.
 CATALOGUE_BYTES = 16 * 1024**2
 
-# Input of this size is worth spreading: more than one task's work, yet too few files to share out.
-SPREAD_BYTES = range(256 * 1024, 1024**3)
+# Input up to this size has too few splits to keep a cluster busy. A task should get so much of it.
+FEW_SPLITS_BYTES = 1024**3
+SMALLEST_TASK_BYTES = 128 * 1024
 
 # Up to this size, creating the files of a partitioned table takes longer than filling them.
 SMALL_WRITE_BYTES = 32 * 1024**2
+SMALL_WRITE_TASKS = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,21 +48,21 @@ def broadcast_list(frame: DataFrame) -> DataFrame:
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:
-    """Share a modest input among all cores, ahead of work that costs much per row.
+    """Share a modest input among the cores, ahead of work that costs much per row.
 
     A large input has enough splits of its own, and is not shuffled.
     """
-    if source_bytes(frame) not in SPREAD_BYTES:
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    size = source_bytes(frame)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // SMALLEST_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size <= FEW_SPLITS_BYTES else frame
 
 
 def gathered_by(frame: DataFrame, column: str) -> DataFrame:
     """Bring equal values of a column together, for a write that is partitioned by it.
 
     Rebalancing puts each partition into few files, yet splits an oversized one. It would leave a
-    small frame to a single task, so that is shared among all cores instead.
+    small frame to a single task, so that is shared among several instead.
     """
     if source_bytes(frame) > SMALL_WRITE_BYTES:
         return frame.hint("rebalance", column)
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
+    return frame.repartition(SMALL_WRITE_TASKS, column)

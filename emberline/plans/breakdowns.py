@@ -115,8 +115,9 @@ def team_chargeback(
         total_where(untagged, "direct_usd").alias("to_share"),
         total_where(takes_share, "direct_usd").alias("base"),
     )
+    share = ratio(F.col("to_share").cast("double") * direct, F.col("base"))
     charged = (
-        F.when(takes_share, direct * (1 + ratio(F.col("to_share"), F.col("base"))))
+        F.when(takes_share, direct + share)
         .when(untagged & (F.col("base") > 0), 0.0)
         .otherwise(direct)
     )

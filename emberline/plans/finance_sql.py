@@ -30,14 +30,15 @@ FROM rolled"""
 MONTHLY_INVOICE_LINES = f"""
 WITH {CHARGED},
 lines AS (
-    SELECT contract_id, {MONTH} AS month, product_group, 100 * ifnull(sum(cost), 0) AS cents
-    FROM charged GROUP BY ALL),
+    SELECT contract_id, {MONTH} AS month, product_group, ifnull(sum(cost), 0) AS exact,
+           100 * exact AS cents
+    FROM charged GROUP BY contract_id, month, product_group),
 ranked AS (
     SELECT *, round(sum(cents) OVER invoice) AS due, sum(floor(cents)) OVER invoice AS covered,
            row_number() OVER (invoice ORDER BY cents - floor(cents) DESC, product_group NULLS FIRST)
                AS turn
     FROM lines WINDOW invoice AS (PARTITION BY contract_id, month))
-SELECT contract_id, month, product_group, cents / 100 AS exact_usd,
+SELECT contract_id, month, product_group, exact::DOUBLE AS exact_usd,
        (floor(cents) + if(turn <= due - covered, 1, 0)) / 100 AS invoiced_usd,
        due / 100 AS invoice_total_usd
 FROM ranked"""

@@ -17,6 +17,8 @@ from emberline.sources.totals import add_to_totals, combined
 from emberline.streaming.runner import Batch, run_stream
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
+CHARGE_COLUMNS = ["priced_rows", "contract_cost_usd"]
+
 
 def stream_feed_to_spend(
     spark: SparkSession,
@@ -27,8 +29,8 @@ def stream_feed_to_spend(
 ) -> DataFrame:
     """Stream raw export lines through to daily spend; a re-sent record replaces its old cost.
 
-    A line that is newer than its record's last one is logged. It adds its cost to its day and
-    takes that of the line it replaces off, so earlier lines are never priced again as a whole.
+    A line that is newer than its record's last one adds its cost to its day, and is logged with
+    that cost. Exactly the logged cost is taken off again when the next line replaces it.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "feed-spend", contract.pricing_basis)
@@ -39,19 +41,17 @@ def stream_feed_to_spend(
         yield store.table("quarantine").append(feed.rejected_lines(lines))
 
         latest = feed.latest_records(feed.accepted_records(lines))
-        replaced = latest.limit(0)
+        applied = movements = batch.keep(_charges(latest, tables, contract))
         if log.exists:
             current = batch.keep(feed.latest_records(log.read().join(latest, "record_id", "semi")))
-            latest = feed.newer_than(latest, current)
-            replaced = current.join(latest, "record_id", "semi")
-        yield log.append(latest)
-
-        signed = latest.withColumn("priced_rows", F.lit(1)).unionByName(
-            replaced.withColumns(
-                {"priced_rows": F.lit(-1), "usage_quantity": -F.col("usage_quantity")}
+            applied = feed.newer_than(applied, current)
+            reversals = current.join(applied, "record_id", "semi").withColumns(
+                {name: -F.col(name) for name in CHARGE_COLUMNS}
             )
-        )
-        spend = pricing.rows_and_cost(contract_rows(signed, tables, contract), "usage_date")
+            movements = applied.unionByName(reversals)
+        yield log.append(applied)
+
+        spend = pricing.rows_and_cost(movements, "usage_date")
         if daily.exists:
             spend = combined(daily.read(), spend, ["usage_date"])
         yield daily.replace(spend.where("priced_rows > 0"))
@@ -98,3 +98,13 @@ def stream_late_price_repricing(
     # As one stream, both inputs share one checkpoint and one commit per batch.
     run_stream(usage.unionByName(updates, allowMissingColumns=True), store, changes, poll_seconds)
     return as_doubles(spend.read())
+
+
+def _charges(records: DataFrame, tables: BillingTables, contract: Contract) -> DataFrame:
+    """What each line adds to its day. One that adds nothing stays, as it still replaces others."""
+    priced = contract_rows(records, tables, contract).withColumn("priced_rows", F.lit(1))
+    return (
+        records.select("record_id", "usage_date", *feed.LINE_ORDER)
+        .join(pricing.rows_and_cost(priced, "record_id"), "record_id", "left")
+        .fillna(0, CHARGE_COLUMNS)
+    )

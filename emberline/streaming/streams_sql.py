@@ -66,7 +66,7 @@ counted AS (
     WINDOW in_order AS (
         PARTITION BY account_id, resource_id ORDER BY instant, step DESC, record_id)),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account_id, resource_id ORDER BY n) AS run
+    SELECT *, sum(opens::INT) OVER (PARTITION BY account_id, resource_id ORDER BY n) AS run
     FROM counted)
 SELECT account_id, resource_id, min(instant) AS run_start, max(instant) AS run_end,
        count(*) // 2 AS records, sum(quantity)::DOUBLE AS dbus

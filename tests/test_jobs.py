@@ -124,7 +124,8 @@ def test_a_load_repeated_after_a_stop_counts_once(spark, messy, output):
 
 def test_a_late_row_rewrites_only_its_own_month(spark, tmp_path, output):
     data = write_tables(tmp_path, usage_records=[usage("2025-01-01", 1), usage("2025-02-01", 2)])
-    incremental.load_daily_spend(spark, data, output)
+    # An end that lies ahead of the data must not make the next load skip what comes before it.
+    incremental.load_daily_spend(spark, data, output, until=instant("2030-01-01"))
     february = Store(spark, output).table("daily_spend").paths(["2025-02-01"])
     add_file(data, "usage_records", [usage("2025-01-01", 5, ingested_at=instant("2025-04-01"))])
     incremental.load_daily_spend(spark, data, output)
@@ -138,8 +139,7 @@ def test_a_late_row_rewrites_only_its_own_month(spark, tmp_path, output):
 
 
 def test_an_output_is_not_shared_between_jobs_or_ways_of_pricing(spark, empty, output):
-    until = instant("2026-01-01")
-    incremental.load_daily_spend(spark, empty, output, until=until)
+    incremental.load_daily_spend(spark, empty, output)
     incremental.load_daily_spend(spark, empty, output, replace(EXAMPLE_CONTRACT, amount_usd=5))
     with pytest.raises(OutputInUse, match="through 2026-01-01"):
         incremental.load_daily_spend(spark, empty, output, replace(EXAMPLE_CONTRACT, years=1))
@@ -154,11 +154,14 @@ def test_backfill_goes_on_after_the_last_completed_month(spark, messy, output, m
     completed = Store(spark, output).table("priced_usage").paths()
     assert [path.rpartition("=")[2] for path in completed] == ["2025-01-01", "2025-02-01"]
 
-    incremental.backfill_priced_months(spark, messy, output)
+    incremental.backfill_priced_months(spark, messy, output, today=day("2027-06-30"))
+    assert max(Store(spark, output).progress["run_by_month"]) == "2027-05-01"
+
+    incremental.backfill_priced_months(spark, messy, output, today=day("2028-02-01"))
     store = Store(spark, output)
     table = store.table("priced_usage")
     assert table.paths()[:2] == completed
     assert_matches_sql(as_doubles(table.read().drop("month")), dashboard_sql.PRICED_USAGE, messy)
 
-    incremental.backfill_priced_months(spark, messy, output)
+    incremental.backfill_priced_months(spark, messy, output, today=day("2030-01-01"))
     assert Store(spark, output).version == store.version

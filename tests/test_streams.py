@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 
@@ -68,6 +69,14 @@ def test_a_day_disappears_when_its_only_record_is_sent_again_for_another(spark,
     assert Store(spark, output).table("quarantine").read().count() == 1
 
 
+def test_a_replaced_line_is_taken_off_at_the_price_it_was_charged(spark, tmp_path, output):
+    data = write_tables(tmp_path, usage_feed=[line(body(1, usage_quantity=100))])
+    revisions.stream_feed_to_spend(spark, data, output)
+    add_file(data, "group_discounts", [{"product_group": "BATCH", "discount_pct": Decimal("0.5")}])
+    add_file(data, "usage_feed", [line(body(1, usage_quantity=8))])
+    assert revisions.stream_feed_to_spend(spark, data, output).first().contract_cost_usd == 4
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
     for table in ("list_prices", "group_discounts"):
         add_file(tmp_path, table, [])
