@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.money import or_zero, ratio
+from emberline.operators.skew import skew_safe_join
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 
@@ -31,8 +32,15 @@ def missing_group_imputation(
     labelled = F.isnotnull(LABEL)
     trains = labelled & (F.col("record_id") % hold_out_one_in != 0)
     contexts = materialize(_count_votes(usage.where(trains).distinct()), "group-votes")
-    targets = usage.where(~trains).withColumn("held_out", labelled).drop(LABEL).distinct()
-    return _predict(targets, contexts)
+
+    # Records with the same contexts get the same answer, so it is worked out only once for them.
+    targets = usage.where(~trains).withColumn("context", F.struct(*CONTEXT))
+    answers = _predict(targets.select(*CONTEXT).distinct(), contexts)
+    return (
+        skew_safe_join(targets, materialize(answers, "group-answers"), ["context"])
+        .select("record_id", labelled.alias("held_out"), "predicted_group", "confidence")
+        .distinct()
+    )
 
 
 def _count_votes(training: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def _count_votes(training: DataFrame) -> DataFrame:
 
 
 def _predict(targets: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Look every record's contexts up. Repeats are gone, so adaptive execution can split skew."""
+    """For each narrowest ``context``, the surest winner among it and the wider ones."""
     guesses = []
     for depth in range(len(CONTEXT) + 1):
         level, name = contexts.where(F.col("depth") == depth), f"guess_{depth}"
@@ -76,8 +84,7 @@ def _predict(targets: DataFrame, contexts: DataFrame) -> DataFrame:
         guesses.append(name)
     best = F.greatest(*guesses)
     return targets.select(
-        "record_id",
-        "held_out",
+        F.struct(*CONTEXT).alias("context"),
         best["winner"].alias("predicted_group"),
         or_zero(best["confidence"]).alias("confidence"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.money import money
+from emberline.operators.skew import skew_safe_join
 from emberline.session import materialize
 
 HOPS_PER_PASS = 4
@@ -74,7 +75,8 @@ def _double_stride(state: DataFrame) -> DataFrame:
     )
     state = state.drop("lowest_ahead", "reached")
     moving = state.where("ahead IS NOT NULL")
-    moved = moving.join(ancestors, "ahead").withColumns(
+    # Links crowd onto the few nodes near the top of a large family.
+    moved = skew_safe_join(moving, ancestors, ["ahead"]).withColumns(
         {"ahead": F.col("beyond"), "root": F.col("root_ahead")}
     )
     handed_up = moving.select(

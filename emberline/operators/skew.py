@@ -1,4 +1,4 @@
-"""Joining raw usage, of which one key may hold a large part.
+"""Joining rows of which one key may hold a large part.
 
 Adaptive execution judges skew by compressed size, and so overlooks the worst case: copies of one
 record, which compress to almost nothing. Here hot keys are found by counting.

@@ -8,6 +8,7 @@ from emberline.functions.money import as_doubles, money, or_zero, total
 from emberline.operators import pricing
 from emberline.operators.drawdown import draw_down
 from emberline.operators.hierarchy import family_totals
+from emberline.operators.skew import skew_safe_join
 from emberline.plans.spend import list_rows, portfolio_contracts
 from emberline.sources.tables import BillingTables
 
@@ -93,9 +94,9 @@ def account_family_spend(spark: SparkSession, data: str) -> DataFrame:
         .groupBy("account_id")
         .agg(total("list_cost_usd").alias("own"))
     )
-    known_parents = accounts.withColumnRenamed("parent_account_id", "parent").join(
-        accounts.selectExpr("account_id AS parent"), "parent", "left_semi"
-    )
+    links = accounts.withColumnRenamed("parent_account_id", "parent")
+    known = accounts.selectExpr("account_id AS parent")
+    known_parents = skew_safe_join(links, known, ["parent"], "left_semi")
     nodes = (
         accounts.join(known_parents, "account_id", "left")
         .join(own_cost, "account_id", "left")

@@ -91,7 +91,8 @@ class _BudgetWatch:
     def _first_reached(
         self, entries: DataFrame, contracts: DataFrame, span: timedelta
     ) -> DataFrame:
-        entries = entries.withColumn("block", time_block(self.tables.spark, "ingested_at", span))
+        block = time_block(self.tables.spark, "ingested_at", span)
+        entries = entries.withColumns({"block": block, "priced_rows": F.lit(1)})
         may_cross = [_reaches("ceiling", at) & ~_reaches("opening", at) for at in self.thresholds]
         blocks = block_bounds(entries, contracts).where(reduce(or_, may_cross))
         return (

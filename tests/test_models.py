@@ -18,6 +18,7 @@ from emberline.terms import EXAMPLE_TODAY
 from tests.billing import add_file, contract, day, exact, price, usage, values, write_tables
 from tests.comparison import run_sql
 from tests.messy import messy_rows
+from tests.scale import as_if_large
 
 
 def days_until_today(count):
@@ -187,6 +188,12 @@ def test_imputation_falls_back_on_wider_contexts_and_ignores_held_out_labels(spa
     assert values(untrained, "predicted_group", "confidence") == [(None, 0)] * 5
 
 
+def test_imputation_is_the_same_with_the_plans_for_large_tables(spark, messy):
+    small = values(missing_group_imputation(spark, messy))
+    with as_if_large(spark):
+        assert values(missing_group_imputation(spark, messy)) == small
+
+
 def test_lasting_departures_are_found_and_explained(spark, tmp_path):
     random, start = Random(0), day("2026-07-01")
     rows = []

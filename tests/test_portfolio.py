@@ -7,7 +7,10 @@ import pytest
 from emberline.jobs.loads import contract_terms_validation
 from emberline.models.forecasts import exhaustion_trend_forecast
 from emberline.plans import accounts, balances, breakdowns, portfolio
+from emberline.plans.balances_sql import OVERAGE_RECORDS
+from emberline.session import setting
 from tests.billing import contract, day, exact, usage, values, write_tables
+from tests.comparison import assert_matches_sql
 
 
 def test_usage_in_two_windows_counts_under_both_at_their_own_discounts(spark, tmp_path):
@@ -60,6 +63,19 @@ def test_the_record_that_empties_the_pool_is_split_and_credits_come_back(spark,
     ]
 
 
+def test_a_burst_of_records_in_one_instant_is_added_up_in_parts(spark, tmp_path, at_scale):
+    burst = [usage("2025-03-01", n % 7 - 1, record_id=n * 37 % 2003) for n in range(2003)]
+    data = write_tables(
+        tmp_path,
+        usage_records=[usage("2025-01-01", 60), *burst, usage("2025-03-02", 5)],
+        contract_terms=[contract(1, "2025-01-01", 1000)],
+    )
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        overage = balances.overage_records(spark, data)
+    assert sum("block-parts" in path for path in overage.inputFiles()) > 4
+    assert_matches_sql(overage, OVERAGE_RECORDS, data)
+
+
 def test_a_contract_is_overdrawn_until_its_top_up(spark, tmp_path):
     top_up = {"top_up_id": 1, "contract_id": 1, "purchased_on": day("2025-02-11"), "amount_usd": 20}
     data = write_tables(
