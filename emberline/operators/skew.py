@@ -18,12 +18,16 @@ COUNTED_SHARE = 0.01
 
 
 def skew_safe_join(
-    large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner"
+    large: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left or semi join: by broadcast if ``small`` fits, or else with hot keys salted.
 
     A key is split as many ways as it would fill shuffle partitions, and only the rows of ``small``
-    with such a key are copied.
+    with such a key are copied. ``spread_by`` names columns in which the rows of one key differ.
     """
     keys = list(keys)
     if fits_broadcast(small):
@@ -32,8 +36,9 @@ def skew_safe_join(
     # Fewer keys than there are partitions can each hold more than one partition's share.
     hot = F.broadcast(materialize(_hot_keys(large, keys), "hot-keys"))
     ways = F.coalesce("ways", F.lit(1))
-    # Copies differ in no column, so the salt is the input split, which a retried task keeps.
-    salted = large.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % ways)
+    # Copies differ in no column, so their salt is the input split, which a retried task keeps.
+    spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
+    salted = large.join(hot, keys, "left").withColumn("salt", F.pmod(spread, ways))
     copied = small.join(hot, keys, "left").withColumn("salt", each(F.lit(0), ways - 1))
     return salted.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
 

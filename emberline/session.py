@@ -1,17 +1,22 @@
 """Spark sessions, and the shared folder in which jobs put intermediate results."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.sources import files
+
 T = TypeVar("T")
 
 # No result depends on these settings; they only make jobs start and run faster.
@@ -26,6 +31,8 @@ SETTINGS = {
 
 COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+LIBRARY_ARCHIVE = "emberline-library.zip"
+
 _changing_setting = threading.RLock()
 
 
@@ -50,6 +57,21 @@ def _local_scratch() -> str:
     return tempfile.mkdtemp(prefix="emberline-")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, which need not be installed there."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    shipped = any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles)
+    if shipped or not package.is_dir():  # An archive given with --py-files is there already.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = scratch_folder(spark, "library")
+    files.publish_bytes(spark, folder, LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(files.qualified(spark, f"{folder}/{LIBRARY_ARCHIVE}"))
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
