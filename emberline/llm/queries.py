@@ -7,10 +7,19 @@ Vocabulary files are looked up in the folder ``vocabularies``, by default ``$TOK
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import jaccard, line_dedup, packing, sentence_pieces, token_counts
+from emberline.llm import (
+    embedding_dedup,
+    jaccard,
+    line_dedup,
+    packing,
+    pii,
+    sentence_pieces,
+    token_counts,
+    toxicity,
+)
 from emberline.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,6 +29,10 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 DOCUMENT_END_ID = 1
 
+# The session setting that holds the key for surrogates. The default is public, and only for trials.
+SURROGATE_KEY_SETTING = "spark.emberline.pii.secret"
+TRIAL_SURROGATE_KEY = "trial"
+
 
 def read_table(spark: SparkSession, data: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{table}.parquet")
@@ -45,6 +58,32 @@ def piece_round_trip(spark: SparkSession, data: str, vocabularies: str | None =
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was held out."""
+    scored = scored_for_toxicity(_texts(spark, data), read_table(spark, data, "labels"))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def scored_for_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents by a model that never saw a quarter of the labels, which can so test it."""
+    return toxicity.score(documents, toxicity.train(documents, labels.where(~_held_out())))
+
+
+def pseudonymised_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data."""
+    rewritten = pii.pseudonymise(_texts(spark, data), surrogate_key(spark))
+    return rewritten.withColumn("n_replaced", F.size("replacements").cast("long"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+
+
+def embedding_components(spark: SparkSession, data: str) -> DataFrame:
+    """The groups of embeddings that are linked by cosines of at least 0.9."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data, "embeddings"))
+
+
 def repeated_lines(spark: SparkSession, data: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what stays."""
     kept = line_dedup.drop_repeated_lines(_texts(spark, data))
@@ -86,3 +125,7 @@ def checked_pieces(documents: DataFrame, vocabularies: str | None = None) -> Dat
 
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
