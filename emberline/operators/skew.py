@@ -6,12 +6,12 @@ record, which compress to almost nothing. Here hot keys are found by counting.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import each
 from emberline.operators.sizes import fits_broadcast, shuffle_partitions
-from emberline.session import materialize
 
 # The share of rows that is counted. It only steers the splitting; the join takes every row.
 COUNTED_SHARE = 0.01
@@ -23,18 +23,21 @@ def skew_safe_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or semi join: by broadcast if ``small`` fits, or else with hot keys salted.
 
     A key is split as many ways as it would fill shuffle partitions, and only the rows of ``small``
     with such a key are copied. ``spread_by`` names columns in which the rows of one key differ.
+    ``counts``, with the keys and a ``count`` of rows, save reading ``large`` to find the hot ones.
     """
     keys = list(keys)
     if fits_broadcast(small):
         return large.join(F.broadcast(small), keys, how)
 
-    # Fewer keys than there are partitions can each hold more than one partition's share.
-    hot = F.broadcast(materialize(_hot_keys(large, keys), "hot-keys"))
+    if counts is None:
+        counts = large.select(*keys).sample(COUNTED_SHARE, seed=0).withColumn("count", F.lit(1))
+    hot = F.broadcast(_hot_keys(counts, keys))
     ways = F.coalesce("ways", F.lit(1))
     # Copies differ in no column, so their salt is the input split, which a retried task keeps.
     spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
@@ -43,8 +46,18 @@ def skew_safe_join(
     return salted.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    counts = rows.select(*keys).sample(COUNTED_SHARE, seed=0).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
-    return counts.select(*keys, ways.alias("ways")).where("ways > 1")
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that hold more than one partition's share, which are fewer than the partitions."""
+    spark = counts.sparkSession
+    partitions = shuffle_partitions(spark)
+    largest = (
+        counts.groupingSets([keys, []], *keys)
+        .agg(F.sum("count").alias("count"), F.grouping_id().alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("count"))
+        .limit(partitions + 1)
+        .toArrow()
+    )
+    sizes = largest["count"].to_numpy()
+    ways = np.ceil(sizes[1:] / sizes[:1] * partitions).astype(np.int32)
+    hot = largest.slice(1).select(keys).append_column("ways", [ways]).filter(ways > 1)
+    return spark.createDataFrame(hot)
