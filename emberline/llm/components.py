@@ -1,5 +1,7 @@
 """Connected components of a graph of links, without any component meeting in one task."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,37 +9,22 @@ from pyspark.sql import functions as F
 
 from emberline.llm.batches import Batches, gathered, map_batches
 from emberline.operators.skew import skew_safe_join
-from emberline.session import materialize
+from emberline.session import cached, materialize
 
-# Before the first shuffle, a task reduces this many links at a time to a forest.
+# Between shuffles, a task reduces this many links at a time to stars.
 LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``key`` and ``root``, the smallest key reachable from it, for all keys but the roots.
 
-    ``links`` has two columns of longs. Every link points from its larger to its smaller end. In each
-    pass a key's smallest link jumps ahead to where its target points, and its other links move over
-    to the smallest one's target. The links never grow in number, and paths halve in length.
+    ``links`` has two columns of longs. In each pass tasks contract the links that they hold, and a
+    join then shortens the paths between tasks by half. The links never grow in number.
     """
-    forests = map_batches(links.toDF("a", "b"), _spanning_stars, "key long, root long")
-    edges = materialize(forests, "edges")
-    while True:
-        lowest = materialize(edges.groupBy("key").agg(F.min("root").alias("lowest")), "lowest")
-        own = skew_safe_join(edges, lowest, ["key"], spread_by=["root"])
-        both = skew_safe_join(own, lowest.toDF("root", "beyond"), ["root"], "left", ["key"])
-        is_smallest = F.col("root") == F.col("lowest")
-        start = F.when(is_smallest, F.col("key")).otherwise(F.col("lowest"))
-        target = F.coalesce("beyond", "root")
-        stepped = materialize(
-            both.where(start != target)
-            .groupBy(F.greatest(start, target).alias("key"), F.least(start, target).alias("root"))
-            .agg(F.bool_or(~is_smallest | F.col("beyond").isNotNull()).alias("moved")),
-            "edges",
-        )
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges
+    edges = _contracted(links)
+    while not _are_stars(edges):
+        edges = _contracted(_shortened(edges))
+    return edges
 
 
 def with_component_id(members: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
@@ -48,7 +35,7 @@ def with_component_id(members: DataFrame, components: DataFrame, id_column: str)
     keyed = members.where("key IS NOT NULL")
     rooted = skew_safe_join(keyed, components, ["key"], "left", [id_column])
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "key")), "rooted")
-    names = materialize(rooted.groupBy("root").agg(F.min(id_column).alias("component_id")), "names")
+    names = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
     alone = members.where("key IS NULL").withColumn("component_id", F.col(id_column))
     named = skew_safe_join(rooted, names, ["root"], spread_by=[id_column])
     return named.unionByName(alone, allowMissingColumns=True)
@@ -64,6 +51,34 @@ def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = jumped
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Equivalent links, each pointing from a ``key`` to a smaller ``root``, with lineage cut."""
+    with cached(links.toDF("a", "b")) as held:
+        # The more links a task sees together, the fewer passes are left to do.
+        tasks = math.ceil(held.count() / LINKS_AT_ONCE)
+        merged = held.coalesce(max(tasks, links.sparkSession.sparkContext.defaultParallelism))
+        return materialize(map_batches(merged, _spanning_stars, "key long, root long"), "edges")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every key has one root, and is no other key's root."""
+    ends = edges.select(F.posexplode(F.array("root", "key")).alias("is_key", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_key").alias("is_key"), F.count("*").alias("links"))
+    return not nodes.where("is_key = 1 AND links > 1").count()
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Every link jumps to where its root points, and then a key's roots link to the smallest of them.
+
+    After contraction a key has at most one root per ``LINKS_AT_ONCE`` links, which bounds its list.
+    """
+    onward = edges.groupBy("key").agg(F.min("root")).toDF("root", "beyond")
+    jumped = skew_safe_join(edges, onward, ["root"], "left", spread_by=["key"])
+    keys = jumped.groupBy("key").agg(F.collect_set(F.coalesce("beyond", "root")).alias("roots"))
+    others = F.explode(F.array_append("roots", F.col("key")))
+    return keys.select(others.alias("key"), F.array_min("roots").alias("root")).where("key != root")
+
+
 def _spanning_stars(batches: Batches) -> Batches:
     for links in gathered(batches, LINKS_AT_ONCE):
         ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])

@@ -10,6 +10,7 @@ but not kept, and most documents turn out to have no prefix left at all.
 """
 
 import math
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,7 +24,7 @@ from emberline.llm.batches import columns_except
 from emberline.llm.components import connected_components, with_component_id
 from emberline.llm.shingles import shingle_corpus, unpacked
 from emberline.operators.skew import skew_safe_join
-from emberline.session import materialize, setting
+from emberline.session import cached, materialize, setting
 
 # The most matches that a set may ask for, and how many shingles can be compared in verification
 # for the cost of one match between prefixes.
@@ -101,8 +102,9 @@ def similar_pairs(
     """
     members, sets = _index(documents, similarity)
     postings = _postings(sets.withColumn("root", F.col("key")))
-    meetings = _meet(postings, materialize(postings, "postings")).where("set.key < other.key")
-    return _links(meetings, sets, similarity), members.select("doc_id", "key")
+    meetings = _meet(postings, postings).where("set.key < other.key")
+    candidates = materialize(_candidates(meetings, similarity), "candidates")
+    return _verified(candidates, sets, similarity), members.select("doc_id", "key")
 
 
 def choose_matches(frequencies: np.ndarray, basic_prefix: int) -> int:
@@ -124,20 +126,25 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     all others with that shingle.
     """
     members, sets = _index(documents, similarity)
-    postings = _postings(sets.withColumn("root", F.col("key")))
-    links = _links(_meet(postings, _leaders(postings)), sets, similarity)
-    components = connected_components(links.select("a", "b"))
-
-    rooted = sets.drop("shingles").join(components, "key", "left")
-    postings = _postings(materialize(rooted.withColumn("root", F.coalesce("root", "key")), "rooted"))
-    leaders = _leaders(postings).select("shingle", F.col("set.root").alias("leading"))
-    postings = skew_safe_join(postings, leaders, ["shingle"], spread_by=["set.key"])
-    postings = materialize(postings, "postings")
-    outsiders = materialize(postings.where("set.root != leading"), "outsiders")
-    meetings = _meet(postings, outsiders).where("set.root = leading OR set.key < other.key")
-    links = materialize(_links(meetings, sets, similarity).select("a", "b"), "links")
-    if not links.isEmpty():
-        components = connected_components(components.union(links))
+    with ExitStack() as held:
+
+        def keep(frame: DataFrame) -> DataFrame:
+            return held.enter_context(cached(frame))
+
+        def links(meetings: DataFrame) -> DataFrame:
+            return _verified(keep(_candidates(meetings, similarity)), sets, similarity).select("a", "b")
+
+        postings = _postings(sets.withColumn("root", F.col("key")))
+        components = connected_components(links(_meet(postings, _leaders(postings))))
+
+        rooted = sets.drop("shingles").join(components, "key", "left")
+        postings = _postings(keep(rooted.withColumn("root", F.coalesce("root", "key"))))
+        leaders = _leaders(postings).select("shingle", F.col("set.root").alias("leading"))
+        postings = keep(skew_safe_join(postings, leaders, ["shingle"], spread_by=["set.key"]))
+        meetings = _meet(postings, postings.where("set.root != leading"))
+        further = keep(links(meetings.where("set.root = leading OR set.key < other.key")))
+        if further.count():
+            components = connected_components(components.union(further))
     return with_component_id(members, components, "doc_id")
 
 
@@ -191,7 +198,7 @@ def _leaders(postings: DataFrame) -> DataFrame:
     shingles = postings.groupBy("shingle").agg(
         leader.alias("set"), (F.min("set.root") < F.max("set.root")).alias("divided")
     )
-    return materialize(shingles.where("divided").drop("divided"), "leaders")
+    return shingles.where("divided").drop("divided")
 
 
 def _meet(postings: DataFrame, others: DataFrame) -> DataFrame:
@@ -200,13 +207,13 @@ def _meet(postings: DataFrame, others: DataFrame) -> DataFrame:
     return met.where("set.root != other.root")
 
 
-def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify the pairs that meet often enough, early enough in both of their prefixes."""
+def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that meet often enough, and early enough in both of their prefixes."""
     required = F.least("set.matches", "other.matches")
     best_overlap = F.least(
         "set.shared", "other.shared", F.least("set.rest", "other.rest") + required - 1
     )
-    candidates = materialize(
+    return (
         meetings.where(similarity.is_reached(best_overlap, F.col("set.size"), F.col("other.size")))
         .groupBy(
             F.least("set.key", "other.key").alias("a"),
@@ -215,12 +222,15 @@ def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         )
         .count()
         .where("count >= required")
-        .select("a", "b"),
-        "candidates",
+        .select("a", "b")
     )
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     contents = sets.select("key", F.struct("size", "shingles"))
-    pairs = skew_safe_join(candidates, contents.toDF("a", "one"), ["a"], spread_by=["b"])
-    pairs = skew_safe_join(pairs, contents.toDF("b", "two"), ["b"], spread_by=["a"])
+    counts = candidates.withColumn("count", F.lit(1))
+    pairs = skew_safe_join(candidates, contents.toDF("a", "one"), ["a"], "inner", ["b"], counts)
+    pairs = skew_safe_join(pairs, contents.toDF("b", "two"), ["b"], "inner", ["a"], counts)
     overlap = F.size(F.array_intersect("one.shingles", "two.shingles")).cast("long")
     size, other_size = F.col("one.size"), F.col("two.size")
     return pairs.where(similarity.is_reached(overlap, size, other_size)).select(
