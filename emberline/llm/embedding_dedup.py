@@ -68,11 +68,12 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     shards = max(search.min_shards, math.ceil(nodes.count() / search.shard_size))
     found = materialize(_search_shards(build_index(nodes, shards, search), shards, search), "found")
 
-    degrees = materialize(found.groupBy("key").agg(F.sum("n_links").alias("n_links")), "degrees")
+    degrees = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    members = materialize(rows.drop("vector"), "members")
+    linked = skew_safe_join(members.where("key IS NOT NULL"), degrees, ["key"], "left", ["vec_id"])
+    members = linked.unionByName(members.where("key IS NULL"), allowMissingColumns=True)
     components = connected_components(found.select("key", "peer"))
-    members = with_component_id(materialize(rows.drop("vector"), "members"), components, "vec_id")
-    members = materialize(members.fillna({"key": 0}), "named-members")
-    return skew_safe_join(members, degrees, ["key"], "left", ["vec_id"]).select(
+    return with_component_id(members, components, "vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "component_id",

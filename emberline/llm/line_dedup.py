@@ -62,7 +62,7 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
 
     finding = F.col("finding")
     claims = findings.where(finding == _CLAIM).groupBy("line").agg(F.min("doc_id").alias("owner"))
-    doubts = skew_safe_join(findings.where(finding == _DOUBT), materialize(claims, "claims"), ["line"])
+    doubts = skew_safe_join(findings.where(finding == _DOUBT), claims, ["line"], spread_by=["doc_id"])
     repeats = findings.where(finding == _REPEAT).unionByName(
         doubts.where(~F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
     )
