@@ -177,7 +177,9 @@ def _choose_prefixes(shared: pa.Table, sizes: pa.Table, ratio: Fraction) -> pa.T
         if basic_prefix > 0:
             own = by_set[start : start + count]
             own = own[np.lexsort((shingles[own], frequencies[own]))]
-            matches = choose_matches(frequencies[own], basic_prefix)
+            # Costs are estimated for a partner of the same size, which needs a shorter prefix.
+            usual_prefix = count - math.ceil(2 * ratio / (1 + ratio) * size) + 1
+            matches = choose_matches(frequencies[own], max(1, usual_prefix))
             prefix = shingles[own[: basic_prefix + matches - 1]]
             row = (key, size, count, matches, frequencies[own].sum() / size, prefix, shingles[own])
             sets.append(dict(zip(_SET.names, row)))
