@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from emberline.llm.batches import columns_except
 from emberline.llm.components import connected_components, with_component_id
 from emberline.llm.shingles import shingle_corpus, unpacked
+from emberline.operators.lookups import prefiltered
 from emberline.operators.skew import skew_safe_join
 from emberline.session import cached, materialize, setting
 
@@ -215,11 +216,13 @@ def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     best_overlap = F.least(
         "set.shared", "other.shared", F.least("set.rest", "other.rest") + required - 1
     )
+    # The more typical set comes second, so that few sets are needed on that side.
+    ends = [F.struct(f"{side}.typicality", f"{side}.key") for side in ("set", "other")]
     return (
         meetings.where(similarity.is_reached(best_overlap, F.col("set.size"), F.col("other.size")))
         .groupBy(
-            F.least("set.key", "other.key").alias("a"),
-            F.greatest("set.key", "other.key").alias("b"),
+            F.least(*ends)["key"].alias("a"),
+            F.greatest(*ends)["key"].alias("b"),
             required.alias("required"),
         )
         .count()
@@ -229,10 +232,11 @@ def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    contents = sets.select("key", F.struct("size", "shingles"))
-    counts = candidates.withColumn("count", F.lit(1))
-    pairs = skew_safe_join(candidates, contents.toDF("a", "one"), ["a"], "inner", ["b"], counts)
-    pairs = skew_safe_join(pairs, contents.toDF("b", "two"), ["b"], "inner", ["a"], counts)
+    pairs, counts = candidates, candidates.withColumn("count", F.lit(1))
+    for end, other_end, name in (("a", "b", "one"), ("b", "a", "two")):
+        contents = sets.select("key", F.struct("size", "shingles")).toDF(end, name)
+        needed = prefiltered(contents, candidates, end)
+        pairs = skew_safe_join(pairs, needed, [end], spread_by=[other_end], counts=counts)
     overlap = F.size(F.array_intersect("one.shingles", "two.shingles")).cast("long")
     size, other_size = F.col("one.size"), F.col("two.size")
     return pairs.where(similarity.is_reached(overlap, size, other_size)).select(

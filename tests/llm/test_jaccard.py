@@ -62,7 +62,7 @@ def test_every_link_between_distinct_sets_is_listed(spark, similarity):
     key = dict(values(members))
     _, links = brute_force(texts, similarity)
     expected = {(*sorted((key[a], key[b])), float(i)) for (a, b), i in links.items() if i < 1}
-    assert values(pairs) == sorted(expected)
+    assert sorted((*sorted(ends), index) for *ends, index in values(pairs)) == sorted(expected)
 
 
 def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
