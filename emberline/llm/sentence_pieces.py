@@ -8,7 +8,7 @@ The time is linear in the text, even where that has no spaces.
 """
 
 import math
-import re
+from contextlib import suppress
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -27,7 +27,6 @@ REMEMBERED_PAIRS = 2**18
 
 SPACE_MARK = "▁"
 _NEVER = -math.inf
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(documents: DataFrame, model_file: str | Path, end_id: bool = True) -> DataFrame:
@@ -158,7 +157,7 @@ class Decoder:
     """The bytes that each id stands for: inside a text, and as its first piece."""
 
     def __init__(self, proto: bytes):
-        library = SentencePieceProcessor(model_proto=proto)
+        self._library = library = SentencePieceProcessor(model_proto=proto)
         inside, opening = [], []
         for i in range(len(library)):
             piece, alone = library.id_to_piece(i), library.decode([i]).encode()
@@ -169,6 +168,7 @@ class Decoder:
             opening.append(alone)
         self._size, self._unknown = len(library), library.unk_id()
         self._surfaces = pa.array(inside + opening, pa.binary())
+        self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in inside])
         # A model that squeezes white space also skips all of it at the start of a text.
         squeezes = library.normalize("a  b") == library.normalize("a b")
         self._visible = np.array([bool(surface) for surface in (opening if squeezes else inside)])
@@ -177,16 +177,20 @@ class Decoder:
         items, bounds = flat_items(encoded)
         ids = items.fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown).astype(np.int32)
-        visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
-        first = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[first[first < bounds[1:]]] += self._size
-        data, piece_bounds = flat_bytes(self._surfaces.take(ids))
-        texts = binaries(data, piece_bounds[bounds])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped])
+        visible = self._visible[ids]
+        if not (self._continues[ids[1:]] & ~visible[:-1]).any():
+            with suppress(pa.ArrowInvalid):
+                return self._joined(ids, bounds, visible).cast(pa.string())
+        # Broken characters, which no encoder gives, are left to the library's own rules.
+        return pa.array([self._library.decode(ids[a:b].tolist()) or "" for a, b in pairwise(bounds)])
+
+    def _joined(self, ids: np.ndarray, bounds: np.ndarray, visible: np.ndarray) -> pa.Array:
+        places = np.append(np.flatnonzero(visible), len(ids))
+        first = places[np.searchsorted(places, bounds[:-1])]
+        surfaces = ids.copy()
+        surfaces[first[first < bounds[1:]]] += self._size
+        data, piece_bounds = flat_bytes(self._surfaces.take(surfaces))
+        return binaries(data, piece_bounds[bounds])
 
 
 @lru_cache(maxsize=1)

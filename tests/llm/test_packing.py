@@ -65,7 +65,10 @@ def test_instruction_data_keeps_within_all_three_limits(spark):
             for own in gapless(pieces, "sequence_id", "offset").values()
         ]
     ) / [128, 4, 64]
-    assert loads.max() <= 1 and loads.mean(axis=0).max() > 0.85
+    # A piece of full length shares its sequence with nothing; the others need room for their sums.
+    alone = (loads[:, 0] == 1) & (loads[:, 1] == 1 / 4)
+    fewest_possible = alone.sum() + loads[~alone].sum(axis=0).max()
+    assert loads.max() <= 1 and len(loads) < 1.05 * fewest_possible
 
 
 def test_odd_examples(spark):
