@@ -28,20 +28,18 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     Each row gives one row, also with a null or repeated id. A text without personal data, be it null
     or empty, comes back as it is, with no replacements.
     """
-    named = documents.select("doc_id", "text", names_in(F.col("text")).alias("names"))
+    row = F.struct(*columns_except(documents, "text", "replacements")).alias("row")
+    rows = documents.select(row, "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Texts without personal data, which are most, are neither stored nor shuffled.
+    is_affected = F.coalesce(has_mention(F.col("text")), F.lit(False))
     found = materialize(
-        named.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            "names",
-            F.regexp_extract_all("text", mention_pattern(F.col("names")), 0).alias("mentions"),
-        ),
+        rows.where(is_affected)
+        .withColumn("names", names_in(F.col("text")))
+        .withColumn("mentions", F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)),
         "pii-found",
     )
     mentions = (
-        found.select("*", F.posexplode("mentions").alias("position", "mention"))
-        .drop("mentions")
-        .withColumn("names", F.when(F.col("position") == 0, F.col("names")))
+        found.select("doc_id", "text_hash", F.posexplode("mentions").alias("position", "mention"))
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("value", canonical(F.col("kind"), F.col("mention")))
     )
@@ -54,11 +52,10 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     edits = (
         skew_safe_join(mentions, surrogates, _ENTITY, spread_by=["doc_id", "position"])
         .groupBy("doc_id", "text_hash")
-        .agg(
-            F.collect_set("names")[0].alias("names"), in_order["replacement"].alias("replacements")
-        )
+        .agg(in_order["replacement"].alias("replacements"))
     )
-    return _rewritten(documents, materialize(edits, "pii-edits"))
+    untouched = rows.where(~is_affected).select("row", "text", F.array().alias("replacements"))
+    return _rewritten(found, edits).union(untouched).select("row.*", "text", "replacements")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -88,17 +85,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"No free surrogates are left for values of kind {waiting.first().kind}.")
 
 
-def _rewritten(documents: DataFrame, edits: DataFrame) -> DataFrame:
-    rows = documents.select(
-        F.struct(*columns_except(documents, "text", "replacements")).alias("row"), "text"
-    )
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
+def _rewritten(found: DataFrame, edits: DataFrame) -> DataFrame:
     pieces = F.zip_with(
         F.split("text", mention_pattern(F.col("names"))),
         "replacements",
         lambda before, replacement: F.concat_ws("", before, replacement["surrogate"]),
     )
-    text = F.when(F.col("replacements").isNull(), F.col("text")).otherwise(F.concat_ws("", pieces))
-    return rows.join(edits, same, "left").select(
-        "row.*", text.alias("text"), F.coalesce("replacements", F.array()).alias("replacements")
-    )
+    edits = edits.toDF("edited_id", "edited_hash", "replacements")
+    edited = found.join(edits, F.expr("doc_id <=> edited_id AND text_hash = edited_hash"))
+    return edited.select("row", F.concat_ws("", pieces).alias("text"), "replacements")

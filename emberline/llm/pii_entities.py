@@ -49,6 +49,10 @@ _PERSON = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) (?:{_GIVEN} )?{_
 _OPEN, _CLOSE = r"(?<![\p{LC}\d])(?:", r")(?![\p{LC}\d])"
 
 
+def has_mention(text: Column) -> Column:
+    return text.rlike(_OPEN + "|".join([*FORMATS.values(), _PERSON]) + _CLOSE)
+
+
 def names_in(text: Column) -> Column:
     """The distinct names of the people that a text introduces with a title or in full."""
     people = F.array_distinct(F.regexp_extract_all(text, F.lit(_OPEN + _PERSON + _CLOSE), 0))
