@@ -14,10 +14,10 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from emberline.commands import COMMANDS, Command
-from emberline.models.renewals import DiscountLadder
 from emberline.session import session_builder
 from emberline.sources.schemas import SchemaMismatch
 from emberline.sources.store import OutputInUse, Store
+from emberline.sources.tables import NotStreamable
 from emberline.terms import CONTRACT_UNIT, DISCOUNT_TABLES, PRICE_FIELDS, Contract, InvalidTerms
 
 ENVIRONMENT_PREFIX = "EMBERLINE_"
@@ -39,10 +39,11 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
+    bool: {"action": argparse.BooleanOptionalAction},
+    str | None: {"type": str},
     int | None: {"type": int},
     date | None: {"type": date.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
-    DiscountLadder | None: {"type": DiscountLadder.parse, "metavar": "PER_DOUBLING,PER_YEAR"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*"},
 }
@@ -78,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             store = Store.at(spark, options.output, "reports")
             store.replace(**{options.command: result})
             result = store.table(options.command).read()
-    except (FileNotFoundError, OutputInUse, SchemaMismatch) as error:
+    except (FileNotFoundError, NotStreamable, OutputInUse, SchemaMismatch) as error:
         parser.exit(1, f"{error}\n")
     if result is not None and options.show:
         result.show(options.show, truncate=False)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from emberline.jobs import incremental, loads, refresh
+from emberline.jobs import cycle, incremental, loads, refresh
 from emberline.models import anomalies, forecasts, imputation, overrun, renewals, segments
 from emberline.plans import (
     accounts,
@@ -26,7 +26,7 @@ Command = Callable[..., DataFrame | None]
 _MODULES = (
     *(dashboard, portfolio, balances, accounts, finance),
     *(prices, audits, corrections, breakdowns, estimates),
-    *(refresh, loads, incremental),
+    *(refresh, loads, incremental, cycle),
     *(burn, records, alerts, revisions),
     *(forecasts, overrun, segments, imputation, anomalies, renewals),
 )

@@ -9,6 +9,12 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 DAYS_PER_WEEK = 7
 
+# Spark counts days from 1970 in an int, which lasts for 5.8 million years. This leaves room to add
+# or subtract any ordinary date.
+LAST_DAY_NUMBER = 2**31 - 2**22
+
+MONTH_SLOTS = 120
+
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the slot that holds the instant, if time is cut every ``seconds``."""
@@ -42,11 +48,27 @@ def each(first: Column, last: Column) -> Column:
 
 def each_month(first: Column | str, last: Column | str) -> Column:
     """One row for every calendar month that the days ``first`` through ``last`` touch."""
-    span = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    span = _month_number(last) - _month_number(first)
     opening = F.trunc(first, "month")
     return F.explode(F.transform(counting(F.lit(0), span), lambda n: F.add_months(opening, n)))
 
 
+def month_slot(day: Column | str) -> Column:
+    """A number for the month that comes round again every ten years, to join on."""
+    return F.pmod(_month_number(day), F.lit(MONTH_SLOTS))
+
+
+def each_month_slot(first: Column | str, last: Column | str) -> Column:
+    """One row for every ``month_slot`` of the days ``first`` through ``last``, however many."""
+    opening = _month_number(first)
+    months = counting(opening, F.least(_month_number(last), opening + MONTH_SLOTS - 1))
+    return F.explode(F.transform(months, lambda number: F.pmod(number, F.lit(MONTH_SLOTS))))
+
+
+def _month_number(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def months_touched(first: date, last: date) -> list[date]:
     """Like ``each_month``, for dates that are known before a job runs."""
     numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)

@@ -4,6 +4,9 @@ Costs stay decimal until a report is finished, so sums do not depend on the orde
 comparisons with a budget are exact. Spark drops decimal places when a result would need more
 than 38 digits; the types here are narrow enough that adding amounts, or multiplying one by an
 int, never does.
+
+Amounts that people type in are doubles of any size. One beyond the range of exact money is split
+into its ``exact_part`` and an ``excess``, which stays a double and joins the result at the end.
 """
 
 from decimal import Decimal
@@ -17,7 +20,9 @@ QUANTITY = "decimal(18,2)"
 FRACTION = "decimal(4,2)"
 LIST_MONEY = "decimal(24,6)"
 MONEY = "decimal(26,8)"
+POOLED_MONEY = "decimal(34,8)"
 SMALLEST_MONEY = Decimal("0.00000001")
+LARGEST_EXACT_USD = 1e17
 
 
 def money(amount: Column | str) -> Column:
@@ -25,6 +30,21 @@ def money(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
 
 
+def exact_part(amount: Column, limit: float = LARGEST_EXACT_USD) -> Column:
+    """As much of a finite double as is within ``limit`` dollars of zero, as exact money."""
+    return money(F.when(F.abs(amount) > limit, F.signum(amount) * limit).otherwise(amount))
+
+
+def excess(amount: Column, limit: float = LARGEST_EXACT_USD) -> Column:
+    """What ``exact_part`` leaves of an amount, as a double. For any ordinary amount that is 0."""
+    return F.when(F.abs(amount) > limit, amount - F.signum(amount) * limit).otherwise(0.0)
+
+
+def dollar_total(amount: Column) -> Column:
+    """The sum of doubles of any size, as a double that does not depend on the order of rows."""
+    return or_zero(F.sum(exact_part(amount))) + F.sum(excess(amount))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

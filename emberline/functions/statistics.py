@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 TAIL_SCALE = 0.2316419
 TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
+# Formula 26.2.23 of the same handbook: the coefficients of a numerator and a denominator.
+QUANTILE_NUMERATOR = (2.515517, 0.802853, 0.010328)
+QUANTILE_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
+
 
 def normal_cdf(score: Column) -> Column:
     """The chance that a standard normal value is below ``score``, to within 1e-7."""
@@ -18,6 +22,16 @@ def normal_cdf(score: Column) -> Column:
     return 0.5 + F.signum(score) * (0.5 - tail)
 
 
+def normal_quantile(chance: Column) -> Column:
+    """The inverse of ``normal_cdf``, to within 5e-4; null unless the chance is between 0 and 1."""
+    t = F.sqrt(-2 * F.log(F.least(chance, 1 - chance)))
+    above, below = (
+        sum(t**power * factor for power, factor in enumerate(coefficients))
+        for coefficients in (QUANTILE_NUMERATOR, QUANTILE_DENOMINATOR)
+    )
+    return F.signum(chance - 0.5) * (t - above / below)
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """The value, kept within the bounds. Null becomes ``lowest``."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

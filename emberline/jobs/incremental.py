@@ -5,35 +5,38 @@ once, however often the job is stopped and started.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import month_of, months_touched
+from emberline.functions.dates import SECONDS_PER_DAY, month_of, months_touched, time_slot
 from emberline.functions.money import as_doubles, total_or_zero
 from emberline.operators import pricing
-from emberline.operators.sizes import source_bytes
+from emberline.operators.lookups import covering_ranges, in_ranges
 from emberline.plans.spend import contract_rollup, contract_rows
-from emberline.session import scratch_folder
-from emberline.sources.store import Store
+from emberline.session import cached, each_in_turn, scratch_folder
+from emberline.sources.store import Store, StoredTable, Write
 from emberline.sources.tables import BillingTables
-from emberline.sources.totals import add_to_totals
+from emberline.sources.totals import add_to_totals, combined
 from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 
 logger = logging.getLogger(__name__)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 
-# A backfill commits as many whole months at a time as this much raw usage holds, one at least.
-BYTES_PER_COMMIT = 256 * 1024**3
+# A backfill works on so many months at once, though it commits each on its own.
+MONTHS_IN_FLIGHT = 4
 
 # Where the runs below pause unless told otherwise, to go with the example contract.
 EXAMPLE_LOAD_ENDS = (datetime(2027, 7, 1, tzinfo=UTC), datetime(2027, 10, 1, tzinfo=UTC))
 EXAMPLE_BACKFILL_PAUSE = date(2026, 1, 1)
 
+_DAY_KEY = ["month", "usage_date", "product_group"]
+
 
 def load_daily_spend(
     spark: SparkSession,
@@ -41,38 +44,15 @@ def load_daily_spend(
     output: str,
     contract: Contract = EXAMPLE_CONTRACT,
     until: datetime | None = None,
-    number: int | None = None,
 ) -> None:
     """Add the usage that has arrived since the last load to the stored daily spend.
 
-    The load takes rows with ``ingested_at`` before ``until``, or else all that are there. Late
-    rows add to their own day, and only the months that a load touches are rewritten. If rows can
-    become visible some time after their ``ingested_at``, keep ``until`` that far in the past.
-    Loads are numbered in turn, unless given a ``number``.
+    Afterwards the table covers all rows with ``ingested_at`` before ``until``, or before the end of
+    an earlier load if that was later; without ``until``, all rows. A row counts exactly once, however
+    long after its ``ingested_at`` it turns up. Loads are numbered in turn.
     """
-    tables = BillingTables(spark, data)
     store = Store.at(spark, output, "daily-spend", contract.pricing_basis)
-    table = store.table("daily_spend", partition_by="month")
-    usage, arrival = tables.usage("ingested_at"), F.col("ingested_at")
-    if (loaded_through := store.progress.get("loaded_through_micros")) is not None:
-        usage = usage.where(arrival > _instant(loaded_through))
-    if until is not None:
-        usage = usage.where(arrival < _instant(_micros(until)))
-    (newest,) = usage.agg(F.unix_micros(F.max(arrival))).first()
-    if newest is None and table.exists:
-        logger.info("There is no new usage to load into %s", output)
-        return
-
-    load = number or store.progress.get("last_load", 0) + 1
-    spend = contract_rollup(usage.where(arrival <= _instant(newest)), tables, contract)
-    days = pricing.rows_and_cost(spend, month_of(), "usage_date", "product_group")
-    upsert = add_to_totals(
-        table,
-        days.withColumn("last_load", F.lit(load)),
-        keys=["month", "usage_date", "product_group"],
-        greatest=["last_load"],
-    )
-    store.commit(upsert, loaded_through_micros=newest, last_load=load)
+    _load(BillingTables(spark, data), store, contract, until, F.lit(store.version + 1))
 
 
 def incremental_daily_refresh(
@@ -82,11 +62,15 @@ def incremental_daily_refresh(
     contract: Contract = EXAMPLE_CONTRACT,
     load_ends: Sequence[datetime] = EXAMPLE_LOAD_ENDS,
 ) -> DataFrame:
-    """Catch the daily spend table up in one load per given end and one for the rest."""
-    output = output or scratch_folder(spark, "daily-spend")
-    for number, until in enumerate([*load_ends, None], start=1):
-        load_daily_spend(spark, data, output, contract, until, number)
-    return as_doubles(Store(spark, output).table("daily_spend").read().drop("month"))
+    """Catch the daily spend table up in one load per given end and one for the rest.
+
+    A row is counted under the load that its ``ingested_at`` falls in.
+    """
+    store = Store.at(spark, output, "daily-spend", contract.pricing_basis)
+    passed = [(F.col("ingested_at") >= _instant(_micros(end))).cast("int") for end in load_ends]
+    for until in [*load_ends, None]:
+        _load(BillingTables(spark, data), store, contract, until, sum(passed, F.lit(1)))
+    return as_doubles(store.table("daily_spend").read().drop("month"))
 
 
 def backfill_priced_months(
@@ -98,7 +82,8 @@ def backfill_priced_months(
 ) -> None:
     """Write the priced rows of the contract's months that are over by today and still missing.
 
-    A month that a stopped run left half-written was never committed, and is written anew.
+    Each month is committed as soon as it is written. One that a stopped run left half-written was
+    never committed, and is written anew.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "backfill", contract.pricing_basis)
@@ -110,17 +95,18 @@ def backfill_priced_months(
     missing = [month for month in over if str(month) not in completed]
     logger.info("%d of %d months are to be written to %s", len(missing), len(months), output)
 
-    usage = tables.usage()
-    at_a_time = math.ceil(len(months) * BYTES_PER_COMMIT / max(source_bytes(usage), 1))
-    for first in range(0, len(missing), at_a_time):
-        part = missing[first : first + at_a_time]
-        in_part = F.col("usage_date").between(part[0], F.last_day(F.lit(part[-1])))
-        priced = contract_rows(usage.where(in_part), tables, contract)
-        completed = completed | {str(month): run for month in part}
-        store.commit(
-            table.replace_partitions(priced.select(*pricing.PRICED_COLUMNS, month_of())),
-            run_by_month=completed,
-        )
+    priced = contract_rows(tables.usage(), tables, contract).select(*pricing.PRICED_COLUMNS, month_of())
+
+    def written(month: date) -> Write:
+        in_month = F.col("usage_date").between(month, F.last_day(F.lit(month)))
+        write = table.replace_partitions(priced.where(in_month))
+        write.stage()
+        return write
+
+    with each_in_turn(spark, written, missing, MONTHS_IN_FLIGHT) as writes:
+        for month, write in zip(missing, writes, strict=True):
+            completed = completed | {str(month): run}
+            store.commit(write, run_by_month=completed)
 
 
 def priced_usage_backfill(
@@ -146,7 +132,56 @@ def priced_usage_backfill(
     return as_doubles(report.withColumn("written_by_run", run_of[F.col("month").cast("string")]))
 
 
-def _instant(micros: int | None) -> Column:
+def _load(
+    tables: BillingTables, store: Store, contract: Contract, until: datetime | None, number: Column
+) -> None:
+    """Sum up again the days of arrival that may have new rows, and add what the sums have gained.
+
+    A ledger holds what has been counted for each day of arrival, so reading a row again, even from a
+    rewritten file, changes nothing. Only the months that gain something are rewritten.
+    """
+    table = store.table("daily_spend", partition_by="month")
+    ledger, seen = store.table("counted_arrivals"), store.table("seen_files")
+    usage, arrival = tables.usage("ingested_at"), F.col("ingested_at")
+    arrival_day = time_slot(arrival, SECONDS_PER_DAY).alias("arrival_day")
+    start = store.progress.get("loaded_before_micros", _micros(datetime.min))
+    end = max(start, _micros(until or datetime.max))
+
+    # Only files tell where new rows may be. Any other table has all its days summed up again.
+    days, writes = [(_micros(datetime.min) // MICROS_PER_DAY, end // MICROS_PER_DAY)], []
+    if tables.is_plain_files("usage_records"):
+        days, new_files = [(start // MICROS_PER_DAY, end // MICROS_PER_DAY)], _unseen(usage, seen)
+        writes.append(seen.append(new_files))
+        if table.exists and (paths := [file.path for file in new_files.collect()]):
+            new_rows = tables.spark.read.schema(usage.schema).parquet(*paths)
+            days += covering_ranges(new_rows.select(arrival_day), "arrival_day")
+
+    times = [(_instant(a * MICROS_PER_DAY), _instant((b + 1) * MICROS_PER_DAY - 1)) for a, b in days]
+    due = usage.where(in_ranges(arrival, times) & (arrival < _instant(end)))
+    spend = contract_rollup(due, tables, contract, arrival_day, number.alias("last_load"))
+    gains = pricing.rows_and_cost(spend, month_of(), *_DAY_KEY[1:], "arrival_day", "last_load")
+    if ledger.exists:
+        counted = ledger.read().where(in_ranges(F.col("arrival_day"), days))
+        undone = counted.withColumns({c: -F.col(c) for c in ("priced_rows", "contract_cost_usd")})
+        gains = combined(gains, undone, [*_DAY_KEY, "arrival_day"], greatest=["last_load"])
+    with cached(gains.where("priced_rows != 0")) as gains:
+        by_day = gains.groupBy(_DAY_KEY).agg(
+            F.sum("priced_rows").alias("priced_rows"),
+            pricing.total_cost().alias("contract_cost_usd"),
+            F.max("last_load").alias("last_load"),
+        )
+        upsert = add_to_totals(table, by_day, _DAY_KEY, greatest=["last_load"])
+        store.commit(upsert, ledger.append(gains), *writes, loaded_before_micros=end)
+
+
+def _unseen(usage: DataFrame, seen: StoredTable) -> DataFrame:
+    """The files of ``usage`` that are new or have changed. None of them is opened for this."""
+    listing = usage.sparkSession.read.format("binaryFile").load([*map(unquote, usage.inputFiles())])
+    listing = listing.select("path", "modificationTime", "length")
+    return listing.subtract(seen.read()) if seen.exists else listing
+
+
+def _instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 

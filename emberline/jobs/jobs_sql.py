@@ -3,11 +3,15 @@
 from emberline.plans import dashboard_sql
 from emberline.plans.spend_sql import (
     CHARGED,
+    CHARGES,
     CONTRACTS,
+    END,
     MONTH,
     PRICED,
     REVISED_PRICES,
+    START,
     TODAY,
+    priced,
     utc_day,
 )
 from emberline.sources.feed_sql import LATEST_LINES, LINES, RECORD
@@ -51,7 +55,7 @@ CONTRACT_TERMS_VALIDATION = f"""
 WITH {CONTRACTS}
 SELECT contract_id, contract_end IS NOT NULL AS valid,
        concat_ws(',', if(t.contract_start IS NULL, 'contract_start', NULL),
-           if(t.contract_years BETWEEN 1 AND 7000, NULL, 'contract_years'),
+           if(t.contract_years > 0, NULL, 'contract_years'),
            if(isfinite(t.contract_amount_usd) AND t.contract_amount_usd > 0,
               NULL, 'contract_amount_usd'),
            if(isfinite(t.expected_annual_dbu_usd) AND t.expected_annual_dbu_usd > 0,
@@ -93,3 +97,30 @@ WITH {PRICED}
 SELECT {MONTH} AS month, count(*) AS priced_rows, ifnull(sum(cost), 0)::DOUBLE AS contract_cost_usd,
        if(year(month) = 2025, 1, 2) AS written_by_run
 FROM priced GROUP BY month"""
+
+DASHBOARD_PUBLISH = f"""
+WITH {PRICED},
+refreshes(refresh, today, everything) AS (
+    VALUES (1, {TODAY}, false), (2, {TODAY}, false), (3, {END}, true)),
+shown AS (
+    SELECT refresh, sum(cost)::DOUBLE AS spent_usd, 1::BIGINT AS kpis,
+           3 * (today - {START} + 1) AS cum,
+           count(DISTINCT row({MONTH}, product_group)) FILTER (sku_name IS NOT NULL) AS monthly,
+           count(DISTINCT row(product_group)) FILTER (sku_name IS NOT NULL) AS by_sku,
+           least(100, count(DISTINCT row(product_group, sku_name)) FILTER (sku_name IS NOT NULL))
+               AS detail
+    FROM refreshes LEFT JOIN priced ON everything OR {utc_day("ingested_at")} <= today
+    GROUP BY refresh, today)
+SELECT refresh, dataset, row_count, spent_usd
+FROM shown UNPIVOT (row_count FOR dataset IN (kpis, cum, monthly, by_sku, detail))"""
+
+BILLING_CYCLE_RUN = f"""
+WITH {LINES}, {LATEST_LINES}, {REVISED_PRICES},
+merged AS (
+    FROM latest_lines
+    UNION ALL SELECT DISTINCT {RECORD} FROM usage_records ANTI JOIN latest_lines USING (record_id)),
+{priced("merged", "revised_prices")}, {CHARGES},
+used AS (SELECT contract_id, count(*) AS pairs, sum(cost) AS cost FROM charged GROUP BY ALL)
+SELECT contract_id, ifnull(pairs, 0) AS priced_rows, ifnull(cost, 0)::DOUBLE AS spent_usd,
+       (pool - ifnull(cost, 0))::DOUBLE AS remaining_usd
+FROM contracts LEFT JOIN used USING (contract_id)"""

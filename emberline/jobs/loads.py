@@ -5,6 +5,8 @@ ones, and running a job again on the same input changes no value. With ``<folder
 output, reports on ``<folder>`` read the loaded usage, prices or terms.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,9 @@ from emberline.functions.dates import days_through, month_of
 from emberline.functions.money import as_doubles, or_zero, quantity_total
 from emberline.operators.contracts import check_terms
 from emberline.operators.price_list import revise_prices
-from emberline.plans.spend import read_terms
-from emberline.session import cached, materialize
+from emberline.session import cached
 from emberline.sources import feed
-from emberline.sources.store import Store, StoredTable
+from emberline.sources.store import Store
 from emberline.sources.tables import BillingTables
 from emberline.terms import CONTRACT_UNIT, PRICE_FIELDS
 
@@ -24,7 +25,7 @@ def contract_terms_validation(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:
     """Store usable contracts with their end dates, and quarantine the others with their faults."""
-    checked = check_terms(read_terms(BillingTables(spark, data)))
+    checked = check_terms(BillingTables(spark, data).read("contract_terms"))
     window_days = days_through("contract_start", "contract_end")
     store = Store.at(spark, output, "contract-terms")
     store.replace(
@@ -39,28 +40,17 @@ def contract_terms_validation(
 def usage_table_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Copy raw usage into a table partitioned by billing day, and report daily control totals.
 
-    The days in the input replace those in the table; other days stay as they are.
+    The days in the input replace those in the table. Their totals are taken from the written files
+    and stored too, so other days are neither changed nor read.
     """
     store = Store.at(spark, output, "usage-table")
-    table = store.table("usage_records", partition_by="usage_date")
-    store.commit(table.replace_partitions(BillingTables(spark, data).read("usage_records")))
-
-    billable = F.when(F.col("usage_unit") == CONTRACT_UNIT, F.col("usage_quantity")).alias("dbus")
-    # Repeats of a record are alike, so counting them first serves both distinct counts.
-    days = (
-        table.read()
-        .groupBy("usage_date", "account_id", "record_id", billable, "ingested_at")
-        .count()
-        .groupBy("usage_date")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("records"),
-            F.count_distinct("account_id").alias("accounts"),
-            or_zero(quantity_total(F.col("dbus") * F.col("count"))).alias("dbus"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-    )
-    return as_doubles(days)
+    table, totals = store.table("usage_records", "usage_date"), store.table("control_totals")
+    loaded = table.replace_partitions(BillingTables(spark, data).read("usage_records"))
+    days = _control_totals(loaded.staged_rows())
+    if totals.exists:
+        days = days.unionByName(totals.read().join(days, "usage_date", "left_anti"))
+    store.commit(loaded, totals.replace(days))
+    return as_doubles(totals.read())
 
 
 def usage_feed_ingest(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -76,28 +66,27 @@ def usage_feed_ingest(spark: SparkSession, data: str, output: str | None = None)
 def usage_feed_merge(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Upsert the latest export line of each record into a stored usage table.
 
-    The first run starts the table from the raw usage. Later runs rewrite only the months that
-    newer lines touch. Each row remembers its line, so a stale one never undoes it. ``outcome``
+    The first run starts the table from the raw usage. Later runs look up and write only the records
+    that the feed names. Each row remembers its line, so a stale one never undoes it. ``outcome``
     says what this run did to a record.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "feed-merge")
-    table = store.table("usage_records", partition_by="month")
+    table = store.table("usage_records", partition_by="month", keys=["record_id"])
     quarantine = store.table("quarantine")
-    with cached(feed.parse_feed(tables.read("usage_feed"))) as lines:
+    with ExitStack() as held:
+        lines = held.enter_context(cached(feed.parse_feed(tables.read("usage_feed"))))
         latest = feed.latest_records(feed.accepted_records(lines))
         rejected = feed.rejected_lines(lines)
         if table.exists:
             rejected = rejected.join(quarantine.read(), "line_id", "left_anti")
-            latest = materialize(feed.newer_than(latest, table.read()), "newer-lines")
-            months = _months_touched(table, latest)
-            stored = table.read(months)
+            stored = held.enter_context(cached(table.matching(feed.accepted_records(lines))))
+            merged = _upserted(stored, feed.newer_than(latest, stored), "right")
         else:
-            months = []
             raw = tables.read("usage_records", *feed.RECORD_COLUMNS)
-            stored = raw.dropDuplicates(["record_id"]).to(latest.schema)
-        merged = _upserted(stored, latest).withColumn("merged_in", F.lit(store.version + 1))
-        store.commit(table.replace_partitions(merged, cleared=months), quarantine.append(rejected))
+            merged = _upserted(raw.dropDuplicates(["record_id"]).to(latest.schema), latest, "full")
+        merged = merged.withColumn("merged_in", F.lit(store.version + 1))
+        store.commit(table.upsert(merged), quarantine.append(rejected))
     outcome = F.when(F.col("merged_in") == store.version, F.col("outcome")).otherwise("kept")
     return table.read().select(*feed.RECORD_COLUMNS, outcome.alias("outcome"))
 
@@ -124,13 +113,24 @@ def _with_quarantine(store: Store, table: str) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def _months_touched(table: StoredTable, lines: DataFrame) -> list[str]:
-    """The months that the lines' records are stored in, and those that they move to."""
-    stored = table.read().join(lines, "record_id", "left_semi")
-    return table.partitions_in(stored.select("month").union(lines.select(month_of())))
+def _control_totals(usage: DataFrame) -> DataFrame:
+    billable = F.when(F.col("usage_unit") == CONTRACT_UNIT, F.col("usage_quantity")).alias("dbus")
+    # Repeats of a record are alike, so counting them first serves both distinct counts.
+    return (
+        usage.groupBy("usage_date", "account_id", "record_id", billable, "ingested_at")
+        .count()
+        .groupBy("usage_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("records"),
+            F.count_distinct("account_id").alias("accounts"),
+            or_zero(quantity_total(F.col("dbus") * F.col("count"))).alias("dbus"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+    )
 
 
-def _upserted(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def _upserted(stored: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     """Both sides have one row per record. A line sets all values of its record, nulls too."""
     values = [name for name in feed.RECORD_COLUMNS if name != "record_id"]
     old, new = (F.struct(*[f"{side}.{name}" for name in values]) for side in ("old", "new"))
@@ -146,7 +146,7 @@ def _upserted(stored: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     return (
         stored.alias("old")
-        .join(lines.alias("new"), F.expr("old.record_id = new.record_id"), "full")
+        .join(lines.alias("new"), F.expr("old.record_id = new.record_id"), how)
         .select(*current, outcome.alias("outcome"))
         .withColumn("month", month_of())
     )

@@ -2,21 +2,26 @@
 
 Each writes to the store in ``output`` in one commit, so a rerun replaces the earlier output as a
 whole, and returns a report that is read back from what it wrote.
+
+Dashboard datasets also get fixed names in Spark's catalog, such as ``<views>_kpis``, which all move
+to a new refresh in one step. A trial run, with neither ``output`` nor ``views``, names nothing.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.dates import month_of
 from emberline.functions.money import as_doubles, or_zero, quantity_total
 from emberline.operators import pricing
-from emberline.operators.contracts import check_terms
+from emberline.operators.contracts import check_terms, per_contract, remaining
 from emberline.operators.curves import ACTUAL_SERIES
 from emberline.plans.dashboard import Dashboard
 from emberline.plans.portfolio import Portfolio
 from emberline.plans.spend import (
+    contract_rollup,
     contract_spend,
     portfolio_contracts,
     portfolio_rows,
@@ -26,6 +31,7 @@ from emberline.plans.spend import (
 from emberline.session import materialize
 from emberline.sources.store import Store
 from emberline.sources.tables import BillingTables
+from emberline.sources.views import publish_views
 from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 
 # The portfolio datasets whose rows the refresh reports, and the name of each count.
@@ -43,14 +49,17 @@ def dashboard_refresh(
     output: str | None = None,
     contract: Contract = EXAMPLE_CONTRACT,
     today: date = EXAMPLE_TODAY,
+    views: str | None = None,
 ) -> DataFrame:
     """Write the five dashboard datasets of a contract, and report each one's rows and total.
 
     Usage is read and priced once for all of them.
     """
     store = Store.at(spark, output, "dashboard")
-    rollup = _priced_once(contract_spend(BillingTables(spark, data), contract))
-    store.replace(**Dashboard(rollup, contract, today).datasets())
+    datasets = _dashboard(contract_spend(BillingTables(spark, data), contract), contract, today)
+    store.replace(**datasets)
+    if output or views:
+        publish_views(store, datasets, views)
 
     actual_on = F.when(F.col("series") == ACTUAL_SERIES, F.col("usage_date"))
     summed_cents = F.sum(F.col("contract_cost_usd").cast("decimal(20,2)")).cast("double")
@@ -68,18 +77,59 @@ def dashboard_refresh(
     return reduce(DataFrame.union, reports).toDF("dataset", "row_count", "total_usd")
 
 
+def dashboard_publish(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    contract: Contract = EXAMPLE_CONTRACT,
+    today: date = EXAMPLE_TODAY,
+    views: str | None = None,
+) -> DataFrame:
+    """Publish a contract's datasets by name, and check that a stopped refresh disturbs no reader.
+
+    Refresh 1 publishes what was known today. Refresh 2 takes all usage, as of the contract's end,
+    but breaks off after writing one dataset. Refresh 3 repeats it in full. The result says what a
+    plain read of each name returned after each refresh.
+    """
+    tables, store = BillingTables(spark, data), Store.at(spark, output, "dashboard")
+    midnight = datetime.combine(today + timedelta(days=1), time(), UTC)
+    known = tables.usage("ingested_at").where(F.col("ingested_at") < midnight)
+    datasets = _dashboard(contract_rollup(known, tables, contract), contract, today)
+    store.replace(**datasets)
+    names = publish_views(store, datasets, views)
+    seen = [_read_by_name(spark, names, refresh=1)]
+
+    datasets = _dashboard(contract_spend(tables, contract), contract, contract.end)
+    store.table("kpis").replace(datasets["kpis"]).stage()
+    seen.append(_read_by_name(spark, names, refresh=2))
+
+    store.replace(**datasets)
+    publish_views(store, datasets, views)
+    return reduce(DataFrame.union, [*seen, _read_by_name(spark, names, refresh=3)])
+
+
 def portfolio_refresh(
-    spark: SparkSession, data: str, output: str | None = None, today: date = EXAMPLE_TODAY
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    today: date = EXAMPLE_TODAY,
+    views: str | None = None,
+    balances: bool = False,
 ) -> DataFrame:
     """Write the five dashboard datasets for all contracts, and report the rows of each contract.
 
-    Contracts with unusable terms go to ``rejects``, and do not hold up the others.
+    Contracts with unusable terms go to ``rejects``, and do not hold up the others. On request the
+    table ``balances`` gets each contract's priced rows, spend and remaining amount.
     """
     tables, store = BillingTables(spark, data), Store.at(spark, output, "portfolio")
     contracts = portfolio_contracts(tables)
     rollup = _priced_once(portfolio_spend(tables, contracts), "contract_id")
+    datasets = Portfolio(contracts, rollup, today).datasets()
     rejects = check_terms(read_terms(tables)).where("NOT valid").drop("valid", "contract_end")
-    store.replace(**Portfolio(contracts, rollup, today).datasets(), rejects=rejects)
+    on_request = {"balances": _balances(contracts, rollup)} if balances else {}
+    store.replace(**datasets, **on_request, rejects=rejects)
+    if output or views:
+        publish_views(store, datasets, views)
 
     written = [store.table("kpis").read().select("contract_id", "spent_to_date_usd")] + [
         store.table(name).read().select("contract_id", F.lit(True).alias(count))
@@ -114,8 +164,31 @@ def portfolio_priced_usage(spark: SparkSession, data: str, output: str | None =
     usage = tables.usage("account_id", "record_id")
     priced = portfolio_rows(usage, tables, portfolio_contracts(tables))
     store = Store.at(spark, output, "portfolio-usage")
-    store.replace(priced_usage=priced.select("contract_id", "record_id", *pricing.PRICED_COLUMNS))
-    return as_doubles(store.table("priced_usage").read())
+    table = store.table("priced_usage", partition_by="month")
+    rows = priced.select("contract_id", "record_id", *pricing.PRICED_COLUMNS, month_of())
+    store.commit(table.replace(rows))
+    return as_doubles(table.read().drop("month"))
+
+
+def _dashboard(spend: DataFrame, contract: Contract, today: date) -> dict[str, DataFrame]:
+    return Dashboard(_priced_once(spend), contract, today).datasets()
+
+
+def _read_by_name(spark: SparkSession, views: dict[str, str], refresh: int) -> DataFrame:
+    """Each dataset's rows as its name has them now, beside the spend that ``kpis`` shows."""
+    tables = {dataset: spark.table(view) for dataset, view in views.items()}
+    counts = [rows.agg(F.lit(name).alias("dataset"), F.count("*")) for name, rows in tables.items()]
+    spent = tables["kpis"].select("spent_to_date_usd").scalar()
+    report = reduce(DataFrame.union, counts).select(F.lit(refresh), "*", spent)
+    return materialize(report.toDF("refresh", "dataset", "row_count", "spent_usd"), "published")
+
+
+def _balances(contracts: DataFrame, rollup: DataFrame) -> DataFrame:
+    totals = per_contract(
+        contracts, rollup, priced_rows=F.sum("priced_rows"), spent_usd=pricing.total_cost()
+    )
+    left = remaining(F.col("spent_usd")).alias("remaining_usd")
+    return as_doubles(totals.select("contract_id", "priced_rows", "spent_usd", left))
 
 
 def _priced_once(spend: DataFrame, *keys: str) -> DataFrame:

@@ -24,9 +24,6 @@ FEWEST_BASELINE_WEEKS = 8
 BAND_DEVIATIONS = 2
 SMALLEST_DEVIATION_SHARE = 0.05
 
-# A departure must be worth at least this share of the weekly burn that the contract plans for.
-SMALLEST_SHARE_OF_PLAN = 0.1
-
 # What a departure is explained by, and the usage column behind each.
 DIMENSIONS = {"sku": "sku_name", "workspace": "workspace_id", "resource": "resource_id"}
 DEPARTURE_KEY = ["contract_id", "first_day"]
@@ -38,15 +35,17 @@ def spend_anomaly_explanations(
     today: date = EXAMPLE_TODAY,
     lasting_weeks: int = 3,
     top: int = 3,
+    least_share_of_plan: float = 0.0,
 ) -> DataFrame:
     """Find spend that stayed above or below normal for weeks on end, and name its causes.
 
     Each departure has up to ``top`` rows per dimension: the SKUs, workspaces and resources whose
     weekly spend moved most in its direction. A null ``cause`` is usage that was not attributed.
+    Departures worth less than ``least_share_of_plan`` of the planned weekly burn are left out.
     """
     tables = BillingTables(spark, data)
     weeks = _judged(_contract_weeks(tables, today), lasting_weeks)
-    departures = materialize(_departures(weeks), "spend-departures")
+    departures = materialize(_departures(weeks, least_share_of_plan), "spend-departures")
 
     change, whole_change = F.col("change_weekly_usd"), F.expr("weekly_usd - normal_weekly_usd")
     causes = (
@@ -114,7 +113,7 @@ def _judged(weeks: DataFrame, lasting_weeks: int) -> DataFrame:
     return measured.withColumn("reach", reach).withColumn("side", side)
 
 
-def _departures(weeks: DataFrame) -> DataFrame:
+def _departures(weeks: DataFrame, least_share_of_plan: float) -> DataFrame:
     """One row per departure. It lasts until spend is back in the band that it left."""
     in_order = Window.partitionBy("contract_id").orderBy("week")
     since_onset = Window.partitionBy("contract_id", "onset.week").orderBy("week")
@@ -135,7 +134,7 @@ def _departures(weeks: DataFrame) -> DataFrame:
             F.date_add(F.max(week_start), DAYS_PER_WEEK - 1).alias("last_day"),
             F.count("*").cast("int").alias("weeks"),
             F.avg("spend").alias("weekly_usd"),
-            F.max(planned * SMALLEST_SHARE_OF_PLAN).alias("smallest_change"),
+            F.max(planned * least_share_of_plan).alias("smallest_change"),
         )
         .select("*", "onset.normal_weeks", "onset.normal_weekly_usd")
         .where("abs(weekly_usd - normal_weekly_usd) >= smallest_change")

@@ -1,19 +1,21 @@
 """An account's demand at list price: what it has been, and what it may be over years to come.
 
-Demand is summed in months of 30 days, counted ``back`` from today, and a line is fitted to the
-last year. Its trend fades with distance. The outcome for a term is taken to be log-normal.
+Demand is summed in months of 30 days, counted ``back`` from today. A line is fitted to all of them,
+with older months counting less. Its trend fades with distance. The outcome for a term is taken to be
+log-normal.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.money import at_least_zero, or_zero, total
+from emberline.functions.dates import each
+from emberline.functions.money import at_least_zero, or_zero
 from emberline.terms import DAYS_PER_BURN_MONTH, DAYS_PER_YEAR
 
 MONTHS_PER_YEAR = DAYS_PER_YEAR / DAYS_PER_BURN_MONTH
-HISTORY_MONTHS = 12
+HALF_LIFE_MONTHS = 6
 
 # A trend adds at most this many months' growth, and leaves at least this share of the mean.
 TREND_REACH_MONTHS = 12
@@ -23,35 +25,44 @@ LOWEST_DEMAND_SHARE = 0.25
 YEARLY_DRIFT = 0.15
 
 
-def history_start(today: date) -> date:
-    return today - timedelta(days=HISTORY_MONTHS * DAYS_PER_BURN_MONTH - 1)
-
-
 def months_back(today: date) -> Column:
     return F.floor(F.datediff(F.lit(today), "usage_date") / DAYS_PER_BURN_MONTH).cast("int")
 
 
-def fit_demand(monthly: DataFrame, key: str) -> DataFrame:
-    """Per key, the line through ``list_cost`` since its first month with usage.
+def fit_demand(monthly: DataFrame) -> DataFrame:
+    """Per account, the weighted line through ``list_cost`` since its first month with usage.
 
-    The result has the number of ``months``, their mean ``level``, the ``trend`` per month, and as
-    ``scatter`` the variance around the line relative to the squared level. Months without a row
-    count as 0.
+    ``level`` is the weighted mean, ``age`` the months back at which the line passes through it, and
+    ``trend`` its rise per month. ``months`` is how many equally weighted months would tell as much,
+    and ``scatter`` the variance around the line relative to the squared level. ``trust``, from 0 to 1,
+    says how clearly the trend stands out from that. Months without a row count as 0.
     """
-    sums = monthly.groupBy(key).agg(
-        (F.max("back") + 1.0).alias("months"),
-        total("list_cost").cast("double").alias("whole"),
-        F.sum(F.expr("list_cost * back")).cast("double").alias("weighted"),
-        F.sum(F.pow("list_cost", 2)).alias("squares"),
-    )
-    months, whole = F.col("months"), F.col("whole")
-    level, spread = whole / months, months * (months**2 - 1) / 12
-    trend = or_zero(F.try_divide(whole * (months - 1) / 2 - F.col("weighted"), spread))
-    unexplained = at_least_zero(F.col("squares") - months * level**2 - spread * trend**2)
+    back = F.col("back")
+    weight, cost = F.pow(0.5, back / HALF_LIFE_MONTHS), or_zero(F.col("costs")[back]).cast("double")
+
+    def average(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    level, age, months = average(cost), average(back), F.sum(weight) / average(weight)
+    spread = average(back**2) - age**2
+    trend = or_zero(F.try_divide(level * age - average(cost * back), spread))
+    unexplained = at_least_zero(average(cost**2) - level**2 - spread * trend**2)
     # With too few months to measure scatter, a month is taken to vary by its own size.
-    scatter = F.when(months > 2, unexplained / (months - 2) / level**2).otherwise(1.0)
-    return sums.where(whole > 0).select(
-        key, "months", level.alias("level"), trend.alias("trend"), scatter.alias("scatter")
+    scatter = F.when(months > 2.5, F.try_divide(unexplained * months, (months - 2) * level**2))
+    return (
+        monthly.groupBy("account_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("back", "list_cost"))).alias("costs"))
+        .withColumn("back", each(F.lit(0), F.array_max(F.map_keys("costs"))))
+        .groupBy("account_id")
+        .agg(
+            level.alias("level"),
+            age.alias("age"),
+            trend.alias("trend"),
+            months.alias("months"),
+            scatter.otherwise(1.0).alias("scatter"),
+            F.try_divide(trend**2, trend**2 + F.try_divide(unexplained, months * spread)).alias("trust"),
+        )
+        .where("level > 0")
     )
 
 
@@ -59,10 +70,11 @@ def term_demand(years_to_start: Column, years: Column) -> dict[str, Column]:
     """From a fitted line, the expected ``demand`` of a term and the ``sigma`` of its logarithm."""
     level, months = F.col("level"), F.col("months")
     years_to_middle, term_months = years_to_start + years / 2, years * MONTHS_PER_YEAR
-    distance = months / 2 + years_to_middle * MONTHS_PER_YEAR
+    distance = F.col("age") + 0.5 + years_to_middle * MONTHS_PER_YEAR
     faded = TREND_REACH_MONTHS * (1 - F.exp(-distance / TREND_REACH_MONTHS))
-    # A trend counts for less the fewer months it was seen in.
-    monthly = level + F.col("trend") * faded * (months / HISTORY_MONTHS) ** 2
+    # A trend counts for less the more it could be chance, and the fewer months it was seen in.
+    trusted = or_zero("trust") * F.least(months / MONTHS_PER_YEAR, F.lit(1.0)) ** 2
+    monthly = level + F.col("trend") * faded * trusted
     # Scatter blurs both the level that was measured and the months to come.
     chance = F.col("scatter") * (1 / months + 1 / term_months)
     return {

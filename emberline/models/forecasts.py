@@ -21,12 +21,13 @@ from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 # Neither forecast is made from fewer days than these.
 FEWEST_DAYS = 28
 
-# The product group model. The values were chosen by backtests on earlier quarters.
-HISTORY_DAYS = 52 * DAYS_PER_WEEK
+# The product group model. All history counts, but less the older it is: the level follows the
+# recent weeks, while trend, weekdays and the width of the interval change more slowly.
 ACTIVE_MONTHS = 6
 LEVEL_HALF_LIFE_DAYS = 56
+SHAPE_HALF_LIFE_DAYS = 120
 TREND_DAMPING = 0.5
-WEEKDAY_PRIOR_WEEKS = 4
+WEEKDAY_PRIOR_WEEKS = 1.5
 LOWEST_FIT_SHARE = 0.1
 
 
@@ -90,20 +91,18 @@ def group_spend_forecast(
     than 28 days of the last six months get no forecast.
     """
     tables = BillingTables(spark, data)
-    usage = usage_through(tables, today).where(
-        F.col("usage_date") > today - timedelta(days=HISTORY_DAYS)
-    )
     daily = (
-        contract_rollup(usage, tables, contract)
+        contract_rollup(usage_through(tables, today), tables, contract)
         .groupBy("product_group", "usage_date")
         .agg(at_least_zero(total("contract_cost_usd").cast("double")).alias("spend"))
     )
     days = _with_expected_spend(_group_calendars(daily, today, days_ahead))
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    misses = F.percentile(F.expr("spend / fitted"), tails).over(Window.partitionBy("product_group"))
+    # Percentiles take whole weights only.
+    misses = F.percentile(F.expr("spend / fitted"), tails, F.ceil(_weight(SHAPE_HALF_LIFE_DAYS) * 1e6))
     return (
-        days.withColumn("misses", misses)
+        days.withColumn("misses", misses.over(Window.partitionBy("product_group")))
         .where("day > 0")
         .select(
             "product_group",
@@ -141,26 +140,29 @@ def _with_expected_spend(days: DataFrame) -> DataFrame:
     day, spend = F.col("day"), F.col("spend")
     group = Window.partitionBy("product_group")
     weekday = Window.partitionBy("product_group", F.pmod(day, F.lit(DAYS_PER_WEEK)))
-    past_day = F.when(day <= 0, day)
-    weight = F.pow(0.5, -past_day / LEVEL_HALF_LIFE_DAYS)
+    slow, fast = _weight(SHAPE_HALF_LIFE_DAYS), _weight(LEVEL_HALF_LIFE_DAYS)
+
+    def average(value: Column, weight: Column = slow) -> Column:
+        return F.sum(weight * value).over(group) / F.sum(weight).over(group)
 
-    mean = F.avg(spend).over(group)
+    mean, middle_day = average(spend), average(day)
     # A few made-up average weeks pull the factors of thinly used groups towards 1.
-    weekday_mean = (F.sum(spend).over(weekday) + mean * WEEKDAY_PRIOR_WEEKS) / (
-        F.count(spend).over(weekday) + WEEKDAY_PRIOR_WEEKS
+    weekday_mean = (F.sum(slow * spend).over(weekday) + mean * WEEKDAY_PRIOR_WEEKS) / (
+        F.sum(slow).over(weekday) + WEEKDAY_PRIOR_WEEKS
     )
+    slope = (average(spend * day) - mean * middle_day) / (average(day**2) - middle_day**2)
     shaped = days.withColumns(
         {
             "mean": mean,
             "factor": weekday_mean / mean,
-            "slope": or_zero(F.regr_slope(spend, day).over(group)) * TREND_DAMPING,
-            "middle_day": F.avg(past_day).over(group),
-            "level_day": F.sum(weight * day).over(group) / F.sum(weight).over(group),
+            "slope": slope * TREND_DAMPING,
+            "middle_day": middle_day,
+            "level_day": average(day, fast),
         }
     )
 
     mean, factor, slope = map(F.col, ("mean", "factor", "slope"))
-    level = F.sum(weight * spend).over(group) / F.sum(weight * factor).over(group)
+    level = average(spend, fast) / average(factor, fast)
     on_trend = F.greatest(mean + slope * (day - F.col("middle_day")), mean * LOWEST_FIT_SHARE)
     return shaped.withColumns(
         {
@@ -168,3 +170,8 @@ def _with_expected_spend(days: DataFrame) -> DataFrame:
             "forecast_usd": at_least_zero(level + slope * (day - F.col("level_day"))) * factor,
         }
     )
+
+
+def _weight(half_life_days: int) -> Column:
+    """How much a day counts: 1 for today, less for earlier days, and nothing for days to come."""
+    return F.when(F.col("day") <= 0, F.pow(2.0, F.col("day") / half_life_days)).otherwise(0.0)

@@ -4,6 +4,7 @@ A finished contract is replayed as snapshots taken every 30 days, each labelled
 contract ended. A running contract is one such snapshot, taken today.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +21,8 @@ from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import DAYS_PER_BURN_MONTH, EXAMPLE_TODAY
 
+logger = logging.getLogger(__name__)
+
 RECENT_MONTHS = 3
 RECENT_DAYS = RECENT_MONTHS * DAYS_PER_BURN_MONTH
 FEATURES = ("at_lifetime_rate", "at_recent_rate")
@@ -44,6 +47,7 @@ def _fit(finished: DataFrame) -> tuple[float, ...]:
     """The intercept and weights of a logistic regression."""
     (went_both_ways,) = finished.agg(F.min("overran") < F.max("overran")).first()
     if not went_both_ways:
+        logger.warning("No contracts have finished both ways yet; risks use the starting weights")
         return STARTING_MODEL
     examples = finished.select(
         array_to_vector(F.array(*FEATURES)).alias("features"),

@@ -1,88 +1,55 @@
 """Sizing each account's next contract.
 
-A larger or longer commitment earns a deeper discount. But it ties money up, and what is not used
-is lost, while demand beyond the pool is paid at list price. Of a range of terms and sizes, the
-one with the highest expected saving per year is recommended.
+A larger or longer commitment earns a deeper discount, by the rungs of ``discount_ladder``. But it
+ties money up, and what is not used is lost, while demand beyond the pool is paid at list price. For
+each rung there is one best size, and the rung with the highest expected saving per year is chosen.
 """
 
-from dataclasses import dataclass
-from datetime import date
-from statistics import NormalDist
+from datetime import date, timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.money import at_least_zero, or_zero, ratio, total, total_where
-from emberline.functions.statistics import clamp, normal_cdf
-from emberline.models.demand import (
-    HISTORY_MONTHS,
-    fit_demand,
-    history_start,
-    months_back,
-    term_demand,
-)
+from emberline.functions.money import at_least_zero, or_zero, total, total_where
+from emberline.functions.statistics import normal_cdf, normal_quantile
+from emberline.models.demand import fit_demand, months_back, term_demand
 from emberline.operators.contracts import per_contract, top_ups_within
+from emberline.operators.pricing import total_cost
 from emberline.operators.ranking import latest_per_key, top_per_group
-from emberline.plans.spend import portfolio_contracts, portfolio_rollup, usage_through
+from emberline.plans.spend import list_rows, portfolio_contracts, portfolio_rollup, usage_through
 from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import DAYS_PER_BURN_MONTH, DAYS_PER_YEAR, EXAMPLE_TODAY
 
-TERMS_OFFERED = [1, 2, 3]
-DEEPEST_DISCOUNT = 0.9
-
-# The sizes on offer: pools that will be enough with a chance of 5%, 10% and so on.
-SIZE_SCORES = [NormalDist().inv_cdf(percent / 100) for percent in range(5, 100, 5)]
-
-
-@dataclass(frozen=True)
-class DiscountLadder:
-    """How much deeper a discount gets, as a fraction, for a larger or longer commitment."""
-
-    per_doubling: float
-    per_year: float
-
-    @classmethod
-    def parse(cls, text: str) -> "DiscountLadder":
-        """Read both fractions from text such as ``0.02,0.04``."""
-        return cls(*map(float, text.split(",")))
-
 
 def renewal_sizing(
-    spark: SparkSession,
-    data: str,
-    today: date = EXAMPLE_TODAY,
-    ladder: DiscountLadder | None = None,
-    interest_rate: float = 0.04,
+    spark: SparkSession, data: str, today: date = EXAMPLE_TODAY, interest_rate: float = 0.04
 ) -> DataFrame:
-    """Recommend the term and amount of a contract to follow each account's last one.
+    """Recommend the term and amount of a next contract for each account with demand or a contract.
 
-    ``pool_usd`` is what the new contract should hold, and ``prepay_usd`` what that takes beyond
-    the balance expected to carry over. The term is null where no commitment would pay off.
-    Without a ``ladder``, it is learned from the contracts signed so far.
+    It follows the account's last valid contract, or starts tomorrow. ``pool_usd`` is what it should
+    hold, and ``prepay_usd`` what that takes beyond the balance expected to carry over. The term is
+    null where no commitment would pay off.
     """
     tables = BillingTables(spark, data)
-    # A percentage typed for a fraction would not be offered again.
-    discounts = tables.read("contract_discounts").where("discount_pct BETWEEN 0 AND 1")
-    signed = materialize(_commitments(tables, discounts, today), "commitments")
-    last = latest_per_key(signed, ["account_id"], ["contract_end", "contract_id"])
-    monthly = materialize(_monthly_costs(last, tables, discounts, today), "renewal-history")
-    offers = _offers(_outlook(last, monthly, today), ladder or _learn_ladder(signed), interest_rate)
-
-    best_first = [F.expr("saving / term_years").desc(), "term_years", "pool"]
+    demand = fit_demand(_monthly_demand(tables, today, today))
+    next_start = F.date_add(F.greatest("contract_end", F.lit(today)), 1)
+    accounts = demand.join(_last_contracts(tables, today), "account_id", "full").withColumns(
+        {"next_start": next_start, "carried": _carried(today)}
+    )
+    years_to_start = F.datediff("next_start", F.lit(today)) / DAYS_PER_YEAR
     pays_off, pool, carried = F.col("saving") > 0, F.col("pool"), F.col("carried")
 
     def dollars(amount: Column) -> Column:
         return F.round(F.when(pays_off, amount).otherwise(0.0), 2)
 
-    return top_per_group(offers, ["contract_id"], best_first, 1).select(
+    return _best_offers(accounts, _ladder(tables), years_to_start, interest_rate).select(
         "account_id",
         F.col("contract_id").alias("renews_contract_id"),
         "next_start",
         F.when(pays_off, F.col("term_years")).alias("term_years"),
         F.round(or_zero(F.expr("demand / term_years")), 2).alias("annual_list_demand_usd"),
-        F.when(pays_off, F.round("discount", 4)).alias("discount_pct"),
+        F.when(pays_off, F.col("discount")).alias("discount_pct"),
         dollars(pool).alias("pool_usd"),
         F.round(carried, 2).alias("carried_in_usd"),
         dollars(at_least_zero(pool - carried)).alias("prepay_usd"),
@@ -91,113 +58,125 @@ def renewal_sizing(
     )
 
 
-def _commitments(tables: BillingTables, discounts: DataFrame, today: date) -> DataFrame:
-    """Valid contracts with the money ``committed`` so far, and their ``mean_discount``."""
-    contracts = portfolio_contracts(tables)
-    top_ups = top_ups_within(tables.read("top_ups"), contracts).where(F.col("usage_date") <= today)
-    mean_discounts = discounts.groupBy("contract_id").agg(
-        F.avg("discount_pct").cast("double").alias("mean_discount")
-    )
-    # A refund does not take back the discount that a contract was signed at.
-    yearly = F.expr("greatest(committed, contract_amount_usd) / contract_years")
-    return (
-        per_contract(contracts, top_ups, topped_up=total("top_up_usd"))
-        .withColumn("committed", F.expr("contract_amount_usd + topped_up"))
-        .withColumn("committed_yearly", yearly)
-        .join(mean_discounts, "contract_id", "left")
+def renewal_backtest(
+    spark: SparkSession, data: str, today: date = EXAMPLE_TODAY, interest_rate: float = 0.04
+) -> DataFrame:
+    """Score the sizing on the year through today, which is hidden from it, against a simple rule.
+
+    The rule renews for one year at the spend of the year before, on the best rung which that reaches.
+    Either way the year costs its share of the pool, with interest, plus the demand beyond that share
+    at list price. There is one row per account that had demand before the hidden year.
+    """
+    tables, signed_on = BillingTables(spark, data), today - timedelta(days=DAYS_PER_YEAR)
+    monthly = materialize(_monthly_demand(tables, signed_on, today), "monthly-demand")
+    years = monthly.groupBy("account_id").agg(
+        total_where(F.col("back") < 0, "list_cost").cast("double").alias("list_cost_usd"),
+        total("year_before").cast("double").alias("year_before"),
     )
+    accounts = fit_demand(monthly.where("back >= 0")).join(years, "account_id")
+    offers = _best_offers(accounts, _ladder(tables), F.lit(0), interest_rate)
+    actual, before, term = F.col("list_cost_usd"), F.col("year_before"), F.col("term_years")
+
+    def cost(covered: Column, discount: Column, term: Column) -> Column:
+        prepaid = covered * (1 - discount) * _with_interest(term, interest_rate)
+        return F.round(F.coalesce(prepaid + at_least_zero(actual - covered), actual), 2)
 
+    def reaches(rung: Column) -> Column:
+        return (rung["term_years"] == 1) & (before * (1 - rung["discount"]) >= rung["least"])
 
-def _learn_ladder(signed: DataFrame) -> DiscountLadder:
-    """Least squares of discount on size and term. Committing more never makes a discount worse."""
-    causes = [F.log2("committed_yearly"), F.col("contract_years")]
-    moments = signed.where("mean_discount IS NOT NULL").agg(
-        *[or_zero(F.covar_pop(a, b)) for a in causes for b in (*causes, "mean_discount")]
+    recommended = F.when(F.col("saving") > 0, F.col("covered") / term)
+    rule_discount = F.nullifzero(F.array_max(F.filter("ladder", reaches)["discount"]))
+    return offers.select(
+        "account_id",
+        F.round(actual, 2).alias("list_cost_usd"),
+        cost(recommended, F.col("discount"), term).alias("recommended_cost_usd"),
+        cost(before, rule_discount, F.lit(1)).alias("rule_cost_usd"),
     )
-    matrix = np.array(moments.first()).reshape(len(causes), -1)
-    slopes, *_ = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=None)
-    return DiscountLadder(*(round(max(0.0, float(slope)), 6) for slope in slopes))
 
 
-def _monthly_costs(
-    contracts: DataFrame, tables: BillingTables, discounts: DataFrame, today: date
-) -> DataFrame:
-    """Per contract and month, the account's ``list_cost``, its ``cost`` and what was ``drawn``.
+def _ladder(tables: BillingTables) -> Column:
+    """The rungs on offer as one array, which always has a year without discount.
 
-    The contract's discounts are applied to all of the last year, whether it ran then or not.
+    Only the lowest rung of each term and discount matters, so there are a hundred per term at most.
     """
-    widened = contracts.withColumns(
-        {
-            "signed_start": F.col("contract_start"),
-            "signed_end": F.col("contract_end"),
-            "contract_start": F.least("contract_start", F.lit(history_start(today))),
-            "contract_end": F.lit(today),
-        }
+    rungs = (
+        tables.read("discount_ladder")
+        .where("term_years > 0 AND discount_pct > 0 AND discount_pct < 1")
+        .groupBy("term_years", F.col("discount_pct").cast("double").alias("discount"))
+        .agg(F.min("min_annual_usd").alias("least"))
     )
-    draws = F.expr("usage_date BETWEEN signed_start AND signed_end")
-    usage = usage_through(tables, today, "account_id")
+    none = F.expr("struct(1 AS term_years, 0D AS discount, 0D AS least)")
+    return F.array_append(rungs.agg(F.collect_list(F.struct(*rungs.columns))).scalar(), none)
+
+
+def _monthly_demand(tables: BillingTables, day: date, today: date) -> DataFrame:
+    """``list_cost`` per account and month ``back`` from a day, and its part in the year before."""
+    in_year_before = F.datediff(F.lit(day), "usage_date").between(0, DAYS_PER_YEAR - 1)
     return (
-        portfolio_rollup(usage, tables, widened, discounts=discounts)
-        .groupBy("contract_id", months_back(today).alias("back"))
+        list_rows(usage_through(tables, today, "account_id"), tables)
+        .groupBy("account_id", months_back(day).alias("back"))
         .agg(
             total("list_cost_usd").alias("list_cost"),
-            total("contract_cost_usd").alias("cost"),
-            total_where(draws, "contract_cost_usd").alias("drawn"),
+            total_where(in_year_before, "list_cost_usd").alias("year_before"),
         )
     )
 
 
-def _outlook(contracts: DataFrame, monthly: DataFrame, today: date) -> DataFrame:
-    """Add the fitted demand, the discount on that mix, and the balance that will be left."""
-    is_recent = F.col("back") < HISTORY_MONTHS
-    recent_cost = total_where(is_recent, "cost")
-    accounts = per_contract(
-        contracts,
-        monthly,
-        drawn=total("drawn"),
-        recent_cost=recent_cost,
-        present_discount=1 - ratio(recent_cost, total_where(is_recent, "list_cost")),
-    ).join(fit_demand(monthly.where(is_recent), "contract_id"), "contract_id", "left")
-
-    now = F.lit(today)
-    days_to_go = F.datediff("contract_end", F.greatest(now, F.date_sub("contract_start", 1)))
-    daily_cost = at_least_zero(F.expr("recent_cost / months") / DAYS_PER_BURN_MONTH)
-    left = F.expr("committed - drawn") - daily_cost * at_least_zero(days_to_go)
-    next_start = F.date_add(F.greatest("contract_end", now), 1)
-    return accounts.withColumns(
-        {
-            "carried": at_least_zero(left),
-            "next_start": next_start,
-            "years_to_start": F.datediff(next_start, now) / DAYS_PER_YEAR,
-        }
+def _last_contracts(tables: BillingTables, today: date) -> DataFrame:
+    """Each account's last valid contract, with its top-ups and its costs so far."""
+    last = latest_per_key(portfolio_contracts(tables), ["account_id"], ["contract_end", "contract_id"])
+    # A percentage typed for a fraction would not be honoured.
+    discounts = tables.read("contract_discounts").where("discount_pct BETWEEN 0 AND 1")
+    usage = usage_through(tables, today, "account_id")
+    movements = portfolio_rollup(usage, tables, last, discounts=discounts).unionByName(
+        top_ups_within(tables.read("top_ups"), last).where(F.col("usage_date") <= today),
+        allowMissingColumns=True,
+    )
+    return per_contract(
+        last,
+        movements,
+        topped_up=total("top_up_usd") + F.sum("top_up_excess"),
+        drawn=total_cost(),
+        drawn_at_list=total("list_cost_usd"),
     )
 
 
-def _offers(accounts: DataFrame, ladder: DiscountLadder, interest_rate: float) -> DataFrame:
-    """One row per term and size, with the ``pool``, its ``unused`` part and the ``saving``."""
-    years, score, demand, sigma = map(F.col, ("term_years", "score", "demand", "sigma"))
+def _carried(today: date) -> Column:
+    """The balance that the last contract will end with, if demand stays at its level."""
+    net_share = F.coalesce(F.try_divide("drawn", "drawn_at_list"), F.lit(1.0))
+    daily_cost = at_least_zero(F.col("level") * net_share / DAYS_PER_BURN_MONTH)
+    days_to_go = F.datediff("contract_end", F.greatest(F.lit(today), F.date_sub("contract_start", 1)))
+    balance = F.expr("contract_amount_usd + topped_up - drawn")
+    return at_least_zero(balance - daily_cost * at_least_zero(days_to_go))
+
+
+def _best_offers(
+    accounts: DataFrame, ladder: Column, years_to_start: Column, interest_rate: float
+) -> DataFrame:
+    """Each account's best rung, with the ``pool``, its ``unused`` part and the ``saving``."""
+    years, demand, sigma = map(F.col, ("term_years", "demand", "sigma"))
     covered, used, net = F.col("covered"), F.col("used"), 1 - F.col("discount")
-    growth = covered * F.expr("(1 - present_discount) / committed_yearly") / years
-    offered = (
-        F.col("present_discount")
-        + or_zero(F.log2(growth)) * ladder.per_doubling
-        + (years - F.col("contract_years")) * ladder.per_year
-    )
+    price = net * _with_interest(years, interest_rate)
+    # One more dollar of demand is worth covering while its chance of coming is above its price.
+    unconstrained = demand * F.exp(sigma * F.col("best_score") - sigma**2 / 2)
+    score = (F.log(covered / demand) + sigma**2 / 2) / sigma
     # The mean of a log-normal demand that is cut off at what the pool covers.
-    expected_use = demand * normal_cdf(score - sigma) + covered * normal_cdf(-score)
-    # On average, the money lies prepaid for half the term.
-    with_interest = 1 + years * interest_rate / 2
-    return (
-        accounts.withColumn("term_years", F.explode(F.lit(TERMS_OFFERED)))
-        .withColumns(term_demand(F.col("years_to_start"), years))
-        .withColumn("score", F.explode(F.lit(SIZE_SCORES)))
-        .withColumn("covered", demand * F.exp(sigma * score - sigma**2 / 2))
-        .withColumns({"used": expected_use, "discount": clamp(offered, 0.0, DEEPEST_DISCOUNT)})
+    expected_use = demand * normal_cdf(F.col("score") - sigma) + covered * normal_cdf(-F.col("score"))
+    offers = (
+        accounts.withColumn("ladder", ladder)
+        .select("*", F.inline("ladder"))
+        .withColumns(term_demand(years_to_start, years) | {"best_score": normal_quantile(1 - price)})
+        .withColumn("covered", F.greatest(unconstrained, F.col("least") * years / net))
+        .withColumn("score", score)
+        .withColumn("used", or_zero(expected_use))
         .withColumns(
-            {
-                "pool": covered * net,
-                "unused": (covered - used) * net,
-                "saving": used - covered * net * with_interest,
-            }
+            {"pool": covered * net, "unused": (covered - used) * net, "saving": used - covered * price}
         )
     )
+    best_first = [F.expr("saving / term_years").desc(), "term_years", "pool"]
+    return top_per_group(offers, ["account_id"], best_first, 1)
+
+
+def _with_interest(years: Column, interest_rate: float) -> Column:
+    """On average, the money lies prepaid for half the term."""
+    return 1 + years * interest_rate / 2

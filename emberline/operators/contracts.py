@@ -5,27 +5,41 @@ A *contracts* frame has one row per valid contract, with ``contract_id`` and the
 same operators serve one customer and the whole portfolio.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import each_month, month_of
-from emberline.functions.money import FRACTION, money, or_zero, total_or_zero
+from emberline.functions.dates import LAST_DAY_NUMBER, each_month_slot, month_slot
+from emberline.functions.money import FRACTION, exact_part, excess, or_zero, total_or_zero
 from emberline.operators.pricing import with_contract_cost
-from emberline.terms import DAYS_PER_YEAR, LARGEST_AMOUNT_USD, SMALLEST_AMOUNT_USD, Contract
+from emberline.terms import DAYS_PER_YEAR, Contract
 
 TERMS = ("contract_start", "contract_years", "contract_amount_usd", "expected_annual_dbu_usd")
 CONTRACT_DETAILS = ("account_id", *TERMS, "contract_end")
 
+# Up to this size a top-up is held exactly, so that the sum of very many still fits exact money.
+EXACT_TOP_UP_USD = 1e11
+
 
 def pool() -> Column:
-    """The prepaid amount as exact money."""
-    return money("contract_amount_usd")
+    """The prepaid amount as exact money. What that cannot hold, no spend will ever reach."""
+    return exact_part(F.col("contract_amount_usd"))
+
+
+def pool_excess() -> Column:
+    """The rest of the prepaid amount, to be added to a balance when it is reported."""
+    return excess(F.col("contract_amount_usd"))
+
+
+def remaining(spent: Column) -> Column:
+    """What is left of the prepaid amount, as a double."""
+    return pool() - spent + pool_excess()
 
 
 def term_days() -> Column:
-    return F.col("contract_years") * DAYS_PER_YEAR
+    return _in_calendar(F.col("contract_years").cast("long") * DAYS_PER_YEAR)
 
 
 def age(day: Column | str) -> Column:
@@ -49,30 +63,26 @@ def check_terms(terms: DataFrame) -> DataFrame:
 def valid_contracts(terms: DataFrame) -> DataFrame:
     """The contracts that ``check_terms`` finds valid, with their ``contract_end``."""
     start, years, amount, expected = _term_checks().values()
-    # The guard keeps a later filter on the end from being evaluated on an absurd term first.
-    end = F.when(years, _contract_end())
-    return terms.where(start & years & amount & expected).withColumn("contract_end", end)
+    valid = terms.where(start & years & amount & expected)
+    return valid.withColumn("contract_end", _contract_end())
 
 
 def _term_checks() -> dict[str, Column]:
-    """Per term, whether it is usable.
-
-    Numbers must be positive, which NaN and infinity are not. A term that would end after the
-    year 9999 is bad too, rather than an overflow that stops every other contract.
-    """
-    years = F.col("contract_years")
-    years_left = F.datediff(F.lit(date.max), "contract_start") / DAYS_PER_YEAR
-    amounts = (SMALLEST_AMOUNT_USD, LARGEST_AMOUNT_USD)
-    return {
-        "contract_start": F.isnotnull("contract_start"),
-        "contract_years": years.between(1, F.coalesce(years_left, years)),
-        "contract_amount_usd": F.col("contract_amount_usd").between(*amounts),
-        "expected_annual_dbu_usd": F.col("expected_annual_dbu_usd").between(*amounts),
+    """Per term, whether it is usable. Numbers must be positive, which NaN and infinity are not."""
+    start, *numbers = TERMS
+    return {start: F.isnotnull(start)} | {
+        name: (F.col(name) > 0) & (F.col(name) < math.inf) for name in numbers
     }
 
 
 def _contract_end() -> Column:
-    return F.date_add("contract_start", term_days())
+    """A contract that outlasts Spark's calendar covers all of it."""
+    days = F.unix_date("contract_start") + F.col("contract_years").cast("long") * DAYS_PER_YEAR
+    return F.date_from_unix_date(_in_calendar(days))
+
+
+def _in_calendar(days: Column) -> Column:
+    return F.when(F.abs(days) > LAST_DAY_NUMBER, LAST_DAY_NUMBER).otherwise(days).cast("int")
 
 
 def term_literals(contract: Contract) -> dict[str, Column]:
@@ -111,8 +121,8 @@ def join_by_month(rollup: DataFrame, contracts: DataFrame) -> DataFrame:
     This is for contracts that are too many to broadcast. The month spreads a large account over
     many tasks.
     """
-    running = contracts.withColumn("running_in", each_month("contract_start", "contract_end"))
-    monthly = rollup.withColumn("running_in", month_of())
+    running = contracts.withColumn("running_in", each_month_slot("contract_start", "contract_end"))
+    monthly = rollup.withColumn("running_in", month_slot("usage_date"))
     return monthly.join(running, ["account_id", "running_in"]).drop("running_in")
 
 
@@ -127,11 +137,18 @@ def charged(pairs: DataFrame) -> DataFrame:
 
 
 def top_ups_within(top_ups: DataFrame, contracts: DataFrame) -> DataFrame:
-    """``top_up_usd`` per contract and day of its window. One booked twice counts once."""
+    """``top_up_usd`` and its ``top_up_excess`` per contract and day of its window.
+
+    One booked twice counts once. An amount that is null or not a finite number counts as 0.
+    """
+    amount = F.when(F.abs("amount_usd") < math.inf, F.col("amount_usd"))
     daily = (
         top_ups.distinct()
         .groupBy("contract_id", F.col("purchased_on").alias("usage_date"))
-        .agg(total_or_zero(money("amount_usd")).alias("top_up_usd"))
+        .agg(
+            total_or_zero(exact_part(amount, EXACT_TOP_UP_USD)).alias("top_up_usd"),
+            F.sum(excess(amount, EXACT_TOP_UP_USD)).alias("top_up_excess"),
+        )
     )
     counted = daily.join(contracts, "contract_id").where(covers(F.col("usage_date")))
     return counted.select(*daily.columns)

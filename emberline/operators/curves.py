@@ -12,14 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import days_through, each
-from emberline.functions.money import (
-    SMALLEST_MONEY,
-    at_least_zero,
-    money,
-    or_zero,
-    total,
-    whole_quotient,
-)
+from emberline.functions.money import SMALLEST_MONEY, at_least_zero, money, or_zero, whole_quotient
 from emberline.operators.contracts import CONTRACT_DETAILS, age, pool, term_days
 
 # The lines of the burn-down chart, and the curve column behind each.
@@ -50,8 +43,10 @@ def spend_steps(
     if today is not None:
         priced = priced.where(F.col("usage_date") <= today)
         last_day = F.least(last_day, F.lit(today))
+    priced = priced.withColumn("spend", money("contract_cost_usd"))
+    amounts = {name: priced.schema[name].dataType for name in ("spend", *also)}
     days = priced.groupBy("contract_id", "usage_date").agg(
-        total("contract_cost_usd").alias("spend"), *[total(name).alias(name) for name in also]
+        *[F.sum(name).cast(kind).alias(name) for name, kind in amounts.items()]
     )
     openings = contracts.withColumn("usage_date", F.col("contract_start"))
 
@@ -66,8 +61,8 @@ def spend_steps(
         F.date_sub(next_step, 1).alias("step_end"),
         *[F.first(name).over(earlier).alias(name) for name in CONTRACT_DETAILS],
         *[
-            money(or_zero(F.sum(name).over(earlier))).alias(f"cumulative_{name}")
-            for name in ("spend", *also)
+            or_zero(F.sum(name).over(earlier)).cast(kind).alias(f"cumulative_{name}")
+            for name, kind in amounts.items()
         ],
     )
     return steps.withColumn("step_end", F.coalesce("step_end", last_day))

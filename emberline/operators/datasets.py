@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import days_through, month_of
-from emberline.functions.money import money, quantity_total, rounded_ratio, total
-from emberline.operators.contracts import pool
+from emberline.functions.money import money, quantity_total, ratio, rounded_ratio, total
+from emberline.operators.contracts import pool, remaining
 from emberline.operators.ranking import largest_first
 from emberline.terms import DAYS_PER_BURN_MONTH
 
@@ -26,10 +26,12 @@ def headline_figures(totals: DataFrame) -> DataFrame:
     """The KPIs of contracts with their totals. Without any cost they are null, not zero."""
     spent = F.col("spent_to_date_usd")
     active_days = days_through("earliest_usage_date", "latest_usage_date")
+    amount = F.col("contract_amount_usd")
+    exact_share = F.when(pool() == amount, rounded_ratio(spent * 100, pool(), 2))
     return totals.withColumns(
         {
-            "remaining_usd": pool() - spent,
-            "pct_consumed": rounded_ratio(spent * 100, pool(), 2),
+            "remaining_usd": remaining(spent),
+            "pct_consumed": exact_share.otherwise(F.round(ratio(spent * 100, amount), 2)),
             "avg_monthly_burn_usd": rounded_ratio(spent * DAYS_PER_BURN_MONTH, active_days, 2),
         }
     )

@@ -1,12 +1,12 @@
 """Drawing an account's daily spend from several prepaid pools.
 
-What a pool can give on one day depends on what all pools gave before, which no window function
-expresses. Spark reduces usage to one amount per account and day and sorts it; a task then walks
-through its accounts and holds nothing but the pools that are open at the time.
+Where an account's contracts follow each other, a running sum tells when each is empty. Where they
+overlap, what a pool can give on one day depends on what all pools gave before, which no window
+function expresses. Only those accounts go to Python: a task walks through their days, which the
+calendar bounds, and holds nothing but the pools that are open at the time.
 """
 
 import heapq
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -14,15 +14,13 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from emberline.functions.money import money, or_zero, total, total_or_zero
 from emberline.operators.contracts import pool
-
-# Sends this module's code along with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from emberline.session import materialize, ship_library
 
 DRAWS = pa.schema(
     {
@@ -52,9 +50,51 @@ def draw_down(daily_spend: DataFrame, contracts: DataFrame) -> DataFrame:
         "contract_id",
         F.unix_date("contract_end").alias("last_day"),
     )
+    earlier = Window.partitionBy("account_id").orderBy("day", "contract_id")
+    reached = F.max("last_day").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    overlapping = (
+        openings.withColumn("is_shared", reached >= F.col("day"))
+        .where("is_shared")
+        .select("account_id", "is_shared")
+        .distinct()
+    )
+    events = openings.unionByName(demands, allowMissingColumns=True)
+    events = materialize(events.join(overlapping, "account_id", "left"), "draw-events")
+    in_turn = _draw_in_turn(events.where(F.isnull("is_shared")))
+    return in_turn.unionByName(_walk(events.where(F.col("is_shared")).drop("is_shared")))
+
+
+def _draw_in_turn(events: DataFrame) -> DataFrame:
+    """For accounts in which at most one contract covers a day."""
+    to_date = Window.partitionBy("account_id").orderBy("day", F.desc("opens"))
+    opening = F.when(F.col("opens"), F.struct("contract_id", "amount", "last_day"))
+    latest = F.last(opening, ignorenulls=True).over(to_date)
+    demand = F.when(~F.col("opens"), F.col("amount"))
+    asked = F.sum(demand).over(Window.partitionBy("account_id", "pool").orderBy("day"))
+    pools = (
+        events.withColumn("pool", F.when(latest["last_day"] >= F.col("day"), latest))
+        .withColumn("is_empty", asked >= F.col("pool.amount"))
+        .groupBy("account_id", "pool")
+        .agg(
+            total_or_zero(demand).alias("asked"),
+            F.date_from_unix_date(F.min(F.when(F.col("is_empty"), F.col("day")))).alias("exhausted_on"),
+        )
+        .withColumn("drawn_usd", F.least("asked", or_zero("pool.amount")))
+    )
+    uncovered = pools.groupBy("account_id").agg(
+        total(money(F.expr("asked - drawn_usd"))).alias("drawn_usd")
+    )
+    return (
+        pools.where("pool IS NOT NULL")
+        .select("account_id", "pool.contract_id", "drawn_usd", "exhausted_on")
+        .unionByName(uncovered.where("drawn_usd > 0"), allowMissingColumns=True)
+    )
+
+
+def _walk(events: DataFrame) -> DataFrame:
+    ship_library(events.sparkSession)
     return (
-        openings.unionByName(demands, allowMissingColumns=True)
-        .fillna(0, ["contract_id", "last_day"])
+        events.fillna(0, ["contract_id", "last_day"])
         .repartition("account_id")
         .sortWithinPartitions("account_id", "day", F.desc("opens"))
         .mapInArrow(_draw_partition, from_arrow_schema(DRAWS))

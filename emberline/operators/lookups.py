@@ -4,6 +4,7 @@ They keep every row that can match, and some that cannot, so the join itself mus
 size is bounded however many keys are wanted.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -21,11 +22,15 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(slots), slot == F.col("wanted_slot"), "left_semi")
 
 
-def in_ranges_of(wanted: DataFrame, key: str) -> Column:
-    """A few ranges that cover the wanted whole numbers, by which a scan can skip sorted data."""
+def covering_ranges(wanted: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that cover the wanted whole numbers, both ends included."""
     lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return F.lit(False)
+        return []
     stretch = F.shiftright(key, ((highest - lowest) // KEY_RANGES).bit_length())
-    ranges = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges))
+    return [row[1:] for row in wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()]
+
+
+def in_ranges(value: Column, ranges: Iterable[tuple]) -> Column:
+    """A condition that reaches the scan, which can then skip data by its statistics."""
+    return reduce(or_, (value.between(first, last) for first, last in ranges), F.lit(False))

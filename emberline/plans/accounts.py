@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import days_through, each_month, month_of
+from emberline.functions.dates import days_through, each_month_slot, month_of, month_slot
 from emberline.functions.money import as_doubles, money, or_zero, total
 from emberline.operators import pricing
 from emberline.operators.drawdown import draw_down
@@ -138,10 +138,10 @@ def _overlapping_pairs(contracts: DataFrame) -> DataFrame:
     So each contract is compared only with those that run in the month of its start, not with
     all contracts of its account.
     """
-    running = contracts.withColumn("month", each_month("contract_start", "contract_end"))
+    running = contracts.withColumn("month", each_month_slot("contract_start", "contract_end"))
     starting = contracts.select(
         "account_id",
-        month_of("contract_start"),
+        month_slot("contract_start").alias("month"),
         F.col("contract_id").alias("later_id"),
         F.col("contract_start").alias("overlap_start"),
         F.col("contract_end").alias("later_end"),

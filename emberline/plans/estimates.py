@@ -97,12 +97,10 @@ def sampled_spend_estimate(
     """Spend per product group from a random sample of each group's rows, with a standard error.
 
     Only sampled rows are priced. A group with at most ``rows_per_group`` rows is taken whole.
-    The usage must be a table of files rather than a view.
     """
     tables = BillingTables(spark, data)
-    usage = pricing.within_contract(
-        tables.usage("record_id").withColumn("draw", _repeatable_draw(seed)), contract
-    )
+    draw = _repeatable_draw(seed, tables.is_plain_files("usage_records"))
+    usage = pricing.within_contract(tables.usage("record_id").withColumn("draw", draw), contract)
     # Written out, the counts have a known size, which the broadcast is checked against.
     counts = usage.groupBy(F.col("product_group").alias("stratum")).count()
     strata = materialize(counts, "sample-strata").withColumn(
@@ -131,11 +129,12 @@ def sampled_spend_estimate(
     )
 
 
-def _repeatable_draw(seed: int) -> Column:
+def _repeatable_draw(seed: int, from_files: bool) -> Column:
     """A number from 0 to below 1 that depends on where a row is stored.
 
-    Unlike ``rand`` it is the same on any cluster and in a retried task. Unlike a hash of the
-    record alone, it draws every copy of a repeated record on its own.
+    Unlike a hash of the record alone, it draws every copy of a repeated record on its own. For files
+    it is the same on any cluster; for a view, as long as that is split into the same partitions.
     """
-    position = F.xxhash64(F.lit(seed), "record_id", "_metadata.file_name", "_metadata.row_index")
-    return F.pmod(position, F.lit(DRAW_RANGE)) / DRAW_RANGE
+    in_file = ["_metadata.file_name", "_metadata.row_index"]
+    place = in_file if from_files else [F.monotonically_increasing_id()]
+    return F.pmod(F.xxhash64(F.lit(seed), "record_id", *place), F.lit(DRAW_RANGE)) / DRAW_RANGE

@@ -3,58 +3,65 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import each_month, month_of, utc_day
 from emberline.functions.money import (
     as_doubles,
     at_least_zero,
-    money,
+    dollar_total,
+    exact_part,
+    excess,
+    or_zero,
     ratio,
     total,
-    total_or_zero,
     total_where,
 )
 from emberline.functions.statistics import clamp
-from emberline.operators.contracts import per_contract, pool, top_ups_within
+from emberline.operators.contracts import per_contract, pool, pool_excess, top_ups_within
 from emberline.operators.curves import so_far
 from emberline.operators.pricing import total_cost
+from emberline.operators.rollover import along_chain, with_carry, with_chains
 from emberline.plans.spend import (
     contract_rollup,
     portfolio_contracts,
     portfolio_spend,
     usage_through,
 )
+from emberline.session import materialize
 from emberline.sources.tables import BillingTables
 from emberline.terms import EXAMPLE_CONTRACT, EXAMPLE_TODAY, Contract
 
 CENT = Decimal("0.01")
 
 
-def prepaid_liability(spark: SparkSession, data: str, today: date = EXAMPLE_TODAY) -> DataFrame:
+def prepaid_liability(
+    spark: SparkSession, data: str, today: date = EXAMPLE_TODAY, rollover: bool = False
+) -> DataFrame:
     """Roll the prepaid money that is still owed as service forward, month by month through today.
 
     Opening + signed + topped up - consumed - expired = closing. Spend beyond a pool is overage
-    and consumes nothing; a later top-up that covers it turns it back.
+    and consumes nothing; later money that covers it turns it back.
+
+    An unused balance expires with its contract. With ``rollover`` it passes to the renewal instead,
+    by the rules of ``renewal_rollover``, and expires only at the end of a chain.
     """
-    month, after = F.col("month"), F.col("balance")
-    is_first = month == month_of("contract_start")
-    has_ended = (month == month_of("contract_end")) & (F.col("contract_end") <= today)
-    before = F.expr("balance + spent - topped_up")
+    after = F.col("balance")
+    before = or_zero(F.lag(after).over(Window.partitionBy("contract_id").orderBy("month")))
+    closes = _falls_in_month("closes_on", today)
     overage = at_least_zero(-after) - at_least_zero(-before)
     amounts = {
-        "opening_usd": F.when(~is_first, at_least_zero(before)),
-        "signed_usd": F.when(is_first, pool()),
-        "topped_up_usd": F.col("topped_up"),
+        "opening_usd": at_least_zero(before),
+        "signed_usd": F.col("signed"),
+        "topped_up_usd": F.expr("topped_up + topped_up_excess"),
         "consumed_usd": F.col("spent") - overage,
-        "expired_usd": F.when(has_ended, at_least_zero(after)),
-        "closing_usd": F.when(~has_ended, at_least_zero(after)),
+        "expired_usd": F.when(closes & ~F.col("renewed"), at_least_zero(after)),
+        "closing_usd": F.when(~closes, at_least_zero(after)),
         "overage_usd": overage,
     }
-    months = _contract_months(BillingTables(spark, data), today).groupBy("month")
-    totals = [total_or_zero(amount).alias(name) for name, amount in amounts.items()]
-    return as_doubles(months.agg(*totals))
+    months = _contract_months(BillingTables(spark, data), today, rollover).withColumns(amounts)
+    return months.groupBy("month").agg(*[dollar_total(F.col(name)).alias(name) for name in amounts])
 
 
 def monthly_invoice_lines(spark: SparkSession, data: str) -> DataFrame:
@@ -115,22 +122,66 @@ def late_usage_accrual(
     return as_doubles(accruals)
 
 
-def _contract_months(tables: BillingTables, today: date) -> DataFrame:
-    """Each contract's months so far: ``topped_up``, ``spent`` and the closing ``balance``."""
-    contracts = portfolio_contracts(tables).where(F.col("contract_start") <= today)
+def _contract_months(tables: BillingTables, today: date, rollover: bool) -> DataFrame:
+    """The months in which each contract holds money: what comes and goes, and the ``balance``."""
+    contracts = portfolio_contracts(tables, *(["renews_contract_id"] if rollover else []))
     movements = portfolio_spend(tables, contracts).unionByName(
         top_ups_within(tables.read("top_ups"), contracts), allowMissingColumns=True
     )
-    last_day = F.least("contract_end", F.lit(today))
-    months = per_contract(
-        contracts.withColumn("month", each_month("contract_start", last_day)),
-        movements.where(F.col("usage_date") <= today).withColumn("month", month_of()),
-        "month",
-        topped_up=total("top_up_usd"),
-        spent=total_cost(),
+    monthly = (
+        movements.where(F.col("usage_date") <= today)
+        .groupBy("contract_id", month_of())
+        .agg(
+            total("top_up_usd").alias("topped_up"),
+            F.sum("top_up_excess").alias("topped_up_excess"),
+            total_cost().alias("spent"),
+        )
+    )
+    if rollover:
+        monthly = materialize(monthly, "monthly-movements")
+        books = _with_rollover(contracts, monthly)
+    else:
+        books = contracts.selectExpr(
+            "*",
+            "contract_start AS carried_on",
+            "0D AS carried_in_usd",
+            "contract_end AS closes_on",
+            "false AS renewed",
+        )
+
+    opens_on = F.least("contract_start", "carried_on")
+    signed = F.when(_falls_in_month("contract_start", today), F.col("contract_amount_usd"))
+    paid_in = [signed, F.when(_falls_in_month("carried_on", today), F.col("carried_in_usd"))]
+    exact = sum((or_zero(exact_part(amount)) for amount in paid_in), F.expr("topped_up - spent"))
+    beyond = sum(map(excess, paid_in), F.col("topped_up_excess"))
+    balance = F.sum(exact).over(so_far("month")) + F.sum(beyond).over(so_far("month"))
+    return (
+        books.where(opens_on <= today)
+        .withColumn("month", each_month(opens_on, F.least("closes_on", F.lit(today))))
+        .join(monthly, ["contract_id", "month"], "left")
+        .fillna(0, ["topped_up", "topped_up_excess", "spent"])
+        .withColumns({"signed": signed, "balance": balance})
     )
-    balance = pool() + F.sum(F.expr("topped_up - spent")).over(so_far("month"))
-    return months.withColumn("balance", money(balance))
+
+
+def _with_rollover(contracts: DataFrame, monthly: DataFrame) -> DataFrame:
+    """A contract closes when it and all before it have ended, and then hands its balance on."""
+    totals = per_contract(
+        with_chains(contracts),
+        monthly,
+        net=total(or_zero("topped_up") - F.col("spent")),
+        net_excess=F.sum("topped_up_excess"),
+    )
+    return (
+        with_carry(totals, pool() + F.col("net"), pool_excess() + F.col("net_excess"))
+        .withColumn("closes_on", F.max("contract_end").over(along_chain()))
+        .withColumn("carried_on", F.lag("closes_on").over(along_chain()))
+        .withColumn("renewed", F.lead("contract_id").over(along_chain()).isNotNull())
+    )
+
+
+def _falls_in_month(day: str, today: date) -> Column:
+    return (F.col("month") == F.trunc(day, "month")) & (F.col(day) <= today)
 
 
 def _spend_by_days(

@@ -105,8 +105,15 @@ def portfolio_contracts(tables: BillingTables, *extra: str) -> DataFrame:
 
 def portfolio_rows(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
     """Usage once per price version in force and covering contract, at that one's discounts."""
-    contracts = with_discount_lists(contracts, tables.read("contract_discounts"))
-    pairs = skew_safe_join(pricing.billable(usage), contracts, ["account_id"])
+    discounts = tables.read("contract_discounts")
+    return charged_rows(usage, tables, with_discount_lists(contracts, discounts))
+
+
+def charged_rows(
+    usage: DataFrame, tables: BillingTables, contracts: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """``portfolio_rows`` for contracts that bring their discounts, and maybe their row ``counts``."""
+    pairs = skew_safe_join(pricing.billable(usage), contracts, ["account_id"], counts=counts)
     return charged(pricing.at_list_price(pairs, list_versions(tables)))
 
 

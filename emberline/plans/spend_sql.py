@@ -73,12 +73,12 @@ contracts AS (
     SELECT *, contract_start + 365 * contract_years AS contract_end,
            contract_amount_usd::DECIMAL(26,8) AS pool
     FROM contract_terms
-    WHERE contract_start IS NOT NULL AND contract_years BETWEEN 1 AND 7000
+    WHERE contract_start IS NOT NULL AND contract_years > 0
       AND isfinite(contract_amount_usd) AND contract_amount_usd > 0
       AND isfinite(expected_annual_dbu_usd) AND expected_annual_dbu_usd > 0)"""
 
 # ``charged`` has one row per valid contract and priced row; ``curves`` one per contract and day.
-CHARGED = f"""{PRICED}, {CONTRACTS},
+CHARGES = f"""{CONTRACTS},
 covered AS (
     FROM listed JOIN contracts USING (account_id)
     WHERE usage_date BETWEEN contract_start AND contract_end),
@@ -96,6 +96,8 @@ curves AS (
     LEFT JOIN (SELECT contract_id, usage_date, sum(cost) AS cost FROM charged GROUP BY ALL)
     USING (contract_id, usage_date))"""
 
+CHARGED = f"{PRICED}, {CHARGES}"
+
 # The price list with all updates applied.
 REVISED_PRICES = """
 winning_updates AS (

@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources import files
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 # No result depends on these settings; they only make jobs start and run faster.
@@ -112,3 +113,19 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def each_in_turn(
+    spark: SparkSession, action: Callable[[S], T], items: Iterable[S], at_once: int
+) -> Iterator[Iterator[T]]:
+    """The results of an action on each item, in order, with several under way at a time.
+
+    Leaving the block early calls off the actions that have not begun.
+    """
+    threads = ThreadPoolExecutor(at_once)
+    try:
+        running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield (result.result() for result in running)
+    finally:
+        threads.shutdown(cancel_futures=True)

@@ -1,11 +1,15 @@
 """Parsing the raw lines of billing export files."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
 from emberline.operators.ranking import latest_per_key
 from emberline.operators.sizes import spread_if_small
+from emberline.sources.json_members import only_members
 from emberline.sources.schemas import SCHEMAS
 
 # The members of a line, which mean the same as in usage_records. Others are ignored.
@@ -30,17 +34,24 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """Turn every line into a record, or else say why it is not ``accepted``.
 
     A line is accepted if its body is exactly one JSON object whose members have the declared
-    types. Nothing is coerced: the text "12" is not a number. A rejected line keeps its file name
-    and body, and has a ``reason`` that names every faulty member. No line makes the job fail.
+    types. Other members may hold anything. Nothing is coerced: the text "12" is not a number. A
+    rejected line keeps its file name and body, and has a ``reason`` that names every faulty member.
+    No line makes the job fail.
     """
     kinds = {name: SCHEMAS["usage_records"][name].dataType for name in RECORD_COLUMNS}
     as_members = "struct<" + ", ".join(f"{name}: variant" for name in kinds) + ">"
     is_sealed = F.try_variant_get("parsed", "$[1]", "bigint") == F.xxhash64("body")
     members = F.when(is_sealed, F.try_variant_get("parsed", "$[0]", as_members))
+    # The few lines that the parser refuses, or reads only to a double's precision, are looked at again.
+    decimals = {name: kind for name, kind in kinds.items() if isinstance(kind, DecimalType)}
+    is_inexact = [F.schema_of_variant(f"members.{name}") == "DOUBLE" for name in decimals]
+    reduced = F.try_parse_json(only_members(F.col("body"), kinds, decimals))
+    again = F.when(reduce(or_, is_inexact, F.isnull("members")), F.try_variant_get(reduced, "$", as_members))
     typed = (
         spread_if_small(lines)
         .withColumn("parsed", _parsed_with_seal("body"))
         .withColumn("members", members)
+        .withColumn("members", again.otherwise(F.col("members")))
         .withColumns({name: _typed(f"members.{name}", kind) for name, kind in kinds.items()})
     )
 

@@ -83,6 +83,11 @@ SCHEMAS = {
         purchased_on=DateType(),
         amount_usd=DoubleType(),
     ),
+    "discount_ladder": _struct(
+        term_years=IntegerType(),
+        min_annual_usd=DoubleType(),
+        discount_pct=FRACTION,
+    ),
     "accounts": _struct(
         account_id=LongType(),
         parent_account_id=LongType(),

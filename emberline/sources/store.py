@@ -4,27 +4,31 @@ Overwriting Parquet in place leaves a mix of old and new files when a job stops
 every write goes to a new folder, and a commit then publishes one small file that lists the live
 folders together with the job's progress::
 
-    <path>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <path>/_commits/<number>.json
+    <path>/_versions/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <path>/_commits/<thousand>/<number>.json
 
 Whatever an unfinished run wrote is never listed, so a rerun starts from the last commit. Nothing
-is ever deleted; ``superseded`` names what may go. A store has one writer at a time.
+is ever deleted; ``superseded`` names what may go. A store has one writer at a time. Readers of
+Parquet skip names that begin with an underscore, and so cannot mix versions by accident.
 """
 
 import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.operators.sizes import gathered_by
+from emberline.operators.lookups import covering_ranges, in_ranges, prefiltered
+from emberline.operators.ranking import latest_per_key
+from emberline.operators.sizes import gathered_by, source_bytes
 from emberline.session import scratch_folder, setting, side_by_side
 from emberline.sources import files
 
@@ -32,6 +36,12 @@ logger = logging.getLogger(__name__)
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# So many appends of one tier are merged into one of the next. The live folders then stay few, and
+# a row is rewritten only once per tier.
+APPENDS_PER_TIER = 8
+
+_CHANGE_ORDER = ("change_version", "change_is_live")
+
 
 class OutputInUse(ValueError):
     """The output folder holds the tables of another job, or rows priced in another way."""
@@ -39,11 +49,20 @@ class OutputInUse(ValueError):
 
 @dataclass(frozen=True)
 class Write:
-    """A planned change to a table. ``run`` writes the files and returns the live folders."""
+    """A planned change to a table.
+
+    ``stage`` writes the files, once, and returns their folders. ``keeps`` says whether a folder that
+    is live so far stays so.
+    """
 
     table: "StoredTable"
     schema: StructType
-    run: Callable[[], list[str]]
+    stage: Callable[[], list[str]]
+    keeps: Callable[[str], bool]
+
+    def staged_rows(self) -> DataFrame:
+        """The new rows as read back from their files, before they are committed."""
+        return self.table.read_folders(self.stage(), self.schema)
 
 
 class Store:
@@ -52,9 +71,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._log = f"{self.path}/_commits"
-        commits = files.list_names(spark, self._log)
-        last = json.loads(files.read_text(spark, f"{self._log}/{commits[-1]}")) if commits else {}
+        last = self._last_commit()
         self.version: int = last.get("version", 0)
         self.progress: dict[str, Any] = last.get("progress", {})
         self.contents: dict[str, dict[str, Any]] = last.get("contents", {})
@@ -71,25 +88,30 @@ class Store:
             raise OutputInUse(f"{output} holds {store.progress['owner']}, not {owner}")
         return store
 
-    def table(self, name: str, partition_by: str | None = None) -> "StoredTable":
-        """A table by name. ``partition_by`` matters only until the table has been written."""
-        stored = self.contents.get(name, {})
-        return StoredTable(self, name, stored.get("partition_by", partition_by))
+    def table(
+        self, name: str, partition_by: str | None = None, keys: Sequence[str] = ()
+    ) -> "StoredTable | KeyedTable":
+        """A table by name. The other arguments matter only until the table has been written."""
+        stored = self.contents.get(name, {"partition_by": partition_by, "keys": list(keys)})
+        kind = KeyedTable if stored["keys"] else StoredTable
+        return kind(self, name, stored["partition_by"], stored["keys"])
 
     def commit(self, *writes: Write, **progress: Any) -> None:
         """Carry out the writes, then publish them and note ``progress``, all in one step."""
-        written = side_by_side(self.spark, [write.run for write in writes])
+        side_by_side(self.spark, [write.stage for write in writes])
         contents = self.contents | {
             write.table.name: {
                 "schema": write.schema.jsonValue(),
                 "partition_by": write.table.partition_by,
-                "folders": folders,
+                "keys": write.table.keys,
+                "folders": [*filter(write.keeps, write.table.folders), *write.stage()],
             }
-            for write, folders in zip(writes, written, strict=True)
+            for write in writes
         }
         version, progress = self.version + 1, self.progress | progress
         record = json.dumps({"version": version, "progress": progress, "contents": contents})
-        files.publish_text(self.spark, self._log, f"{version:012d}.json", record)
+        log = f"{self.path}/_commits/{version // 1000:09d}"
+        files.publish_text(self.spark, log, f"{version:012d}.json", record)
         self.version, self.progress, self.contents = version, progress, contents
         names = ", ".join(write.table.name for write in writes)
         logger.info("Committed version %d of %s: %s", version, self.path, names)
@@ -99,28 +121,46 @@ class Store:
         self.commit(*[self.table(name).replace(rows) for name, rows in tables.items()])
 
     def compact(self) -> None:
-        """Merge what appends have left in many small folders. No row changes."""
+        """Merge what appends and upserts have left in several folders. No row changes."""
         merges = [self.table(name).compact() for name in self.contents]
         self.commit(*filter(None, merges))
 
+    def _last_commit(self) -> dict[str, Any]:
+        log = f"{self.path}/_commits"
+        for thousand in reversed(files.list_names(self.spark, log)):
+            if commits := files.list_names(self.spark, f"{log}/{thousand}"):
+                return json.loads(files.read_text(self.spark, f"{log}/{thousand}/{commits[-1]}"))
+        return {}
+
 
 class StoredTable:
     """One table of a store. A partition column holds dates or whole numbers, never null."""
 
-    def __init__(self, store: Store, name: str, partition_by: str | None):
+    def __init__(self, store: Store, name: str, partition_by: str | None, keys: list[str]):
         self.name = name
         self.partition_by = partition_by
+        self.keys = keys
         self._store = store
         self._spark = store.spark
-        self._path = f"{store.path}/{name}"
+        self._path = f"{store.path}/_versions/{name}"
 
     @property
     def exists(self) -> bool:
         return self.name in self._store.contents
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise LookupError(f"No table {self.name} has been committed in {self._store.path}")
+        return StructType.fromJson(self._store.contents[self.name]["schema"])
+
+    @property
+    def folders(self) -> list[str]:
+        return self._store.contents[self.name]["folders"] if self.exists else []
+
     def partitions_from(self, first: date | None) -> list[str]:
         """The stored partitions from the date ``first`` on, as text; none without a date."""
-        stored = {_partition_of(folder) for folder in self._folders()}
+        stored = {_partition_of(folder) for folder in self.folders}
         return sorted(day for day in stored if first is not None and day >= str(first))
 
     def partitions_in(self, rows: DataFrame) -> list[str]:
@@ -128,54 +168,50 @@ class StoredTable:
         return [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that make up the table, or the given partitions of it."""
-        return [
-            f"{self._path}/{folder}"
-            for folder in self._folders()
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        """The Parquet folders that make up the table, or the given partitions of it."""
+        return [f"{self._path}/{folder}" for folder in self._folders_of(partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later commits do not change it."""
-        if not self.exists:
-            raise LookupError(f"No table {self.name} has been committed in {self._store.path}")
-        schema = StructType.fromJson(self._store.contents[self.name]["schema"])
-        paths = self.paths(partitions)
-        if not paths:
+        return self.read_folders(self._folders_of(partitions), self.schema)
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         # Left alone, Spark starts one task per folder just to list its files.
         with setting(self._spark, LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
-            return reader.parquet(*paths).select(*schema.names)
+            rows = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame) -> Write:
-        return Write(self, rows.schema, lambda: self._write(rows))
+        return Write(self, rows.schema, self._staging(rows), lambda _: False)
 
     def append(self, rows: DataFrame) -> Write:
-        return Write(self, rows.schema, lambda: self._folders() + self._write(rows))
+        if not self.folders:
+            return self.replace(rows)
+        tier, merged = self._full_tiers()
+        stage = self._staging(rows.unionByName(self.read_folders(merged, rows.schema)), tier)
+        return Write(self, rows.schema, stage, lambda folder: folder not in merged)
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> Write:
         """Replace the partitions that ``rows`` fall in, and empty any others in ``cleared``."""
-
-        def run() -> list[str]:
-            written = self._write(rows)
-            replaced = {*map(_partition_of, written), *cleared}
-            return [old for old in self._folders() if _partition_of(old) not in replaced] + written
-
-        return Write(self, rows.schema, run)
+        stage = self._staging(rows)
+        replaced = cache(lambda: {*map(_partition_of, stage()), *cleared})
+        return Write(self, rows.schema, stage, lambda old: _partition_of(old) not in replaced())
 
     def compact(self) -> Write | None:
         """Rewrite the partitions, or the unpartitioned table, that lie in more than one folder."""
         if self.partition_by is None:
-            scattered = len(self._folders()) > 1
+            scattered = len(self.folders) > 1
             return self.replace(self.read().hint("rebalance")) if scattered else None
-        folders = Counter(map(_partition_of, self._folders()))
+        folders = Counter(map(_partition_of, self.folders))
         partitions = [partition for partition, count in folders.items() if count > 1]
         return self.replace_partitions(self.read(partitions)) if partitions else None
 
     def superseded(self) -> list[str]:
         """Folders that the last commit does not use, for removal while no job is running."""
-        live = set(self._folders())
+        live = set(self.folders)
         partly_live = {folder.partition("/")[0] for folder in live} - live
         return [
             f"{self._path}/{folder}"
@@ -184,21 +220,103 @@ class StoredTable:
             if folder not in live
         ]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        if self.partition_by is None:
-            rows.write.parquet(f"{self._path}/{write}")
-            return [write]
-        writer = gathered_by(rows, self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._path}/{write}")
-        return self._partition_folders(write)
+    def _staging(self, rows: DataFrame, tier: int | None = None) -> Callable[[], list[str]]:
+        """A function that writes the rows once: as part of the base, or as an append of a tier."""
+        write = f"{_prefix(tier)}{uuid.uuid4().hex}"
+        # The changes to a keyed table are few, and always read together.
+        partitioned = self.partition_by is not None and (tier is None or not self.keys)
+
+        def stage() -> list[str]:
+            by = [self.partition_by] if partitioned else []
+            arranged = gathered_by(rows, *by) if partitioned else rows
+            if self.keys:
+                arranged = arranged.sortWithinPartitions(*by, *self.keys)
+            arranged.write.partitionBy(*by).parquet(f"{self._path}/{write}")
+            return self._partition_folders(write) if partitioned else [write]
+
+        return cache(stage)
+
+    def _full_tiers(self) -> tuple[int, list[str]]:
+        """The tier of the next append, and the folders of lower tiers that it takes in."""
+        tier, merged = 0, []
+        while True:
+            own = [folder for folder in self.folders if folder.startswith(_prefix(tier))]
+            if len({folder.partition("/")[0] for folder in own}) < APPENDS_PER_TIER - 1:
+                return tier, merged
+            tier, merged = tier + 1, merged + own
 
     def _partition_folders(self, write: str) -> list[str]:
         names = files.list_names(self._spark, f"{self._path}/{write}")
         return [f"{write}/{name}" for name in names]
 
-    def _folders(self) -> list[str]:
-        return self._store.contents[self.name]["folders"] if self.exists else []
+    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        return [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per key, in which changing a few rows costs only those rows.
+
+    Changes are appended beside the base, and override it when it is read. Keys are never null, and
+    the first is a whole number. Files are sorted by them, so that a lookup skips most of the data.
+    """
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        rows = self._current(lambda stored: stored)
+        if partitions is None:
+            return rows
+        return rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
+
+    def matching(self, wanted: DataFrame, *by: str) -> DataFrame:
+        """The rows that agree with one of ``wanted``, best cached, in the first keys ``by`` or all."""
+        by = list(by or self.keys)
+        near = in_ranges(F.col(by[0]), covering_ranges(wanted, by[0]))
+        rows = self._current(lambda stored: prefiltered(stored.where(near), wanted, *by))
+        return rows.join(wanted, by, "left_semi").select(*rows.columns)
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> Write:
+        """Take out the keys of ``removed``, and then put ``rows`` in the place of their keys."""
+        if not self.folders:
+            return self.replace(rows)
+        changes = rows.withColumn("change_is_live", F.lit(True))
+        if removed is not None:
+            gone = removed.select(*self.keys, F.lit(False).alias("change_is_live"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        schema = self._change_schema()
+        changes = changes.withColumn("change_version", F.lit(self._store.version)).select(
+            *(F.col(field.name).cast(field.dataType) for field in schema)
+        )
+        tier, merged = self._full_tiers()
+        if merged:
+            base, earlier = self._base(), self._changes()
+            if 2 * source_bytes(earlier) > source_bytes(base):
+                return self.replace(self._applied(base, earlier.union(changes)))
+            changes = changes.union(self.read_folders(merged, schema))
+            changes = latest_per_key(changes, self.keys, _CHANGE_ORDER)
+        return Write(self, self.schema, self._staging(changes, tier), lambda old: old not in merged)
+
+    def compact(self) -> Write | None:
+        """Fold all changes into the base, whose folders are then a plain Parquet table."""
+        return self.replace(self.read()) if self._change_folders() else None
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base = narrow(self._base())
+        return self._applied(base, narrow(self._changes())) if self._change_folders() else base
+
+    def _applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = latest_per_key(changes, self.keys, _CHANGE_ORDER).where("change_is_live")
+        return latest.drop(*_CHANGE_ORDER).unionByName(base.join(changes, self.keys, "left_anti"))
+
+    def _base(self) -> DataFrame:
+        return self.read_folders(sorted({*self.folders} - {*self._change_folders()}), self.schema)
+
+    def _changes(self) -> DataFrame:
+        return self.read_folders(self._change_folders(), self._change_schema())
+
+    def _change_folders(self) -> list[str]:
+        return [folder for folder in self.folders if not folder.startswith(_prefix(None))]
+
+    def _change_schema(self) -> StructType:
+        return self.schema.add("change_version", "long").add("change_is_live", "boolean")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -207,5 +325,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*blanks).limit(0)
 
 
+def _prefix(tier: int | None) -> str:
+    return "write=base-" if tier is None else f"write=tier{tier}-"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -18,6 +18,10 @@ MAX_BATCH_BYTES = 512 * 1024**3
 MAX_FILE_AGE = "36500d"
 
 
+class NotStreamable(ValueError):
+    """The table does not only grow, and so cannot be read as a stream."""
+
+
 class BillingTables:
     """The tables at one location. Only the columns that a job asks for have to exist.
 
@@ -47,6 +51,12 @@ class BillingTables:
     def stream(self, table: str, *columns: str) -> DataFrame:
         """Like ``read``, but as a stream of the files that land in the table."""
         declared, address = _declared(table, columns), self._address(table)
+        if not self._in_catalog and not self.is_plain_files(table):
+            self._loaded(table)
+            raise NotStreamable(
+                f"{self.location}/{table} is the output of a load, which replaces rows, and a stream "
+                "would count them again. Stream the folder that the load reads instead."
+            )
         if self._in_catalog or files.list_names(self.spark, address):
             self.read(table, *columns)  # Checks the schema, which an empty folder does not have.
         reader = self.spark.readStream.options(
@@ -66,6 +76,10 @@ class BillingTables:
     def usage_stream(self, *extra: str) -> DataFrame:
         return self.stream("usage_records", *PRICING_COLUMNS, *extra)
 
+    def is_plain_files(self, table: str) -> bool:
+        """Whether the table is a Parquet file or folder, rather than a view or a job's output."""
+        return not self._in_catalog and files.modified_at(self.spark, self._address(table)) is not None
+
     @property
     def _in_catalog(self) -> bool:
         return self.location.startswith(CATALOG_PREFIX)

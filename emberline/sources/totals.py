@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import cached
-from emberline.sources.store import StoredTable, Write
+from emberline.sources.store import KeyedTable, StoredTable, Write
 
 
 def combined(
@@ -28,16 +27,19 @@ def add_to_totals(
 ) -> Write:
     """Upsert ``increments``, which have one row per key, rewriting only partitions they fall in.
 
-    The partition column must be among the keys.
+    The partition column must be among the keys. The increments are read twice, so best cached.
     """
     if not table.exists:
         return table.replace(increments)
-    if table.partition_by is None:
-        return table.replace(combined(table.read(), increments, keys, greatest))
+    stored = table.read(table.partitions_in(increments))
+    return table.replace_partitions(combined(stored, increments, keys, greatest))
 
-    def run() -> list[str]:
-        with cached(increments):
-            stored = table.read(table.partitions_in(increments))
-            return table.replace_partitions(combined(stored, increments, keys, greatest)).run()
 
-    return Write(table, increments.schema, run)
+def raised_totals(
+    table: KeyedTable, increments: DataFrame, greatest: Sequence[str] = ()
+) -> DataFrame:
+    """The new totals of just the keys in ``increments``, which have one row each and are cached."""
+    if not table.exists:
+        return increments
+    stored = table.matching(increments).select(*increments.columns)
+    return combined(stored, increments, table.keys, greatest)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import month_of, utc_day
 from emberline.functions.money import as_doubles
+from emberline.operators.lookups import prefiltered
 from emberline.operators.pricing import total_cost
 from emberline.operators.running import block_bounds, running_cost, time_block
 from emberline.plans.spend import portfolio_contracts, portfolio_rows
-from emberline.session import materialize
 from emberline.sources.store import Store, Write
 from emberline.sources.tables import BillingTables
-from emberline.sources.totals import add_to_totals
 from emberline.streaming.runner import Batch, run_stream
 
 THRESHOLDS_PCT = (50, 80, 100)
@@ -39,22 +38,22 @@ def stream_budget_alerts(
     store = Store.at(spark, output, "budget-alerts", f"at {thresholds} percent")
     watch = _BudgetWatch(tables, store, thresholds)
     run_stream(tables.usage_stream("account_id", "ingested_at"), store, watch.changes, poll_seconds)
-    return as_doubles(watch.alerts.read().drop("month"))
+    return as_doubles(watch.alerts.read())
 
 
 class _BudgetWatch:
     """Keeps the alerts right even if files are not read in the order of their ingestion.
 
-    A ledger holds each contract's cost per instant, and a batch replays it from its own earliest
-    instant on. Batches that come in order replay nothing.
+    A ledger holds each contract's cost per instant, and a batch replays it for its own contracts,
+    from its own earliest instant on. Batches that come in order replay nothing.
     """
 
     def __init__(self, tables: BillingTables, store: Store, thresholds: list[int]):
         self.tables = tables
         self.thresholds = thresholds
         self.ledger = store.table("ledger", partition_by="month")
-        self.known_spend = store.table("known_spend")
-        self.alerts = store.table("alerts", partition_by="month")
+        self.known_spend = store.table("known_spend", keys=["contract_id"])
+        self.alerts = store.table("alerts", keys=ALERT_KEY)
 
     def changes(self, batch: Batch) -> Iterator[Write]:
         contracts = portfolio_contracts(self.tables)
@@ -62,41 +61,49 @@ class _BudgetWatch:
         arrivals = batch.keep(_cost_per(priced, "ingested_at"))
         micros, month = F.unix_micros("ingested_at"), month_of(utc_day("ingested_at"))
         yield self.ledger.append(arrivals.withColumn("month", month))
-        yield add_to_totals(self.known_spend, _cost_per(arrivals), ["contract_id"])
 
         first, last, first_month = arrivals.agg(F.min(micros), F.max(micros), F.min(month)).first()
         span = timedelta(microseconds=0 if first is None else last - first)
         if not self.alerts.exists:
-            yield self.alerts.replace(self._first_reached(arrivals, contracts, span))
+            yield self.known_spend.upsert(_cost_per(arrivals))
+            yield self.alerts.upsert(self._first_reached(batch, arrivals, contracts, span))
         elif first is not None:
+            touched = batch.keep(arrivals.select("contract_id").distinct())
             recent = self.ledger.read(self.ledger.partitions_from(first_month)).drop("month")
-            entries = batch.keep(self._replay(recent, arrivals, first))
-            months = self.alerts.partitions_from(first_month)
-            settled = self.alerts.read().where(F.unix_micros("alerted_at") < first)
-            raised = self._first_reached(entries, contracts, span).join(settled, ALERT_KEY, "anti")
-            rewritten = settled.where(F.col("month") >= first_month).unionByName(raised)
-            yield self.alerts.replace_partitions(rewritten, cleared=months)
-
-    def _replay(self, ledger: DataFrame, arrivals: DataFrame, first_micros: int) -> DataFrame:
-        """The ledger from the first arrival on, with the arrivals in their places."""
-        replayed = ledger.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(first_micros)))
+            entries = batch.keep(self._replay(recent, touched, arrivals, first))
+            yield self.known_spend.upsert(_cost_per(entries))
+
+            earlier = batch.keep(self.alerts.matching(touched, "contract_id"))
+            is_settled = F.unix_micros("alerted_at") < first
+            raised = self._first_reached(batch, entries, contracts, span)
+            yield self.alerts.upsert(
+                raised.join(earlier.where(is_settled), ALERT_KEY, "anti"),
+                removed=earlier.where(~is_settled),
+            )
+
+    def _replay(
+        self, ledger: DataFrame, touched: DataFrame, arrivals: DataFrame, first_micros: int
+    ) -> DataFrame:
+        """The touched contracts' ledger from the first arrival on, with the arrivals in place."""
+        recent = ledger.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(first_micros)))
+        replayed = prefiltered(recent, touched, "contract_id").join(touched, "contract_id", "semi")
         # All spend that was known before enters as one entry, just ahead of the others.
         opening = (
-            self.known_spend.read()
+            self.known_spend.matching(touched)
             .union(replayed.select("contract_id", -F.col("contract_cost_usd")))
             .withColumn("ingested_at", F.timestamp_micros(F.lit(first_micros - 1)))
         )
         return _cost_per(opening.unionByName(replayed).unionByName(arrivals), "ingested_at")
 
     def _first_reached(
-        self, entries: DataFrame, contracts: DataFrame, span: timedelta
+        self, batch: Batch, entries: DataFrame, contracts: DataFrame, span: timedelta
     ) -> DataFrame:
         block = time_block(self.tables.spark, "ingested_at", span)
         entries = entries.withColumns({"block": block, "priced_rows": F.lit(1)})
         may_cross = [_reaches("ceiling", at) & ~_reaches("opening", at) for at in self.thresholds]
         blocks = block_bounds(entries, contracts).where(reduce(or_, may_cross))
         return (
-            running_cost(entries, materialize(blocks, "alert-blocks"), ["ingested_at"])
+            running_cost(entries, batch.keep(blocks), ["ingested_at"])
             .withColumn("threshold_pct", F.explode(F.lit(self.thresholds)))
             .where(_reaches("cumulative_usd", F.col("threshold_pct")))
             .groupBy(ALERT_KEY)
@@ -104,12 +111,11 @@ class _BudgetWatch:
                 F.min("ingested_at").alias("alerted_at"),
                 F.min_by("cumulative_usd", "ingested_at").alias("spent_usd"),
             )
-            .withColumn("month", month_of(utc_day("alerted_at")))
         )
 
 
 def _reaches(spend: str, threshold_pct: Column | int) -> Column:
-    return F.col(spend) * 100 >= F.col("pool") * threshold_pct
+    return (F.col(spend) > 0) & (F.col(spend) * 100 >= F.col("pool") * threshold_pct)
 
 
 def _cost_per(costs: DataFrame, *keys: str) -> DataFrame:

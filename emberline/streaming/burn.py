@@ -8,21 +8,19 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import month_of, utc_day
 from emberline.functions.money import as_doubles, total, total_or_zero
 from emberline.operators import curves
-from emberline.operators.contracts import pool, single_contract, term_literals
+from emberline.operators.contracts import remaining, single_contract, term_literals
 from emberline.operators.pricing import total_cost
 from emberline.plans.spend import contract_rows, list_rows, portfolio_contracts, portfolio_rollup
 from emberline.sources.store import Store, Write
 from emberline.sources.tables import BillingTables
-from emberline.sources.totals import add_to_totals, combined
+from emberline.sources.totals import raised_totals
 from emberline.streaming.runner import Batch, run_stream
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
-# Both numbers are built into stored output, and cannot be changed for a stream that has run.
+# This is built into the checkpoint, and cannot be changed for a stream that has run.
 CURVE_STATE_PARTITIONS = 4
-BALANCE_BUCKETS = 16
 
 BURN_PERIOD = "24 hours"
 BURN_STEP = "6 hours"
@@ -62,26 +60,22 @@ def stream_contract_balance(
 ) -> DataFrame:
     """Keep the spent and remaining balance of every contract with usage current.
 
-    The table is kept in buckets of contracts, and a batch rewrites only those that it changes.
+    A batch looks up and writes only the balances that it changes.
     """
     tables, store = BillingTables(spark, data), Store.at(spark, output, "contract-balances")
-    table = store.table("balances", partition_by="bucket")
+    table = store.table("balances", keys=["contract_id"])
     latest = ["latest_usage_date", "last_ingested_at"]
 
     def changes(batch: Batch) -> Iterator[Write]:
         contracts = portfolio_contracts(tables)
-        totals = _contract_totals(batch.rows, tables, contracts)
-        if table.exists:
-            stored = table.read(table.partitions_in(batch.keep(totals))).drop("remaining_usd")
-            totals = combined(stored, totals, ["contract_id", "bucket"], greatest=latest)
-        remaining = (pool() - F.col("spent_usd")).alias("remaining_usd")
-        balances = totals.join(contracts, "contract_id", "left").select(
-            "contract_id", "priced_rows", "spent_usd", remaining, *latest, "bucket"
-        )
-        yield table.replace_partitions(balances)
+        increments = batch.keep(_contract_totals(batch.rows, tables, contracts))
+        totals = raised_totals(table, increments, greatest=latest)
+        left = remaining(F.col("spent_usd")).alias("remaining_usd")
+        balances = totals.join(contracts, "contract_id", "left")
+        yield table.upsert(balances.select("contract_id", "priced_rows", "spent_usd", left, *latest))
 
     run_stream(tables.usage_stream("account_id", "ingested_at"), store, changes, poll_seconds)
-    return as_doubles(table.read().drop("bucket"))
+    return as_doubles(table.read())
 
 
 def stream_sliding_burn(
@@ -89,14 +83,14 @@ def stream_sliding_burn(
 ) -> DataFrame:
     """Keep each account's list cost over periods of 24 hours, which start every six hours."""
     tables, store = BillingTables(spark, data), Store.at(spark, output, "sliding-burn")
-    table = store.table("periods", partition_by="month")
+    table = store.table("periods", keys=["start_second", "account_id"])
 
     def changes(batch: Batch) -> Iterator[Write]:
-        periods = _burn_periods(list_rows(batch.rows, tables))
-        yield add_to_totals(table, periods, ["account_id", "period_start", "month"])
+        periods = batch.keep(_burn_periods(list_rows(batch.rows, tables)))
+        yield table.upsert(raised_totals(table, periods, greatest=["period_start"]))
 
     run_stream(tables.usage_stream("account_id", "usage_start_time"), store, changes, poll_seconds)
-    return as_doubles(table.read().drop("month"))
+    return as_doubles(table.read().drop("start_second"))
 
 
 def _curve_so_far(daily: DataFrame, contract: Contract) -> DataFrame:
@@ -115,16 +109,14 @@ def _curve_so_far(daily: DataFrame, contract: Contract) -> DataFrame:
         "usage_date",
         "daily_spend",
         "cumulative_spend",
-        (pool() - F.col("cumulative_spend")).alias("remaining_usd"),
+        remaining(F.col("cumulative_spend")).alias("remaining_usd"),
         curves.is_over_pace(F.col("usage_date")).alias("over_pace"),
     )
 
 
 def _contract_totals(usage: DataFrame, tables: BillingTables, contracts: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("contract_id"), F.lit(BALANCE_BUCKETS)).alias("bucket")
     spend = portfolio_rollup(usage, tables, contracts, latest=["ingested_at"])
     return spend.groupBy("contract_id").agg(
-        bucket,
         F.sum("priced_rows").alias("priced_rows"),
         total_cost().alias("spent_usd"),
         F.max("usage_date").alias("latest_usage_date"),
@@ -145,5 +137,5 @@ def _burn_periods(priced: DataFrame) -> DataFrame:
             F.sum("priced_rows").alias("priced_rows"),
             total_or_zero("list_cost_usd").alias("list_cost_usd"),
         )
-        .withColumn("month", month_of(utc_day("period_start")))
+        .withColumn("start_second", F.unix_seconds("period_start"))
     )

@@ -10,11 +10,13 @@ from emberline.functions.money import QUANTITY, as_doubles, or_zero
 from emberline.operators import pricing
 from emberline.operators.runs import RESOURCE_KEY, join_up_runs
 from emberline.plans.spend import price_for_contract
-from emberline.sources.store import Store, StoredTable, Write
+from emberline.sources.store import KeyedTable, Store, StoredTable, Write
 from emberline.sources.tables import BillingTables
 from emberline.streaming.runner import Batch, run_stream
 from emberline.terms import EXAMPLE_CONTRACT, Contract
 
+RUN_KEY = ("resource_id", "account_id", "run_start")
+
 
 def stream_priced_usage(
     spark: SparkSession,
@@ -48,32 +50,44 @@ def stream_long_runs(
 ) -> DataFrame:
     """Spot resources that were left running for ``hours`` or more without a break.
 
-    The table keeps short runs too, since a late record can join them into a long one. It is
-    partitioned by the month in which a run ends: a batch leaves alone the months before its
-    earliest record, whose runs it cannot reach.
+    Such runs are stored in ``long_runs``. The table ``runs`` has the short ones too, since a late
+    record can join them into a long one. A batch takes up only the runs that its records can reach.
     """
-    store = Store.at(spark, output, "long-runs")
+    store = Store.at(spark, output, "long-runs", f"of {hours} hours")
     seen = store.table("seen_records", partition_by="month")
-    table = store.table("runs", partition_by="month")
+    all_runs, long_runs = (store.table(name, keys=RUN_KEY) for name in ("runs", "long_runs"))
+    micros = F.unix_micros("run_end") - F.unix_micros("run_start")
+    is_long = micros >= hours * SECONDS_PER_HOUR * 10**6
 
     def changes(batch: Batch) -> Iterator[Write]:
         records = batch.keep(_first_deliveries(batch.rows, seen))
         yield seen.append(records.select("record_id", "ingested_on", "month"))
 
         pieces = records.selectExpr(*RESOURCE_KEY, "run_start", "run_end", "1L AS records", "dbus")
-        months = []
-        if table.exists:
-            (earliest,) = pieces.agg(F.min(month_of(utc_day("run_start")))).first()
-            months = table.partitions_from(earliest)
-            pieces = pieces.unionByName(table.read(months).select(*pieces.columns))
-        micros = F.unix_micros("run_end") - F.unix_micros("run_start")
-        runs = join_up_runs(pieces).withColumns(
-            {"hours": micros / (SECONDS_PER_HOUR * 10**6), "month": month_of(utc_day("run_end"))}
-        )
-        yield table.replace_partitions(runs, cleared=months)
+        reached = _within_reach(batch, all_runs, pieces) if all_runs.exists else pieces.limit(0)
+        runs = batch.keep(join_up_runs(pieces.unionByName(reached)))
+        yield all_runs.upsert(runs, removed=reached)
+        yield long_runs.upsert(runs.where(is_long), removed=reached.where(is_long))
 
     run_stream(_metered_slices(BillingTables(spark, data)), store, changes, poll_seconds)
-    return as_doubles(table.read().where(F.col("hours") >= hours).drop("hours", "month"))
+    return as_doubles(long_runs.read())
+
+
+def _within_reach(batch: Batch, runs: KeyedTable, pieces: DataFrame) -> DataFrame:
+    """The stored runs that touch the time from their resource's first new piece to its last."""
+    spans = batch.keep(
+        pieces.groupBy(*RESOURCE_KEY).agg(
+            F.min("run_start").alias("span_start"), F.max("run_end").alias("span_end")
+        )
+    )
+    (earliest,) = spans.agg(F.unix_micros(F.min("span_start"))).first()
+    return batch.keep(
+        runs.matching(spans, *RUN_KEY[:2])
+        .where(F.col("run_end") >= F.timestamp_micros(F.lit(earliest)))
+        .join(spans, list(RESOURCE_KEY))
+        .where("run_end >= span_start AND run_start <= span_end")
+        .drop("span_start", "span_end")
+    )
 
 
 def _metered_slices(tables: BillingTables) -> DataFrame:

@@ -29,12 +29,12 @@ def stream_feed_to_spend(
 ) -> DataFrame:
     """Stream raw export lines through to daily spend; a re-sent record replaces its old cost.
 
-    A line that is newer than its record's last one adds its cost to its day, and is logged with
-    that cost. Exactly the logged cost is taken off again when the next line replaces it.
+    A line that is newer than its record's last one adds its cost to its day, and is kept with
+    that cost. Exactly the kept cost is taken off again when the next line replaces it.
     """
     tables = BillingTables(spark, data)
     store = Store.at(spark, output, "feed-spend", contract.pricing_basis)
-    log, daily = store.table("applied_lines"), store.table("daily_spend")
+    kept, daily = store.table("latest_lines", keys=["record_id"]), store.table("daily_spend")
 
     def changes(batch: Batch) -> Iterator[Write]:
         lines = batch.keep(feed.parse_feed(batch.rows))
@@ -42,14 +42,14 @@ def stream_feed_to_spend(
 
         latest = feed.latest_records(feed.accepted_records(lines))
         applied = movements = batch.keep(_charges(latest, tables, contract))
-        if log.exists:
-            current = batch.keep(feed.latest_records(log.read().join(latest, "record_id", "semi")))
+        if kept.exists:
+            current = batch.keep(kept.matching(applied))
             applied = feed.newer_than(applied, current)
             reversals = current.join(applied, "record_id", "semi").withColumns(
                 {name: -F.col(name) for name in CHARGE_COLUMNS}
             )
             movements = applied.unionByName(reversals)
-        yield log.append(applied)
+        yield kept.upsert(applied)
 
         spend = pricing.rows_and_cost(movements, "usage_date")
         if daily.exists:

@@ -1,7 +1,7 @@
 """Running a stream into a store, with every micro-batch applied exactly once.
 
 Usage can arrive months late, so no watermark could ever close a day. State that would then grow
-without end is kept in the store's tables, of which a batch rewrites only the part it touches.
+without end is kept in the store's tables, of which a batch writes only the part it changes.
 Spark's state store is used where the calendar bounds the state.
 """
 

@@ -1,5 +1,6 @@
 """The terms of a single prepaid contract, checked once and bound to queries as literals."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -11,10 +12,6 @@ DAYS_PER_YEAR = 365
 DAYS_PER_BURN_MONTH = 30
 CONTRACT_UNIT = "DBU"
 
-# Amounts outside this range cannot be held as exact money (see functions.money).
-SMALLEST_AMOUNT_USD = 1e-8
-LARGEST_AMOUNT_USD = 1e17
-
 # Where each kind of list price sits in the price list.
 PRICE_FIELDS = {"published": "pricing.default", "promotional": "pricing.effective_list.default"}
 
@@ -68,8 +65,12 @@ class Contract:
 
     @property
     def end(self) -> date:
-        """The last day that draws on the pool. A contract year has 365 days, leap year or not."""
-        return self.start + timedelta(days=DAYS_PER_YEAR * self.years)
+        """The last day that draws on the pool. A contract year has 365 days, leap year or not.
+
+        A contract that outlasts Python's calendar covers all of it.
+        """
+        days = min(DAYS_PER_YEAR * self.years, (date.max - self.start).days)
+        return self.start + timedelta(days=days)
 
     @property
     def pricing_basis(self) -> str:
@@ -82,8 +83,7 @@ class Contract:
 
     def _problems(self) -> list[str]:
         has_start = type(self.start) is date
-        most_years = (date.max - (self.start if has_start else date.min)).days // DAYS_PER_YEAR
-        has_years = type(self.years) is int and 0 < self.years <= most_years
+        has_years = type(self.years) is int and self.years > 0
         checks = [
             ("contract_start", self.start, has_start, "a date (YYYY-MM-DD)"),
             ("contract_years", self.years, has_years, "a positive whole number of years"),
@@ -125,7 +125,7 @@ def _converted(text: str | None, convert: Callable[[str], Any]) -> Any:
 
 def _is_amount(value: Any) -> bool:
     is_number = isinstance(value, int | float | Decimal) and not isinstance(value, bool)
-    return is_number and SMALLEST_AMOUNT_USD <= float(value) <= LARGEST_AMOUNT_USD
+    return is_number and 0 < float(value) < math.inf
 
 
 def _is_fraction(value: Any) -> bool:

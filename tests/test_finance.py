@@ -2,8 +2,9 @@ from datetime import timedelta
 
 import pytest
 
-from emberline.plans import finance
+from emberline.plans import balances, finance
 from tests.billing import contract, day, instant, price, usage, values, write_tables
+from tests.messy import messy_rows
 
 
 def test_liability_rises_with_payments_and_falls_with_use_and_expiry(spark, tmp_path):
@@ -24,6 +25,19 @@ def test_liability_rises_with_payments_and_falls_with_use_and_expiry(spark, tmp_
     assert months[12:] == [(20, 0, 0, 0, 20, 0, 0)]
 
 
+def test_liability_with_rollover_reconciles_with_the_chains_of_renewals(spark, tmp_path):
+    data = write_tables(tmp_path, **messy_rows() | {"top_ups": []})
+    books = finance.prepaid_liability(spark, data, today=day("2035-01-01"), rollover=True)
+    books = books.orderBy("month").toArrow().to_pandas().set_index("month")
+    chains = balances.renewal_rollover(spark, data).toArrow().to_pandas().sum()
+    assert chains.carried_in_usd > 0
+    assert books.overage_usd.sum() == pytest.approx(chains.overage_usd)
+    assert books.expired_usd.sum() == pytest.approx(chains.unused_usd - chains.carried_in_usd)
+    assert [*books.opening_usd, 0] == pytest.approx([0, *books.closing_usd])
+    moved = books.eval("opening_usd + signed_usd - consumed_usd - expired_usd")
+    assert list(moved) == pytest.approx(list(books.closing_usd), abs=1e-6)
+
+
 def test_invoice_lines_add_up_to_the_invoice(spark, tmp_path):
     units = {"A": 33.4, "B": 33.4, "C": 33.45, "D": -0.25}
     data = write_tables(

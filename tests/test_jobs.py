@@ -3,12 +3,14 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from emberline.functions.money import as_doubles
-from emberline.jobs import incremental, jobs_sql, loads, refresh
-from emberline.plans import dashboard, dashboard_sql
+from emberline.jobs import cycle, incremental, jobs_sql, loads, refresh
+from emberline.plans import balances, balances_sql, dashboard, dashboard_sql
 from emberline.sources.store import OutputInUse, Store
-from emberline.sources.tables import BillingTables
+from emberline.sources.tables import BillingTables, NotStreamable
+from emberline.sources.views import default_prefix
 from emberline.terms import EXAMPLE_CONTRACT
 from tests.billing import add_file, body, day, instant, line, price, usage, values, write_tables
 from tests.comparison import assert_matches_sql
@@ -20,6 +22,8 @@ def test_refresh_replaces_all_datasets_or_none(spark, tmp_path, messy, output):
     refresh.dashboard_refresh(spark, earlier, output)
     with stopped():
         refresh.dashboard_refresh(spark, messy, output)
+    views = default_prefix(Store(spark, output))
+    assert values(spark.table(f"{views}_kpis"), "spent_to_date_usd") == [(1,)]
     assert Store(spark, output).table("kpis").read().first().spent_to_date_usd == 1
 
     refresh.dashboard_refresh(spark, messy, output)
@@ -32,6 +36,32 @@ def test_refresh_replaces_all_datasets_or_none(spark, tmp_path, messy, output):
         "detail": dashboard_sql.DETAIL_TOP100,
     }.items():
         assert_matches_sql(store.table(name).read(), statement, messy)
+        by_name = spark.newSession().table(f"{views}_{name}")
+        assert_matches_sql(by_name, statement, messy)
+        assert all(f"/{name}/" in path for path in by_name.inputFiles())
+    for path in (output, f"{output}/kpis"):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(path)
+
+
+def test_a_billing_cycle_that_stopped_at_any_step_is_simply_run_again(spark, messy, output):
+    for commits_before in (2, 4):
+        with stopped(commits_before=commits_before):
+            cycle.billing_cycle_run(spark, messy, output, views="cycle")
+    result = cycle.billing_cycle_run(spark, messy, output, views="cycle")
+    assert_matches_sql(result, jobs_sql.BILLING_CYCLE_RUN, messy)
+    assert values(spark.table("cycle_kpis"), "contract_id") == values(result, "contract_id")
+
+
+def test_validated_terms_and_loaded_usage_feed_a_report_but_no_stream(spark, messy, tmp_path):
+    loads.contract_terms_validation(spark, messy, f"{tmp_path}/contract_terms")
+    loads.usage_table_load(spark, messy, f"{tmp_path}/usage_records")
+    for table in ("list_prices", "contract_discounts"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{messy}/{table}.parquet")
+    rolled = balances.renewal_rollover(spark, str(tmp_path))
+    assert_matches_sql(rolled, balances_sql.RENEWAL_ROLLOVER, messy)
+    with pytest.raises(NotStreamable, match="output of a load"):
+        BillingTables(spark, tmp_path).usage_stream()
 
 
 def test_usage_is_stored_unchanged(spark, messy, output):
@@ -84,7 +114,7 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
         return values(loads.usage_feed_merge(spark, data, output), "usage_quantity", "outcome")
 
     assert merged() == [(1, "kept"), (2, "kept"), (30, "updated")]
-    january = Store(spark, output).table("usage_records").paths(["2025-01-01"])
+    loaded = Store(spark, output).table("usage_records").paths()
     moved, stale = body(2, usage_date="2025-05-01", usage_quantity=20), body(3, usage_quantity=99)
     add_file(data, "usage_feed", [line(moved), line(stale), line(body(4, usage_quantity=None))])
     with stopped():
@@ -92,7 +122,7 @@ def test_later_feeds_merge_into_the_stored_usage(spark, tmp_path, output):
     assert merged() == [(None, "inserted"), (1, "kept"), (20, "updated"), (30, "kept")]
     assert merged() == [(None, "kept"), (1, "kept"), (20, "kept"), (30, "kept")]
     store = Store(spark, output)
-    assert store.table("usage_records").paths(["2025-01-01", "2025-02-01"]) == january
+    assert store.table("usage_records").paths()[: len(loaded)] == loaded
     assert store.table("quarantine").read().count() == 1
 
 
@@ -138,6 +168,19 @@ def test_a_late_row_rewrites_only_its_own_month(spark, tmp_path, output):
     assert table.paths(["2025-02-01"]) == february
 
 
+def test_a_later_file_counts_once_however_old_its_rows_are(spark, tmp_path, output):
+    first = usage("2025-01-05", 10)
+    data = write_tables(tmp_path, usage_records=[first])
+    incremental.incremental_daily_refresh(spark, data, output)
+    add_file(data, "usage_records", [first, usage("2025-01-05", 20), usage("2025-01-04", 30)])
+    for _ in range(2):
+        table = incremental.incremental_daily_refresh(spark, data, output)
+        assert values(table, "contract_cost_usd", "last_load") == [(30, 1), (40, 1)]
+        for file in (tmp_path / "usage_records.parquet").iterdir():
+            file.touch()
+    assert dashboard.kpis(spark, data).first().spent_to_date_usd == 70
+
+
 def test_an_output_is_not_shared_between_jobs_or_ways_of_pricing(spark, empty, output):
     incremental.load_daily_spend(spark, empty, output)
     incremental.load_daily_spend(spark, empty, output, replace(EXAMPLE_CONTRACT, amount_usd=5))
@@ -147,9 +190,8 @@ def test_an_output_is_not_shared_between_jobs_or_ways_of_pricing(spark, empty, o
         loads.price_list_merge(spark, empty, output)
 
 
-def test_backfill_goes_on_after_the_last_completed_month(spark, messy, output, monkeypatch):
-    with monkeypatch.context() as patch, stopped(commits_before=2):
-        patch.setattr(incremental, "BYTES_PER_COMMIT", 1)
+def test_backfill_goes_on_after_the_last_completed_month(spark, messy, output):
+    with stopped(commits_before=2):
         incremental.backfill_priced_months(spark, messy, output)
     completed = Store(spark, output).table("priced_usage").paths()
     assert [path.rpartition("=")[2] for path in completed] == ["2025-01-01", "2025-02-01"]

@@ -11,7 +11,7 @@ from emberline.models.anomalies import spend_anomaly_explanations
 from emberline.models.forecasts import group_spend_forecast
 from emberline.models.imputation import missing_group_imputation
 from emberline.models.overrun import overrun_risk
-from emberline.models.renewals import DiscountLadder, renewal_sizing
+from emberline.models.renewals import renewal_backtest, renewal_sizing
 from emberline.models.segments import workload_mix_segments
 from emberline.plans.spend_sql import CHARGED, PRICED, TODAY
 from emberline.terms import EXAMPLE_TODAY
@@ -93,7 +93,7 @@ def test_overrunners_get_higher_risk(spark, samples):
     assert known.risk.mean() == pytest.approx(known.overran.mean(), abs=0.1)
 
 
-def test_risk_is_ranked_sensibly_before_any_contract_has_finished(spark, tmp_path):
+def test_risk_is_ranked_sensibly_before_any_contract_has_finished(spark, tmp_path, caplog):
     data = write_tables(
         tmp_path,
         usage_records=[usage(on) for on in days_until_today(181)],
@@ -105,7 +105,7 @@ def test_risk_is_ranked_sensibly_before_any_contract_has_finished(spark, tmp_pat
         ],
     )
     risks = dict(values(overrun_risk(spark, data), "contract_id", "risk"))
-    assert risks.keys() == {1, 2, 3}
+    assert risks.keys() == {1, 2, 3} and "starting weights" in caplog.text
     assert risks[1] > 0.9 > 0.1 > risks[2] > risks[3]
 
 
@@ -222,9 +222,12 @@ def test_lasting_departures_are_found_and_explained(spark, tmp_path):
     assert [row.pct_of_change for row in found] == pytest.approx([100] * 6, abs=3)
 
 
-@pytest.fixture(scope="module")
-def renewing(tmp_path_factory):
-    """Accounts that are steady, erratic, growing, idle, left with money, and without discount."""
+def rung(years, least, fraction):
+    return {"term_years": years, "min_annual_usd": least, "discount_pct": exact(fraction)}
+
+
+def renewing(folder, *rungs):
+    """Accounts that are steady, erratic, growing, idle, left with money, and without a contract."""
     days = days_until_today(360)
     daily_units = {
         1: [100] * 360,
@@ -235,37 +238,39 @@ def renewing(tmp_path_factory):
     }
     top_up = {"top_up_id": 1, "contract_id": 5, "purchased_on": days[9], "amount_usd": 5000}
     return write_tables(
-        tmp_path_factory.mktemp("renewing"),
+        folder,
         usage_records=[
             usage(on, quantity, account_id=account)
             for account, quantities in daily_units.items()
             for on, quantity in zip(days, quantities, strict=True)
         ],
-        contract_terms=[contract(n, "2026-06-30", 28_800, account_id=n) for n in range(1, 7)],
+        contract_terms=[contract(n, "2026-06-30", 28_800, account_id=n) for n in range(1, 6)],
         contract_discounts=[
-            {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(fraction)}
-            for n, fraction in enumerate([0.2] * 5 + [20], 1)
+            {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(0.2)}
+            for n in range(1, 6)
         ],
         top_ups=[top_up, top_up],
+        discount_ladder=[rung(1, 1000, 0.2), rung(1, 1000, 0.2), rung(2, 0, None), *rungs],
     )
 
 
-def test_renewals_follow_demand_its_uncertainty_and_the_balance_left(spark, renewing):
-    offers = renewal_sizing(spark, renewing, ladder=DiscountLadder(0, 0)).orderBy("account_id")
-    steady, erratic, growing, idle, topped_up, undiscounted = offers.collect()
+def test_renewals_follow_demand_its_uncertainty_and_the_balance_left(spark, tmp_path):
+    offers = renewal_sizing(spark, renewing(tmp_path)).orderBy("account_id")
+    steady, erratic, growing, idle, topped_up, new = offers.collect()
     assert steady.next_start == day("2027-07-01")
     assert (steady.term_years, steady.discount_pct) == (1, 0.2)
-    assert steady.annual_list_demand_usd == erratic.annual_list_demand_usd == 36_500
+    assert steady.annual_list_demand_usd == 36_500
+    assert erratic.annual_list_demand_usd == pytest.approx(36_500, rel=0.03)
     yearly = [offer.pool_usd / offer.term_years for offer in (erratic, steady, growing)]
     assert yearly[0] < yearly[1] < 0.8 * 36_500 < yearly[2]
     assert (steady.carried_in_usd, topped_up.carried_in_usd) == (0, 5000)
     assert topped_up.prepay_usd == pytest.approx(steady.prepay_usd - 5000)
-    for pointless in (idle, undiscounted):
-        assert (pointless.term_years, pointless.pool_usd) == (None, 0)
+    assert (idle.term_years, idle.pool_usd) == (None, 0)
+    assert new[1:] == (None, *steady[2:])
 
 
-def test_the_recommended_pool_is_the_best_in_a_simulation(spark, renewing):
-    steady = renewal_sizing(spark, renewing).where("account_id = 1").first()
+def test_the_recommended_pool_is_the_best_in_a_simulation(spark, tmp_path):
+    steady = renewal_sizing(spark, renewing(tmp_path)).where("account_id = 1").first()
     sigma = 0.15 * 0.5**0.5
     demand = 36_500 * np.random.default_rng(0).lognormal(-(sigma**2) / 2, sigma, 50_000)
 
@@ -276,24 +281,20 @@ def test_the_recommended_pool_is_the_best_in_a_simulation(spark, renewing):
     assert saving(steady.pool_usd) > 0.995 * max(map(saving, range(20_000, 32_000, 100)))
 
 
-def test_a_steeper_ladder_makes_longer_terms_worth_it(spark, renewing):
-    offers = renewal_sizing(spark, renewing, ladder=DiscountLadder(0, 0.05))
-    assert values(offers.where("account_id = 1"), "term_years", "discount_pct") == [(3, 0.3)]
+def test_a_deeper_rung_is_worth_a_longer_term_and_a_small_stretch_but_no_large_one(spark, tmp_path):
+    data = renewing(tmp_path, rung(3, 24_000, 0.35), rung(3, 90_000, 0.6))
+    offer = renewal_sizing(spark, data).where("account_id = 1")
+    assert values(offer, "term_years", "discount_pct", "pool_usd") == [(3, 0.35, 72_000)]
 
 
-def test_the_ladder_is_learned_from_signed_contracts(spark, tmp_path):
-    signed = [(years, doublings) for years in (1, 2, 3) for doublings in (0, 1, 2)]
-    data = write_tables(
-        tmp_path,
-        usage_records=[usage(on, 100, account_id=0) for on in days_until_today(360)],
-        contract_terms=[
-            contract(n, "2026-06-30", 10_000 * y * 2**d, account_id=n, contract_years=y)
-            for n, (y, d) in enumerate(signed)
-        ],
-        contract_discounts=[
-            {"contract_id": n, "product_group": "BATCH", "discount_pct": exact(4 * y + 2 * d) / 100}
-            for n, (y, d) in enumerate(signed)
-        ],
-    )
-    given = renewal_sizing(spark, data, ladder=DiscountLadder(per_doubling=0.02, per_year=0.04))
-    assert values(renewal_sizing(spark, data)) == values(given)
+def test_the_sizing_beats_renewing_at_the_spend_of_the_year_before(spark, samples):
+    costs = renewal_backtest(spark, str(samples / "sf0.1")).toArrow().to_pandas().sum()
+    assert costs.recommended_cost_usd < min(costs.rule_cost_usd, costs.list_cost_usd)
+
+
+@pytest.mark.parametrize("model", [group_spend_forecast, renewal_sizing])
+def test_usage_of_more_than_a_year_ago_still_counts(spark, tmp_path, model):
+    data = write_tables(tmp_path, usage_records=[usage(on, 20) for on in days_until_today(400)])
+    before = values(model(spark, data))
+    add_file(data, "usage_records", [usage("2025-06-01", 9999)])
+    assert values(model(spark, data)) != before

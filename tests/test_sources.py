@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.plans import dashboard, dashboard_sql
+from emberline.plans import dashboard, dashboard_sql, estimates
 from emberline.sources.feed import parse_feed
 from emberline.sources.schemas import SchemaMismatch
 from emberline.sources.store import Store
@@ -12,6 +12,15 @@ from emberline.sources.tables import BillingTables
 from tests.billing import body, day, line, values, write_tables
 from tests.comparison import assert_matches_sql
 
+
+def with_members(text):
+    return f"{body(1)[:-1]}, {text}}}"
+
+
+def with_quantity(text):
+    return body(1).replace('"usage_quantity": 1', f'"usage_quantity": {text}')
+
+
 # Deliberately broken export lines, made up for the test, and what their reason must mention.
 REJECTED = [
     (None, "JSON object"),
@@ -41,6 +50,13 @@ REJECTED = [
     (body(1, usage_quantity="12"), "usage_quantity"),
     (body(1, usage_quantity=99999999.995), "usage_quantity"),
     (body(1, usage_quantity=1e300), "usage_quantity"),
+    (with_quantity("1e999999999"), "usage_quantity"),
+    (with_quantity("9" * 1100), "usage_quantity"),
+    (with_members('"record_id": 2'), "JSON object"),
+    *[
+        (with_members(f'"note": {broken}'), "JSON object")
+        for broken in ("[1,]", "[1}", "01", '{"a" 1}', "{1: 2}", '"\\x"', "v", "", "1 2", "[" * 2000)
+    ],
 ]
 
 # Unusual but sound lines, and the quantity that each stands for.
@@ -50,10 +66,18 @@ ACCEPTED = [
     (body(1, usage_quantity=-0.125), "-0.13"),
     (body(1, usage_quantity=99999999.994), "99999999.99"),
     (body(1, usage_quantity=1e-30), "0"),
-    (body(1).replace('"usage_quantity": 1', '"usage_quantity": 2.5E2'), "250"),
+    (with_quantity("2.5E2"), "250"),
     (body(1, usage_quantity=None, usage_unit=None), None),
     (body(1, note={"record_id": "nested", "text": "x" * 100_000}), "1"),
     (body(1, usage_date="1500-02-28"), "1"),
+    (with_members('"note": 1, "note": {"a": [], "a": {"usage_quantity": 5}}'), "1"),
+    (with_members('"note": 1, "note": "\\"}"').replace("sku_name", "sku\\u005fname"), "1"),
+    (with_members(f'"note": {"7" * 1100}'), "1"),
+    (with_members(f'"note": {"[" * 2000}{"]" * 2000}'), "1"),
+    (with_quantity("1.004" + "9" * 40), "1.00"),
+    (with_quantity("-1004" + "9" * 1100 + "e-1103"), "-1.00"),
+    (with_quantity("1005e-3"), "1.01"),
+    (with_quantity("1e-999999999"), "0"),
 ]
 
 
@@ -99,6 +123,8 @@ def test_tables_can_come_from_the_catalog(spark, messy):
         BillingTables(spark, messy).read(table).createOrReplaceGlobalTempView(table)
     monthly = dashboard.monthly(spark, "catalog:global_temp")
     assert_matches_sql(monthly, dashboard_sql.MONTHLY, messy)
+    previews = [estimates.sampled_spend_estimate(spark, at) for at in ("catalog:global_temp", messy)]
+    assert values(previews[0]) == values(previews[1])
 
 
 def months(spark, **amounts):
@@ -160,3 +186,19 @@ def test_a_second_writer_is_refused(spark, output):
     with pytest.raises(FileExistsError):
         second.replace(spend=months(spark, m01=2))
     assert values(Store(spark, output).table("spend").read(), "amount") == [(1,)]
+
+
+def test_appends_and_upserts_are_folded_as_they_pile_up(spark, output):
+    store = Store(spark, output)
+    log, keyed, tiny = store.table("log"), *(store.table(n, keys=["id"]) for n in ("keyed", "tiny"))
+    base = spark.range(20_000).withColumn("value", F.hash("id"))
+    store.commit(log.append(base.limit(0)), keyed.upsert(base), tiny.upsert(base.limit(0)))
+    for n in range(9):
+        rows, removed = spark.range(n, n + 2).withColumn("value", F.lit(n)), spark.range(n - 1, n + 1)
+        store.commit(log.append(rows), keyed.upsert(rows, removed), tiny.upsert(rows, removed))
+
+    assert [len(table.paths()) for table in (log, keyed, tiny)] == [3, 3, 2]
+    assert log.read().count() == 18
+    reopened = Store(spark, output).table("keyed")
+    assert values(reopened.matching(spark.range(10))) == values(tiny.read()) == [(8, 8), (9, 8)]
+    assert reopened.read().count() == 20_000 - 8

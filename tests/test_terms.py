@@ -22,8 +22,12 @@ def test_every_unusable_term_is_named():
     ]
 
 
+def test_positive_terms_may_be_of_any_size():
+    assert Contract.parse("2025-01-01", "9000", "1e18", "1e-9").end == date.max
+
+
 @pytest.mark.parametrize(
-    ("years", "amount"), [("1.5", "1"), ("9000", "1"), ("1", "nan"), ("1", "inf"), ("1", "lots")]
+    ("years", "amount"), [("1.5", "1"), ("1", "nan"), ("1", "inf"), ("1", "lots")]
 )
 def test_numbers_must_make_sense(years, amount):
     with pytest.raises(InvalidTerms):
