@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.batches import columns_except
-from emberline.llm.pii_entities import kind_of, mention_pattern, names_in
+from emberline.llm.pii_entities import has_mention, kind_of, mention_pattern, names_in
 from emberline.llm.pii_surrogates import canonical, propose, written_like
 from emberline.operators.skew import skew_safe_join
 from emberline.session import materialize
