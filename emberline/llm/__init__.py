@@ -1,6 +1,7 @@
 """Operators that turn a text corpus into training data for language models.
 
-They take and return DataFrames. Documents have ``doc_id`` and ``text``. A null text counts as empty,
-every text is processed whole, and an empty table gives an empty result. Columns that an operator
-adds replace input columns of the same name, as with ``withColumn``; no other name is reserved.
+They take and return DataFrames. Documents have ``doc_id`` and ``text``. A null text counts as
+empty, every text is processed whole, and an empty table gives an empty result. Columns that an
+operator adds replace input columns of the same name, as with ``withColumn``; no other name is
+reserved.
 """

@@ -42,7 +42,7 @@ def with_component_id(members: DataFrame, components: DataFrame, id_column: str)
 
 
 def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Link the nodes ``a`` to the nodes ``b``. ``labels`` holds the smallest node each one reaches."""
+    """Link the nodes ``a`` to the nodes ``b``. ``labels`` has the smallest node each reaches."""
     while len(a):
         a, b = labels[a], labels[b]
         a, b = a[a != b], b[a != b]
@@ -68,7 +68,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
-    """Every link jumps to where its root points, and then a key's roots link to the smallest of them.
+    """Every link jumps to where its root points, and a key's roots then link to their smallest.
 
     After contraction a key has at most one root per ``LINKS_AT_ONCE`` links, which bounds its list.
     """

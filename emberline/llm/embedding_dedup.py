@@ -1,9 +1,9 @@
 """Groups of near-duplicate embeddings, found through one small-world graph per shard.
 
 Distinct vectors are dealt into shards by hash, so that a large cluster spreads over all of them.
-Each shard's graph is built once, audited against brute force and stored. One task per pair of shards
-then lets the vectors of each query the graph of the other, verifies what they find, and passes on
-only a count and one spanning link per vector, never the pairs.
+Each shard's graph is built once, audited against brute force and stored. One task per pair of
+shards then lets the vectors of each query the graph of the other, verifies what they find, and
+passes on only a count and one spanning link per vector, never the pairs.
 """
 
 import math
@@ -49,9 +49,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable
     by links, and the rows with that id are ``kept``. Cosines are verified in double precision.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
-    neither do vectors of different lengths. Rows with a repeated or null id are compared like all
-    others; a null id names a component only if it has no other.
+    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
+    and neither do vectors of different lengths. Rows with a repeated or null id are compared like
+    all others; a null id names a component only if it has no other.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -82,7 +82,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
 
 def build_index(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
-    """Each node with its ``shard`` and ``links``, and that shard's ``beam`` and audited ``recall``."""
+    """Each node with its ``shard`` and ``links``, and that shard's ``beam`` and its ``recall``."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
@@ -99,7 +99,7 @@ def build_index(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
         )
 
     ship_library(nodes.sparkSession)
-    dealt = nodes.withColumns({"dimension": F.size("vector"), "shard": F.pmod("key", F.lit(shards))})
+    dealt = nodes.selectExpr("*", "size(vector) AS dimension", f"pmod(key, {shards}) AS shard")
     # Shards are small in bytes but costly to work on, so they must not be coalesced by size.
     grouped = dealt.repartition(4 * shards, "dimension", "shard").groupBy("dimension", "shard")
     fields = f"{_NODE}, links array<int>, beam long, recall double"
@@ -154,7 +154,7 @@ def _search_shards(index: DataFrame, shards: int, search: Search) -> DataFrame:
 
 
 def _link_shards(both: pa.Table, search: Search) -> pa.Table:
-    """For two shards, or one with itself: each node's links there, and its smallest connected node."""
+    """For two shards, or one with itself: each node's links, and the first node that it reaches."""
     keys, copies, shard = (both[name].to_numpy() for name in ("key", "copies", "shard"))
     low, high = both["low"][0].as_py(), both["high"][0].as_py()
     first, second = np.flatnonzero(shard == low), np.flatnonzero(shard == high)

@@ -6,8 +6,9 @@ branch that it falls into. Equal roots mean equal texts; otherwise a comparison
 the sections that differ, and the paragraphs that differ there are the edits.
 
 A fingerprint is one string: the root, and then for each section ``hash:size=hash:size,hash:size``
-with its paragraphs, all separated by spaces. Sizes are code points, counting a line feed after every
-paragraph. Parents are computed from whole SHA-256 hashes, but only the root is written in full.
+with its paragraphs, all separated by spaces. Sizes are code points, counting a line feed after
+every paragraph. Parents are computed from whole SHA-256 hashes, but only the root is written in
+full.
 """
 
 from collections import Counter
@@ -55,7 +56,9 @@ def fingerprint(text: Column | str) -> Column:
 
         return let(
             F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes),
-            lambda ends: F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, between),
+            lambda ends: F.zip_with(
+                F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, between
+            ),
         )
 
     def tree(sections: Column) -> Column:
@@ -75,9 +78,9 @@ def compare(versions: DataFrame, old: str, new: str, output: str = "comparison")
     """Add a struct that compares the fingerprints in two columns, without needing the texts.
 
     ``likeness`` is the share of both texts that lies in paragraphs they have in common, wherever
-    those stand. ``removed`` lists the other stretches of the old text and ``added`` those of the new,
-    by ``start`` (from 0) and ``length`` in code points. Of equal paragraphs the earliest are matched.
-    The struct is null if a fingerprint is. Each row gives one row.
+    those stand. ``removed`` lists the other stretches of the old text and ``added`` those of the
+    new, by ``start`` (from 0) and ``length`` in code points. Of equal paragraphs the earliest are
+    matched. The struct is null if a fingerprint is. Each row gives one row.
     """
 
     def compute(pairs: pa.Array) -> list[pa.Array]:
@@ -105,7 +108,8 @@ def _compare(old: str, new: str) -> tuple[float, list, list]:
     sections = _unmatched(_placed(old_sections, 0), _placed(new_sections, 0))
     removed, added = _unmatched(*map(_paragraphs, sections))
     differing = sum(_size(node) for node, _ in removed + added)
-    return 1 - differing / sum(map(_size, old_sections + new_sections)), _spans(removed), _spans(added)
+    whole = sum(map(_size, old_sections + new_sections))
+    return 1 - differing / whole, _spans(removed), _spans(added)
 
 
 def _size(node: str) -> int:

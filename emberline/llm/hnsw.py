@@ -93,8 +93,8 @@ class Graph:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The nearest nodes that a beam search finds, and their cosines; ``-inf`` where none is.
 
-        A place in a beam is one integer that sorts by distance: the bits of ``2 - cosine``, then the
-        node, then one bit that says whether its links are still to be followed.
+        A place in a beam is one integer that sorts by distance: the bits of ``2 - cosine``, then
+        the node, then one bit that says whether its links are still to be followed.
         """
         vacant = np.int64(np.float32(np.inf).view(np.int32)) << 32
         beams = np.full((len(queries), width), vacant)

@@ -51,7 +51,7 @@ _SET = pa.schema(
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents link if the Jaccard index of their ``words``-word shingles reaches ``threshold``."""
+    """Documents link if the Jaccard index of their shingles of ``words`` reaches ``threshold``."""
 
     words: int = 5
     threshold: float = 0.8
@@ -133,7 +133,8 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
             return held.enter_context(cached(frame))
 
         def links(meetings: DataFrame) -> DataFrame:
-            return _verified(keep(_candidates(meetings, similarity)), sets, similarity).select("a", "b")
+            candidates = keep(_candidates(meetings, similarity))
+            return _verified(candidates, sets, similarity).select("a", "b")
 
         postings = _postings(sets.withColumn("root", F.col("key")))
         components = connected_components(links(_meet(postings, _leaders(postings))))

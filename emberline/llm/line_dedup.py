@@ -37,10 +37,10 @@ _REPEAT, _DOUBT, _CLAIM = range(3)
 def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     """For each document that loses lines: ``doc_id``, ``text_hash``, ``n_dropped`` and ``keep``.
 
-    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and
-    with A-Z in lower case. A key of ``min_length`` code points or more stays only in the smallest
-    ``doc_id`` that has it, however often it occurs there. ``keep`` has one bit per line, the most
-    significant first, compressed with zlib.
+    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
+    and with A-Z in lower case. A key of ``min_length`` code points or more stays only in the
+    smallest ``doc_id`` that has it, however often it occurs there. ``keep`` has one bit per line,
+    the most significant first, compressed with zlib.
 
     Rows with the same id count as one document, though each text gets a bitmap of its own. Null ids
     count as one id, after all others.
@@ -62,7 +62,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
 
     finding = F.col("finding")
     claims = findings.where(finding == _CLAIM).groupBy("line").agg(F.min("doc_id").alias("owner"))
-    doubts = skew_safe_join(findings.where(finding == _DOUBT), claims, ["line"], spread_by=["doc_id"])
+    doubts = findings.where(finding == _DOUBT)
+    doubts = skew_safe_join(doubts, claims, ["line"], spread_by=["doc_id"])
     repeats = findings.where(finding == _REPEAT).unionByName(
         doubts.where(~F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
     )
@@ -131,7 +132,8 @@ def _scan_range(batches: Batches) -> Batches:
         document = rows["doc_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
         repeated = (document != document[first])[len(carried) :]
         yield found(batch.filter(repeated), _REPEAT)
-        yield found(batch.filter(pc.and_not(pc.equal(batch["line"], opening_line), repeated)), _DOUBT)
+        in_doubt = pc.and_not(pc.equal(batch["line"], opening_line), repeated)
+        yield found(batch.filter(in_doubt), _DOUBT)
         carried = [rows.take(first[-1:])]
     yield from (found(row, _CLAIM) for row in carried)
 
@@ -150,7 +152,8 @@ def _compress_bitmaps(dropped: pa.Array) -> list[pa.Array]:
 def _apply(marked: pa.Array) -> list[pa.Array]:
     texts, bitmaps = marked.flatten()
     kept, n_lines = [], []
-    for text, bitmap in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), bitmaps.to_pylist()):
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    for text, bitmap in zip(raw, bitmaps.to_pylist()):
         n_lines.append(text.count(b"\n") + 1)
         if bitmap:
             keep = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))

@@ -61,8 +61,8 @@ class Limits:
 def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Cut and place examples that have the arrays ``ids`` and ``loss_mask``; one row per piece.
 
-    An example with null or empty ids gives no piece, and null ids inside one are left out. Where the
-    mask is null or too short, tokens bear no loss. Repeated rows are all packed.
+    An example with null or empty ids gives no piece, and null ids inside one are left out. Where
+    the mask is null or too short, tokens bear no loss. Repeated rows are all packed.
     """
     mask = F.coalesce(F.col("loss_mask").cast("array<boolean>"), F.array())
     tokens = F.arrays_zip(F.col("ids").cast("array<int>").alias("id"), mask.alias("loss"))
@@ -113,7 +113,10 @@ def place_pieces(pieces: DataFrame, expected: int, limits: Limits = Limits()) ->
     groups = max(1, math.ceil(expected / PIECES_PER_GROUP))
     carried = columns_except(pieces, "sequence_id", "offset")
     dealt = pieces.select(
-        F.struct(*carried).alias("piece"), "length", "loss_tokens", F.xxhash64(*carried).alias("lot")
+        F.struct(*carried).alias("piece"),
+        "length",
+        "loss_tokens",
+        F.xxhash64(*carried).alias("lot"),
     ).withColumn("group", F.pmod("lot", F.lit(groups)))
 
     def place(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

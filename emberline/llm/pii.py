@@ -20,13 +20,13 @@ _ENTITY = ["kind", "value"]
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
-    """Rewrite ``text``, and list its ``replacements`` in order, each with ``kind`` and ``surrogate``.
+    """Rewrite ``text``, and list its ``replacements`` in order, by ``kind`` and ``surrogate``.
 
     Whoever knows ``key`` can test guesses of the original values. It shows in query plans, unless
     ``spark.sql.redaction.string.regex`` hides it.
 
-    Each row gives one row, also with a null or repeated id. A text without personal data, be it null
-    or empty, comes back as it is, with no replacements.
+    Each row gives one row, also with a null or repeated id. A text without personal data, be it
+    null or empty, comes back as it is, with no replacements.
     """
     row = F.struct(*columns_except(documents, "text", "replacements")).alias("row")
     rows = documents.select(row, "doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -61,8 +61,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One ``surrogate`` per distinct ``kind`` and canonical ``value``.
 
-    In each attempt every value that is still waiting proposes one. It is granted unless it is a real
-    value or was granted before; of several values that propose the same, the smallest gets it.
+    In each attempt every value that is still waiting proposes one. It is granted unless it is a
+    real value or was granted before; of several values that propose the same, the smallest gets it.
     """
     waiting = entities.distinct()
     real = waiting.where("kind != 'given_name'").select("kind", F.col("value").alias("surrogate"))

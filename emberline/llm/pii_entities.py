@@ -9,12 +9,12 @@ from emberline.llm.expressions import first_true
 GIVEN_NAMES = {
     ("latin", "female"): """
         Alice Amanda Ana Anna Barbara Camille Carmen Chloé Claire Claudia Elena Elizabeth Emily Emma
-        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Maria
-        Marie Mary María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie Susan""",
+        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía
+        Maria Marie Mary María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie Susan""",
     ("latin", "male"): """
         Ahmed Andreas Andrew Antonio Carlos Charles Daniel David Diego François Hans Jacques James
-        Javier John Joseph José Juan Jürgen Kevin Klaus Louis Luis Manuel Marco Matthew Michael Miguel
-        Nicolas Omar Pablo Paul Peter Pierre Rahul Richard Robert Stefan Thomas William""",
+        Javier John Joseph José Juan Jürgen Kevin Klaus Louis Luis Manuel Marco Matthew Michael
+        Miguel Nicolas Omar Pablo Paul Peter Pierre Rahul Richard Robert Stefan Thomas William""",
     ("cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("greek", "female"): "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
@@ -34,7 +34,7 @@ _AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 FORMATS = {
     "email": r"[\p{LC}\d][\p{LC}\d._%+-]{0,127}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})",
+    "ipv6": rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",

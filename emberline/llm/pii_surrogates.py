@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emberline.llm.expressions import first_true, let, map_characters
 from emberline.llm.pii_entities import GIVEN_NAMES
 
-# After so many collisions a format counts as crowded, and each further attempt is a character longer.
+# After so many collisions a format counts as crowded, and each further attempt is a character
+# longer.
 ATTEMPTS_IN_FORMAT = 8
 
 # Digits, and each script's vowels and consonants, with the characters that may replace them.
@@ -22,7 +23,8 @@ _ALPHABETS = {
     r"\p{IsGreek}": "βγδκλμνπρτ",
 }
 
-# What is kept at the start of a value: a card's network, a dialling zone, a country, a key's issuer.
+# What is kept at the start of a value: a card's network, a dialling zone, a country, a key's
+# issuer.
 _KEPT_STARTS = {
     "card": r"^\d",
     "phone": r"^\+(?:[17]|\d\d)",
@@ -52,7 +54,10 @@ def propose(kind: Column, value: Column, key: str, attempt: int) -> Column:
         return F.sha2(F.concat_ws("\0", F.lit(key), *parts), 256)
 
     def from_seed(seed: Column) -> Column:
-        kept = [(kind == name, F.regexp_substr(value, F.lit(p))) for name, p in _KEPT_STARTS.items()]
+        kept = [
+            (kind == name, F.regexp_substr(value, F.lit(pattern)))
+            for name, pattern in _KEPT_STARTS.items()
+        ]
         start = F.coalesce(first_true(kept, ""), F.lit(""))
         domain = F.substring_index(value, "@", -1)
         end = first_true(
@@ -72,7 +77,7 @@ def propose(kind: Column, value: Column, key: str, attempt: int) -> Column:
                     (kind == "ipv4", _address(value, seed, keep_widths=not extra)),
                     (kind == "card", _with_luhn_digit(drawn)),
                     (kind == "iban", _with_iban_digits(drawn)),
-                    (kind == "email", F.concat(drawn, F.lit("@"), _domain(domain, seed_of(domain)))),
+                    (kind == "email", F.concat_ws("@", drawn, _domain(domain, seed_of(domain)))),
                 ],
                 F.concat(drawn, end),
             ),
@@ -107,8 +112,11 @@ def _draw(seed: Column, position: Column, choices: Column) -> Column:
 def _scrambled(text: Column, seed: Column) -> Column:
     def swap(is_hex: Column, character: Column, position: Column) -> Column:
         classes = [(character.rlike(pattern), letters) for pattern, letters in _ALPHABETS.items()]
-        alphabet = first_true([(is_hex & character.between("a", "f"), "abcdef"), *classes], character)
-        return let(alphabet, lambda a: F.substr(a, _draw(seed, position, F.length(a)) + 1, F.lit(1)))
+        hex_letter = (is_hex & character.between("a", "f"), "abcdef")
+        return let(
+            first_true([hex_letter, *classes], character),
+            lambda choices: choices.substr(_draw(seed, position, F.length(choices)) + 1, F.lit(1)),
+        )
 
     return let(
         text.rlike("^[0-9a-f:]*[0-9][0-9a-f:]*$"),

@@ -1,7 +1,7 @@
 """Chosen and rejected conversations as examples for preference training.
 
-What both conversations begin with is rendered once, as the prompt. The rest of each is a completion,
-with a mask that marks the tokens which the assistant wrote. Nothing is shuffled.
+What both conversations begin with is rendered once, as the prompt. The rest of each is a
+completion, with a mask that marks the tokens which the assistant wrote. Nothing is shuffled.
 """
 
 from dataclasses import dataclass
@@ -35,7 +35,7 @@ class ChatTemplate:
 
 
 def gather_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row of ``turns`` per conversation.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each conversation.
 
     A repeated row counts once. Turns with the same number are ordered by role and text, with nulls
     first. Rows without a conversation are left out.
@@ -56,10 +56,11 @@ def format_preferences(
     Each row gives one row, with its other columns and:
 
     - ``shared_turns``: the length of the longest common prefix of turns
-    - ``prompt``, ``chosen``, ``rejected``: texts; the prompt and a completion make up a conversation
-    - ``prompt_ids``, and ``_ids`` and ``_mask`` for each completion. The mask is true for the text and
-      the end token of the trained role's turns. Headers are encoded apart from texts, so no token
-      straddles the mask, and a text that spells the end token cannot end its turn.
+    - ``prompt``, ``chosen``, ``rejected``: texts; the prompt and a completion make up a
+      conversation
+    - ``prompt_ids``, and ``_ids`` and ``_mask`` for each completion. The mask is true for the text
+      and the end token of the trained role's turns. Headers are encoded apart from texts, so no
+      token straddles the mask, and a text that spells the end token cannot end its turn.
     - ``status``: ``identical``, ``no_answer`` if a completion has no turn to train on, or ``ok``
 
     A null conversation has no turns, a null text is empty, and a null role is the unknown role.
@@ -136,4 +137,5 @@ def _encode(rows: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[pa.Array
     trained, closes = (flag.to_numpy(zero_copy_only=False) for flag in flags)
     ids, bounds = encoder.encode(texts)
     ids, bounds = np.insert(ids, bounds[1:][closes], end_id), bounds + running_bounds(closes)
-    return lists(ids, bounds[row_bounds]), lists(trained.repeat(np.diff(bounds)), bounds[row_bounds])
+    mask = trained.repeat(np.diff(bounds))
+    return lists(ids, bounds[row_bounds]), lists(mask, bounds[row_bounds])

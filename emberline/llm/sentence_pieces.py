@@ -32,9 +32,9 @@ _NEVER = -math.inf
 def encode(documents: DataFrame, model_file: str | Path, end_id: bool = True) -> DataFrame:
     """Replace ``text`` by ``ids``, as the sentencepiece library encodes it without sampling.
 
-    Each row gives one row, whatever its other columns hold, and nothing is shuffled. A null or empty
-    text has only the end id. Of merges with equal scores the leftmost is made first. A model that is
-    not of the merge type, or has no byte fallback, is refused.
+    Each row gives one row, whatever its other columns hold, and nothing is shuffled. A null or
+    empty text has only the end id. Of merges with equal scores the leftmost is made first. A model
+    that is not of the merge type, or has no byte fallback, is refused.
     """
     proto = shared_file(documents.sparkSession, model_file)
     load_model(proto.value).check_against_library()
@@ -95,7 +95,7 @@ class PrefixTableModel:
         return lists(*(ended_with(self._library.eos_id(), *encoded) if end_id else encoded))
 
     def check_against_library(self) -> None:
-        """The library does not tell a model's type, but other types encode their pieces otherwise."""
+        """The library does not tell a model's type, but other types give other ids."""
         probe = "".join(self._ids).replace(SPACE_MARK, " ")
         if self.encode(pa.array([probe]), end_id=False)[0].as_py() != self._library.encode(probe):
             raise ValueError("Only merge-type models without user-defined pieces are supported.")
@@ -182,7 +182,8 @@ class Decoder:
             with suppress(pa.ArrowInvalid):
                 return self._joined(ids, bounds, visible).cast(pa.string())
         # Broken characters, which no encoder gives, are left to the library's own rules.
-        return pa.array([self._library.decode(ids[a:b].tolist()) or "" for a, b in pairwise(bounds)])
+        rows = (ids[start:end].tolist() for start, end in pairwise(bounds))
+        return pa.array([self._library.decode(row) or "" for row in rows])
 
     def _joined(self, ids: np.ndarray, bounds: np.ndarray, visible: np.ndarray) -> pa.Array:
         places = np.append(np.flatnonzero(visible), len(ids))

@@ -47,7 +47,8 @@ class ShingledCorpus:
     """``members`` has ``doc_id``, ``text_hash``, ``n_shingles`` and the ``key`` of the row's set.
 
     ``shared`` has the shingles that may be in more than one set, as packed ``keys``, ``shingles``
-    and ``frequencies``. All those of a set are in the ``bucket`` that is its key modulo ``buckets``.
+    and ``frequencies``. All those of a set are in the ``bucket`` that is its key modulo
+    ``buckets``.
     """
 
     members: DataFrame
@@ -82,7 +83,8 @@ def shingle_corpus(documents: DataFrame, words: int) -> ShingledCorpus:
 
     def count(bucket: pa.Table) -> pa.Table:
         keys, shingles, frequencies = _shared_shingles(bucket, hot.value)
-        return pa.table(_packed(keys, buckets, keys=keys, shingles=shingles, frequencies=frequencies))
+        packed = _packed(keys, buckets, keys=keys, shingles=shingles, frequencies=frequencies)
+        return pa.table(packed)
 
     fields = "bucket long, keys binary, shingles binary"
     dealt = map_batches(documents.select("text"), deal, fields)

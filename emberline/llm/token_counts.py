@@ -76,7 +76,8 @@ def count_tokens(
 
 def tokenizer_version(definition: bytes) -> str:
     """A digest of all that a count depends on besides the text."""
-    return hashlib.sha256(f"tokenizers {tokenizers.__version__}\n".encode() + definition).hexdigest()
+    library = f"tokenizers {tokenizers.__version__}\n"
+    return hashlib.sha256(library.encode() + definition).hexdigest()
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Tokenizers in the JSON format of the ``tokenizers`` library, applied once per distinct word."""
 
 import os
-import string
 from array import array
 from functools import lru_cache
 from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -20,7 +20,7 @@ _VISIBLE_ENDS = set(range(0x21, 0xC0)) - {
 }
 
 # Common pre-tokenizers cut before white space that follows a word, and before a word's punctuation.
-_WORD_CUTS = cuts_between(_VISIBLE_ENDS, b" \n") | cuts_between(string.ascii_letters.encode(), b".,")
+_WORD_CUTS = cuts_between(_VISIBLE_ENDS, b" \n") | cuts_between(ascii_letters.encode(), b".,")
 _NO_CUTS = cuts_between([], [])
 
 
@@ -61,7 +61,7 @@ def text_encoder(definition: bytes, special_as_text: bool = False) -> WordEncode
 
 
 def _cuts_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer itself cuts wherever ``_WORD_CUTS`` does. If not, it gets whole texts."""
+    """Whether the tokenizer cuts wherever ``_WORD_CUTS`` does. If not, it gets whole texts."""
 
     def chunks(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text

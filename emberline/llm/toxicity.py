@@ -75,8 +75,9 @@ def train(
 ) -> ToxicityModel:
     """Learn from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
-    The fit uses at most ``max_examples`` labelled documents, drawn by a hash of their ids, and fewer
-    if their selected features occur more than ``max_occurrences`` times. Texts stay on the executors.
+    The fit uses at most ``max_examples`` labelled documents, drawn by a hash of their ids, and
+    fewer if their selected features occur more than ``max_occurrences`` times. Texts stay on the
+    executors.
 
     Labels with a null id or value are ignored, and of an id's differing labels the toxic one holds.
     Without examples of both classes nothing is learned, and every text scores about 0.
@@ -115,8 +116,9 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     """Add ``score``, ``predicted`` (1 from ``threshold`` on) and the ``offending`` sentences.
 
     Those are the sentences that reach the threshold on their own, or else the worst of a document
-    that reaches it, ties included. Each has its ``start`` and ``length`` in code points, from 0, and
-    its ``score``. Only the text is looked at; a null or empty one scores 0. Each row gives one row.
+    that reaches it, ties included. Each has its ``start`` and ``length`` in code points, from 0,
+    and its ``score``. Only the text is looked at; a null or empty one scores 0. Each row gives one
+    row.
     """
     spans = "array<struct<start long, length long, score double>>"
     return derive(
@@ -226,8 +228,9 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> list[pa.Array]:
 def _fit_noisy_or(bags: pa.Table, features: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the labels with Adam.
 
-    A document is clean with probability ``exp(-hazard)``, where the hazard is the sum of the softplus
-    of its sentences' logits. Sentences without features all have the same logit, and are counted.
+    A document is clean with probability ``exp(-hazard)``, where the hazard is the sum of the
+    softplus of its sentences' logits. Sentences without features all have the same logit, and are
+    counted.
     """
     toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     occurrences, bounds = flat_items(bags["occurrences"].combine_chunks())

@@ -74,4 +74,5 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_query_has_a_row_for_every_vector(spark, sample):
     vectors = queries.read_table(spark, sample, "embeddings")
-    assert values(queries.embedding_components(spark, sample), "vec_id") == values(vectors, "vec_id")
+    found = queries.embedding_components(spark, sample)
+    assert values(found, "vec_id") == values(vectors, "vec_id")

@@ -10,7 +10,9 @@ from tests.llm import corpus
 
 
 def compared(spark, pairs):
-    rows = corpus.frame(spark, "n long, old string, new string", [(n, *p) for n, p in enumerate(pairs)])
+    rows = corpus.frame(
+        spark, "n long, old string, new string", [(n, *p) for n, p in enumerate(pairs)]
+    )
     trees = rows.withColumns({side: fingerprint(side) for side in ("old", "new")})
     found = corpus.records(compare(corpus.with_clashing_columns(trees), "old", "new"))
     assert corpus.keeps_clashing_columns(found)

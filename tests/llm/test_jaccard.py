@@ -108,4 +108,6 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_agrees_with_sql(spark, samples):
     data = str(samples / "sf0.01")
-    assert_matches_sql(queries.shingle_components(spark, data), queries_sql.SHINGLE_COMPONENTS, data)
+    assert_matches_sql(
+        queries.shingle_components(spark, data), queries_sql.SHINGLE_COMPONENTS, data
+    )

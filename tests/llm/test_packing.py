@@ -74,7 +74,9 @@ def test_instruction_data_keeps_within_all_three_limits(spark):
 def test_odd_examples(spark):
     rows = [(1, None, None), (2, [], [True]), (3, [7, None, 8], [True, True]), (None, [9], None)]
     pieces = packing.pack_examples(corpus.frame(spark, EXAMPLE, [*rows, rows[-1]]))
-    found = [(n, unpacked(ids), mask) for n, ids, mask in values(pieces, "example", "ids", "loss_mask")]
+    found = [
+        (n, unpacked(ids), mask) for n, ids, mask in values(pieces, "example", "ids", "loss_mask")
+    ]
     assert found == [(None, [9], b"\0"), (None, [9], b"\0"), (3, [7, 8], b"\1\0")]
 
 
@@ -102,7 +104,9 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, [1] * 10, [True] * 10), (2, [2] * 3, None), (3, [3] * 8, None)]
     limits = Limits(16, 2, 16)
     placed = packing.pack_examples(corpus.frame(spark, EXAMPLE, rows), limits)
-    sequences = values(packing.assemble_sequences(placed, 9, limits), "ids", "loss_mask", "segments")
+    sequences = values(
+        packing.assemble_sequences(placed, 9, limits), "ids", "loss_mask", "segments"
+    )
     assert [(unpacked(ids), list(mask), segments) for ids, mask, segments in sequences] == [
         ([1] * 10 + [2] * 3 + [9] * 3, [1] * 10 + [0] * 6, [10, 3]),
         ([3] * 8, [0] * 8, [8]),

@@ -24,11 +24,13 @@ MENTIONS = {
     "+44 20 7946 0958": "phone",
     "0123456789abcdef0123456789abcdef01234567": "secret",
 }
-CLEAN = "Version 1.2.3.4.5 of 2024-01-31 cost 1,250.00 at 10:30:15. The General Public Licence. Mary."
+CLEAN = "Version 1.2.3.4.5 of 2024-01-31 cost 1,250.00 at 10:30:15. The Public Licence. Mary."
 
 
 def shape(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return "".join(
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text
+    )
 
 
 def rewritten(spark, texts, key="test key"):
@@ -66,12 +68,15 @@ def test_one_value_has_one_surrogate_however_it_is_laid_out(surrogates):
 
 
 def test_names_keep_gender_script_and_references(spark):
-    texts = ["Mary Smith met John Smith so Mary told SMITH", "Mrs. Smith", "Ольга Петрова", "Νίκος Ζήσης"]
+    texts = [
+        "Mary Smith met John Smith so Mary told SMITH", "Mrs. Smith", "Ольга Петрова", "Νίκος Ζήσης"
+    ]
     story, titled, russian, greek = map(str.split, rewritten(spark, texts))
     she, family, he = story[0], story[1], story[3]
     assert story == [she, family, "met", he, family, "so", she, "told", family.upper()]
     assert titled == ["Mrs.", family] and not {she, family, he} & {"Mary", "Smith", "John"}
-    assert she in GIVEN_NAMES["latin", "female"].split() and he in GIVEN_NAMES["latin", "male"].split()
+    assert she in GIVEN_NAMES["latin", "female"].split()
+    assert he in GIVEN_NAMES["latin", "male"].split()
     assert russian[0] in GIVEN_NAMES["cyrillic", "female"].split()
     assert re.fullmatch("[А-Я][а-я]{3}ова", russian[1]) and russian[1] != "Петрова"
     assert greek[0] in GIVEN_NAMES["greek", "male"].split() and greek[1].endswith("ης")
@@ -93,13 +98,16 @@ def test_collisions_in_a_crowded_format_are_resolved(spark):
 
 def test_an_exhausted_format_gives_way_to_longer_values(spark):
     names = [("surname", c + v) for c in "bcdfghklmnprstvz" for v in "aeiou"]
-    granted = values(pii.assign_surrogates(corpus.frame(spark, "kind string, value string", names), "k"), "surrogate")
+    entities = corpus.frame(spark, "kind string, value string", names)
+    granted = values(pii.assign_surrogates(entities, "k"), "surrogate")
     assert len(set(granted)) == len(names) and all(len(name) > 2 for (name,) in granted)
 
 
 def test_odd_rows_and_clean_texts(spark, any_size):
     clean = [*corpus.ODD_TEXTS, CLEAN, "a." * 50_000, "1 " * 50_000, corpus.prose(0, 50_000)]
-    dirty = [(None, "a 10.0.0.1"), (99, "b 10.0.0.1"), (99, "b 10.0.0.1"), (99, f"{clean[-1]} 10.0.0.1")]
+    dirty = [
+        (None, "a 10.0.0.1"), (99, "b 10.0.0.1"), (99, "b 10.0.0.1"), (99, f"{clean[-1]} 10.0.0.1")
+    ]
     given = corpus.with_clashing_columns(corpus.documents(spark, [*enumerate(clean), *dirty]))
     rows = corpus.records(pii.pseudonymise(given.selectExpr("*", "text AS source"), "k"))
     assert len(rows) == len(clean) + len(dirty) and corpus.keeps_clashing_columns(rows)

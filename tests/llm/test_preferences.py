@@ -57,7 +57,9 @@ def test_odd_pairs(spark):
     assert [(row["shared_turns"], row["status"]) for row in rows] == [case[2:] for case in cases]
     assert corpus.keeps_clashing_columns(rows)
     for row in rows:
-        assert all(decoded(row[f"{part}_ids"]) == row[part] for part in ("prompt", "chosen", "rejected"))
+        assert all(
+            decoded(row[f"{part}_ids"]) == row[part] for part in ("prompt", "chosen", "rejected")
+        )
         assert len(row["chosen_ids"]) == len(row["chosen_mask"])
 
 
@@ -66,7 +68,8 @@ def test_no_pairs_give_no_rows(spark):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    rows = [(1, 1, *YES), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO), (None, 0, *ASK), (1, None, None, None)]
+    rows = [(1, 1, *YES), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO)]
+    rows += [(None, 0, *ASK), (1, None, None, None)]
     turns = corpus.frame(spark, "conv_id long, turn long, role string, text string", rows)
     ((_, gathered),) = values(gather_turns(turns))
     assert [tuple(turn.values()) for turn in gathered] == [(None, None), ASK, NO, YES]

@@ -42,7 +42,9 @@ def test_odd_rows_make_the_round_trip(spark):
     texts = [*corpus.ODD_TEXTS, corpus.prose(0, 100_000), "ab" * 100_000]
     rows = [*enumerate(texts), (None, "no id"), (4, texts[4])]
     given_rows = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    encoded = sentence_pieces.encode(given_rows.selectExpr("*", "text AS source", "1 AS ids"), MODEL)
+    encoded = sentence_pieces.encode(
+        given_rows.selectExpr("*", "text AS source", "1 AS ids"), MODEL
+    )
     decoded = corpus.records(sentence_pieces.decode(encoded.selectExpr("*", "ids AS kept"), MODEL))
     assert len(decoded) == len(rows) and corpus.keeps_clashing_columns(decoded)
     for row in decoded:

@@ -41,7 +41,8 @@ def test_offending_sentences_are_located_from_document_labels(spark, model):
 
 def test_odd_rows_are_all_scored(spark, model):
     rows = [*enumerate(corpus.ODD_TEXTS), (None, corpus.prose(9, 20_000)), *[(99, "a quorf")] * 2]
-    given = corpus.with_clashing_columns(corpus.documents(spark, rows)).withColumn("score", F.lit(7))
+    given = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    given = given.withColumn("score", F.lit(7))
     scored = corpus.records(toxicity.score(given, model))
     assert len(scored) == len(rows) and corpus.keeps_clashing_columns(scored)
     for row in scored:
@@ -67,7 +68,13 @@ def test_held_out_documents_are_classified_well(spark, samples):
 
 
 def test_held_out_labels_have_no_effect(spark, samples):
-    rows, labels = (queries.read_table(spark, samples / "sf0.01", t) for t in ("documents", "labels"))
-    flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)"))
-    scores = [values(queries.scored_for_toxicity(rows, given), "score") for given in (labels, flipped)]
+    rows, labels = (
+        queries.read_table(spark, samples / "sf0.01", t) for t in ("documents", "labels")
+    )
+    flipped = labels.withColumn(
+        "toxic", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
+    )
+    scores = [
+        values(queries.scored_for_toxicity(rows, given), "score") for given in (labels, flipped)
+    ]
     assert scores[0] == scores[1]
