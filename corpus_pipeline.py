@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what its predecessor kept. Its result is written to the shared folder as Parquet and
-read again, so that a lost executor costs part of one stage at most.
+Each stage takes what its predecessor kept. Its result is written to the shared folder as Parquet
+and read again, so that a lost executor costs part of one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from emberline.session import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on ``labels`` takes for toxic. Null and empty texts stay."""
-    scored = queries.scored_for_toxicity(_wrapped(docs), queries.read_table(spark, sf_dir, "labels"))
+    labels = queries.read_table(spark, sf_dir, "labels")
+    scored = queries.scored_for_toxicity(_wrapped(docs), labels)
     return _unwrapped(scored.where("predicted = 0"), docs)
 
 
@@ -34,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and a null text stays null."""
-    return _recounted(_unwrapped(pii.pseudonymise(_wrapped(docs), queries.surrogate_key(spark)), docs))
+    rewritten = pii.pseudonymise(_wrapped(docs), queries.surrogate_key(spark))
+    return _recounted(_unwrapped(rewritten, docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
