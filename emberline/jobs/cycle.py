@@ -23,8 +23,8 @@ def billing_cycle_run(
     """Check terms, load usage, merge deliveries and prices, and publish every contract's burn-down.
 
     The loads write ``<output>/<table>``, and the burn-downs in ``<output>/portfolio`` are priced
-    from those. Every step commits on its own and can be repeated, so after a stop the cycle is simply
-    run again. The result has each contract's priced rows, spend and balance.
+    from those. Every step commits on its own and can be repeated, so after a stop the cycle is
+    simply run again. The result has each contract's priced rows, spend and balance.
     """
     output = (output or scratch_folder(spark, "billing-cycle")).rstrip("/")
     steps = {

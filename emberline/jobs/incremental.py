@@ -48,8 +48,8 @@ def load_daily_spend(
     """Add the usage that has arrived since the last load to the stored daily spend.
 
     Afterwards the table covers all rows with ``ingested_at`` before ``until``, or before the end of
-    an earlier load if that was later; without ``until``, all rows. A row counts exactly once, however
-    long after its ``ingested_at`` it turns up. Loads are numbered in turn.
+    an earlier load if that was later; without ``until``, all rows. A row counts exactly once,
+    however long after its ``ingested_at`` it turns up. Loads are numbered in turn.
     """
     store = Store.at(spark, output, "daily-spend", contract.pricing_basis)
     _load(BillingTables(spark, data), store, contract, until, F.lit(store.version + 1))
@@ -95,7 +95,8 @@ def backfill_priced_months(
     missing = [month for month in over if str(month) not in completed]
     logger.info("%d of %d months are to be written to %s", len(missing), len(months), output)
 
-    priced = contract_rows(tables.usage(), tables, contract).select(*pricing.PRICED_COLUMNS, month_of())
+    priced = contract_rows(tables.usage(), tables, contract)
+    priced = priced.select(*pricing.PRICED_COLUMNS, month_of())
 
     def written(month: date) -> Write:
         in_month = F.col("usage_date").between(month, F.last_day(F.lit(month)))
@@ -137,8 +138,8 @@ def _load(
 ) -> None:
     """Sum up again the days of arrival that may have new rows, and add what the sums have gained.
 
-    A ledger holds what has been counted for each day of arrival, so reading a row again, even from a
-    rewritten file, changes nothing. Only the months that gain something are rewritten.
+    A ledger holds what has been counted for each day of arrival, so reading a row again, even from
+    a rewritten file, changes nothing. Only the months that gain something are rewritten.
     """
     table = store.table("daily_spend", partition_by="month")
     ledger, seen = store.table("counted_arrivals"), store.table("seen_files")
@@ -156,7 +157,10 @@ def _load(
             new_rows = tables.spark.read.schema(usage.schema).parquet(*paths)
             days += covering_ranges(new_rows.select(arrival_day), "arrival_day")
 
-    times = [(_instant(a * MICROS_PER_DAY), _instant((b + 1) * MICROS_PER_DAY - 1)) for a, b in days]
+    times = [
+        (_instant(first * MICROS_PER_DAY), _instant((last + 1) * MICROS_PER_DAY - 1))
+        for first, last in days
+    ]
     due = usage.where(in_ranges(arrival, times) & (arrival < _instant(end)))
     spend = contract_rollup(due, tables, contract, arrival_day, number.alias("last_load"))
     gains = pricing.rows_and_cost(spend, month_of(), *_DAY_KEY[1:], "arrival_day", "last_load")

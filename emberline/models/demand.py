@@ -1,8 +1,8 @@
 """An account's demand at list price: what it has been, and what it may be over years to come.
 
 Demand is summed in months of 30 days, counted ``back`` from today. A line is fitted to all of them,
-with older months counting less. Its trend fades with distance. The outcome for a term is taken to be
-log-normal.
+with older months counting less. Its trend fades with distance. The outcome for a term is taken to
+be log-normal.
 """
 
 from datetime import date
@@ -34,8 +34,8 @@ def fit_demand(monthly: DataFrame) -> DataFrame:
 
     ``level`` is the weighted mean, ``age`` the months back at which the line passes through it, and
     ``trend`` its rise per month. ``months`` is how many equally weighted months would tell as much,
-    and ``scatter`` the variance around the line relative to the squared level. ``trust``, from 0 to 1,
-    says how clearly the trend stands out from that. Months without a row count as 0.
+    and ``scatter`` the variance around the line relative to the squared level. ``trust``, from 0 to
+    1, says how clearly the trend stands out from that. Months without a row count as 0.
     """
     back = F.col("back")
     weight, cost = F.pow(0.5, back / HALF_LIFE_MONTHS), or_zero(F.col("costs")[back]).cast("double")
@@ -47,6 +47,7 @@ def fit_demand(monthly: DataFrame) -> DataFrame:
     spread = average(back**2) - age**2
     trend = or_zero(F.try_divide(level * age - average(cost * back), spread))
     unexplained = at_least_zero(average(cost**2) - level**2 - spread * trend**2)
+    trend_variance = F.try_divide(unexplained, months * spread)
     # With too few months to measure scatter, a month is taken to vary by its own size.
     scatter = F.when(months > 2.5, F.try_divide(unexplained * months, (months - 2) * level**2))
     return (
@@ -60,7 +61,7 @@ def fit_demand(monthly: DataFrame) -> DataFrame:
             trend.alias("trend"),
             months.alias("months"),
             scatter.otherwise(1.0).alias("scatter"),
-            F.try_divide(trend**2, trend**2 + F.try_divide(unexplained, months * spread)).alias("trust"),
+            F.try_divide(trend**2, trend**2 + trend_variance).alias("trust"),
         )
         .where("level > 0")
     )

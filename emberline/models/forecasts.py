@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import DAYS_PER_WEEK, counting, each
-from emberline.functions.money import at_least_zero, or_zero, ratio, total
+from emberline.functions.money import at_least_zero, ratio, total
 from emberline.operators.contracts import age, covers, term_days
 from emberline.operators.curves import first_over_budget, spend_steps
 from emberline.plans.spend import (
@@ -100,7 +100,8 @@ def group_spend_forecast(
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     # Percentiles take whole weights only.
-    misses = F.percentile(F.expr("spend / fitted"), tails, F.ceil(_weight(SHAPE_HALF_LIFE_DAYS) * 1e6))
+    frequency = F.ceil(_weight(SHAPE_HALF_LIFE_DAYS) * 1e6)
+    misses = F.percentile(F.expr("spend / fitted"), tails, frequency)
     return (
         days.withColumn("misses", misses.over(Window.partitionBy("product_group")))
         .where("day > 0")

@@ -63,9 +63,9 @@ def renewal_backtest(
 ) -> DataFrame:
     """Score the sizing on the year through today, which is hidden from it, against a simple rule.
 
-    The rule renews for one year at the spend of the year before, on the best rung which that reaches.
-    Either way the year costs its share of the pool, with interest, plus the demand beyond that share
-    at list price. There is one row per account that had demand before the hidden year.
+    The rule renews for one year at the spend of the year before, on the best rung which that
+    reaches. Either way the year costs its share of the pool, with interest, plus the demand beyond
+    that share at list price. There is one row per account that had demand before the hidden year.
     """
     tables, signed_on = BillingTables(spark, data), today - timedelta(days=DAYS_PER_YEAR)
     monthly = materialize(_monthly_demand(tables, signed_on, today), "monthly-demand")
@@ -124,7 +124,8 @@ def _monthly_demand(tables: BillingTables, day: date, today: date) -> DataFrame:
 
 def _last_contracts(tables: BillingTables, today: date) -> DataFrame:
     """Each account's last valid contract, with its top-ups and its costs so far."""
-    last = latest_per_key(portfolio_contracts(tables), ["account_id"], ["contract_end", "contract_id"])
+    contracts = portfolio_contracts(tables)
+    last = latest_per_key(contracts, ["account_id"], ["contract_end", "contract_id"])
     # A percentage typed for a fraction would not be honoured.
     discounts = tables.read("contract_discounts").where("discount_pct BETWEEN 0 AND 1")
     usage = usage_through(tables, today, "account_id")
@@ -145,7 +146,8 @@ def _carried(today: date) -> Column:
     """The balance that the last contract will end with, if demand stays at its level."""
     net_share = F.coalesce(F.try_divide("drawn", "drawn_at_list"), F.lit(1.0))
     daily_cost = at_least_zero(F.col("level") * net_share / DAYS_PER_BURN_MONTH)
-    days_to_go = F.datediff("contract_end", F.greatest(F.lit(today), F.date_sub("contract_start", 1)))
+    drawn_through = F.greatest(F.lit(today), F.date_sub("contract_start", 1))
+    days_to_go = F.datediff("contract_end", drawn_through)
     balance = F.expr("contract_amount_usd + topped_up - drawn")
     return at_least_zero(balance - daily_cost * at_least_zero(days_to_go))
 
@@ -161,16 +163,22 @@ def _best_offers(
     unconstrained = demand * F.exp(sigma * F.col("best_score") - sigma**2 / 2)
     score = (F.log(covered / demand) + sigma**2 / 2) / sigma
     # The mean of a log-normal demand that is cut off at what the pool covers.
-    expected_use = demand * normal_cdf(F.col("score") - sigma) + covered * normal_cdf(-F.col("score"))
+    is_exceeded = normal_cdf(-F.col("score"))
+    expected_use = demand * normal_cdf(F.col("score") - sigma) + covered * is_exceeded
     offers = (
         accounts.withColumn("ladder", ladder)
         .select("*", F.inline("ladder"))
-        .withColumns(term_demand(years_to_start, years) | {"best_score": normal_quantile(1 - price)})
+        .withColumns(term_demand(years_to_start, years))
+        .withColumn("best_score", normal_quantile(1 - price))
         .withColumn("covered", F.greatest(unconstrained, F.col("least") * years / net))
         .withColumn("score", score)
         .withColumn("used", or_zero(expected_use))
         .withColumns(
-            {"pool": covered * net, "unused": (covered - used) * net, "saving": used - covered * price}
+            {
+                "pool": covered * net,
+                "unused": (covered - used) * net,
+                "saving": used - covered * price,
+            }
         )
     )
     best_first = [F.expr("saving / term_years").desc(), "term_years", "pool"]

@@ -77,7 +77,7 @@ def _draw_in_turn(events: DataFrame) -> DataFrame:
         .groupBy("account_id", "pool")
         .agg(
             total_or_zero(demand).alias("asked"),
-            F.date_from_unix_date(F.min(F.when(F.col("is_empty"), F.col("day")))).alias("exhausted_on"),
+            F.expr("date_from_unix_date(min(day) FILTER (WHERE is_empty)) AS exhausted_on"),
         )
         .withColumn("drawn_usd", F.least("asked", or_zero("pool.amount")))
     )

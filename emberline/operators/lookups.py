@@ -1,7 +1,7 @@
 """Cheap filters that shrink a table to about the keys that a join will ask for.
 
-They keep every row that can match, and some that cannot, so the join itself must still follow. Their
-size is bounded however many keys are wanted.
+They keep every row that can match, and some that cannot, so the join itself must still follow.
+Their size is bounded however many keys are wanted.
 """
 
 from collections.abc import Iterable

@@ -21,14 +21,15 @@ def with_chains(contracts: DataFrame) -> DataFrame:
 def with_carry(chained: DataFrame, own_surplus: Column, own_excess: Column) -> DataFrame:
     """Add ``carried_in_usd``, ``unused_usd`` and ``overage_usd``.
 
-    A contract alone would end with the exact ``own_surplus``, plus ``own_excess`` beyond exact money.
-    What is left after it is the chain's running surplus above its lowest point so far.
+    A contract alone would end with the exact ``own_surplus``, plus ``own_excess`` beyond exact
+    money. What is left after it is the chain's running surplus above its lowest point so far.
     """
     chain, surplus = along_chain(), F.col("surplus")
+    carried_in = or_zero(F.lag("unused").over(chain))
     return (
         chained.withColumn("surplus", F.sum(own_surplus).over(chain).cast(POOLED_MONEY))
         .withColumn("unused", surplus - F.least(F.min(surplus).over(chain), F.lit(0)))
-        .withColumn("overage_usd", at_least_zero(-own_surplus - or_zero(F.lag("unused").over(chain))))
+        .withColumn("overage_usd", at_least_zero(-own_surplus - carried_in))
         .withColumn("unused_usd", at_least_zero(F.col("unused") + F.sum(own_excess).over(chain)))
         .withColumn("carried_in_usd", or_zero(F.lag("unused_usd").over(chain)))
         .drop("surplus", "unused")

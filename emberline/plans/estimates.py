@@ -132,8 +132,9 @@ def sampled_spend_estimate(
 def _repeatable_draw(seed: int, from_files: bool) -> Column:
     """A number from 0 to below 1 that depends on where a row is stored.
 
-    Unlike a hash of the record alone, it draws every copy of a repeated record on its own. For files
-    it is the same on any cluster; for a view, as long as that is split into the same partitions.
+    Unlike a hash of the record alone, it draws every copy of a repeated record on its own. For
+    files it is the same on any cluster; for a view, as long as that is split into the same
+    partitions.
     """
     in_file = ["_metadata.file_name", "_metadata.row_index"]
     place = in_file if from_files else [F.monotonically_increasing_id()]

@@ -112,7 +112,7 @@ def portfolio_rows(usage: DataFrame, tables: BillingTables, contracts: DataFrame
 def charged_rows(
     usage: DataFrame, tables: BillingTables, contracts: DataFrame, counts: DataFrame | None = None
 ) -> DataFrame:
-    """``portfolio_rows`` for contracts that bring their discounts, and maybe their row ``counts``."""
+    """``portfolio_rows`` for contracts that bring their discounts, and maybe row ``counts``."""
     pairs = skew_safe_join(pricing.billable(usage), contracts, ["account_id"], counts=counts)
     return charged(pricing.at_list_price(pairs, list_versions(tables)))
 

@@ -42,11 +42,13 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     as_members = "struct<" + ", ".join(f"{name}: variant" for name in kinds) + ">"
     is_sealed = F.try_variant_get("parsed", "$[1]", "bigint") == F.xxhash64("body")
     members = F.when(is_sealed, F.try_variant_get("parsed", "$[0]", as_members))
-    # The few lines that the parser refuses, or reads only to a double's precision, are looked at again.
+    # The few lines that the parser refuses, or reads only to a double's precision, are looked at
+    # again.
     decimals = {name: kind for name, kind in kinds.items() if isinstance(kind, DecimalType)}
     is_inexact = [F.schema_of_variant(f"members.{name}") == "DOUBLE" for name in decimals]
     reduced = F.try_parse_json(only_members(F.col("body"), kinds, decimals))
-    again = F.when(reduce(or_, is_inexact, F.isnull("members")), F.try_variant_get(reduced, "$", as_members))
+    is_doubtful = reduce(or_, is_inexact, F.isnull("members"))
+    again = F.when(is_doubtful, F.try_variant_get(reduced, "$", as_members))
     typed = (
         spread_if_small(lines)
         .withColumn("parsed", _parsed_with_seal("body"))

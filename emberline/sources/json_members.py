@@ -56,7 +56,8 @@ def only_members(text: Column, names: Collection[str], rounded: dict[str, Decima
         )
 
     def finish(state: Column) -> Column:
-        return F.when(state["opened"] == "v", F.format_string("{%s}", F.array_join(state["kept"], ",")))
+        members = F.array_join(state["kept"], ",")
+        return F.when(state["opened"] == "v", F.format_string("{%s}", members))
 
     start = _state(F.lit(""), F.lit(""), F.array().cast("array<string>"))
     reduced = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, take, finish)

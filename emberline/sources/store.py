@@ -51,8 +51,8 @@ class OutputInUse(ValueError):
 class Write:
     """A planned change to a table.
 
-    ``stage`` writes the files, once, and returns their folders. ``keeps`` says whether a folder that
-    is live so far stays so.
+    ``stage`` writes the files, once, and returns their folders. ``keeps`` says whether a folder
+    that is live so far stays so.
     """
 
     table: "StoredTable"
@@ -267,7 +267,7 @@ class KeyedTable(StoredTable):
         return rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
 
     def matching(self, wanted: DataFrame, *by: str) -> DataFrame:
-        """The rows that agree with one of ``wanted``, best cached, in the first keys ``by`` or all."""
+        """The rows that agree with one of ``wanted`` in the first keys ``by``, or else in all."""
         by = list(by or self.keys)
         near = in_ranges(F.col(by[0]), covering_ranges(wanted, by[0]))
         rows = self._current(lambda stored: prefiltered(stored.where(near), wanted, *by))

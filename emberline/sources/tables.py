@@ -54,7 +54,7 @@ class BillingTables:
         if not self._in_catalog and not self.is_plain_files(table):
             self._loaded(table)
             raise NotStreamable(
-                f"{self.location}/{table} is the output of a load, which replaces rows, and a stream "
+                f"{self.location}/{table} is the output of a load, which replaces rows; a stream "
                 "would count them again. Stream the folder that the load reads instead."
             )
         if self._in_catalog or files.list_names(self.spark, address):
@@ -78,7 +78,8 @@ class BillingTables:
 
     def is_plain_files(self, table: str) -> bool:
         """Whether the table is a Parquet file or folder, rather than a view or a job's output."""
-        return not self._in_catalog and files.modified_at(self.spark, self._address(table)) is not None
+        address = self._address(table)
+        return not self._in_catalog and files.modified_at(self.spark, address) is not None
 
     @property
     def _in_catalog(self) -> bool:

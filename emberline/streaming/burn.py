@@ -72,7 +72,8 @@ def stream_contract_balance(
         totals = raised_totals(table, increments, greatest=latest)
         left = remaining(F.col("spent_usd")).alias("remaining_usd")
         balances = totals.join(contracts, "contract_id", "left")
-        yield table.upsert(balances.select("contract_id", "priced_rows", "spent_usd", left, *latest))
+        columns = ["contract_id", "priced_rows", "spent_usd", left, *latest]
+        yield table.upsert(balances.select(*columns))
 
     run_stream(tables.usage_stream("account_id", "ingested_at"), store, changes, poll_seconds)
     return as_doubles(table.read())

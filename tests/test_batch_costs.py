@@ -41,9 +41,13 @@ def history(tmp_path):
     hours = [instant("2025-01-30") + timedelta(hours=9 * n) for n in range(10)]
     return write_tables(
         tmp_path / "history",
-        usage_records=[usage(at, account_id=n, resource_id=n) for n in range(ACCOUNTS) for at in hours],
+        usage_records=[
+            usage(at, account_id=n, resource_id=n) for n in range(ACCOUNTS) for at in hours
+        ],
         usage_feed=[line(body(n)) for n in range(10 * ACCOUNTS)],
-        contract_terms=[contract(n, "2025-01-01", 15 if n else 5, account_id=n) for n in range(ACCOUNTS)],
+        contract_terms=[
+            contract(n, "2025-01-01", 15 if n else 5, account_id=n) for n in range(ACCOUNTS)
+        ],
     )
 
 
@@ -70,7 +74,9 @@ def test_one_late_record_writes_only_a_few_rows(spark, history, output, name):
 def test_a_lookup_skips_most_of_a_large_table(spark, output):
     store = Store(spark, output)
     table = store.table("records", keys=["id"])
-    store.commit(table.upsert(spark.range(1_000_000, numPartitions=2).selectExpr("id", "id % 7 AS n")))
+    store.commit(
+        table.upsert(spark.range(1_000_000, numPartitions=2).selectExpr("id", "id % 7 AS n"))
+    )
     found = table.matching(spark.range(1, 4).selectExpr("id * 300000 AS id"))
     assert sum(metric(found, "Scan parquet", "numOutputRows")) <= 100_000
     assert found.count() == 3

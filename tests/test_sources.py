@@ -53,9 +53,10 @@ REJECTED = [
     (with_quantity("1e999999999"), "usage_quantity"),
     (with_quantity("9" * 1100), "usage_quantity"),
     (with_members('"record_id": 2'), "JSON object"),
+    (with_members('"note": 1 2'), "JSON object"),
     *[
         (with_members(f'"note": {broken}'), "JSON object")
-        for broken in ("[1,]", "[1}", "01", '{"a" 1}', "{1: 2}", '"\\x"', "v", "", "1 2", "[" * 2000)
+        for broken in ("[1,]", "[1}", "01", '{"a" 1}', "{1: 2}", '"\\x"', "v", "", "[" * 2000)
     ],
 ]
 
@@ -123,7 +124,9 @@ def test_tables_can_come_from_the_catalog(spark, messy):
         BillingTables(spark, messy).read(table).createOrReplaceGlobalTempView(table)
     monthly = dashboard.monthly(spark, "catalog:global_temp")
     assert_matches_sql(monthly, dashboard_sql.MONTHLY, messy)
-    previews = [estimates.sampled_spend_estimate(spark, at) for at in ("catalog:global_temp", messy)]
+    previews = [
+        estimates.sampled_spend_estimate(spark, at) for at in ("catalog:global_temp", messy)
+    ]
     assert values(previews[0]) == values(previews[1])
 
 
@@ -194,7 +197,8 @@ def test_appends_and_upserts_are_folded_as_they_pile_up(spark, output):
     base = spark.range(20_000).withColumn("value", F.hash("id"))
     store.commit(log.append(base.limit(0)), keyed.upsert(base), tiny.upsert(base.limit(0)))
     for n in range(9):
-        rows, removed = spark.range(n, n + 2).withColumn("value", F.lit(n)), spark.range(n - 1, n + 1)
+        rows = spark.range(n, n + 2).withColumn("value", F.lit(n))
+        removed = spark.range(n - 1, n + 1)
         store.commit(log.append(rows), keyed.upsert(rows, removed), tiny.upsert(rows, removed))
 
     assert [len(table.paths()) for table in (log, keyed, tiny)] == [3, 3, 2]

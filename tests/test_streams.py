@@ -48,7 +48,9 @@ def test_a_late_record_joins_two_runs_across_a_month_end(spark, tmp_path, output
     returned = records.stream_long_runs(spark, data, output)
     stored = Store(spark, output).table("long_runs").read()
     assert values(stored) == values(returned)
-    assert values(stored) == [(1, 1, instant("2025-01-31 18:00"), instant("2025-02-01 06:00"), 12, 11)]
+    assert values(stored) == [
+        (1, 1, instant("2025-01-31 18:00"), instant("2025-02-01 06:00"), 12, 11)
+    ]
 
 
 def test_an_alert_is_raised_once_and_outlasts_a_retraction(spark, tmp_path, output):
