@@ -2,11 +2,13 @@
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import batched, pairwise, product
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -14,14 +16,10 @@ from tokenizers import Tokenizer
 
 from emberline.llm.words import WordEncoder, cuts_between, split_words
 
-# Bytes that are not the end of any white space character in UTF-8.
-_VISIBLE_ENDS = set(range(0x21, 0xC0)) - {
-    chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()
-}
+WORDS_AT_ONCE = 1024
 
-# Common pre-tokenizers cut before white space that follows a word, and before a word's punctuation.
-_WORD_CUTS = cuts_between(_VISIBLE_ENDS, b" \n") | cuts_between(ascii_letters.encode(), b".,")
-_NO_CUTS = cuts_between([], [])
+# ASCII punctuation, but for the apostrophe, which may belong to a word.
+_MARKS = punctuation.replace("'", "")
 
 
 def shared_file(spark: SparkSession, path: str | Path) -> Broadcast:
@@ -48,29 +46,38 @@ def text_encoder(definition: bytes, special_as_text: bool = False) -> WordEncode
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
 
-    def encode_words(words: list[bytes], at_once: int = 1024) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for first in range(0, len(words), at_once)
-            for encoding in tokenizer.encode_batch_fast(
-                [word.decode() for word in words[first : first + at_once]], add_special_tokens=False
-            )
-        ]
+    def encode_words(words: list[bytes]) -> Iterator[bytes]:
+        for some in batched(map(bytes.decode, words), WORDS_AT_ONCE):
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield array("i", encoding.ids).tobytes()
 
-    return WordEncoder(_WORD_CUTS if _cuts_at_words(tokenizer) else _NO_CUTS, encode_words)
+    return WordEncoder(_word_cuts(tokenizer), encode_words)
 
 
-def _cuts_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer cuts wherever ``_WORD_CUTS`` does. If not, it gets whole texts."""
+def _chunks(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model for a text."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [chunk for chunk, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def chunks(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [chunk for chunk, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+def _word_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """Cuts before the white space and the punctuation that follow a word.
+
+    There are none, so that texts are encoded whole, unless the tokenizer itself cuts there too.
+    """
+    cuts = cuts_between(range(0x21, 0xC0), b" \n")
+    cuts |= cuts_between(ascii_letters.encode(), _MARKS.encode())
     added = tokenizer.get_added_tokens_decoder().values()
-    if not tokenizer.pre_tokenizer or any(t.rstrip or set(t.content) & set(" \n.,") for t in added):
-        return False
-    probe = "".join(map("".join, product("sA1é中'.,! \n\t", repeat=3)))
-    words = split_words(pa.array([probe]), _WORD_CUTS)
-    apart = [chunks(word.decode()) for word in words.distinct.to_pylist()]
-    return chunks(probe) == [chunk for word in words.sequence for chunk in apart[word]]
+    for token in added:
+        for inside_token in pairwise(token.content.encode()):
+            cuts[inside_token] = False
+
+    triples = [*product("sA1é中'.,! \n\t", repeat=3), *product("a", _MARKS, "a ")]
+    probe = "".join(map("".join, triples))
+    words = split_words(pa.array([probe]), cuts)
+    apart = [_chunks(tokenizer, word.decode()) for word in words.distinct.to_pylist()]
+    agrees = _chunks(tokenizer, probe) == [chunk for n in words.sequence for chunk in apart[n]]
+    is_literal = not any(t.rstrip or t.single_word or t.normalized for t in added)
+    return cuts & (agrees and is_literal)

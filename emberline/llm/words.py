@@ -9,11 +9,18 @@ import pyarrow.compute as pc
 
 from emberline.llm.batches import binaries, flat_bytes, running_bounds
 
-# A worker remembers the ids of this many words, in about 150 bytes each.
+# A worker remembers the ids of this many words of up to so many bytes, in about 80 MB.
 REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 48
 
 TOKEN = np.dtype("<i4")
 
+# For each pair of bytes, whether white space beyond ASCII ends with it in UTF-8.
+_ENDS_WIDE_SPACE = np.isin(
+    np.arange(2**16),
+    [int.from_bytes(c.encode()[-2:]) for c in map(chr, range(0x80, 0x3001)) if c.isspace()],
+)
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of ``distinct[sequence[bounds[i]:bounds[i + 1]]]``, with nothing lost."""
@@ -31,10 +38,12 @@ def cuts_between(before: Iterable[int], after: Iterable[int]) -> np.ndarray:
 
 
 def split_words(texts: pa.Array, cuts: np.ndarray) -> Words:
-    """Cut texts between all adjacent bytes that the table ``cuts`` marks."""
+    """Cut texts between the bytes that ``cuts`` marks, but not after non-ASCII white space."""
     data, bounds = flat_bytes(texts)
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    marked = np.flatnonzero(cuts.ravel()[pairs])
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    begins[marked + 1] = (marked == 0) | ~_ENDS_WIDE_SPACE[pairs[marked - 1]]
     begins[bounds] = True
     offsets = np.flatnonzero(begins)
     coded = binaries(data, offsets).dictionary_encode()
@@ -63,7 +72,7 @@ class WordEncoder:
         sizes = pc.binary_length(self._ids_of(words.distinct)).to_numpy() // TOKEN.itemsize
         return np.diff(running_bounds(sizes[words.sequence])[words.bounds])
 
-    def _ids_of(self, distinct: pa.Array, longest_remembered: int = 48) -> pa.Array:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
         words, known = distinct.to_numpy(zero_copy_only=False), self._known
         ids = pa.array(list(map(known.get, words)), pa.binary())
         missing = ids.is_null()
@@ -73,7 +82,7 @@ class WordEncoder:
             # Frequent words tend to be met early, so the latest ones make room.
             for _ in range(len(known) - REMEMBERED_WORDS * 3 // 4):
                 known.popitem()
-        known.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= longest_remembered)
+        known.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= LONGEST_REMEMBERED)
         return pc.replace_with_mask(ids, missing, pa.array(new_ids, pa.binary()))
 
 

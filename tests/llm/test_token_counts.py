@@ -19,7 +19,7 @@ BYTE_LEVEL = queries.vocabulary_file(queries.COUNTING_TOKENIZER)
 WORD_LEVEL = queries.vocabulary_file(queries.PACKING_TOKENIZER)
 LIBRARY = Tokenizer.from_file(str(BYTE_LEVEL))
 
-FRAGMENTS = [*" \n\t.,'aS1é中Σ́  \u0085\x1c", "<|endoftext|>", "'ll", "the", "  "]
+FRAGMENTS = [*" \n\t.,'aS1é中Σ́  \u0085\x1c", "<|endoftext|>", "'ll", " The", "  ", *"<|%-"]
 
 
 def n_tokens(text):
