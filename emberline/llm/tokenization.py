@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched, pairwise, product
 from pathlib import Path
@@ -45,13 +45,24 @@ def text_encoder(definition: bytes, special_as_text: bool = False) -> WordEncode
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
+    cuts = _word_cuts(tokenizer)
+    rules, tokenize = _letter_rules(tokenizer) if cuts.any() else {}, tokenizer.model.tokenize
+
+    def directly(word: str) -> list[int] | None:
+        if word[0] not in rules or not (word.isascii() and word[1:].isalpha()):
+            return None
+        prefix, fold = rules[word[0]]
+        return [token.id for token in tokenize(prefix + fold(word[1:]))]
 
     def encode_words(words: list[bytes]) -> Iterator[bytes]:
         for some in batched(map(bytes.decode, words), WORDS_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+            known = list(map(directly, some))
+            others = [word for word, ids in zip(some, known) if ids is None]
+            encodings = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            for ids in known:
+                yield array("i", next(encodings).ids if ids is None else ids).tobytes()
 
-    return WordEncoder(_word_cuts(tokenizer), encode_words)
+    return WordEncoder(cuts, encode_words)
 
 
 def _chunks(tokenizer: Tokenizer, text: str) -> list[str]:
@@ -81,3 +92,19 @@ def _word_cuts(tokenizer: Tokenizer) -> np.ndarray:
     agrees = _chunks(tokenizer, probe) == [chunk for n in words.sequence for chunk in apart[n]]
     is_literal = not any(t.rstrip or t.single_word or t.normalized for t in added)
     return cuts & (agrees and is_literal)
+
+
+def _letter_rules(tokenizer: Tokenizer) -> dict[str, tuple[str, Callable[[str], str]]]:
+    """For ASCII letters after a space or line feed: the prefix and the case that the model gets.
+
+    Such words, which are most, can then skip the tokenizer's costly first steps.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(set(token.content.strip()) <= set(ascii_letters) for token in added):
+        return {}
+    rules, probes = {}, ["a", ascii_letters * 20]
+    for lead, fold in product(" \n", (str, str.lower)):
+        prefix = "".join(_chunks(tokenizer, f"{lead}a")).removesuffix("a")
+        if all(_chunks(tokenizer, lead + probe) == [prefix + fold(probe)] for probe in probes):
+            rules[lead] = prefix, fold
+    return rules
