@@ -25,8 +25,20 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep the peak of earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def derive(

@@ -34,7 +34,7 @@ from emberline.llm.batches import (
     running_bounds,
     structs,
 )
-from emberline.llm.tokenization import shared_file, text_encoder
+from emberline.llm.tokenization import SharedVocabulary, text_encoder
 from emberline.llm.words import TOKEN, ended_with
 from emberline.session import materialize, ship_library
 
@@ -86,10 +86,10 @@ def cut_documents(
 
     A null or empty text is one piece with only the end id. Every row is cut, whatever its id.
     """
-    definition = shared_file(documents.sparkSession, tokenizer_file)
+    tokenizer = SharedVocabulary(documents.sparkSession, tokenizer_file, text_encoder)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = ended_with(end_id, *text_encoder(definition.value).encode(texts))
+        ids, bounds = ended_with(end_id, *tokenizer.built.encode(texts))
         return [_cut(ids, np.ones(len(ids), bool), bounds, limits)]
 
     fields = f"ids array<struct<{_PIECE}>>"

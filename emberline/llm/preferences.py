@@ -5,6 +5,7 @@ completion, with a mask that marks the tokens which the assistant wrote. Nothing
 """
 
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.batches import columns_except, derive, flat_items, lists, running_bounds
-from emberline.llm.tokenization import shared_file, text_encoder, token_id
+from emberline.llm.tokenization import SharedVocabulary, text_encoder, token_id
 from emberline.llm.words import WordEncoder
 
 _SIDES = ("chosen", "rejected")
@@ -65,8 +66,9 @@ def format_preferences(
 
     A null conversation has no turns, a null text is empty, and a null role is the unknown role.
     """
-    definition = shared_file(pairs.sparkSession, tokenizer_file)
-    end_id = token_id(definition.value, template.end)
+    build = partial(text_encoder, special_as_text=True)
+    tokenizer = SharedVocabulary(pairs.sparkSession, tokenizer_file, build)
+    end_id = token_id(tokenizer.content, template.end)
     made = ["shared_turns", "status", *_PARTS, *(field.split()[0] for field in _TOKENS.split(", "))]
     carried = F.struct(*columns_except(pairs, *made), F.lit(0).alias("shared_turns")).alias("row")
     cleaned = pairs.select(carried, *(_cleaned(side, template).alias(side) for side in _SIDES))
@@ -87,7 +89,7 @@ def format_preferences(
     )
 
     def compute(parts: pa.Array) -> list[pa.Array]:
-        encoder = text_encoder(definition.value, special_as_text=True)
+        encoder = tokenizer.built
         prompt, chosen, rejected = (_encode(part, encoder, end_id) for part in parts.flatten())
         return [prompt[0], *chosen, *rejected]
 

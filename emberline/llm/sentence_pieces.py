@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from emberline.llm.batches import binaries, derive, flat_bytes, flat_items, lists
-from emberline.llm.tokenization import shared_file
+from emberline.llm.tokenization import SharedVocabulary
 from emberline.llm.words import TOKEN, WordEncoder, cuts_between, ended_with
 
 REMEMBERED_PAIRS = 2**18
@@ -36,11 +36,11 @@ def encode(documents: DataFrame, model_file: str | Path, end_id: bool = True) ->
     empty text has only the end id. Of merges with equal scores the leftmost is made first. A model
     that is not of the merge type, or has no byte fallback, is refused.
     """
-    proto = shared_file(documents.sparkSession, model_file)
-    load_model(proto.value).check_against_library()
+    model = SharedVocabulary(documents.sparkSession, model_file, PrefixTableModel)
+    PrefixTableModel(model.content).check_against_library()
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [load_model(proto.value).encode(texts, end_id)]
+        return [model.built.encode(texts, end_id)]
 
     return derive(documents, "text", "ids array<int>", compute, drop=["text"])
 
@@ -51,10 +51,10 @@ def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     Null or empty ids give an empty text. Control ids leave nothing, null ids and ids outside the
     vocabulary count as unknown, and each byte that is not part of a character becomes U+FFFD.
     """
-    proto = shared_file(encoded.sparkSession, model_file)
+    decoder = SharedVocabulary(encoded.sparkSession, model_file, Decoder)
 
     def compute(ids: pa.Array) -> list[pa.Array]:
-        return [load_decoder(proto.value).decode(ids)]
+        return [decoder.built.decode(ids)]
 
     return derive(encoded, "ids", "text string", compute, drop=["ids"])
 
@@ -192,14 +192,3 @@ class Decoder:
         surfaces[first[first < bounds[1:]]] += self._size
         data, piece_bounds = flat_bytes(self._surfaces.take(surfaces))
         return binaries(data, piece_bounds[bounds])
-
-
-@lru_cache(maxsize=1)
-def load_model(proto: bytes) -> PrefixTableModel:
-    """Built once per worker, so that later tasks profit from the words and pairs it remembers."""
-    return PrefixTableModel(proto)
-
-
-@lru_cache(maxsize=1)
-def load_decoder(proto: bytes) -> Decoder:
-    return Decoder(proto)

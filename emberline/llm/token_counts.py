@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.batches import columns_except, derive
-from emberline.llm.tokenization import shared_file, text_encoder
+from emberline.llm.tokenization import SharedVocabulary, text_encoder
 from emberline.operators.skew import skew_safe_join
 from emberline.session import materialize
 from emberline.sources import files
@@ -37,8 +37,8 @@ def count_tokens(
     Each row gives one row, also with a null or repeated id. An empty text has no tokens.
     """
     spark = documents.sparkSession
-    definition = shared_file(spark, tokenizer_file)
-    folder = f"{cache.rstrip('/')}/tokenizer={tokenizer_version(definition.value)}"
+    tokenizer = SharedVocabulary(spark, tokenizer_file, text_encoder)
+    folder = f"{cache.rstrip('/')}/tokenizer={tokenizer_version(tokenizer.content)}"
     text = normalise(F.coalesce("text", F.lit("")))
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
 
@@ -64,7 +64,7 @@ def count_tokens(
             texts.join(misses, "digest", "left_semi"),
             "text",
             "n_tokens long",
-            lambda texts: [pa.array(text_encoder(definition.value).count(texts))],
+            lambda texts: [pa.array(tokenizer.built.count(texts))],
             drop=["text"],
         )
         new_counts = materialize(counted, "new-counts")

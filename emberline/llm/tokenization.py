@@ -3,14 +3,12 @@
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import batched, pairwise, product
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,9 +20,27 @@ WORDS_AT_ONCE = 1024
 _MARKS = punctuation.replace("'", "")
 
 
-def shared_file(spark: SparkSession, path: str | Path) -> Broadcast:
-    """The bytes of a vocabulary file on the submitting machine, for all executors."""
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+class SharedVocabulary[T]:
+    """A vocabulary file on the submitting machine, and what each worker builds from its bytes.
+
+    That is kept with the broadcast, so it lasts from task to task with all that it has learned, and
+    goes as soon as the worker turns to other work.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | Path, build: Callable[[bytes], T]):
+        self._broadcast = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+        self._build = build
+
+    @property
+    def content(self) -> bytes:
+        return self._broadcast.value["content"]
+
+    @property
+    def built(self) -> T:
+        held = self._broadcast.value
+        if "built" not in held:
+            held["built"] = self._build(self.content)
+        return held["built"]
 
 
 def token_id(definition: bytes, token: str) -> int:
@@ -34,7 +50,6 @@ def token_id(definition: bytes, token: str) -> int:
     return found
 
 
-@lru_cache(maxsize=1)
 def text_encoder(definition: bytes, special_as_text: bool = False) -> WordEncoder:
     """An encoder with the library's results, without added tokens, truncation or padding.
 

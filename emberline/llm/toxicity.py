@@ -25,6 +25,7 @@ from emberline.llm.batches import (
     flat_items,
     lists,
     map_batches,
+    release_memory,
     running_bounds,
     slices,
     structs,
@@ -109,7 +110,9 @@ def train(
     size = F.size("occurrences")
     earlier = F.sum(size).over(Window.orderBy("lot")) - size
     bags = bags.withColumn("earlier", earlier).where(F.col("earlier") < max_occurrences)
-    return _fit_noisy_or(bags.toArrow(), features)
+    model = _fit_noisy_or(bags.toArrow(), features)
+    release_memory()
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

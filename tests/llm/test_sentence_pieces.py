@@ -14,6 +14,7 @@ from tests.llm import corpus
 MODEL = queries.vocabulary_file(queries.PIECE_MODEL)
 PROTO = MODEL.read_bytes()
 LIBRARY = SentencePieceProcessor(model_proto=PROTO)
+ENCODER, DECODER = sentence_pieces.PrefixTableModel(PROTO), sentence_pieces.Decoder(PROTO)
 
 glued_pieces = st.lists(st.integers(259, 6000).map(LIBRARY.id_to_piece)).map("".join)
 
@@ -21,20 +22,20 @@ glued_pieces = st.lists(st.integers(259, 6000).map(LIBRARY.id_to_piece)).map("".
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.text() | st.text("ab -=\r\n▁") | glued_pieces, min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(texts):
-    ids = sentence_pieces.load_model(PROTO).encode(pa.array(texts), end_id=False)
+    ids = ENCODER.encode(pa.array(texts), end_id=False)
     assert ids.to_pylist() == [LIBRARY.encode(text) for text in texts]
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([1, 2, 28705])), min_size=1))
 def test_any_ids_are_decoded_as_by_the_library(rows):
-    texts = sentence_pieces.load_decoder(PROTO).decode(pa.array(rows, pa.list_(pa.int32())))
+    texts = DECODER.decode(pa.array(rows, pa.list_(pa.int32())))
     assert texts.to_pylist() == [LIBRARY.decode(ids) if ids else "" for ids in rows]
 
 
 def test_a_control_id_breaks_a_character_apart():
     ids = [3 + 0xC3, 2, 3 + 0xA9, 3 + 0xC3, 3 + 0xA9]
-    decoded = sentence_pieces.load_decoder(PROTO).decode(pa.array([ids]))
+    decoded = DECODER.decode(pa.array([ids]))
     assert decoded.to_pylist() == [LIBRARY.decode(ids)]
 
 
@@ -65,7 +66,7 @@ def test_no_documents_give_no_rows(spark):
 def test_a_model_that_the_table_cannot_follow_is_refused(monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "encode", lambda *_: [0])
     with pytest.raises(ValueError, match="merge-type"):
-        sentence_pieces.load_model(PROTO).check_against_library()
+        ENCODER.check_against_library()
 
 
 def test_the_query_digests_what_the_library_gives(spark, sample):
