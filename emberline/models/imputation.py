@@ -68,7 +68,7 @@ def _count_votes(training: DataFrame) -> DataFrame:
 
 def _predict(targets: DataFrame, contexts: DataFrame) -> DataFrame:
     """For each narrowest ``context``, the surest winner among it and the wider ones."""
-    guesses = []
+    guesses, narrowest = [], contexts.where(F.col("depth") == len(CONTEXT))
     for depth in range(len(CONTEXT) + 1):
         level, name = contexts.where(F.col("depth") == depth), f"guess_{depth}"
         # Summing decimals keeps the mean the same in whatever order tasks finish.
@@ -77,10 +77,12 @@ def _predict(targets: DataFrame, contexts: DataFrame) -> DataFrame:
         if depth == 0:
             targets = targets.withColumn(name, level.select(guess).scalar())
         else:
-            keys = CONTEXT[:depth]
-            known = level.select(*[F.col(key).alias(f"known_{key}") for key in keys], guess)
-            same = [F.col(key).eqNullSafe(F.col(f"known_{key}")) for key in keys]
-            targets = targets.join(known, same, "left").select(*targets.columns, name)
+            # As a struct, the key matches null with null.
+            key = F.struct(*CONTEXT[:depth]).alias("key")
+            counts = narrowest.select(key, F.lit(1).alias("count"))
+            targets = skew_safe_join(
+                targets.select("*", key), level.select(key, guess), ["key"], "left", CONTEXT, counts
+            ).drop("key")
         guesses.append(name)
     best = F.greatest(*guesses)
     return targets.select(

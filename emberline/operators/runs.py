@@ -13,12 +13,19 @@ def join_up_runs(pieces: DataFrame) -> DataFrame:
     """One row per unbroken run of a resource, from pieces that are records or earlier runs.
 
     Both have ``run_start``, ``run_end``, ``records`` and ``dbus``. A resource can hold a large
-    part of all records, so its pieces are joined day by day first. What is left are stretches
-    with gaps between them, and only those meet in one task.
+    part of all records, so its pieces are joined day by day first. Only the stretches that touch
+    another day's then meet in one task.
     """
     alike = pieces.groupBy(*RESOURCE_KEY, "run_start", "run_end").agg(*_sums())
-    daily = _joined(alike.withColumn("day", time_slot("run_start", SECONDS_PER_DAY)), "day")
-    return _joined(daily)
+    day = time_slot("run_start", SECONDS_PER_DAY).alias("day")
+    daily = _joined(alike.select("*", day), "day").select("*", day)
+
+    by_day = Window.partitionBy(*RESOURCE_KEY).orderBy("day")
+    reached = F.max(F.max("run_end")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = pieces.select("*", day).groupBy(*RESOURCE_KEY, "day").agg(reached.alias("reached"))
+    goes_on = time_slot("run_end", SECONDS_PER_DAY) > F.col("day")
+    own_day = F.when(goes_on | F.expr("run_start <= reached"), F.lit(None)).otherwise(F.col("day"))
+    return _joined(daily.join(days, [*RESOURCE_KEY, "day"]).withColumn("day", own_day), "day")
 
 
 def _joined(pieces: DataFrame, *within: str) -> DataFrame:

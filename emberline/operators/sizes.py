@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Price and discount lists follow the product catalogue, not the usage, and stay far below this.
 CATALOGUE_BYTES = 16 * 1024**2
 
+# In memory a table is several times as large as in its compressed files.
+BROADCAST_MARGIN = 4
+
 # Input up to this size has too few splits to keep a cluster busy. A task should get so much of it.
 FEW_SPLITS_BYTES = 1024**3
 SMALLEST_TASK_BYTES = 128 * 1024
@@ -30,13 +33,13 @@ def source_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the sources of ``frame`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the sources of ``frame`` are well within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own check is not enough for a frame made by a join, whose size it takes to be the
     product of both sides. Ask this only of frames that are no larger than their sources.
     """
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return source_bytes(frame) * BROADCAST_MARGIN <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_list(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ record, which compress to almost nothing. Here hot keys are found by counting.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,11 @@ def skew_safe_join(
 
     if counts is None:
         counts = large.select(*keys).sample(COUNTED_SHARE, seed=0).withColumn("count", F.lit(1))
-    hot = F.broadcast(_hot_keys(counts, keys))
+    hot_keys = _hot_keys(counts, keys)
+    if not hot_keys:
+        return large.join(small, keys, how)
+
+    hot = F.broadcast(large.sparkSession.createDataFrame(hot_keys))
     ways = F.coalesce("ways", F.lit(1))
     # Copies differ in no column, so their salt is the input split, which a retried task keeps.
     spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
@@ -46,10 +51,9 @@ def skew_safe_join(
     return salted.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
 
 
-def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str]) -> pa.Table:
     """The keys that hold more than one partition's share, which are fewer than the partitions."""
-    spark = counts.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(counts.sparkSession)
     largest = (
         counts.groupingSets([keys, []], *keys)
         .agg(F.sum("count").alias("count"), F.grouping_id().alias("is_total"))
@@ -59,5 +63,4 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     )
     sizes = largest["count"].to_numpy()
     ways = np.ceil(sizes[1:] / sizes[:1] * partitions).astype(np.int32)
-    hot = largest.slice(1).select(keys).append_column("ways", [ways]).filter(ways > 1)
-    return spark.createDataFrame(hot)
+    return largest.slice(1).select(keys).append_column("ways", [ways]).filter(ways > 1)
