@@ -45,7 +45,8 @@ FORMATS = {
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _GIVEN = f"(?:{'|'.join(_ALL_GIVEN)})"
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}\p{LC}{0,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-_PERSON = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) (?:{_GIVEN} )?{_CAPITALISED}"
+_TITLE = rf"(?:{'|'.join(TITLES)})\b"
+_PERSON = rf"(?=\p{{Lu}})(?:{_TITLE}\.?|{_GIVEN}) (?:{_GIVEN} )?(?!{_TITLE}){_CAPITALISED}"
 _OPEN, _CLOSE = r"(?<![\p{LC}\d])(?:", r")(?![\p{LC}\d])"
 
 

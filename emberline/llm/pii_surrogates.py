@@ -13,6 +13,7 @@ from emberline.llm.pii_entities import GIVEN_NAMES
 ATTEMPTS_IN_FORMAT = 8
 
 # Digits, and each script's vowels and consonants, with the characters that may replace them.
+# Letters of any other script become Latin.
 _ALPHABETS = {
     r"\d": "0123456789",
     "[aeiouà-æè-ïò-öø-ü]": "aeiou",
@@ -21,6 +22,7 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsGreek}": "βγδκλμνπρτ",
+    r"\p{L}": "aeioulmnrst",
 }
 
 # What is kept at the start of a value: a card's network, a dialling zone, a country, a key's

@@ -82,6 +82,13 @@ def test_names_keep_gender_script_and_references(spark):
     assert greek[0] in GIVEN_NAMES["greek", "male"].split() and greek[1].endswith("ης")
 
 
+def test_titles_are_no_names_and_names_in_other_scripts_do_not_survive(spark):
+    only_titles, doubled, armenian = rewritten(spark, ["Frau Dr.", "Herr Dr. Müller", "Dr Արամյան"])
+    assert only_titles == "Frau Dr."
+    assert re.fullmatch(r"Herr Dr\. [A-Z][a-z]{5}", doubled)
+    assert re.fullmatch("Dr [A-Z][a-z]{6}", armenian)
+
+
 def test_the_key_decides_the_surrogates(spark):
     texts = ["ann@example.org", "ANN@EXAMPLE.ORG", "bob@example.org"]
     first = rewritten(spark, texts)

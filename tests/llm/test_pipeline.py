@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,7 +47,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {doc_id for doc_id, tokens, found in packed if tokens == found} == set(expected)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_corpus_without_any_text(spark, tmp_path, rows):
+    corpus.documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     corpus.frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert values(pieces, "doc_id", "ids") == [(1, b"\1\0\0\0")] * len(rows)
