@@ -15,6 +15,7 @@ from emberline.session import cached, materialize
 from emberline.sources.tables import BillingTables
 
 MAX_ITERATIONS = 100
+MAX_GROUPS = 100_000
 
 # The random start of k-means depends on how rows are partitioned. That is therefore fixed by the
 # number of accounts alone, so that the segments are the same on any cluster.
@@ -41,9 +42,7 @@ def workload_mix_segments(
         .where("cost > 0"),
         "account-costs",
     )
-    groups, accounts = costs.agg(
-        F.sort_array(F.collect_set("product_group")), F.approx_count_distinct("account_id")
-    ).first()
+    groups, (accounts,) = _groups(costs), costs.agg(F.approx_count_distinct("account_id")).first()
     partitions = FEWEST_PARTITIONS + accounts // ACCOUNTS_PER_PARTITION
     mixes = _mixes(costs.repartition(partitions, "account_id"), groups)
 
@@ -60,6 +59,14 @@ def workload_mix_segments(
     )
 
 
+def _groups(costs: DataFrame) -> list[str]:
+    """The sorted product groups. Each is a dimension, so a column of free text is refused."""
+    found = costs.select("product_group").distinct().limit(MAX_GROUPS + 1).collect()
+    if len(found) > MAX_GROUPS:
+        raise ValueError(f"Usage has over {MAX_GROUPS} spellings of product groups; clean it first")
+    return sorted(group for (group,) in found)
+
+
 def _mixes(costs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per account, ``mix`` holds the share of each of ``groups``.
 

@@ -35,6 +35,7 @@ COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioni
 LIBRARY_ARCHIVE = "emberline-library.zip"
 
 _changing_setting = threading.RLock()
+_shipping = threading.Lock()
 
 
 def session_builder(app_name: str = "emberline") -> SparkSession.Builder:
@@ -61,16 +62,21 @@ def _local_scratch() -> str:
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this package, which need not be installed there."""
     package, context = Path(__file__).parent, spark.sparkContext
-    shipped = any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles)
-    if shipped or not package.is_dir():  # An archive given with --py-files is there already.
+    if not package.is_dir():  # An archive that was given with --py-files is there already.
         return
+    with _shipping:
+        if not any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            folder = scratch_folder(spark, "library")
+            files.publish_bytes(spark, folder, LIBRARY_ARCHIVE, _zipped(package))
+            context.addPyFile(files.qualified(spark, f"{folder}/{LIBRARY_ARCHIVE}"))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "library")
-    files.publish_bytes(spark, folder, LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(files.qualified(spark, f"{folder}/{LIBRARY_ARCHIVE}"))
+    return content.getvalue()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
