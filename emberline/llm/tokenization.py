@@ -61,7 +61,8 @@ def text_encoder(definition: bytes, special_as_text: bool = False) -> WordEncode
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
     cuts = _word_cuts(tokenizer)
-    rules, tokenize = _letter_rules(tokenizer) if cuts.any() else {}, tokenizer.model.tokenize
+    rules = _letter_rules(tokenizer) if cuts.any() else {}
+    tokenize = tokenizer.model.tokenize
 
     def directly(word: str) -> list[int] | None:
         if word[0] not in rules or not (word.isascii() and word[1:].isalpha()):

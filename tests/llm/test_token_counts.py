@@ -37,6 +37,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(file):
         assert lists(*encoder.encode(pa.array(texts, pa.string()))).to_pylist() == expected
 
     check()
+    every_character = "".join(f"a{chr(code)}  b{chr(code)}\n" for code in range(0x3100))
+    check.hypothesis.inner_test([every_character])
 
 
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
