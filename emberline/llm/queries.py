@@ -48,14 +48,12 @@ def vocabulary_file(name: str, vocabularies: str | None = None) -> Path:
 def piece_round_trip(spark: SparkSession, data: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and the decoded text."""
     model = vocabulary_file(PIECE_MODEL, vocabularies)
-    encoded = sentence_pieces.encode(_texts(spark, data), model).select(
+    return sentence_pieces.round_trip(_texts(spark, data), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = sentence_pieces.decode(encoded, model)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:

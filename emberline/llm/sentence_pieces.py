@@ -16,7 +16,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from emberline.llm.batches import binaries, derive, flat_bytes, flat_items, lists
@@ -36,8 +36,7 @@ def encode(documents: DataFrame, model_file: str | Path, end_id: bool = True) ->
     empty text has only the end id. Of merges with equal scores the leftmost is made first. A model
     that is not of the merge type, or has no byte fallback, is refused.
     """
-    model = SharedVocabulary(documents.sparkSession, model_file, PrefixTableModel)
-    PrefixTableModel(model.content).check_against_library()
+    model = _shared_model(documents.sparkSession, model_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [model.built.encode(texts, end_id)]
@@ -59,6 +58,23 @@ def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     return derive(encoded, "ids", "text string", compute, drop=["ids"])
 
 
+def round_trip(documents: DataFrame, model_file: str | Path, end_id: bool = True) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: add ``ids``, and replace ``text`` by their text."""
+    model = _shared_model(documents.sparkSession, model_file)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = model.built.encode(texts, end_id)
+        return [ids, model.built.decoder.decode(ids)]
+
+    return derive(documents, "text", "ids array<int>, text string", compute)
+
+
+def _shared_model(spark: SparkSession, model_file: str | Path) -> SharedVocabulary:
+    model = SharedVocabulary(spark, model_file, PrefixTableModel)
+    PrefixTableModel(model.content).check_against_library()
+    return model
+
+
 class PrefixTableModel:
     """The pieces of a model, with the automaton and the pair test that encode a word."""
 
@@ -87,6 +103,7 @@ class PrefixTableModel:
                 cuts[inside_piece] = False
         self._automaton.make_automaton()
         self._words = WordEncoder(cuts, lambda words: map(self._encode_word, words))
+        self.decoder = Decoder(proto)
 
     def encode(self, texts: pa.Array, end_id: bool) -> pa.Array:
         raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
