@@ -2,6 +2,10 @@
 
 Each stage takes what its predecessor kept. Its result is written to the shared folder as Parquet
 and read again, so that a lost executor costs part of one stage at most.
+
+All stages take whole texts and empty tables. Rows that repeat both id and text are one document,
+and stay or go together. All but the last hand other columns on as they are, whatever their names,
+except that ``n_chars`` follows the text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
