@@ -81,7 +81,7 @@ def train(
     executors.
 
     Labels with a null id or value are ignored, and of an id's differing labels the toxic one holds.
-    Without examples of both classes nothing is learned, and every text scores about 0.
+    Without examples of both classes nothing is learned, and every text scores 0.
     """
     chosen = materialize(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -121,7 +121,8 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     Those are the sentences that reach the threshold on their own, or else the worst of a document
     that reaches it, ties included. Each has its ``start`` and ``length`` in code points, from 0,
     and its ``score``. Only the text is looked at; a null or empty one scores 0. Each row gives one
-    row.
+    row. Long texts are scored whole, an empty table stays empty, and input columns with the three
+    names are replaced.
     """
     spans = "array<struct<start long, length long, score double>>"
     return derive(
@@ -268,7 +269,8 @@ def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> list[pa.A
     word, feature = parsed.known(model.features)
     word_logits = np.bincount(word, model.weights[feature], len(words.distinct))
     logits = model.bias + np.add.reduceat(word_logits[words.sequence], parsed.sentence_bounds[:-1])
-    hazards = np.logaddexp(0, logits)
+    # A sentence counts only by what its words add, so that length alone makes no text toxic.
+    hazards = np.logaddexp(0, logits) - np.logaddexp(0, model.bias)
     sentence_scores = -np.expm1(-hazards)
     scores = -np.expm1(-np.bincount(text, hazards, len(texts)).astype(float))
 

@@ -19,11 +19,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         102: clean[3].replace(" ", "  ") + " more",
         103: "Write to jo.doe@example.org today.",
         104: None,
+        105: corpus.prose(105, 30_000),
         None: "A text without an id.",
     }
     labels = corpus.frame(spark, LABELS, [(n, int(n in toxic)) for n in range(100)])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    docs = corpus.with_clashing_columns(corpus.documents(spark, (toxic | clean | planted).items()))
+    rows = [*(toxic | clean | planted).items(), (103, planted[103])]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     docs = docs.withColumns({"n_chars": F.length("text").cast("long"), "score": F.lit("own")})
 
     types, texts = docs.dtypes, {}
@@ -44,7 +46,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
     packed = values(pieces.groupBy("doc_id", "doc_tokens").agg(F.sum(F.length("ids")) / 4))
-    assert {doc_id for doc_id, tokens, found in packed if tokens == found} == set(expected)
+    times_packed = {doc_id: found / tokens for doc_id, tokens, found in packed}
+    assert times_packed == dict.fromkeys(expected, 1) | {103: 2}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
