@@ -51,7 +51,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and neither do vectors of different lengths. Rows with a repeated or null id are compared like
-    all others; a null id names a component only if it has no other.
+    all others; a null id names a component only if it has no other. An empty table gives no rows,
+    and other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

@@ -80,7 +80,8 @@ def compare(versions: DataFrame, old: str, new: str, output: str = "comparison")
     ``likeness`` is the share of both texts that lies in paragraphs they have in common, wherever
     those stand. ``removed`` lists the other stretches of the old text and ``added`` those of the
     new, by ``start`` (from 0) and ``length`` in code points. Of equal paragraphs the earliest are
-    matched. The struct is null if a fingerprint is. Each row gives one row.
+    matched. The struct is null if a fingerprint is. Each row gives one row. An empty table stays
+    empty, and an input column named ``output`` is replaced.
     """
 
     def compute(pairs: pa.Array) -> list[pa.Array]:

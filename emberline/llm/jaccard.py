@@ -74,7 +74,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     A text without words, or a null one, links with nothing. Rows with a repeated or null id are
-    compared by their texts like all others; a null id names a component only if it has no other.
+    compared by their texts like all others; a null id names a component only if it has no other. A
+    pair exactly on the threshold links. Long texts are compared whole, an empty table gives no
+    rows, and other columns are ignored.
     """
     return _grouped(documents, similarity).select("doc_id", "n_shingles", "component_id")
 

@@ -83,6 +83,8 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines in ``text``, and with ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line, and comes back empty. So does one that loses all lines.
+    Long texts are treated whole, an empty table stays empty, and input columns with the two new
+    names are replaced.
     """
     rows = documents.select(
         F.struct(*columns_except(documents, "text", "n_lines", "n_dropped")).alias("row"),
@@ -98,7 +100,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, min_length: int = 10) -> DataFrame:
-    """``keep_bitmaps`` and ``apply_bitmaps`` in one go."""
+    """``keep_bitmaps`` and ``apply_bitmaps`` in one go; see those for nulls and repeats."""
     return apply_bitmaps(documents, keep_bitmaps(documents, min_length))
 
 

@@ -84,7 +84,9 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut it into pieces. All tokens bear loss.
 
-    A null or empty text is one piece with only the end id. Every row is cut, whatever its id.
+    A null or empty text is one piece with only the end id. Every row is cut, whatever its id. A
+    long text gives many pieces, an empty table none, and input columns that are named like those of
+    a piece are replaced.
     """
     tokenizer = SharedVocabulary(documents.sparkSession, tokenizer_file, text_encoder)
 

@@ -26,7 +26,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     ``spark.sql.redaction.string.regex`` hides it.
 
     Each row gives one row, also with a null or repeated id. A text without personal data, be it
-    null or empty, comes back as it is, with no replacements.
+    null or empty, comes back as it is, with no replacements. Long texts are searched whole, an
+    empty table stays empty, and no input column but ``replacements`` is overwritten.
     """
     row = F.struct(*columns_except(documents, "text", "replacements")).alias("row")
     rows = documents.select(row, "doc_id", F.xxhash64("text").alias("text_hash"), "text")

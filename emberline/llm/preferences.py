@@ -65,6 +65,8 @@ def format_preferences(
     - ``status``: ``identical``, ``no_answer`` if a completion has no turn to train on, or ``ok``
 
     A null conversation has no turns, a null text is empty, and a null role is the unknown role.
+    Nothing is truncated, repeated pairs all stay, an empty table stays empty, and input columns
+    with the names above are replaced.
     """
     build = partial(text_encoder, special_as_text=True)
     tokenizer = SharedVocabulary(pairs.sparkSession, tokenizer_file, build)

@@ -34,7 +34,8 @@ def encode(documents: DataFrame, model_file: str | Path, end_id: bool = True) ->
 
     Each row gives one row, whatever its other columns hold, and nothing is shuffled. A null or
     empty text has only the end id. Of merges with equal scores the leftmost is made first. A model
-    that is not of the merge type, or has no byte fallback, is refused.
+    that is not of the merge type, or has no byte fallback, is refused. Long texts are encoded
+    whole, an empty table stays empty, and an input column ``ids`` is replaced.
     """
     model = _shared_model(documents.sparkSession, model_file)
 

@@ -34,7 +34,9 @@ def count_tokens(
     space that the tokenizer ignores. The normalised text is also the one that is measured, so a
     cached count is right whatever normalisation asked for it.
 
-    Each row gives one row, also with a null or repeated id. An empty text has no tokens.
+    Each row gives one row, also with a null or repeated id. An empty text has no tokens. Long texts
+    are counted whole, an empty table stays empty, and input columns with the two new names are
+    replaced.
     """
     spark = documents.sparkSession
     tokenizer = SharedVocabulary(spark, tokenizer_file, text_encoder)
