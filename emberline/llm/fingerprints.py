@@ -3,12 +3,13 @@
 A paragraph is a line. A section ends at a blank line, or at a paragraph whose own hash says so, one
 in eight. Borders therefore depend on content and not on position, and an insertion changes only the
 branch that it falls into. Equal roots mean equal texts; otherwise a comparison descends only into
-the sections that differ, and the paragraphs that differ there are the edits.
+the sections that differ, and the paragraphs that differ there hold the edits. A paragraph of
+several sentences also lists their hashes, which narrow an edit down even in a text of one line.
 
-A fingerprint is one string: the root, and then for each section ``hash:size=hash:size,hash:size``
-with its paragraphs, all separated by spaces. Sizes are code points, counting a line feed after
-every paragraph. Parents are computed from whole SHA-256 hashes, but only the root is written in
-full.
+A fingerprint is one string: the root and the sections, separated by spaces. A node is written as
+``hash:size``, a section as ``node=paragraph,paragraph`` and a paragraph as ``node`` or
+``node/sentence+sentence``. Sizes are code points, counting the line feed or space that follows.
+Parents are computed from whole SHA-256 hashes, but only the root is written in full.
 """
 
 from collections import Counter
@@ -22,6 +23,11 @@ from emberline.llm.expressions import let
 
 WRITTEN_HEX_DIGITS = 16
 
+_SPACE_AFTER_SENTENCE = " (?<=[.!?…] )"
+
+# For sections and then for paragraphs: what stands before a node's children, and between them.
+_LEVELS = (("=", ","), ("/", "+"))
+
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
@@ -29,21 +35,37 @@ _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _
 _Node = tuple[str, int]
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a text, in built-in functions. A null text has that of the empty one."""
+def fingerprint(text: Column | str, with_sentences: bool = True) -> Column:
+    """The fingerprint of a text, in built-in functions. A null text has that of the empty one.
+
+    Without sentences it is several times shorter and locates edits only by paragraph. The root is
+    the same either way.
+    """
+
+    def leaf(content: Column) -> list[Column]:
+        return [
+            F.sha2(F.concat(F.lit("paragraph "), content), 256).alias("hash"),
+            (F.length(content) + 1).alias("size"),
+        ]
+
+    def listed(sentences: Column) -> Column:
+        nodes = F.transform(sentences, lambda sentence: F.struct(*leaf(sentence)))
+        return F.when(F.size(sentences) > 1, F.concat_ws("+", F.transform(nodes, _written)))
 
     def paragraph(line: Column) -> Column:
+        sentences = let(F.split(line, _SPACE_AFTER_SENTENCE), listed)
         return F.struct(
-            F.sha2(F.concat(F.lit("paragraph "), line), 256).alias("hash"),
-            (F.length(line) + 1).alias("size"),
+            *leaf(line),
             line.rlike(r"^\s*$").alias("blank"),
+            F.when(F.lit(with_sentences), sentences).alias("sentences"),
         )
 
     def section(paragraphs: Column) -> Column:
+        written = F.transform(paragraphs, lambda p: F.concat_ws("/", _written(p), p["sentences"]))
         return F.struct(
             _parent_hash("section", paragraphs).alias("hash"),
             F.aggregate(paragraphs["size"], F.lit(0), lambda total, n: total + n).alias("size"),
-            F.concat_ws(",", F.transform(paragraphs, _written)).alias("paragraphs"),
+            F.concat_ws(",", written).alias("paragraphs"),
         )
 
     def sections(paragraphs: Column) -> Column:
@@ -77,11 +99,11 @@ def root(fingerprint: Column | str) -> Column:
 def compare(versions: DataFrame, old: str, new: str, output: str = "comparison") -> DataFrame:
     """Add a struct that compares the fingerprints in two columns, without needing the texts.
 
-    ``likeness`` is the share of both texts that lies in paragraphs they have in common, wherever
-    those stand. ``removed`` lists the other stretches of the old text and ``added`` those of the
-    new, by ``start`` (from 0) and ``length`` in code points. Of equal paragraphs the earliest are
-    matched. The struct is null if a fingerprint is. Each row gives one row. An empty table stays
-    empty, and an input column named ``output`` is replaced.
+    ``likeness`` is the share of both texts that lies in paragraphs or sentences they have in
+    common, wherever those stand. ``removed`` lists the other stretches of the old text and
+    ``added`` those of the new, by ``start`` (from 0) and ``length`` in code points. Of equal parts
+    the earliest are matched. The struct is null if a fingerprint is. Each row gives one row. An
+    empty table stays empty, and an input column named ``output`` is replaced.
     """
 
     def compute(pairs: pa.Array) -> list[pa.Array]:
@@ -106,15 +128,16 @@ def _compare(old: str, new: str) -> tuple[float, list, list]:
     (old_root, *old_sections), (new_root, *new_sections) = old.split(" "), new.split(" ")
     if old_root == new_root:
         return 1.0, [], []
-    sections = _unmatched(_placed(old_sections, 0), _placed(new_sections, 0))
-    removed, added = _unmatched(*map(_paragraphs, sections))
+    removed, added = _unmatched(_placed(old_sections, 0), _placed(new_sections, 0))
+    for marks in _LEVELS:
+        removed, added = _unmatched(_children(removed, *marks), _children(added, *marks))
     differing = sum(_size(node) for node, _ in removed + added)
     whole = sum(map(_size, old_sections + new_sections))
     return 1 - differing / whole, _spans(removed), _spans(added)
 
 
 def _size(node: str) -> int:
-    return int(node.partition("=")[0][WRITTEN_HEX_DIGITS + 1 :])
+    return int(node.partition("=")[0].partition("/")[0][WRITTEN_HEX_DIGITS + 1 :])
 
 
 def _placed(nodes: list[str], start: int) -> list[_Node]:
@@ -125,9 +148,10 @@ def _placed(nodes: list[str], start: int) -> list[_Node]:
     return placed
 
 
-def _paragraphs(sections: list[_Node]) -> list[_Node]:
-    children = (_placed(node.partition("=")[2].split(","), start) for node, start in sections)
-    return [paragraph for paragraphs in children for paragraph in paragraphs]
+def _children(parents: list[_Node], before: str, between: str) -> list[_Node]:
+    """The next level down, where a node without children stands for itself."""
+    families = (_placed(node.split(before)[-1].split(between), start) for node, start in parents)
+    return [child for children in families for child in children]
 
 
 def _unmatched(old: list[_Node], new: list[_Node]) -> tuple[list[_Node], list[_Node]]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,11 +10,11 @@ from tests.billing import values
 from tests.llm import corpus
 
 
-def compared(spark, pairs):
+def compared(spark, pairs, **options):
     rows = corpus.frame(
         spark, "n long, old string, new string", [(n, *p) for n, p in enumerate(pairs)]
     )
-    trees = rows.withColumns({side: fingerprint(side) for side in ("old", "new")})
+    trees = rows.withColumns({side: fingerprint(side, **options) for side in ("old", "new")})
     found = corpus.records(compare(corpus.with_clashing_columns(trees), "old", "new"))
     assert corpus.keeps_clashing_columns(found)
     return sorted(found, key=lambda row: row["n"])
@@ -59,6 +60,29 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         assert row["comparison"]["likeness"] == pytest.approx(2 * common / both)
 
 
+def test_an_edit_inside_a_paragraph_is_narrowed_to_its_sentence(spark):
+    sentences = [f"Frase 🙂 {n}{'.!?…'[n % 4]}" for n in range(20_000)]
+    old, new = " ".join(sentences), " ".join([*sentences[:700], "It is 3.5 now.", *sentences[702:]])
+    (row,) = compared(spark, [(old, new)])
+    assert stretches(old, row["comparison"]["removed"]) == [" ".join(sentences[700:702])]
+    assert stretches(new, row["comparison"]["added"]) == ["It is 3.5 now."]
+
+    (coarse,) = compared(spark, [(old, new)], with_sentences=False)
+    assert stretches(new, coarse["comparison"]["added"]) == [new]
+    assert coarse["new"].split()[0] == row["new"].split()[0]
+
+
+def test_likeness_counts_common_sentences_wherever_paragraphs_end(spark):
+    draw = random.Random(0)
+    parts = ["A. ", "Bb! ", "c.d ", "é? ", "A.", " ", "\n"]
+    texts = ["".join(draw.choices(parts, k=20)) for _ in range(40)]
+    pairs = list(zip(texts, texts[1:]))
+    for pair, row in zip(pairs, compared(spark, pairs), strict=True):
+        old, new = (Counter(re.split(r"(?<=[.!?]) |\n", text)) for text in pair)
+        common, both = (sum(len(part) + 1 for part in c.elements()) for c in (old & new, old + new))
+        assert row["comparison"]["likeness"] == pytest.approx(2 * common / both)
+
+
 def test_missing_fingerprints_and_empty_tables(spark):
     rows = corpus.documents(spark, [(None, None)]).withColumn("tree", fingerprint("text"))
     assert values(compare(rows, "tree", "text"), "comparison") == [(None,)]
