@@ -1,15 +1,18 @@
 """Segments of accounts that spread their spend over the product groups in a similar way."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberline.functions.money import or_zero, ratio, total
+from emberline.functions.money import ratio, total
 from emberline.plans.spend import list_rows
 from emberline.session import cached, materialize
 from emberline.sources.tables import BillingTables
@@ -44,11 +47,16 @@ def workload_mix_segments(
     )
     groups, (accounts,) = _groups(costs), costs.agg(F.approx_count_distinct("account_id")).first()
     partitions = FEWEST_PARTITIONS + accounts // ACCOUNTS_PER_PARTITION
-    mixes = _mixes(costs.repartition(partitions, "account_id"), groups)
+    dimensions = spark.range(1, numPartitions=1).select(
+        F.posexplode(_constant(groups, "array<string>")).alias("dimension", "product_group")
+    )
+    placed = costs.join(F.broadcast(dimensions), "product_group")
+    mixes = _mixes(placed.repartition(partitions, "account_id"))
 
     centres = means = [[0.0]]
     if accounts:
-        with cached(mixes.sortWithinPartitions("account_id").select("mix")) as points:
+        vector = _sparse_vector(len(groups)).alias("vector")
+        with cached(mixes.sortWithinPartitions("account_id").select("mix", vector)) as points:
             centres, means = _without_empty_segments(points, _fit(points, segments, seed), segments)
     return mixes.withColumn("segment", _nearest(centres)).select(
         "account_id",
@@ -67,27 +75,37 @@ def _groups(costs: DataFrame) -> list[str]:
     return sorted(group for (group,) in found)
 
 
-def _mixes(costs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per account, ``mix`` holds the share of each of ``groups``.
+def _mixes(costs: DataFrame) -> DataFrame:
+    """Per account, ``mix`` holds the ``share`` of each ``dimension`` that it uses, in order.
 
     Dividing as decimals makes proportional accounts equal to the last digit.
     """
     accounts = costs.groupBy("account_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_group", "cost"))).alias("costs"),
+        F.sort_array(F.collect_list(F.struct("dimension", "cost"))).alias("costs"),
         total("cost").alias("whole"),
         F.min_by("product_group", F.struct(-F.col("cost"), "product_group")).alias("top_group"),
         ratio(F.max("cost"), total("cost")).alias("top_share"),
     )
 
-    def share(group: Column) -> Column:
-        return or_zero((F.col("costs")[group] / F.col("whole")).cast("double"))
+    def with_share(part: Column) -> Column:
+        share = (part["cost"] / F.col("whole")).cast("double")
+        return F.struct(part["dimension"].alias("dimension"), share.alias("share"))
+
+    return accounts.withColumn("mix", F.transform("costs", with_share))
+
 
-    return accounts.withColumn("mix", F.transform(F.lit(groups).cast("array<string>"), share))
+def _sparse_vector(size: int) -> Column:
+    """``mix`` as a vector. No built-in function makes a sparse one, but the JSON reader does."""
+    fields = f"0 AS type, {size} AS size, mix.dimension AS indices, mix.share AS `values`"
+    text = F.to_json(F.expr(f"struct(struct({fields}) AS vector)"))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     # The block solver fails if there are fewer different points than segments.
-    k_means = KMeans(featuresCol="mix", k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+    k_means = KMeans(
+        featuresCol="vector", k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row"
+    )
     return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
 
 
@@ -105,7 +123,7 @@ def _without_empty_segments(
             points.withColumn("segment", _nearest(centres))
             .groupBy("segment")
             .agg(
-                vector_to_array(Summarizer.mean(array_to_vector("mix"))).alias("mean"),
+                vector_to_array(Summarizer.mean(F.col("vector"))).alias("mean"),
                 F.max(F.struct(distance.alias("distance"), "mix")).alias("farthest"),
             )
             .collect()
@@ -114,18 +132,31 @@ def _without_empty_segments(
         farthest = max(row.farthest for row in used)
         if len(used) == wanted or farthest.distance < SAME_MIX:
             return centres, [row.mean for row in used]
-        centres.append(farthest.mix)
+        centres.append(SparseVector(len(centres[0]), farthest.mix).toArray().tolist())
+
+
+def _constant(values: Sequence, kind: str) -> Column:
+    """The values as one constant; ``lit`` would build an expression for each."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
 
 def _points(points: list[list[float]]) -> Column:
-    """The points as one constant; ``lit`` would build an expression per number."""
-    return F.from_json(F.lit(json.dumps(points)), "array<array<double>>")
+    """Each point's ``shares``, and their ``squares`` added up in the order that Spark takes."""
+    described = [{"shares": point, "squares": np.square(point).cumsum()[-1]} for point in points]
+    return _constant(described, "array<struct<shares array<double>, squares double>>")
 
 
 def _distance(point: Column) -> Column:
-    """The Euclidean distance from ``mix``."""
-    squares = F.zip_with("mix", point, lambda own, other: (own - other) * (own - other))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    """The Euclidean distance from ``mix``, at a cost that follows the groups in the mix alone."""
+
+    def squares(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.transform("mix", of), F.lit(0.0), lambda so_far, x: so_far + x * x)
+
+    def other(part: Column) -> Column:
+        return point["shares"][part["dimension"]]
+
+    elsewhere = point["squares"] - squares(other)
+    return F.sqrt(squares(lambda part: part["share"] - other(part)) + elsewhere)
 
 
 def _nearest(centres: list[list[float]]) -> Column:

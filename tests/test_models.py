@@ -146,6 +146,15 @@ def test_equal_mixes_share_a_segment_and_different_ones_fill_all(spark, tmp_path
     assert [row[4] for row in found] == pytest.approx([0] * len(splits))
 
 
+def test_distance_counts_the_groups_that_only_others_in_the_segment_use(spark, tmp_path):
+    rows = [usage("2025-01-01", account_id=n, group=f'gröup "{n}"') for n in range(2_000)]
+    found = workload_mix_segments(spark, write_tables(tmp_path, usage_records=rows), segments=2)
+    accounts = found.toArrow().to_pandas()
+    members = accounts.groupby("segment").segment.transform("size")
+    assert len(accounts) == len(rows)
+    np.testing.assert_allclose(accounts.distance, np.sqrt(1 - 1 / members), atol=1e-10)
+
+
 def test_imputation_beats_guessing_by_sku(spark, samples):
     data = str(samples / "sf0.01")
     truth = run_sql(
