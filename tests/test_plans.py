@@ -1,5 +1,6 @@
 """The physical plans have the shape that large tables need."""
 
+import math
 import re
 from contextlib import redirect_stdout
 from io import StringIO
@@ -8,7 +9,9 @@ import pytest
 
 from emberline.commands import COMMANDS
 from emberline.operators import sizes
-from tests.billing import add_file, price, usage, write_tables
+from emberline.operators.contracts import join_by_month
+from emberline.plans import spend
+from tests.billing import add_file, contract, price, usage, write_tables
 
 
 def plan_of(frame, mode="formatted"):
@@ -82,6 +85,32 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
     assert ["account_id"] not in keys
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "overage_records",
+    ],
+)
+def test_monthly_copies_of_contracts_are_never_broadcast(spark, tmp_path, monkeypatch, name):
+    """The contracts count as too many to broadcast, while Spark still finds their shuffle small."""
+    joins = set()
+
+    def watched(rollup, contracts):
+        pairs = join_by_month(rollup, contracts)
+        pairs.collect()
+        executed = without_initial_plans(plan_of(pairs, "simple"))
+        joins.update(re.findall(r"(\w+Join) \[account_id#\w+, running_in", executed))
+        return pairs
+
+    monkeypatch.setattr(sizes, "BROADCAST_MARGIN", math.inf)
+    monkeypatch.setattr(spend, "join_by_month", watched)
+    data = write_tables(
+        tmp_path, usage_records=[usage("2025-03-01")], contract_terms=[contract(1, "2025-01-01")]
+    )
+    COMMANDS[name](spark, data)
+    assert joins == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize(
     "name", ["top_monthly_movers", "top_resources_per_contract", "portfolio_detail_top100"]
 )
