@@ -91,6 +91,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "overage_records",
         "portfolio_refresh",
         "top_resources_per_contract",
+        "renewal_rollover",
     ],
 )
 def test_monthly_copies_of_contracts_are_never_broadcast(spark, tmp_path, monkeypatch, name):
