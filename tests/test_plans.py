@@ -93,6 +93,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "top_resources_per_contract",
         "renewal_rollover",
         "billing_cycle_run",
+        "spend_anomaly_explanations",
     ],
 )
 def test_monthly_copies_of_contracts_are_never_broadcast(spark, tmp_path, monkeypatch, name):
