@@ -93,6 +93,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "top_resources_per_contract",
         "monthly_invoice_lines",
         "monthly_balance_statement",
+        "portfolio_by_product_group",
         "renewal_rollover",
         "billing_cycle_run",
         "spend_anomaly_explanations",
