@@ -95,6 +95,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "monthly_balance_statement",
         "portfolio_by_product_group",
         "contract_year_vs_plan",
+        "portfolio_burn_status",
         "renewal_rollover",
         "billing_cycle_run",
         "spend_anomaly_explanations",
