@@ -97,6 +97,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "contract_year_vs_plan",
         "portfolio_burn_status",
         "portfolio_cumulative",
+        "portfolio_kpis",
         "renewal_rollover",
         "billing_cycle_run",
         "spend_anomaly_explanations",
