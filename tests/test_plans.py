@@ -100,6 +100,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "portfolio_kpis",
         "renewal_rollover",
         "stream_contract_balance",
+        "top_up_balance",
         "billing_cycle_run",
         "spend_anomaly_explanations",
     ],
