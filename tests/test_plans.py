@@ -102,6 +102,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "stream_contract_balance",
         "top_up_balance",
         "billing_cycle_run",
+        "prepaid_liability",
         "spend_anomaly_explanations",
     ],
 )
