@@ -103,6 +103,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "top_up_balance",
         "billing_cycle_run",
         "prepaid_liability",
+        "overrun_risk",
         "spend_anomaly_explanations",
     ],
 )
