@@ -104,6 +104,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "billing_cycle_run",
         "prepaid_liability",
         "overrun_risk",
+        "burn_curve_benchmark",
         "spend_anomaly_explanations",
     ],
 )
