@@ -91,6 +91,7 @@ def test_many_contracts_meet_rolled_up_usage_by_account_and_month(spark, sample,
         "overage_records",
         "portfolio_refresh",
         "top_resources_per_contract",
+        "portfolio_monthly",
         "monthly_invoice_lines",
         "monthly_balance_statement",
         "portfolio_by_product_group",
