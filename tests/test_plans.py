@@ -9,9 +9,10 @@ import pytest
 
 from emberline.commands import COMMANDS
 from emberline.operators import sizes
-from emberline.operators.contracts import join_by_month
+from emberline.operators.contracts import join_by_month, with_discount_lists
 from emberline.plans import spend
-from tests.billing import add_file, contract, price, usage, write_tables
+from emberline.sources.tables import BillingTables
+from tests.billing import add_file, contract, exact, price, usage, write_tables
 
 
 def plan_of(frame, mode="formatted"):
@@ -130,6 +131,25 @@ def test_monthly_copies_of_contracts_are_never_broadcast(spark, tmp_path, monkey
     assert joins == {"SortMergeJoin"}
 
 
+def test_discount_lists_reach_their_contracts_without_a_broadcast(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        contract_terms=[contract(1, "2025-01-01"), contract(2, "2025-01-01")],
+        contract_discounts=[
+            {"contract_id": owner, "product_group": "BATCH", "discount_pct": exact(0.2)}
+            for owner in (1, 3)
+        ],
+    )
+    tables = BillingTables(spark, data)
+    contracts = spend.portfolio_contracts(tables)
+    listed = with_discount_lists(contracts, tables.read("contract_discounts"))
+
+    found = {row.contract_id: row.discounts for row in listed.collect()}
+    assert found == {1: {"BATCH": exact(0.2)}, 2: None}
+    executed = without_initial_plans(plan_of(listed, "simple"))
+    assert re.findall(r"\w+Join", executed) == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize(
     "name", ["top_monthly_movers", "top_resources_per_contract", "portfolio_detail_top100"]
 )
